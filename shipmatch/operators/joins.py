@@ -6,6 +6,7 @@ own. Null-safe equality ensures that, as it never shares the partitioning of an
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,3 +33,8 @@ def flagged(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str)
     """All rows, with a column ``flag`` that says whether their keys occur in ``others``."""
     present = others.select(*keys).distinct().withColumn(flag, F.lit(True))
     return lookup(rows, present, keys).withColumn(flag, F.col(flag).isNotNull())
+
+
+def stacked(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, null where one lacks a column. Grouping them joins any number in one shuffle."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -43,6 +43,11 @@ def precedence(placed: Column | str = PLACED) -> list[Column]:
     return [newest_first(placed), F.col("orderid"), *map(F.col, RECORD)]
 
 
+def winning(value: Column, placed: Column | str = PLACED, among: Column | bool = True) -> Column:
+    """An aggregate over an item's rows: the ``value`` of its winning pair. Rows without a parcel take no part."""
+    return F.min_by(value, F.when(F.col("source_file").isNotNull() & among, F.struct(*precedence(placed))))
+
+
 def first_parcels(parcels: DataFrame, per: Sequence[str] = MATCH_KEY) -> DataFrame:
     """The first parcel of each match key. No other can win, so items never meet the rest."""
     return first_per_key(referenced(parcels), per, RECORD)
@@ -88,10 +93,9 @@ def item_outcomes(items: DataFrame, parcels: DataFrame) -> DataFrame:
     """One row per shop and item, with its newest order and the ``reason`` it is not confirmed, if it is not."""
     pairs = lookup(items, first_parcels(parcels), MATCH_KEY)
     pairs = flagged(pairs, referenced(parcels), ["order_number"], "labelled")
-    paired = F.col("source_file").isNotNull()
     per_item = pairs.groupBy(*ITEM).agg(
         F.min_by(F.struct("order_number", PLACED), F.struct(newest_first(PLACED), "orderid")).alias("newest"),
-        F.min_by(F.col("parcel_number").isNotNull(), F.when(paired, F.struct(*precedence()))).alias("numbered"),
+        winning(F.col("parcel_number").isNotNull()).alias("numbered"),
         F.bool_or("labelled").alias("labelled"),
     )
     reason = (

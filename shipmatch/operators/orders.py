@@ -9,6 +9,8 @@ from shipmatch.operators.selection import first_per_key, with_costly_column
 from shipmatch.operators.shops import ShopPatterns
 
 PLACED = "datetimeorderplaced"
+FIRST_NAME = "shipmentdetails_firstname"
+SURNAME = "shipmentdetails_surname"
 HEADER_COLUMNS = ("orderid", "active_order", "winkel", PLACED)
 DELETE = "delete"
 

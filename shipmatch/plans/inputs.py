@@ -1,17 +1,20 @@
 """The input tables of one job, and the derived tables that most jobs start from."""
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmatch.operators.calls import parsed_lookups, parsed_requests
-from shipmatch.operators.matching import ITEM, MATCH_KEY, match, with_match_key
-from shipmatch.operators.orders import PLACED, active_orders, distinct_orders, items_of
+from shipmatch.operators.matching import ITEM_ID, match, with_match_key
+from shipmatch.operators.orders import FIRST_NAME, PLACED, SURNAME, active_orders, distinct_orders, items_of
 from shipmatch.operators.shops import ShopPatterns, enabled, settings_faults
-from shipmatch.sources.scratch import checkpointed
 from shipmatch.sources.tables import read_table
 
+# Results that depend on the time of the run take it as an argument. The default keeps them repeatable.
+DEFAULT_RUN_TIME = datetime(2026, 3, 2, 6)
+
 
 class Inputs:
     """Tables are read on first use from ``data_dir``, unless they are passed in by name.
@@ -54,12 +57,15 @@ class Inputs:
 
     @cached_property
     def items(self) -> DataFrame:
-        """The open items, each line once per shop, with the newest time of its header."""
-        return items_of(distinct_orders(self.orders), self.lines)
+        """What the match needs of the open items: each line once per shop, with the newest time of its header."""
+        return items_of(distinct_orders(self.orders), self.lines.select("orderid", ITEM_ID, "postcode"))
 
-    def stored_items(self, *more_columns: str) -> DataFrame:
-        """A checkpoint of ``items``, narrowed to what the match needs, for jobs that read them several times."""
-        return checkpointed(self.items.select(*ITEM, *MATCH_KEY, "orderid", PLACED, *more_columns))
+    @cached_property
+    def recipients(self) -> DataFrame:
+        """Each open order's known postcodes with the names there, at each known time of its headers."""
+        times = self.orders.select("shop_key", "orderid", PLACED).dropna().distinct()
+        names = self.lines.select("orderid", "postcode", FIRST_NAME, SURNAME).dropna(subset="postcode").distinct()
+        return items_of(times, names)
 
     @cached_property
     def parcels(self) -> DataFrame:

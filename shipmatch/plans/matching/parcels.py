@@ -7,7 +7,7 @@ from shipmatch.functions.keys import item_tokens
 from shipmatch.operators.matching import ITEM, ITEM_ID, RECORD, leftover_items, leftover_parcels, match, referenced
 from shipmatch.operators.orders import PLACED, items_of
 from shipmatch.plans.inputs import Inputs
-from shipmatch.sources.scratch import scratch_folder
+from shipmatch.sources.scratch import checkpointed, scratch_folder
 from shipmatch.sources.store import RunTable
 from shipmatch.sources.tables import SCHEMAS
 
@@ -49,7 +49,7 @@ def unmatched_parcels(spark: SparkSession, data_dir: str, output: str | None = N
     The records are stored whole in ``output``, so that they can be fed in again.
     """
     inputs = Inputs(spark, data_dir)
-    items = inputs.stored_items()
+    items = checkpointed(inputs.items)
     leftovers = leftover_parcels(inputs.parcels, match(items, inputs.parcels), items, inputs.lines)
     stored = RunTable(spark, output or scratch_folder(spark, "unmatched_parcels"), UNMATCHED_PARCELS).add(leftovers)
     return stored.select(*RECORD, "parcel_number", "parcel_reference1", "order_number", "reason")

@@ -137,7 +137,7 @@ def _export_text(chance, lines):
         fields = [field(values.pop(name, "repeat")) for name in layout]
         records.append(";".join(chance.choice([fields] * 8 + [fields[:2], [*fields, "extra"], []])))
     line_end = chance.choice(["\n", "\r\n"])
-    return chance.choice(["", "﻿", line_end]) + line_end.join(records) + chance.choice(["", line_end])
+    return chance.choice(["", "\ufeff", line_end]) + line_end.join(records) + chance.choice(["", line_end])
 
 
 def _export_files(chance, lines):
@@ -146,7 +146,7 @@ def _export_files(chance, lines):
     landings = [_time(chance) for _ in range(12)]
     files = [(name, chance.choice(landings), _export_text(chance, lines)) for name in names]
     commas = "parcel_number,parcel_reference1,recipient_zip\n1,2,3\n"
-    return [*files, ("empty.csv", START, ""), ("blank.csv", START, "﻿\r\n\n"), ("commas.csv", START, commas)]
+    return [*files, ("empty.csv", START, ""), ("blank.csv", START, "\ufeff\r\n\n"), ("commas.csv", START, commas)]
 
 
 def _requests(chance, lines):
