@@ -89,8 +89,13 @@ def failure_reason(is_object: Column) -> Column:
     )
 
 
+def refused_requests(requests: DataFrame) -> DataFrame:
+    """The requests that were not accepted, with the ``reason``."""
+    return requests.where(~F.col("accepted")).withColumn("reason", failure_reason(F.col("is_object")))
+
+
 def failed_calls(requests: DataFrame, lookups: DataFrame) -> DataFrame:
     """The requests that were not accepted and the lookups that were not successful, with reason and raw body."""
-    refused = requests.where(~F.col("accepted")).withColumn("reason", failure_reason(F.col("is_object")))
+    refused = refused_requests(requests)
     unanswered = lookups.where(~F.col("successful")).withColumn("reason", failure_reason(F.lit(False)))
     return as_calls(refused, unanswered, "shop_key", "subject", "called_at", "http_status", "reason", "body")

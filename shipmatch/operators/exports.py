@@ -50,8 +50,8 @@ def cut_files(files: DataFrame) -> DataFrame:
     return rows.withColumn("source_row", F.coalesce("source_row", F.lit(0)).cast("long"))
 
 
-def join_lines(lines: DataFrame) -> DataFrame:
-    """The raw records of files that come as lines: ``source_file``, ``block``, ``line_no`` within it, ``line``.
+def join_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The raw records of ``files`` that come as lines: ``source_file``, ``block``, ``line_no`` within it, ``line``.
 
     This is the way for a file too large for one task. A line ends a record unless a quoted field is open
     after it. Each line either settles that question, inverts the answer for the line before, or passes it
@@ -72,9 +72,10 @@ def join_lines(lines: DataFrame) -> DataFrame:
     text = F.when(F.col("ends") == 1, F.regexp_replace(line, r"\r\z", "")).otherwise(line)
     parts = F.sort_array(F.collect_list(F.struct(SLICE, "line_no", text.alias("text"))))
     records = lines.groupBy(*file, (F.col("ended") - F.col("ends")).alias("source_row"))
-    records = records.agg(F.array_join(parts["text"], "\n").alias("record"))
-    headers = records.where(F.col("source_row") == 0).select(*file, _positions(F.col("record")).alias("positions"))
-    return lookup(records, headers, file)
+    records = checkpointed(records.agg(F.array_join(parts["text"], "\n").alias("record")))
+    headers = files.join(records.where(F.col("source_row") == 0), file, "left").fillna(0, "source_row")
+    headers = headers.withColumn("positions", _positions(F.col("record")))
+    return headers.unionByName(lookup(records.where(F.col("source_row") > 0), headers.drop("source_row", "record"), file))
 
 
 def unusable_files(raw: DataFrame) -> DataFrame:

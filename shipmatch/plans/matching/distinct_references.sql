@@ -1 +1,2 @@
-SELECT DISTINCT parcel_reference1 FROM parcels
+-- uses: export_records
+SELECT parcel_reference1 FROM parcels UNION SELECT parcel_reference1 FROM export_records

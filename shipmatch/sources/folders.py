@@ -19,6 +19,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        return self._files.makeQualified(self._at("")).toUri().toASCIIString()
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
