@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 SEAL = "_seal"
 STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 STRING_MARK = "s"
@@ -27,14 +27,15 @@ def _whole_object(body: Column, shape: str) -> Column:
 
     ``from_json`` stops reading at the end of the first value and so accepts trailing rubbish. The body is
     therefore put in an array before an object holding its own hash: the parser reaches that object, as
-    the second element, only if the body is exactly one value.
+    the second element, only if the body is exactly one value. It also skips over some errors, but reports them.
     """
     seal = F.xxhash64(body).cast("string")
-    framed = F.concat(F.lit("["), body, F.lit(f',{{"{SEAL}":"'), seal, F.lit('"}]'))
-    return _let(
-        F.from_json(framed, f"array<{shape}>", STRICT),
-        lambda values: F.when(F.get(values, 1)[SEAL] == seal, F.get(values, 0)),
-    )
+    framed = F.concat(F.lit('{"pair":['), body, F.lit(f',{{"{SEAL}":"'), seal, F.lit('"}]}'))
+
+    def if_intact(frame: Column) -> Column:
+        return F.when(frame.damaged.isNull() & (F.get(frame.pair, 1)[SEAL] == seal), F.get(frame.pair, 0))
+
+    return _let(F.from_json(framed, f"pair array<{shape}>, damaged string", STRICT), if_intact)
 
 
 def object_fields(body: Column, *names: str) -> Column:
@@ -54,28 +55,38 @@ def object_members(body: Column) -> Column:
     return _let(_whole_object(body, "map<string, string>"), last_of_each_key)
 
 
-def member_types(body: Column) -> Column:
-    """Like ``object_members``, with each value's JSON type in place of the value.
+def mark_strings(body: Column) -> Column:
+    """Put a mark before every string and key, so that once parsed ``"true"`` still differs from ``true``."""
+    return F.regexp_replace(body, STRING_TOKEN, f'"{STRING_MARK}$1')
+
+
+def unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(len(STRING_MARK) + 1))
+
 
-    Every string is given a leading mark before parsing, so that ``"true"`` stays distinct from ``true``.
+def json_type(marked_value: Column) -> Column:
+    """The JSON type of a value that was parsed from a body with marked strings."""
+    first = F.substring(marked_value, 1, 1)
+    return (
+        F.when(first.isNull(), "null")
+        .when(first == STRING_MARK, "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+
+
+def identifier(body: Column, name: str) -> Column:
+    """A struct with the ``text`` of member ``name`` if that is an integer or a non-empty string, else with null.
+
+    The struct itself is null if the body is no JSON object. Only unusual ids cost a second parse.
     """
+    marked = object_fields(mark_strings(body), STRING_MARK + name)[STRING_MARK + name]
+
+    def checked(fields: Column) -> Column:
+        text = fields[name]
+        usable = F.when(text != "", text.rlike(PLAIN_ID) | marked.startswith(STRING_MARK))
+        return F.when(fields.isNotNull(), F.struct(F.when(usable, text).alias("text")))
 
-    def describe(member: Column) -> Column:
-        first = F.substring(member.value, 1, 1)
-        json_type = (
-            F.when(first.isNull(), "null")
-            .when(first == STRING_MARK, "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(F.substr(member.key, F.lit(2)).alias("key"), json_type.alias("value"))
-
-    return F.transform(object_members(F.regexp_replace(body, STRING_TOKEN, f'"{STRING_MARK}$1')), describe)
-
-
-def identifier(body: Column, name: str, text: Column) -> Column:
-    """``text``, the parsed value of member ``name``, if it was an integer or a non-empty string; else null."""
-    was_string = F.exists(member_types(body), lambda member: (member.key == name) & (member.value == "string"))
-    return F.when(text.isNull() | text.rlike(PLAIN_ID), text).when((text != "") & was_string, text)
+    return _let(object_fields(body, name), checked)

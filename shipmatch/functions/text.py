@@ -22,7 +22,7 @@ def clean_name(*parts: Column | str) -> Column:
 
 def fold_case(text: Column | str) -> Column:
     """Lower case, letter for letter. Plain ``lower`` lengthens a dotted I and spells sigma by its position."""
-    return F.lower(F.translate(text, "İΣς", "iσσ"))
+    return F.replace(F.lower(F.replace(text, F.lit("İ"), F.lit("i"))), F.lit("ς"), F.lit("σ"))
 
 
 def like_pattern(pattern: Column | str) -> Column:

@@ -25,18 +25,19 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def _since_epoch(time: Column | str) -> Column:
-    return (F.col(time) if isinstance(time, str) else time) - wall_clock(EPOCH)
+def _microsecond() -> Column:
+    return F.expr("INTERVAL '0.000001' SECOND")
 
 
 def micros(time: Column | str) -> Column:
     """Microseconds from 1970 to a wall-clock time."""
-    return (_since_epoch(time).cast("decimal(19,6)") * SECOND).cast("long")
+    since_epoch = (F.col(time) if isinstance(time, str) else time) - wall_clock(EPOCH)
+    return F.call_function("div", since_epoch, _microsecond())
 
 
 def from_micros(count: Column) -> Column:
     """The inverse of ``micros``."""
-    return wall_clock(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * count
+    return wall_clock(EPOCH) + _microsecond() * count
 
 
 def whole(duration: Column, unit: int) -> Column:

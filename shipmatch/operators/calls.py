@@ -32,13 +32,10 @@ def is_final() -> Column:
 
 def parsed_requests(log: DataFrame) -> DataFrame:
     """Add ``is_object``, ``process_status_id`` and ``accepted``. Only the body decides, not the HTTP status."""
-    body, answer = F.col("body"), F.col("_answer")
-    parsed = with_costly_column(log, "_answer", bodies.object_fields(body, PROCESS_ID_KEY))
-    parsed = with_costly_column(
-        parsed, "process_status_id", bodies.identifier(body, PROCESS_ID_KEY, answer[PROCESS_ID_KEY])
-    )
-    flags = {"is_object": answer.isNotNull(), "accepted": F.col("process_status_id").isNotNull()}
-    return parsed.withColumns(flags).drop("_answer")
+    answer = F.col("_answer")
+    columns = {"is_object": answer.isNotNull(), "process_status_id": answer.text, "accepted": answer.text.isNotNull()}
+    parsed = with_costly_column(log, "_answer", bodies.identifier(F.col("body"), PROCESS_ID_KEY))
+    return parsed.withColumns(columns).drop("_answer")
 
 
 def parsed_lookups(log: DataFrame) -> DataFrame:

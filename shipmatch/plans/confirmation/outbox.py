@@ -16,6 +16,7 @@ from shipmatch.sources.tables import column_names
 MATCHES = """
     shop_key string, order_orderitemid string, order_number bigint, parcel_number string,
     datetimeorderplaced timestamp_ntz, source_file string, source_row bigint"""
+MATCH_COLUMNS = column_names(MATCHES)
 # resumed_after is null when an item is first queued, and its number of attempts so far when it is queued again.
 REQUESTS = f"{MATCHES}, method string, path string, body string, resumed_after bigint"
 
@@ -68,7 +69,7 @@ def outbox_resume(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     inputs = Inputs(spark, data_dir)
     outbox = Outbox(spark, output or scratch_folder(spark, "resumed"))
-    matches = inputs.matches.select(*column_names(MATCHES))
+    matches = inputs.matches.select(*MATCH_COLUMNS)
     unaccepted = checkpointed(unaccepted_matches(matches, inputs.requests))
     outbox.queue_again(unaccepted, outbox.requests.next_run_id())
     return unaccepted.select(

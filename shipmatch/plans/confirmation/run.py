@@ -22,15 +22,14 @@ from shipmatch.operators.orders import unnumbered_items
 from shipmatch.operators.selection import first_per_key
 from shipmatch.plans.confirmation.audit import audit_rows
 from shipmatch.plans.confirmation.intake import ingest, retire
-from shipmatch.plans.confirmation.outbox import MATCHES
-from shipmatch.plans.confirmation.sender import RecordedAnswers, Sender
+from shipmatch.plans.confirmation.outbox import MATCH_COLUMNS, unaccepted_matches
+from shipmatch.plans.confirmation.sender import SUBMIT, RecordedAnswers, Sender
 from shipmatch.plans.confirmation.workspace import Workspace
 from shipmatch.plans.inputs import Inputs
 from shipmatch.plans.matching.orders import require_order_numbers, require_sound_settings
 from shipmatch.sources.import_folder import ImportFolder
 from shipmatch.sources.reports import write_reports
 from shipmatch.sources.scratch import checkpointed
-from shipmatch.sources.tables import column_names
 from shipmatch.workers import together
 
 
@@ -62,14 +61,28 @@ class ConfirmationRun:
 
         Returns the rows of the reports.
         """
-        workspace, run_id = self.workspace, self.run_id
-        queued = self._queue()
+        rows = self._send_and_audit(self._queue(), sender, run_time)
+        retire(self.folder, self.workspace, self.run_id)
+        return rows
+
+    def resume_and_audit(self, sender: Sender | RecordedAnswers, run_time: datetime) -> DataFrame:
+        """Like ``confirm_and_audit``, for what earlier runs queued but never got accepted. No files are read."""
+        outbox = self.workspace.outbox
+        if not outbox.requests.has(self.run_id):
+            queued = outbox.requests.read().where(F.col("resumed_after").isNull()).select(*MATCH_COLUMNS)
+            outbox.queue_again(unaccepted_matches(queued, parsed_requests(sender.log(SUBMIT))), self.run_id)
+        return self._send_and_audit(outbox.requests.read_run(self.run_id), sender, run_time)
 
+    def _send_and_audit(self, queued: DataFrame, sender: Sender | RecordedAnswers, run_time: datetime) -> DataFrame:
+        """Where the logs hold several, a request's latest answer counts, and the earliest lookup of its process."""
+        workspace, run_id = self.workspace, self.run_id
         attempts = having(sender.deliver(queued, run_id), queued, ITEM)
         requests = checkpointed(parsed_requests(first_per_key(attempts, ITEM, [*map(F.desc, SENDING_ORDER)])))
+
         workspace.lookup_list.write(processes(requests), run_id)
         to_ask = workspace.lookup_list.read_run(run_id)
-        answers = checkpointed(first_per_key(having(sender.poll(to_ask, run_id), to_ask, PROCESS), PROCESS, ASKING_ORDER))
+        lookups = having(sender.poll(to_ask, run_id), to_ask, PROCESS)
+        answers = checkpointed(first_per_key(lookups, PROCESS, ASKING_ORDER))
 
         rows = checkpointed(audit_rows(answers, queued, self.inputs.shops, run_time))
         together(
@@ -77,7 +90,6 @@ class ConfirmationRun:
             lambda: write_reports(rows, workspace.reports, run_id),
             lambda: workspace.failed_calls.write(failed_calls(requests, parsed_lookups(answers)), run_id),
         )
-        retire(self.folder, workspace, run_id)
         return rows
 
     def _queue(self) -> DataFrame:
@@ -93,7 +105,7 @@ class ConfirmationRun:
                 lambda: checkpointed(self.inputs.items),
             )
             matches = (match_by_arrival if self.by_arrival else match)(items, parcels)
-            matches = checkpointed(matches.select(*column_names(MATCHES)))
+            matches = checkpointed(matches.select(*MATCH_COLUMNS))
             self._set_aside(items, parcels, matches)
             outbox.queue(matches, self.run_id)
         return outbox.requests.read_run(self.run_id)

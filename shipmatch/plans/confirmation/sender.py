@@ -42,11 +42,14 @@ class RecordedAnswers:
     def __init__(self, inputs: Inputs):
         self.inputs = inputs
 
+    def log(self, kind: CallKind) -> DataFrame:
+        return self.inputs.table(kind.log)
+
     def deliver(self, requests: DataFrame, run_id: int) -> DataFrame:
-        return self.inputs.table(SUBMIT.log)
+        return self.log(SUBMIT)
 
     def poll(self, lookups: DataFrame, run_id: int) -> DataFrame:
-        return self.inputs.table(STATUS.log)
+        return self.log(STATUS)
 
 
 class Sender:

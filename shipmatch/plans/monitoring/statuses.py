@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipmatch.functions.bodies import member_types, object_members
+from shipmatch.functions.bodies import json_type, mark_strings, object_members, unmarked
 from shipmatch.functions.text import message_template
 from shipmatch.operators.calls import ASKING_ORDER, FAILURE, PROCESS, answers_with
 from shipmatch.operators.joins import lookup
@@ -22,12 +22,12 @@ def status_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys and value types each shop's answers carry and since when. They become the report's columns."""
-    answers = answers_with(read_table(spark, data_dir, "status_responses"), member_types(F.col("body")), "asked_at")
+    log = read_table(spark, data_dir, "status_responses")
+    answers = answers_with(log, object_members(mark_strings(F.col("body"))), "asked_at")
     # One nameless member per answer counts the answers themselves in the same pass.
-    members = F.inline(F.array_append("members", F.lit(None))).alias("field_name", "json_type")
+    members = answers.select("shop_key", "asked_at", F.inline(F.array_append("members", F.lit(None))))
     counts = checkpointed(
-        answers.select("shop_key", "asked_at", members)
-        .groupBy("shop_key", "field_name", "json_type")
+        members.groupBy("shop_key", unmarked(members.key).alias("field_name"), json_type(members.value).alias("json_type"))
         .agg(
             F.count("*").alias("lookup_count"),
             F.min("asked_at").alias("first_seen_at"),

@@ -1,14 +1,19 @@
 """Helpers for building small input tables and comparing results."""
 
+import os
 from collections import Counter
 from contextlib import contextmanager
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from shipmatch.plans.confirmation.run import ConfirmationRun
+from shipmatch.plans.confirmation.workspace import Workspace
+from shipmatch.plans.inputs import Inputs
+from shipmatch.sources.import_folder import ImportFolder
 from shipmatch.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
@@ -113,3 +118,52 @@ def final_plan(frame):
     """The physical plan as it was executed."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def export_text(*records):
+    return "\n".join(["parcel_number;parcel_reference1;recipient_zip", *records])
+
+
+class Site:
+    """An import folder and a workspace, with input tables beside them."""
+
+    def __init__(self, spark, root, **tables):
+        self.spark, self.root = spark, root
+        self.data = write_tables(root / "data", **tables)
+        (root / "import").mkdir()
+        self.folder = ImportFolder(spark, str(root / "import"))
+        self.workspace = Workspace(spark, str(root / "workspace"))
+
+    def inputs(self):
+        return Inputs(self.spark, self.data)
+
+    def run(self, run_id, **options):
+        return ConfirmationRun(self.inputs(), self.folder, self.workspace, run_id, **options)
+
+    def land(self, name, content, landed=NOON):
+        path = self.root / "import" / name
+        path.parent.mkdir(exist_ok=True)
+        path.write_bytes(content.encode())
+        os.utime(path, (landed.replace(tzinfo=UTC).timestamp(),) * 2)
+
+    def files(self, folder):
+        return sorted(str(path.relative_to(self.root / folder)) for path in (self.root / folder).rglob("*") if path.is_file())
+
+    def outbox(self):
+        return rows(self.workspace.outbox.requests.read(), "order_orderitemid", "parcel_number", "run_id")
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop(*_, **__):
+    raise Stopped
+
+
+def forget_last_commit(job_folder):
+    """Leave a stream's progress as a stop just after storing a batch would, so that the batch is replayed."""
+    commits = job_folder / "progress" / "commits"
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
