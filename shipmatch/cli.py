@@ -3,7 +3,7 @@
 import argparse
 import json
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -13,11 +13,18 @@ from shipmatch.plans.confirmation.run import ConfirmationRun
 from shipmatch.plans.confirmation.sender import RecordedAnswers, Sender
 from shipmatch.plans.confirmation.workspace import Workspace
 from shipmatch.plans.inputs import Inputs
+from shipmatch.plans.registers.headers import update_header_snapshot
+from shipmatch.plans.registers.ledger import update_item_ledger
+from shipmatch.plans.registers.parcels import update_parcel_register
 from shipmatch.session import build_session
 from shipmatch.sources.database import OrderDatabase
 from shipmatch.sources.import_folder import ImportFolder
 from shipmatch.sources.marketplace import Marketplace
 from shipmatch.streaming.confirmations import confirm_arrivals
+from shipmatch.streaming.jobs import STREAM_JOBS
+
+REGISTERS = {"parcels": update_parcel_register, "headers": update_header_snapshot, "ledger": update_item_ledger}
+PARSERS = {int: int, bool: json.loads, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -56,10 +63,18 @@ def _parser() -> argparse.ArgumentParser:
     add(_resume, sending)
     add(_queue, numbered)
     add(_watch, site)
+    stream = add(_stream, data)
+    stream.add_argument("name", choices=STREAM_JOBS)
+    stream.add_argument("--landing", required=True, help="folder in which the streamed tables' files arrive")
+    stream.add_argument("--store", required=True, help="folder for the job's table and progress")
+    update = add(_update, data)
+    update.add_argument("name", choices=REGISTERS)
+    update.add_argument("--store", required=True, help="folder of the table")
     add(_list)
     report = add(_report, data)
     report.add_argument("name", choices=reports(), metavar="NAME")
-    report.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
+    report.add_argument("--result", help="new folder for the result as Parquet; without it the first rows are shown")
+    report.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an argument of the report")
     return parser
 
 
@@ -109,6 +124,16 @@ def _watch(options: argparse.Namespace) -> None:
     confirm_arrivals(lambda: _inputs(options), *_site(options))
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """run a stream over arriving tables until it has caught up"""
+    STREAM_JOBS[options.name].catch_up(Inputs(_session(), options.data), options.landing, options.store)
+
+
+def _update(options: argparse.Namespace) -> None:
+    """load the input tables into a lasting table"""
+    REGISTERS[options.name](Inputs(_session(), options.data), options.store)
+
+
 def _list(_: argparse.Namespace) -> None:
     """name the reports"""
     for name, report in reports().items():
@@ -117,8 +142,11 @@ def _list(_: argparse.Namespace) -> None:
 
 def _report(options: argparse.Namespace) -> None:
     """run one report"""
-    result = reports()[options.name](_session(), options.data)
-    if options.output:
-        result.write.parquet(options.output)
+    report = reports()[options.name]
+    given = dict(setting.split("=", 1) for setting in options.set)
+    arguments = {name: PARSERS.get(report.__annotations__.get(name), str)(text) for name, text in given.items()}
+    result = report(_session(), options.data, **arguments)
+    if options.result:
+        result.write.parquet(options.result)
     else:
         result.show(truncate=False)

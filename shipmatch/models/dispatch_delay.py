@@ -12,8 +12,8 @@ from shipmatch.operators.joins import lookup, stacked
 from shipmatch.operators.matching import referenced
 from shipmatch.operators.orders import PLACED, numbered_orders
 from shipmatch.plans.inputs import Inputs
+from shipmatch.scratch import checkpointed, scratch_folder
 from shipmatch.sources.folders import Folder
-from shipmatch.sources.scratch import checkpointed, scratch_folder
 from shipmatch.sources.store import RunTable
 
 EFFECTS = "kind string, trait string, effect double"
@@ -85,7 +85,7 @@ def _effects(traits: DataFrame, examples: DataFrame) -> DataFrame:
 
 
 def _fit(examples: DataFrame) -> PipelineModel:
-    # One made-up order that took a day keeps the tree defined before any parcel has been seen.
+    # A prior of one order that took a day keeps the tree defined before any parcel has been seen.
     a_day = examples.sparkSession.range(1, numPartitions=1).select(F.log1p(F.lit(24)).alias("label"))
     tree = DecisionTreeRegressor(maxDepth=8, minInstancesPerNode=30, seed=0)
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), tree])

@@ -12,11 +12,12 @@ from shipmatch.operators.joins import lookup
 from shipmatch.operators.matching import ITEM, ITEM_ID
 from shipmatch.operators.orders import PLACED
 from shipmatch.plans.inputs import Inputs
+from shipmatch.scratch import checkpointed, scratch_folder
 from shipmatch.sources.folders import Folder
-from shipmatch.sources.scratch import checkpointed, scratch_folder
 
 DEFAULT_CUTOFF = datetime(2026, 2, 16)
 AGE_DAYS = (1, 2, 3, 4, 6, 8, 11)
+STOREFRONT_BUCKETS = 4096
 FEATURES = ("accepted_before", "storefront", "age", "several_orders")
 
 
@@ -38,7 +39,8 @@ def confirmation_failure_risk(
     examples = requests.where(sent_earlier & (F.col("asked_at") < wall_clock(cutoff)))
     folder = Folder(spark, output or scratch_folder(spark, "failure_risk"))
     model = stored(fit_classifier(examples, FEATURES, "failed"), folder)
-    return with_probability(requests.where(~sent_earlier), model, "risk").select("request_id", "shop_key", "failed", "risk")
+    scored = with_probability(requests.where(~sent_earlier), model, "risk")
+    return scored.select("request_id", "shop_key", "failed", "risk")
 
 
 def _with_features(accepted: DataFrame, inputs: Inputs) -> DataFrame:
@@ -52,7 +54,7 @@ def _with_features(accepted: DataFrame, inputs: Inputs) -> DataFrame:
     return lookup(lookup(accepted, firsts, ITEM), orders, [ITEM_ID]).withColumns(
         {
             "accepted_before": F.col("first_sent_at") < F.col("sent_at"),
-            "storefront": F.concat_ws(" for ", "shop_key", F.lower("header.winkel")),
+            "storefront": F.pmod(F.xxhash64("shop_key", F.lower("header.winkel")), F.lit(STOREFRONT_BUCKETS)),
             "age": band((micros("sent_at") - micros(f"header.{PLACED}")) / DAY, AGE_DAYS),
         }
     )

@@ -9,8 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shipmatch.scratch import checkpointed
 from shipmatch.sources.folders import Folder
-from shipmatch.sources.scratch import checkpointed
 
 HASHED_FEATURES = 2**14
 MODEL = "model"
@@ -34,10 +34,10 @@ def stored(model: PipelineModel, folder: Folder) -> PipelineModel:
 
 
 def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    """Logistic regression on categorical features.
+    """Logistic regression on features that each have a bounded number of categories.
 
     Equal examples are counted first, so the fit passes over one weighted row per combination of categories
-    and not over the data. One made-up example of each label keeps it defined when the data has only one.
+    and not over the data. A prior of one example per label keeps it defined when the data has only one.
     """
     counts = examples.groupBy(*features, F.col(label).cast("long").alias("id")).count()
     both_labels = examples.sparkSession.range(2, numPartitions=1).withColumn("count", F.lit(1))

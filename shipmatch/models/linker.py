@@ -11,8 +11,8 @@ from shipmatch.operators.matching import RECORD
 from shipmatch.operators.orders import FIRST_NAME, PLACED, SURNAME, numbered_orders
 from shipmatch.operators.selection import first_per_key
 from shipmatch.plans.inputs import Inputs
+from shipmatch.scratch import checkpointed, scratch_folder
 from shipmatch.sources.folders import Folder
-from shipmatch.sources.scratch import checkpointed, scratch_folder
 
 # The ways in which a label can agree with an order. Each survives another kind of slip.
 CLUES = (
@@ -35,7 +35,8 @@ def parcel_order_linker(spark: SparkSession, data_dir: str, output: str | None =
     """
     inputs = Inputs(spark, data_dir)
     lines, number = numbered_orders(inputs.lines), F.col("order_number")
-    subset = F.when(number.isNull(), "unlabelled").when(F.col("known"), F.when(is_held_out(), "test").otherwise("train"))
+    labelled = F.when(is_held_out(), "test").otherwise("train")
+    subset = F.when(number.isNull(), "unlabelled").when(F.col("known"), labelled)
     parcels = flagged(inputs.parcels, lines, ["order_number"], "known").select(
         *RECORD,
         subset.alias("subset"),
@@ -49,7 +50,8 @@ def parcel_order_linker(spark: SparkSession, data_dir: str, output: str | None =
 
     training = F.col("subset") == "train"
     examples = candidates.where(training).withColumn("right", number == F.col("true_number"))
-    model = stored(fit_classifier(examples, FEATURES, "right"), Folder(spark, output or scratch_folder(spark, "linker")))
+    folder = Folder(spark, output or scratch_folder(spark, "linker"))
+    model = stored(fit_classifier(examples, FEATURES, "right"), folder)
     scored = with_probability(candidates.where(~training).select(*RECORD, "order_number", *FEATURES), model, "score")
     best = first_per_key(scored, RECORD, [F.desc("score"), number])
     predicted = parcels.where(~training).join(best, list(RECORD), "left")
@@ -82,7 +84,8 @@ def _candidates(parcels: DataFrame, lines: DataFrame, headers: DataFrame) -> Dat
         F.max("order_number").alias("order_number"), F.max("placed").alias("placed"), F.count("*").alias("crowd")
     )
     delay = F.col("landed") - F.col("placed")
-    met = _with_clues(parcels).join(crowds, "clue").where(delay.isNull() | delay.between(EARLIEST_LANDING, LATEST_LANDING))
+    in_time = delay.isNull() | delay.between(EARLIEST_LANDING, LATEST_LANDING)
+    met = _with_clues(parcels).join(crowds, "clue").where(in_time)
     return met.groupBy(*RECORD, "subset", "true_number", "order_number").agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("kind"))).alias("clues"),
         band(F.min("crowd"), (2, 3, 6, 20)).alias("crowd"),

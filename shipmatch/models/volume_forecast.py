@@ -1,6 +1,6 @@
 """Forecast each shop's daily orders for the coming week."""
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shipmatch.operators.orders import PLACED
 from shipmatch.plans.inputs import Inputs
-from shipmatch.sources.scratch import checkpointed
+from shipmatch.scratch import checkpointed
 
 DEFAULT_FIRST_DAY = date(2026, 2, 23)
 WEEK = 7

@@ -20,6 +20,9 @@ SUCCESS, FAILURE, PENDING = "SUCCESS", "FAILURE", "PENDING"
 PROCESS = ("shop_key", "process_status_id")
 SENDING_ORDER = ("sent_at", "request_id")
 ASKING_ORDER = ("asked_at", "lookup_id")
+FAILED_CALLS = """
+    call_kind string, call_id bigint, shop_key string, subject string, called_at timestamp_ntz,
+    http_status int, reason string, body string"""
 
 
 def is_ok() -> Column:

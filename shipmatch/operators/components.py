@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipmatch.operators.joins import lookup
-from shipmatch.sources.scratch import checkpointed
+from shipmatch.scratch import checkpointed
 from shipmatch.workers import ship_with_tasks
 
 ship_with_tasks(__name__)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shipmatch.functions import delimited
 from shipmatch.operators.joins import lookup
 from shipmatch.operators.sequences import SLICE, accumulate
-from shipmatch.sources.scratch import checkpointed
+from shipmatch.scratch import checkpointed
 
 # The columns that an export must have, and the ending of its name.
 EXPORT_COLUMNS = ("parcel_number", "parcel_reference1", "recipient_zip")
@@ -75,7 +75,8 @@ def join_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     records = checkpointed(records.agg(F.array_join(parts["text"], "\n").alias("record")))
     headers = files.join(records.where(F.col("source_row") == 0), file, "left").fillna(0, "source_row")
     headers = headers.withColumn("positions", _positions(F.col("record")))
-    return headers.unionByName(lookup(records.where(F.col("source_row") > 0), headers.drop("source_row", "record"), file))
+    rest = lookup(records.where(F.col("source_row") > 0), headers.drop("source_row", "record"), file)
+    return headers.unionByName(rest)
 
 
 def unusable_files(raw: DataFrame) -> DataFrame:

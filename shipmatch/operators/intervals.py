@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipmatch.operators.sequences import accumulate, sliced
-from shipmatch.sources.scratch import checkpointed
+from shipmatch.scratch import checkpointed
 
 
 def meeting_points(intervals: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:

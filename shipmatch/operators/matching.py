@@ -14,7 +14,7 @@ from shipmatch.functions.times import newest_first
 from shipmatch.operators.joins import flagged, having, lacking, lookup
 from shipmatch.operators.orders import PLACED, numbered_orders
 from shipmatch.operators.selection import first_per_key, with_costly_column
-from shipmatch.sources.scratch import checkpointed
+from shipmatch.scratch import checkpointed
 
 ITEM_ID = "order_orderitemid"
 ITEM = ("shop_key", ITEM_ID)

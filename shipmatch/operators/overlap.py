@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shipmatch.operators.joins import having, lookup
 from shipmatch.operators.sequences import numbered
-from shipmatch.sources.scratch import checkpointed
+from shipmatch.scratch import checkpointed
 
 
 def overlapping_sets(memberships: DataFrame) -> DataFrame:

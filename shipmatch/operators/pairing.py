@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from shipmatch.operators.joins import lacking, stacked
 from shipmatch.operators.selection import first_per_key
-from shipmatch.sources.scratch import checkpointed
+from shipmatch.scratch import checkpointed
 
 
 def cheapest_first(pairs: DataFrame, left: str, right: str, cost: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipmatch.operators.joins import lookup
-from shipmatch.sources.scratch import checkpointed
+from shipmatch.scratch import checkpointed
 
 SUMMARY = "word bigint, bits bigint, word_count bigint"
 KEYS_PER_WORD = 3

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipmatch.sources.scratch import checkpointed
+from shipmatch.scratch import checkpointed
 
 SLICE = "_slice"
 BATCH_SIZE = 100

@@ -69,7 +69,8 @@ def _segment_signature(text: Column, cut: Column) -> Column:
         return (segment * length / SEGMENTS).cast("int")
 
     middle = F.substring(text, bound(first + 1) + first_growth + 1, bound(second) - bound(first + 1))
-    return F.xxhash64(first, second, length, F.left(text, bound(first)), middle, F.right(text, length - bound(second + 1)))
+    head, tail = F.left(text, bound(first)), F.right(text, length - bound(second + 1))
+    return F.xxhash64(first, second, length, head, middle, tail)
 
 
 def contained_names(sought: DataFrame, known: DataFrame, key: str) -> DataFrame:

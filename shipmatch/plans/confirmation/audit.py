@@ -11,9 +11,9 @@ from shipmatch.operators.calls import STATUS_KEYS, answers_with
 from shipmatch.operators.joins import lookup
 from shipmatch.operators.matching import ITEM, ITEM_ID
 from shipmatch.plans.inputs import DEFAULT_RUN_TIME, Inputs
+from shipmatch.scratch import checkpointed, scratch_folder
 from shipmatch.sources.folders import Folder
 from shipmatch.sources.reports import write_reports
-from shipmatch.sources.scratch import checkpointed, scratch_folder
 
 
 def audit_rows(
@@ -28,7 +28,8 @@ def audit_rows(
     values = F.map_from_entries("members")
     answers = answers.withColumns({name: values[key] for name, key in STATUS_KEYS.items()})
     about = matches.select(*ITEM, F.col(ITEM_ID).alias("entity_id"), "order_number", "parcel_number")
-    joined = lookup(lookup(answers, about, ["shop_key", "entity_id"]), shops.select("shop_key", "shop_pattern"), ["shop_key"])
+    joined = lookup(answers, about, ["shop_key", "entity_id"])
+    joined = lookup(joined, shops.select("shop_key", "shop_pattern"), ["shop_key"])
     name = report_name(F.coalesce("shop_pattern", "shop_key"), run_time, prefix)
     return joined.withColumn("report_name", name).drop("shop_pattern")
 

@@ -10,8 +10,8 @@ from shipmatch.operators.exports import parcel_records, unusable_files
 from shipmatch.operators.joins import flagged
 from shipmatch.operators.matching import referenced, with_match_key
 from shipmatch.plans.confirmation.workspace import ARCHIVE, QUARANTINE, Workspace
+from shipmatch.scratch import checkpointed
 from shipmatch.sources.import_folder import ImportFolder
-from shipmatch.sources.scratch import checkpointed
 from shipmatch.sources.store import RUN_PREFIX
 from shipmatch.workers import together
 

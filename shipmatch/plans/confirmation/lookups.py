@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmatch.operators.calls import PROCESS, is_final, parsed_requests, processes, refused_requests
-from shipmatch.operators.matching import ITEM_ID
 from shipmatch.plans.inputs import Inputs
-from shipmatch.sources.scratch import scratch_folder
+from shipmatch.scratch import checkpointed, scratch_folder
 from shipmatch.sources.store import RunTable
 from shipmatch.sources.tables import SCHEMAS
 from shipmatch.workers import together
@@ -25,7 +24,9 @@ def list_lookups(request_log: DataFrame, output: str, run_id: int) -> DataFrame:
 
     A request that was not accepted has no process to ask for; it is stored with the reason instead.
     """
-    spark, requests = request_log.sparkSession, parsed_requests(request_log)
+    spark = request_log.sparkSession
+    refusal = F.when(~F.col("accepted"), F.col("body"))
+    requests = checkpointed(parsed_requests(request_log).withColumn("body", refusal))
     lookup_list = RunTable(spark, f"{output}/lookup_list", LOOKUP_LIST, by_shop=True)
     refused = RunTable(spark, f"{output}/refused_requests", REFUSED_REQUESTS)
     together(

@@ -9,7 +9,7 @@ from shipmatch.operators.joins import lacking, lookup, stacked
 from shipmatch.operators.matching import ITEM, ITEM_ID, MATCH_KEY, first_parcels, is_complete, winning
 from shipmatch.operators.orders import PLACED, active_orders, changed_headers, items_of, last_changes
 from shipmatch.plans.inputs import Inputs
-from shipmatch.sources.scratch import checkpointed, scratch_folder
+from shipmatch.scratch import checkpointed, scratch_folder
 from shipmatch.sources.store import RunTable
 from shipmatch.sources.tables import column_names
 

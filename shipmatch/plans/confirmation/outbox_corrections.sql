@@ -2,7 +2,8 @@
 WITH rematched AS (
   SELECT shop_key, order_orderitemid, l.order_number, parcel_number
   FROM changed_headers JOIN storefront_shops USING (winkel) JOIN numbered_lines l USING (orderid)
-  JOIN numbered_parcels p ON l.order_number = p.order_number AND shipmentdetails_zipcode IS NOT DISTINCT FROM recipient_zip
+  JOIN numbered_parcels p
+    ON l.order_number = p.order_number AND shipmentdetails_zipcode IS NOT DISTINCT FROM recipient_zip
   WHERE active_order
   QUALIFY row_number() OVER (PARTITION BY shop_key, order_orderitemid
                              ORDER BY datetimeorderplaced DESC NULLS LAST, orderid, source_file, source_row) = 1)

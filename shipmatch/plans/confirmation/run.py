@@ -27,9 +27,9 @@ from shipmatch.plans.confirmation.sender import SUBMIT, RecordedAnswers, Sender
 from shipmatch.plans.confirmation.workspace import Workspace
 from shipmatch.plans.inputs import Inputs
 from shipmatch.plans.matching.orders import require_order_numbers, require_sound_settings
+from shipmatch.scratch import checkpointed
 from shipmatch.sources.import_folder import ImportFolder
 from shipmatch.sources.reports import write_reports
-from shipmatch.sources.scratch import checkpointed
 from shipmatch.workers import together
 
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+from shipmatch.operators.calls import FAILED_CALLS
 from shipmatch.plans.confirmation.lookups import LOOKUP_LIST
 from shipmatch.plans.confirmation.outbox import Outbox
 from shipmatch.plans.matching.orders import SHOP_FAULTS, UNNUMBERED_ITEMS
-from shipmatch.plans.monitoring.traffic import FAILED_CALLS
 from shipmatch.sources.folders import Folder
 from shipmatch.sources.import_folder import LISTING
 from shipmatch.sources.store import RunTable

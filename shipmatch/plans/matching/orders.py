@@ -1,11 +1,13 @@
 """The order side of the match: enabled shops, their orders and their open items."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shipmatch.errors import refuse
+from shipmatch.operators.joins import lacking
 from shipmatch.operators.orders import PLACED, items_of, unnumbered_items
 from shipmatch.plans.inputs import Inputs
-from shipmatch.sources.scratch import scratch_folder
+from shipmatch.scratch import scratch_folder
 from shipmatch.sources.store import RunTable
 from shipmatch.sources.tables import SCHEMAS
 
@@ -52,3 +54,10 @@ def open_items(spark: SparkSession, data_dir: str, output: str | None = None, st
     quarantine = RunTable(spark, output or scratch_folder(spark, "unnumbered_items"), UNNUMBERED_ITEMS)
     quarantine.add(unnumbered_items(inputs.orders, lines))
     return items_of(inputs.orders, lines).select("shop_key", "order_number", PLACED, *lines.columns)
+
+
+def itemless_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's active orders that have no lines. They never become open items, so no other list shows them."""
+    inputs = Inputs(spark, data_dir)
+    itemless = lacking(inputs.orders, inputs.lines.where(F.col("orderid").isNotNull()), ["orderid"])
+    return itemless.groupBy("shop_key", "orderid").agg(F.count("*").alias("header_rows"), F.max(PLACED).alias(PLACED))

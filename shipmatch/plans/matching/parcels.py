@@ -7,7 +7,7 @@ from shipmatch.functions.keys import item_tokens
 from shipmatch.operators.matching import ITEM, ITEM_ID, RECORD, leftover_items, leftover_parcels, match, referenced
 from shipmatch.operators.orders import PLACED, items_of
 from shipmatch.plans.inputs import Inputs
-from shipmatch.sources.scratch import checkpointed, scratch_folder
+from shipmatch.scratch import checkpointed, scratch_folder
 from shipmatch.sources.store import RunTable
 from shipmatch.sources.tables import SCHEMAS
 

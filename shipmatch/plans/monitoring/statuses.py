@@ -7,9 +7,10 @@ from shipmatch.functions.bodies import json_type, mark_strings, object_members,
 from shipmatch.functions.text import message_template
 from shipmatch.operators.calls import ASKING_ORDER, FAILURE, PROCESS, answers_with
 from shipmatch.operators.joins import lookup
+from shipmatch.operators.members import member_columns
 from shipmatch.operators.selection import first_per_key, top_per_key
 from shipmatch.plans.inputs import Inputs
-from shipmatch.sources.scratch import checkpointed
+from shipmatch.scratch import checkpointed
 from shipmatch.sources.tables import read_table
 
 
@@ -20,6 +21,13 @@ def status_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.select("lookup_id", "field_name", "shop_key", "field_value")
 
 
+def status_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per successful lookup, with a text column for every top-level key that any answer has."""
+    log, own = read_table(spark, data_dir, "status_responses"), ["lookup_id", "shop_key"]
+    answers = checkpointed(answers_with(log, object_members(F.col("body"))))
+    return answers.select(*own, *member_columns(answers, reserved=own))
+
+
 def status_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys and value types each shop's answers carry and since when. They become the report's columns."""
     log = read_table(spark, data_dir, "status_responses")
@@ -27,7 +35,8 @@ def status_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     # One nameless member per answer counts the answers themselves in the same pass.
     members = answers.select("shop_key", "asked_at", F.inline(F.array_append("members", F.lit(None))))
     counts = checkpointed(
-        members.groupBy("shop_key", unmarked(members.key).alias("field_name"), json_type(members.value).alias("json_type"))
+        members.withColumns({"field_name": unmarked(members.key), "json_type": json_type(members.value)})
+        .groupBy("shop_key", "field_name", "json_type")
         .agg(
             F.count("*").alias("lookup_count"),
             F.min("asked_at").alias("first_seen_at"),

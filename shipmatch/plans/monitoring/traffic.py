@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipmatch.functions.times import MINUTE, from_micros, micros, whole
-from shipmatch.operators.calls import FAILURE, PENDING, SUCCESS, as_calls, failed_calls
+from shipmatch.operators.calls import FAILED_CALLS, FAILURE, PENDING, SUCCESS, as_calls, failed_calls
 from shipmatch.operators.joins import lookup, stacked
 from shipmatch.operators.matching import ITEM_ID
 from shipmatch.plans.inputs import Inputs
-from shipmatch.sources.scratch import checkpointed, scratch_folder
+from shipmatch.scratch import checkpointed, scratch_folder
 from shipmatch.sources.store import RunTable
 from shipmatch.sources.tables import read_table
 
-FAILED_CALLS = """
-    call_kind string, call_id bigint, shop_key string, subject string, called_at timestamp_ntz,
-    http_status int, reason string, body string"""
 TOO_MANY_REQUESTS = 429
 FEWEST_CALLS_DOWN = 3
 EPISODE_GAP = "10 minutes"

@@ -1,7 +1,8 @@
 -- uses: export_records
 WITH files AS (
   SELECT *, replace(coalesce(list_filter(regexp_split_to_array(text, '\r?\n'),
-                                         lambda line: NOT regexp_full_match(line, '[ \t\r]*'))[1], ''), '"', '') AS layout
+                                         lambda line: NOT regexp_full_match(line, '[ \t\r]*'))[1], ''),
+                    '"', '') AS layout
   FROM export_texts
   LEFT JOIN (SELECT source_file, count(*) AS records FROM export_records GROUP BY ALL) USING (source_file)),
 checked AS (

@@ -8,7 +8,7 @@ from shipmatch.operators.exports import EXPORT_COLUMNS, record_count, stored_exp
 from shipmatch.operators.matching import referenced
 from shipmatch.operators.overlap import overlapping_sets
 from shipmatch.plans.inputs import Inputs
-from shipmatch.sources.scratch import checkpointed
+from shipmatch.scratch import checkpointed
 from shipmatch.sources.tables import read_table
 
 SUSPECT_Z_SCORE = 4

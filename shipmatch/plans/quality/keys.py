@@ -21,7 +21,9 @@ TRACKED_VALUES = 4096
 def _column_values(spark: SparkSession, data_dir: str, columns: dict[str, list[str]]) -> DataFrame:
     return stacked(
         *(
-            read_table(spark, data_dir, table).unpivot([F.lit(table).alias("table_name")], names, "column_name", "value")
+            read_table(spark, data_dir, table)
+            .withColumn("table_name", F.lit(table))
+            .unpivot("table_name", names, "column_name", "value")
             for table, names in columns.items()
         )
     )

@@ -42,7 +42,8 @@ def order_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("lines").alias("postcodes"),
         F.count(ITEM_ID).alias("shared_items"),
     )
-    return orders.select("orderid", F.explode(_issues()).alias("issue"), "header_rows", "line_rows").dropna(subset="issue")
+    issues = orders.select("orderid", F.explode(_issues()).alias("issue"), "header_rows", "line_rows")
+    return issues.dropna(subset="issue")
 
 
 def _issues() -> Column:

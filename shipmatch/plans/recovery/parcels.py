@@ -8,7 +8,7 @@ from shipmatch.operators.joins import lookup
 from shipmatch.operators.matching import MATCH_KEY, RECORD, referenced
 from shipmatch.operators.screening import SUMMARY, screened, summarise_keys
 from shipmatch.plans.inputs import Inputs
-from shipmatch.sources.scratch import checkpointed, scratch_folder
+from shipmatch.scratch import checkpointed, scratch_folder
 from shipmatch.sources.store import RunTable
 
 

@@ -14,7 +14,7 @@ from shipmatch.operators.selection import first_per_key
 from shipmatch.operators.sequences import as_of
 from shipmatch.operators.similarity import contained_names, near_names
 from shipmatch.plans.inputs import Inputs
-from shipmatch.sources.scratch import checkpointed
+from shipmatch.scratch import checkpointed
 
 LONGEST_DISPATCH = 14 * DAY
 PACKED_TOGETHER_WITHIN = DAY

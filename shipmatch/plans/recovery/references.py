@@ -10,7 +10,7 @@ from shipmatch.operators.matching import ITEM, ITEM_ID, MATCH_KEY, RECORD, match
 from shipmatch.operators.orders import numbered_orders
 from shipmatch.operators.similarity import with_one_edit
 from shipmatch.plans.inputs import Inputs
-from shipmatch.sources.scratch import checkpointed
+from shipmatch.scratch import checkpointed
 
 
 def split_order_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def postcode_tolerant_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedded_reference_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open orders to the parcel's postcode whose number stands anywhere in an invalid reference. Returns are skipped."""
+    """Open orders to the parcel's postcode whose number stands anywhere in an invalid reference, returns aside."""
     inputs = Inputs(spark, data_dir)
     unreadable = inputs.parcels.where(F.col("order_number").isNull() & ~is_return("parcel_reference1"))
     numbers = F.explode(embedded_numbers("parcel_reference1"))

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from shipmatch.operators.joins import lacking, lookup
 from shipmatch.operators.orders import changed_headers, last_changes
+from shipmatch.plans.inputs import Inputs
 from shipmatch.sources.store import KeyedTable, RunTable
 from shipmatch.sources.tables import SCHEMAS
 from shipmatch.workers import together
 
+FIRST_COPY = 0
+
 
 class HeaderSnapshot:
     """The headers as first copied, and each order's last change since.
@@ -22,10 +25,11 @@ class HeaderSnapshot:
         self.deciding = KeyedTable(spark, f"{path}/last_changes", SCHEMAS["order_changes"], ["orderid"])
         self.quarantine = RunTable(spark, f"{path}/changes_without_order", SCHEMAS["order_changes"])
 
+    def exists(self) -> bool:
+        return self.copied.has(FIRST_COPY)
+
     def create(self, headers: DataFrame) -> None:
-        """Store the first copy, unless there is one."""
-        if not self.copied.run_ids():
-            self.copied.add(headers)
+        self.copied.write(headers, FIRST_COPY)
 
     def apply(self, changes: DataFrame) -> None:
         """Insert, update and delete orders. Changes may come in any order and any number of times."""
@@ -39,3 +43,12 @@ class HeaderSnapshot:
     def read(self) -> DataFrame:
         """The current headers, with the ``last_change_id`` of those that have changed."""
         return changed_headers(self.copied.read().drop("run_id"), self.deciding.read())
+
+
+def update_header_snapshot(inputs: Inputs, path: str) -> DataFrame:
+    """Apply ``order_changes`` to the copy at ``path``, started from ``order_headers`` if it is new, and return it."""
+    snapshot = HeaderSnapshot(inputs.spark, path)
+    if not snapshot.exists():
+        snapshot.create(inputs.table("order_headers"))
+    snapshot.apply(inputs.table("order_changes"))
+    return snapshot.read()

@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from shipmatch.operators.calls import PROCESS, SUCCESS, is_final, outcomes, parsed_lookups, parsed_requests
 from shipmatch.operators.joins import having, lookup
 from shipmatch.operators.matching import ITEM, ITEM_ID
-from shipmatch.sources.scratch import checkpointed
+from shipmatch.plans.inputs import Inputs
+from shipmatch.scratch import checkpointed
 from shipmatch.sources.store import KeyedTable, RunTable
 from shipmatch.workers import together
 
 LEDGER = """
     shop_key string, order_orderitemid string, attempts bigint, accepted bigint, first_sent_at timestamp_ntz,
     last_sent_at timestamp_ntz, state string"""
-ATTEMPTS = "shop_key string, order_orderitemid string, request_id bigint, sent_at timestamp_ntz, process_status_id string"
+ATTEMPTS = """
+    shop_key string, order_orderitemid string, request_id bigint, sent_at timestamp_ntz, process_status_id string"""
 FINAL_STATUSES = "shop_key string, process_status_id string, lookup_id bigint, asked_at timestamp_ntz, status string"
 
 
@@ -59,3 +61,10 @@ class ItemLedger:
 
     def read(self) -> DataFrame:
         return self.states.read()
+
+
+def update_item_ledger(inputs: Inputs, path: str) -> DataFrame:
+    """Load both logs into the ledger at ``path``, and return it."""
+    ledger = ItemLedger(inputs.spark, path)
+    ledger.load(inputs.table("submit_responses"), inputs.table("status_responses"))
+    return ledger.read()

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipmatch.operators.exports import cut_files, parcel_records, stored_exports
 from shipmatch.operators.joins import lacking
 from shipmatch.operators.matching import RECORD
-from shipmatch.sources.scratch import checkpointed
+from shipmatch.plans.inputs import Inputs
+from shipmatch.scratch import checkpointed
 from shipmatch.sources.store import KeyedTable, RunTable
 from shipmatch.sources.tables import column_names
 from shipmatch.workers import together
@@ -28,10 +30,12 @@ class ParcelRegister:
         self.files = RunTable(spark, f"{path}/merged_files", "source_file string, landed_at timestamp_ntz")
         self.unnumbered = RunTable(spark, f"{path}/unnumbered_records", RECORDS)
 
+    def exists(self) -> bool:
+        return bool(self.entries.changes.run_ids())
+
     def create(self, history: DataFrame) -> None:
-        """Start the register from earlier parcel records, unless it exists."""
-        if not self.entries.changes.run_ids():
-            self._load(history, merged=False)
+        """Start a new register from earlier parcel records."""
+        self._load(history, merged=False)
 
     def merge(self, records: DataFrame) -> None:
         """Add the records of newly arrived files. Files merged before, by name and landing time, are skipped."""
@@ -47,7 +51,7 @@ class ParcelRegister:
         return entries.select(*KEY, "recipient_zip", "times_seen", "first_landed_at", last_landed_at, "origin")
 
     def _load(self, records: DataFrame, merged: bool) -> None:
-        """The entries are stored last. Until then the load's files do not count as merged, and a retry replaces them."""
+        """The entries are stored last. Until then the files do not count as merged, and a retry replaces them."""
         load = self.entries.changes.next_run_id()
         numbered = F.col("parcel_number").isNotNull()
         together(
@@ -55,8 +59,13 @@ class ParcelRegister:
             lambda: self.files.write(records.where(F.lit(merged)).select(*FILE).distinct(), load),
             lambda: self.unnumbered.write(records.where(~numbered), load),
         )
-        seen_once = {"merged": merged, "times_seen": 1, "times_merged": int(merged), "first_landed_at": F.col("landed_at")}
-        new = records.where(numbered).select(*column_names(RECORDS), *(F.lit(v).alias(n) for n, v in seen_once.items()))
+        new = records.where(numbered).select(
+            *column_names(RECORDS),
+            F.lit(merged).alias("merged"),
+            F.lit(1).alias("times_seen"),
+            F.lit(int(merged)).alias("times_merged"),
+            F.col("landed_at").alias("first_landed_at"),
+        )
         combined = self.entries.read(keys_of=new).unionByName(new).groupBy(*KEY).agg(
             F.max(F.struct("landed_at", "merged", *RECORD, "recipient_zip")).alias("last"),
             F.sum("times_seen").alias("times_seen"),
@@ -64,3 +73,12 @@ class ParcelRegister:
             F.min("first_landed_at").alias("first_landed_at"),
         )
         self.entries.upsert(combined.select("*", "last.*"), load)
+
+
+def update_parcel_register(inputs: Inputs, path: str) -> DataFrame:
+    """Merge ``export_files`` into the register at ``path``, started from ``parcels`` if it is new, and return it."""
+    register = ParcelRegister(inputs.spark, path)
+    if not register.exists():
+        register.create(inputs.table("parcels"))
+    register.merge(parcel_records(cut_files(stored_exports(inputs.table("export_files")))))
+    return register.read()

@@ -8,7 +8,7 @@ from shipmatch.operators.joins import lacking, lookup
 from shipmatch.operators.matching import ITEM, ITEM_ID, MATCH_KEY, RECORD, match, referenced
 from shipmatch.operators.orders import PLACED, items_of
 from shipmatch.plans.inputs import Inputs
-from shipmatch.sources.scratch import checkpointed, scratch_folder
+from shipmatch.scratch import checkpointed, scratch_folder
 from shipmatch.sources.store import RunTable
 
 WAITING_PARCELS = """

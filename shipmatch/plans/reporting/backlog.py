@@ -14,7 +14,7 @@ from shipmatch.operators.matching import ITEM, ITEM_ID, MATCH_KEY, first_parcels
 from shipmatch.operators.orders import PLACED, items_of
 from shipmatch.operators.selection import top_per_key
 from shipmatch.plans.inputs import DEFAULT_RUN_TIME, Inputs
-from shipmatch.sources.scratch import checkpointed
+from shipmatch.scratch import checkpointed
 
 FUNNEL_STAGES = ("open", "matched", "submitted", "accepted", "confirmed")
 
@@ -62,7 +62,8 @@ def backlog_aging(spark: SparkSession, data_dir: str, run_time: datetime = DEFAU
         F.count_distinct("order_number").alias("order_count"),
         F.min(PLACED).alias("oldest_placed_at"),
     )
-    return bands.withColumn("shop_share", F.col("item_count") / F.sum("item_count").over(Window.partitionBy("shop_key")))
+    shop_total = F.sum("item_count").over(Window.partitionBy("shop_key"))
+    return bands.withColumn("shop_share", F.col("item_count") / shop_total)
 
 
 def product_backlog_top(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:

@@ -9,7 +9,7 @@ from shipmatch.operators.matching import ITEM, ITEM_ID, MATCH_KEY
 from shipmatch.operators.orders import PLACED, numbered_orders
 from shipmatch.operators.selection import top_per_key
 from shipmatch.plans.inputs import Inputs
-from shipmatch.sources.scratch import checkpointed, scratch_folder
+from shipmatch.scratch import checkpointed, scratch_folder
 from shipmatch.sources.store import RunTable
 
 DAILY_SKETCHES = "day date, record_count bigint, parcels binary, orders binary"

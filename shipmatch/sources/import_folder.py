@@ -18,6 +18,8 @@ from shipmatch.sources.folders import Folder
 
 LISTING = "source_file string, landed_at timestamp_ntz, size_bytes bigint"
 BYTES_PER_TASK = 32 * 2**20
+# Opening or moving a file counts as much work as reading this many bytes.
+OPENING_COST_BYTES = 256 * 2**10
 # Spark's text reader cannot open hidden names or names with a colon.
 SPLITTABLE_NAME = r"\A[^._:][^:]*\z"
 
@@ -42,15 +44,27 @@ class ImportFolder:
         """The raw records of the listed files. A file too large for one task is split over many."""
         large = (F.col("size_bytes") > self.bytes_per_task) & F.col("source_file").rlike(SPLITTABLE_NAME)
         literal_name = F.regexp_replace("source_file", r"[\\*?\[\]{}]", r"\\$0")
-        total_bytes, large_names = listing.agg(F.sum("size_bytes"), F.collect_list(F.when(large, literal_name))).first()
+        effort = F.sum(F.when(~large, F.col("size_bytes") + OPENING_COST_BYTES))
+        small_effort, large_names = listing.agg(effort, F.collect_list(F.when(large, literal_name))).first()
 
-        tasks = max(self.spark.sparkContext.defaultParallelism, (total_bytes or 0) // self.bytes_per_task)
-        small = listing.where(~large).repartition(tasks, "source_file")
+        small = self._spread(listing.where(~large), small_effort or 0)
         contents = small.mapInArrow(partial(import_tasks.read_files, self.folder.uri), f"{LISTING}, content binary")
         text = F.make_valid_utf8(F.col("content").cast("string"))
         records = cut_files(contents.select("source_file", "landed_at", text.alias("content")))
         return records.unionByName(self._split(listing.where(large), large_names)) if large_names else records
 
+    def retire(self, listing: DataFrame, target: Folder) -> int:
+        """Move each listed file to the folder below ``target`` named in column ``destination``; count the moves.
+
+        A file that has been moved already, or replaced since it was listed, is left alone. Repeating the call,
+        or a lost task, therefore does no harm.
+        """
+        spread = self._spread(listing, listing.count() * OPENING_COST_BYTES)
+        return spread.mapInArrow(partial(import_tasks.move_files, self.folder.uri, target.uri), "name string").count()
+
+    def _spread(self, listing: DataFrame, effort_bytes: int) -> DataFrame:
+        return listing.repartition(effort_bytes // self.bytes_per_task + 1, "source_file")
+
     def _split(self, listing: DataFrame, names: list[str]) -> DataFrame:
         text = self.spark.read.text([f"{self.folder.path}/{name}" for name in names], lineSep="\n")
         lines = text.select(
@@ -60,12 +74,3 @@ class ImportFolder:
             F.make_valid_utf8("value").alias("line"),
         )
         return join_lines(lines, listing.select("source_file", "landed_at"))
-
-    def retire(self, listing: DataFrame, target: Folder) -> int:
-        """Move each listed file to the folder below ``target`` named in column ``destination``; count the moves.
-
-        A file that has been moved already, or replaced since it was listed, is left alone. Repeating the call,
-        or a lost task, therefore does no harm.
-        """
-        spread = listing.repartition(self.spark.sparkContext.defaultParallelism, "source_file")
-        return spread.mapInArrow(partial(import_tasks.move_files, self.folder.uri, target.uri), "name string").count()

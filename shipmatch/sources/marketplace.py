@@ -1,17 +1,19 @@
 """Calling the marketplace from inside a task, and keeping a journal of the answers."""
 
+import importlib
 import json
 import time
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from http import HTTPStatus
 from itertools import batched, groupby
 from operator import itemgetter
+from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
-import requests
 
 from shipmatch.sources.files import Files
 from shipmatch.workers import ship_with_tasks
@@ -25,13 +27,18 @@ READ_TIMEOUT_SECONDS = 300
 CALLS_PER_JOURNAL_FILE = 100
 
 
+def http_session() -> Any:
+    """Only the machines that send need ``requests`` installed."""
+    return importlib.import_module("requests").Session()
+
+
 @dataclass(frozen=True)
 class Marketplace:
     """Where the marketplace is. ``session`` makes something like a ``requests.Session``."""
 
     api_url: str
     token_url: str
-    session: Callable[[], requests.Session] = requests.Session
+    session: Callable[[], Any] = http_session
     clock: Callable[[], float] = time.time
     sleep: Callable[[float], None] = time.sleep
 
@@ -69,7 +76,7 @@ class ShopConnection:
         headers = {"Accept": MEDIA_TYPE, "Content-Type": MEDIA_TYPE, "Authorization": f"Bearer {self._token}"}
         url = self._marketplace.api_url + quote(path)
         status, text = self._request(method, url, headers=headers, data=body and body.encode())
-        if status == requests.codes.unauthorized:
+        if status == HTTPStatus.UNAUTHORIZED:
             self._renew_at = float("-inf")
         return status, text
 
@@ -81,13 +88,13 @@ class ShopConnection:
         except (TypeError, ValueError, KeyError):
             self._token = None
         self._sign_in_status = status
-        if self._token or status in (requests.codes.unauthorized, requests.codes.forbidden):
+        if self._token or status in (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN):
             self._renew_at = self._marketplace.clock() + TOKEN_SECONDS
 
     def _request(self, method: str, url: str, **options) -> tuple[int | None, str | None]:
         try:
             response = self._session.request(method, url, timeout=self._timeout, **options)
-        except requests.RequestException:
+        except OSError:
             return None, None
         return response.status_code, response.text
 
@@ -98,7 +105,8 @@ def work_off_lanes(
     """Make a partition's planned calls one after another, with one connection for each lane. Yields the lanes."""
     journal = Files(journal_uri)
     calls = (call for batch in plan for call in batch.to_pylist())
-    for (_, lane, *credentials), in_lane in groupby(calls, itemgetter("shop_key", "lane", "client_id", "client_secret")):
+    lanes = groupby(calls, itemgetter("shop_key", "lane", "client_id", "client_secret"))
+    for (_, lane, *credentials), in_lane in lanes:
         with closing(ShopConnection(marketplace, tuple(credentials), kind.connect_seconds)) as connection:
             for chunk in batched(in_lane, CALLS_PER_JOURNAL_FILE):
                 _complete(journal, chunk, lambda call: _log_entry(marketplace, connection, kind, call))

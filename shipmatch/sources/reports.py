@@ -1,48 +1,47 @@
-"""The audit reports: comma-separated files under ``run_id=<n>/shop_key=<shop>/report_name=<name>``."""
+"""The audit reports: comma-separated files under ``run_id=<n>/shop_key=<shop>``."""
 
-from collections.abc import Sequence
+import posixpath
+import re
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipmatch.operators.matching import ITEM_ID
+from shipmatch.operators.members import member_columns
 from shipmatch.sources.folders import Folder
 from shipmatch.sources.store import RUN_PREFIX
+from shipmatch.workers import together
 
 # The columns after those of the answers, by their name in the report.
 ORDER_COLUMNS = {"orderid": "order_number", ITEM_ID: ITEM_ID, "parcel_number": "parcel_number"}
-OTHER_KEYS = "other_keys"
-MOST_KEY_COLUMNS = 1000
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+SHOP_PREFIX = "shop_key="
 
 
-def write_reports(rows: DataFrame, reports: Folder, run_id: int, most_key_columns: int = MOST_KEY_COLUMNS) -> None:
+def write_reports(rows: DataFrame, reports: Folder, run_id: int) -> None:
     """Publish a run's reports from stored rows with ``shop_key``, ``report_name``, ``members`` and order columns.
 
-    A shop gets one file, or several if it is too large for one task. A shop without rows gets none.
+    A shop gets one file of its report name, or several numbered ones if it is too large for one task. A shop
+    without rows gets none.
     """
-    order_columns = [F.col(column).alias(name) for name, column in ORDER_COLUMNS.items()]
-    table = rows.select("shop_key", "report_name", *_key_columns(rows, most_key_columns), *order_columns)
+    answer_columns, names = together(
+        rows.sparkSession,
+        lambda: member_columns(rows, reserved=["shop_key", *ORDER_COLUMNS]),
+        lambda: dict(rows.select("shop_key", "report_name").distinct().collect()),
+    )
+    table = rows.select("shop_key", *answer_columns, *(F.col(of).alias(name) for name, of in ORDER_COLUMNS.items()))
     with reports.publishing(f"{RUN_PREFIX}{run_id}") as path:
-        table.hint("rebalance", "shop_key").write.partitionBy("shop_key", "report_name").csv(path, **CSV_OPTIONS)
-
-
-def _key_columns(rows: DataFrame, most: int) -> list[Column]:
-    """A column for every key that any answer has. Keys beyond the first ``most`` share one column of JSON."""
-    found = [row.key for row in rows.select(F.explode("members.key").alias("key")).distinct().sort("key").take(most + 1)]
-    keys, values = found[:most], F.map_from_entries("members")
-    columns = [values[key].alias(name) for key, name in zip(keys, _distinct_names(keys))]
-    if len(found) > most:
-        columns.append(F.to_json(F.map_filter(values, lambda key, _: key >= found[most])).alias(OTHER_KEYS))
-    return columns
-
-
-def _distinct_names(keys: Sequence[str]) -> list[str]:
-    """The keys as column names. One that is taken, case aside, gets underscores appended."""
-    taken, names = {"shop_key", "report_name", OTHER_KEYS, *ORDER_COLUMNS}, []
-    for name in keys:
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        names.append(name)
-    return names
+        table.hint("rebalance", "shop_key").write.partitionBy("shop_key").csv(path, **CSV_OPTIONS)
+        _name_files(Folder(rows.sparkSession, path), names)
+
+
+def _name_files(written: Folder, names: dict[str, str]) -> None:
+    for shop in (entry for entry in written.names() if entry.startswith(SHOP_PREFIX)):
+        # Spark escapes a key in its folder's name, and gives the empty key a name of its own.
+        name = names.get(unquote(shop.removeprefix(SHOP_PREFIX))) or names[""]
+        stem, suffix = posixpath.splitext(re.sub(r"[/\\:]", "-", name))
+        parts = (entry for entry in written.names(shop) if entry.startswith("part-"))
+        for number, part in enumerate(parts, 1):
+            counter = f" ({number})" if number > 1 else ""
+            written.rename(f"{shop}/{part}", f"{shop}/{stem}{counter}{suffix}")

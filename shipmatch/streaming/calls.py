@@ -64,7 +64,8 @@ class FirstAnswers:
             PROCESS,
         )
         wait = moment - F.col("event.moment")
-        answer = {name: F.col("event")[name] for name in ("lookup_id", "status")} | {"wait_ms": whole(wait, MILLISECOND)}
+        event = F.col("event")
+        answer = {"lookup_id": event.lookup_id, "status": event.status, "wait_ms": whole(wait, MILLISECOND)}
         in_time = {name: F.when(wait <= ANSWER_WITHIN, value) for name, value in answer.items()}
         self.answers.upsert(followed.withColumns(in_time), batch_id)
 

@@ -19,7 +19,10 @@ FILES_PER_BATCH = 100_000
 
 
 def confirm_arrivals(
-    read_inputs: Callable[[], Inputs], folder: ImportFolder, workspace: Workspace, files_per_batch: int = FILES_PER_BATCH
+    read_inputs: Callable[[], Inputs],
+    folder: ImportFolder,
+    workspace: Workspace,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Queue each item for the first file to arrive that confirms it, then retire the files.
 

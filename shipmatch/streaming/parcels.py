@@ -1,11 +1,13 @@
 """Streams over exported parcels and the orders that they belong to."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipmatch.functions.times import DAY, HOUR, from_micros, micros, whole
 from shipmatch.operators.joins import having, lacking, stacked
-from shipmatch.operators.matching import RECORD, referenced, with_match_key
+from shipmatch.operators.matching import MATCH_KEY, RECORD, referenced, with_match_key
 from shipmatch.operators.orders import PLACED, active_orders, numbered_orders
 from shipmatch.operators.shops import ShopPatterns
 from shipmatch.sources.store import KeyedTable, RunTable
@@ -45,7 +47,9 @@ class OrderParcelPairs:
     """
 
     ORDERS = "orderid string, order_number bigint, postcode string, opens bigint, closes bigint"
-    PARCELS = "source_file string, source_row bigint, order_number bigint, postcode string, parcel_number string, landed bigint"
+    PARCELS = """
+        source_file string, source_row bigint, order_number bigint, postcode string, parcel_number string,
+        landed bigint"""
     PAIRS = """
         orderid string, source_file string, source_row bigint, order_number bigint, parcel_number string,
         landed_at timestamp_ntz"""
@@ -63,38 +67,42 @@ class OrderParcelPairs:
         orders = orders.select("orderid", "order_number", micros(PLACED).alias("placed"))
         parcels = referenced(with_match_key(parcels)).withColumn("landed", micros("landed_at"))
         postcodes = lines.select("orderid", F.col("shipmentdetails_zipcode").alias("postcode")).distinct()
-
-        def store(batch: DataFrame, batch_id: int) -> None:
-            opens, closes = F.col("placed") - LANDS_BEFORE_ORDER, F.col("placed") + LANDS_AFTER_ORDER
-            # The spans of headers placed within one span's length overlap, so each such group is one span.
-            period = whole(F.col("placed"), LANDS_BEFORE_ORDER + LANDS_AFTER_ORDER)
-            spans = batch.dropna(subset="placed").groupBy("orderid", "order_number", period)
-            spans = spans.agg(F.min(opens).alias("opens"), F.max(closes).alias("closes"))
-            reach, *_ = together(
-                self.spark,
-                batch.agg(F.min(F.coalesce(opens, "landed")), F.max(F.coalesce(closes, "landed"))).first,
-                lambda: self.orders.write(spans.join(postcodes, "orderid"), batch_id),
-                lambda: self.parcels.write(batch.dropna(subset="landed"), batch_id),
-            )
-            self.pairs.write(self._new_pairs(batch_id, *(F.lit(bound).cast("long") for bound in reach)), batch_id)
-
-        catch_up(stacked(orders, parcels.select(*self.parcels.columns)), self.path, store)
+        arrivals = stacked(orders, parcels.select(*self.parcels.columns))
+        catch_up(arrivals, self.path, partial(self._store, postcodes))
 
     def read(self) -> DataFrame:
         return self.pairs.read().drop("run_id")
 
-    def _new_pairs(self, batch_id: int, earliest, latest) -> DataFrame:
-        key = F.struct("order_number", "postcode").alias("key")
-        is_new = F.col("run_id") == batch_id
+    def _store(self, postcodes: DataFrame, batch: DataFrame, batch_id: int) -> None:
+        """An order is kept as the span of time in which its parcels may land."""
+        opens, closes = F.col("placed") - LANDS_BEFORE_ORDER, F.col("placed") + LANDS_AFTER_ORDER
+        # The spans of headers placed within one span's length overlap, so each such group is one span.
+        period = whole(F.col("placed"), LANDS_BEFORE_ORDER + LANDS_AFTER_ORDER)
+        spans = batch.dropna(subset="placed").groupBy("orderid", "order_number", period)
+        spans = spans.agg(F.min(opens).alias("opens"), F.max(closes).alias("closes"))
+        (earliest, latest), *_ = together(
+            self.spark,
+            batch.agg(F.min(F.coalesce(opens, "landed")), F.max(F.coalesce(closes, "landed"))).first,
+            lambda: self.orders.write(spans.join(postcodes, "orderid"), batch_id),
+            lambda: self.parcels.write(batch.dropna(subset="landed"), batch_id),
+        )
+        if earliest is not None:
+            self.pairs.write(self._new_pairs(batch_id, F.lit(earliest), F.lit(latest)), batch_id)
+
+    def _new_pairs(self, batch_id: int, earliest: Column, latest: Column) -> DataFrame:
+        key, is_new = F.struct(*MATCH_KEY).alias("key"), F.col("run_id") == batch_id
         orders = self.orders.read().where((F.col("closes") >= earliest) & (F.col("opens") <= latest))
-        orders = orders.select(key, "orderid", "opens", "closes", is_new.alias("new_order"))
-        parcels = self.parcels.read().where(F.col("landed").between(earliest, latest)).select("*", key)
-        in_span = F.col("landed").between(F.col("opens"), F.col("closes"))
-        pairs = parcels.join(orders, "key").where(in_span & (is_new | F.col("new_order")))
-        pairs = pairs.withColumn("landed_at", from_micros(F.col("landed"))).select(*self.pairs.columns).distinct()
+        parcels = self.parcels.read().where(F.col("landed").between(earliest, latest))
+
+        def paired(orders: DataFrame, parcels: DataFrame) -> DataFrame:
+            met = parcels.select("*", key).join(orders.select(key, "orderid", "opens", "closes"), "key")
+            in_span = met.where(F.col("landed").between(F.col("opens"), F.col("closes")))
+            return in_span.withColumn("landed_at", from_micros(F.col("landed"))).select(*self.pairs.columns)
+
+        pairs = paired(orders.where(is_new), parcels).union(paired(orders.where(~is_new), parcels.where(is_new)))
         stored = self.pairs.read_other_runs(batch_id)
         stored = stored.where(F.col("landed_at").between(from_micros(earliest), from_micros(latest)))
-        return lacking(pairs, stored, ["orderid", *RECORD])
+        return lacking(pairs.distinct(), stored, ["orderid", *RECORD])
 
 
 class OverdueOrders:

@@ -147,7 +147,8 @@ class Site:
         os.utime(path, (landed.replace(tzinfo=UTC).timestamp(),) * 2)
 
     def files(self, folder):
-        return sorted(str(path.relative_to(self.root / folder)) for path in (self.root / folder).rglob("*") if path.is_file())
+        top = self.root / folder
+        return sorted(str(path.relative_to(top)) for path in top.rglob("*") if path.is_file())
 
     def outbox(self):
         return rows(self.workspace.outbox.requests.read(), "order_orderitemid", "parcel_number", "run_id")

@@ -1,21 +1,18 @@
 """The confirmation job from end to end, with stops and repeats."""
 
 import csv
-from urllib.parse import unquote
 
 import pytest
 
 from shipmatch.cli import main
 from shipmatch.errors import InputFault
-from shipmatch.plans.confirmation.audit import audit_report, audit_rows
+from shipmatch.plans.confirmation.audit import audit_report
 from shipmatch.plans.confirmation.lookups import list_lookups
 from shipmatch.plans.confirmation.outbox import Outbox, outbox_resume
 from shipmatch.plans.confirmation.sender import RecordedAnswers
 from shipmatch.plans.inputs import Inputs
+from shipmatch.scratch import checkpointed
 from shipmatch.sources.call_logs import append_log, read_log
-from shipmatch.sources.folders import Folder
-from shipmatch.sources.reports import write_reports
-from shipmatch.sources.scratch import checkpointed
 from shipmatch.streaming.confirmations import confirm_arrivals
 from tests.support import (
     NOON,
@@ -42,9 +39,9 @@ ORDERS = {
 
 def read_reports(folder):
     reports = {}
-    for path in folder.glob("run_id=*/*/*/*.csv"):
+    for path in folder.glob("run_id=*/*/*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
-            reports[unquote(path.parent.name).removeprefix("report_name=")] = list(csv.reader(file))
+            reports[path.name] = list(csv.reader(file))
     return reports
 
 
@@ -152,13 +149,7 @@ def test_reports_survive_reading_back_and_replace_their_own_run(spark, tmp_path)
     body = r'{"entityId":"i1","Status":" a\"b\\, \r\nc\r ","status":"007","orderid":{"z": [1], "a.b": null}}'
     lookups = [(1, 1, "demo", "p", NOON, 1, 200, body), (2, 1, "silent", "p", NOON, 1, 404, "{}")]
     data = write_tables(tmp_path, **ORDERS, parcels=[parcel("0051", "1")], status_responses=lookups)
-    inputs = Inputs(spark, data)
-
-    audited = checkpointed(audit_rows(inputs.table("status_responses"), inputs.matches, inputs.shops, NOON))
-    write_reports(audited, Folder(spark, f"{tmp_path}/reports"), run_id=1, most_key_columns=3)
-    [(names, values)] = read_reports(tmp_path / "reports").values()
-    assert dict(zip(names, values))["other_keys"] == '{"status":"007"}'
-
+    audit_report(spark, data, f"{tmp_path}/reports", run_time=NOON)
     audit_report(spark, data, f"{tmp_path}/reports")
     assert read_reports(tmp_path / "reports") == {
         "tt_Demo_Mon Mar  2 06-00-00 2026.csv": [

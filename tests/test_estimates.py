@@ -25,7 +25,8 @@ def exact(data_dir, name, query):
 def test_parcel_counts(spark, data_dir):
     counts = "count(*), count(DISTINCT parcel_number), count(DISTINCT order_number) FROM exact"
     periods = {"day": "landed_at", "week": "date_trunc('week', landed_at)", "total": "NULL"}
-    query = " UNION ALL ".join(f"SELECT '{grain}', {start}::DATE, {counts} GROUP BY ALL" for grain, start in periods.items())
+    selects = (f"SELECT '{grain}', {start}::DATE, {counts} GROUP BY ALL" for grain, start in periods.items())
+    query = " UNION ALL ".join(selects)
     expected = sorted(exact(data_dir, "numbered_parcels", query))
     for estimated, true in zip(rows(approx_parcel_counts(spark, data_dir)), expected, strict=True):
         assert estimated[:3] == true[:3]

@@ -67,8 +67,10 @@ def damaged_bodies():
     for _ in range(4000):
         body = chance.choice(sound)
         at = chance.randrange(len(body) + 1)
-        damaged.append(body[:at] + chance.choice(["", *"{}[],:\"'\\ \n\tx1"]) + body[at + chance.choice([0, 1, 1, 99]) :])
-    odd = ["", " ", "null", "1", "{},{}", "{}]", '{},{"_seal":"1"}]', '{"id":NaN}', '{"id":1.5}', '{"id":""}', "{'id':1}"]
+        inserted, removed = chance.choice(["", *"{}[],:\"'\\ \n\tx1"]), chance.choice([0, 1, 1, 99])
+        damaged.append(body[:at] + inserted + body[at + removed :])
+    odd = ["", " ", "null", "1", "{},{}", "{}]", '{},{"_seal":"1"}]}', '{"id":NaN}', '{"id":1.5}', '{"id":""}']
+    odd += ["{'id':1}", '{"id":[1\\]}']
     return sound + damaged + odd
 
 
@@ -137,4 +139,5 @@ def test_wall_clock_arithmetic_ignores_the_session_zone(spark):
 def test_comparable_forms(spark):
     assert evaluate(spark, [" 12-34 aß", "-", None], text.clean_postcode(VALUE)) == ["1234A", None, None]
     assert evaluate(spark, ["  ZOË   de\tWit ", " "], text.clean_name(VALUE)) == ["zoë de\twit", None]
-    assert evaluate(spark, [" No 12\n\tor 3 ", "\n", None], text.message_template(VALUE)) == ["No # or #", *["(none)"] * 2]
+    messages = [" No 12\n\tor 3 ", "\n", None]
+    assert evaluate(spark, messages, text.message_template(VALUE)) == ["No # or #", "(none)", "(none)"]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from shipmatch.functions.delimited import MISSING_MARKERS
 from shipmatch.operators.exports import EXPORT_COLUMNS, parcel_records, unusable_files
 from shipmatch.plans.confirmation.intake import ingest, retire
+from shipmatch.scratch import checkpointed
 from shipmatch.sources.import_folder import ImportFolder
-from shipmatch.sources.scratch import checkpointed
 from tests.messy import messy_tables
 from tests.support import Site, at, export_text, rows, settings
 
@@ -35,7 +35,8 @@ def test_records_equal_those_of_a_csv_reader(spark, tmp_path, bytes_per_task):
         files[name] = "\ufeff" + export_text(*awkward * 60)
     for name, content in files.items():
         site.land(name, content)
-    expected = {name: read_with_python(text) for name, text in files.items() if name.endswith(".csv") and "/" not in name}
+    exports = [name for name in files if name.endswith(".csv") and "/" not in name]
+    expected = {name: read_with_python(files[name]) for name in exports}
 
     folder = ImportFolder(spark, site.folder.folder.path, bytes_per_task)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
@@ -50,9 +51,11 @@ def test_bad_files_and_references_are_set_aside(spark, tmp_path):
     site = Site(spark, tmp_path)
     site.land("good.csv", export_text("01;100;0640", "02;sample;0640"))
     site.land("short.csv", "recipient_zip;parcel_number\n1;2")
-    assert rows(ingest(site.folder, site.workspace, 1), "parcel_number", "order_number", "landed_at") == [("01", 100, at())]
+    valid = ingest(site.folder, site.workspace, 1)
+    assert rows(valid, "parcel_number", "order_number", "landed_at") == [("01", 100, at())]
     assert rows(site.workspace.invalid_references.read(), "source_file", "source_row") == [("good.csv", 2)]
-    assert rows(site.workspace.unusable_files.read_run(1)) == [("short.csv", "recipient_zip;parcel_number", "parcel_reference1")]
+    unusable = site.workspace.unusable_files.read_run(1)
+    assert rows(unusable) == [("short.csv", "recipient_zip;parcel_number", "parcel_reference1")]
 
 
 def test_retirement_moves_exactly_the_listed_files_and_can_be_interrupted(spark, tmp_path):

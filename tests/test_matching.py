@@ -85,7 +85,8 @@ def test_what_is_left_over_is_explained(spark, cases, tmp_path):
 
 def test_faulty_settings_are_reported_without_credentials(spark, messy_dir, tmp_path):
     enabled_shops(spark, messy_dir, str(tmp_path))
-    assert rows(spark.read.parquet(str(tmp_path))) == [("missing", "missing_settings", 1), ("short", "malformed_settings", 1)]
+    reported = rows(spark.read.parquet(str(tmp_path)))
+    assert reported == [("missing", "missing_settings", 1), ("short", "malformed_settings", 1)]
     with pytest.raises(InputFault, match="short") as stop:
         enabled_shops(spark, messy_dir, strict=True)
     assert "secret" not in str(stop.value)

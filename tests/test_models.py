@@ -78,7 +78,8 @@ def test_a_week_is_forecast_from_its_pattern_and_trend():
     def volume(day):
         return (10 + day % 7) * (100 + day)
 
-    assert forecast_week({day: volume(day) for day in range(-28, 0)}) == pytest.approx(list(map(volume, range(7))), rel=0.01)
+    forecast = forecast_week({day: volume(day) for day in range(-28, 0)})
+    assert forecast == pytest.approx([volume(day) for day in range(7)], rel=0.01)
     assert forecast_week({}) == [0.0] * 7
     assert forecast_week({-2: 6}) == [3.0] * 7
     assert min(forecast_week({-14: 1000})) == 0

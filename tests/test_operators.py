@@ -26,7 +26,8 @@ def test_batches_are_full_until_the_last_and_flatten_back(spark):
 
 def test_as_of_finds_the_last_event(spark):
     chance = random.Random(2)
-    probes, events = ([(chance.choice([0, 0, 0, 1, None]), chance.randrange(25), n) for n in range(n)] for n in (300, 60))
+    drawn = [(chance.choice([0, 0, 0, 1, None]), chance.randrange(25), n) for n in range(360)]
+    probes, events = drawn[:300], drawn[300:]
     frames = (spark.createDataFrame(side, "key int, moment bigint, n int") for side in (probes, events))
     for key, moment, _, event in as_of(*frames, ["key"]).collect():
         probes.pop()
@@ -83,7 +84,8 @@ def random_names(spark, seed):
             at = chance.randint(0, len(label))
             label = label[:at] + chance.choice(["", "a", "z"]) + label[at + chance.randrange(2) :]
         labels.add((key, label or "z"))
-    frames = spark.createDataFrame(labels, "key int, label string"), spark.createDataFrame(names, "key int, name string")
+    sought = spark.createDataFrame(labels, "key int, label string")
+    frames = sought, spark.createDataFrame(names, "key int, name string")
     return frames, sorted((key, label, name) for key, label in labels for of, name in names if of == key)
 
 

@@ -72,7 +72,8 @@ def test_the_ledger_takes_lookups_before_or_after_their_request(spark, tmp_path)
         ledger.load(inputs.table("submit_responses"), inputs.table("status_responses"))
         return rows(ledger.read(), "order_orderitemid", "attempts", "accepted", "state")
 
-    first = [request(1, "a", "pa"), request(2, "b"), request(3, "c", "pc")], [status(1, "pb", "b"), status(2, "pc", "c")]
+    requests = [request(1, "a", "pa"), request(2, "b"), request(3, "c", "pc")]
+    first = requests, [status(1, "pb", "b"), status(2, "pc", "c")]
     second = [request(4, "b", "pb"), request(2, "b")], [status(3, "pa", "a"), status(4, "pc", "c", "FAILURE", at())]
     assert load("first", *first) == [("a", 1, 1, "pending"), ("b", 1, 0, "refused"), ("c", 1, 1, "confirmed")]
     final = [("a", 1, 1, "confirmed"), ("b", 2, 1, "confirmed"), ("c", 1, 1, "failed")]

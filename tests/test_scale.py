@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shipmatch.operators.joins import lookup
 from shipmatch.operators.sequences import SLICE, sliced
 from shipmatch.plans.matching.parcels import shipment_match
-from shipmatch.sources.scratch import scratch_folder
+from shipmatch.scratch import scratch_folder
 from tests.support import final_plan, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}

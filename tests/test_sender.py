@@ -9,25 +9,24 @@ from functools import partial
 from itertools import pairwise
 
 import pytest
-import requests
 from pyspark.errors import PythonException
-from requests.adapters import BaseAdapter
 
 from shipmatch.functions.times import EPOCH
 from shipmatch.operators.calls import processes
 from shipmatch.plans.confirmation.sender import SUBMIT, Sender
+from shipmatch.scratch import checkpointed
 from shipmatch.sources.marketplace import MEDIA_TYPE, Marketplace, ShopConnection
-from shipmatch.sources.scratch import checkpointed
 from shipmatch.workers import ship_with_tasks
 from tests.support import NOON, Site, at, export_text, header, line, parcel, request, rows
 
+requests = pytest.importorskip("requests")
 ship_with_tasks(__name__)
 
 API, LOGIN = "https://api.invalid", "https://login.invalid/token"
 TWO_SHOPS = {"shop_list": [("demo,other",)], "shops": [("demo", "d,secret,Demo,D"), ("other", "o,wrong,Other,O")]}
 
 
-class FakeMarketplace(BaseAdapter):
+class FakeMarketplace(requests.adapters.BaseAdapter):
     """Leaves a file in ``seen`` for every call, since the calls come from several processes."""
 
     def __init__(self, seen, faults):
@@ -81,7 +80,8 @@ def marketplace(tmp_path, **faults):
 
 
 def calls_seen(tmp_path):
-    return sorted((json.loads(path.read_text()) for path in (tmp_path / "seen").iterdir()), key=lambda call: call["span"])
+    calls = (json.loads(path.read_text()) for path in (tmp_path / "seen").iterdir())
+    return sorted(calls, key=lambda call: call["span"])
 
 
 def test_a_stopped_delivery_resumes_and_never_overlaps_within_an_order(spark, tmp_path):

@@ -3,9 +3,7 @@
 import pytest
 
 from shipmatch.plans.inputs import Inputs
-from shipmatch.streaming.batches import read_stream
-from shipmatch.streaming.calls import CallHealth, FirstAnswers, ProcessStates
-from shipmatch.streaming.parcels import DistinctParcels, OrderParcelPairs, OverdueOrders
+from shipmatch.streaming.jobs import STREAM_JOBS
 from tests.support import at, forget_last_commit, header, line, parcel, request, rows, status, write_table, write_tables
 
 
@@ -14,45 +12,41 @@ def feed(spark, tmp_path):
     """Land rows, run a new instance of the job after a stop that replays the last batch, and read its table."""
     arrivals = []
 
-    def run(job_type, *standing, **tables):
+    def run(job, standing=None, **tables):
         if arrivals:
             forget_last_commit(tmp_path / "job")
         arrivals.append(tables)
         for name, records in tables.items():
             write_table(tmp_path / f"{name}.parquet" / f"{len(arrivals)}.parquet", name, records)
-        job = job_type(spark, f"{tmp_path}/job")
-        job.run(*(read_stream(spark, str(tmp_path), name) for name in tables), *standing)
-        return rows(job.read())
+        inputs = Inputs(spark, write_tables(tmp_path / "standing", **standing or {}))
+        return rows(STREAM_JOBS[job].catch_up(inputs, str(tmp_path), f"{tmp_path}/job"))
 
     return run
 
 
 def test_a_parcel_is_passed_on_once(feed):
     first = [parcel("1", "100"), parcel("1", "100"), parcel("1", "100", None), parcel(None, "1"), parcel("2", "x")]
-    assert feed(DistinctParcels, parcels=first) == [("1", 100, "1234AB"), ("1", 100, None)]
+    assert feed("parcel_dedup", parcels=first) == [("1", 100, "1234AB"), ("1", 100, None)]
     later = [parcel("1", "1e2_x", None, landed=at(days=90)), parcel("3", "3", landed=at(days=-90))]
-    assert feed(DistinctParcels, parcels=later) == [("1", 100, "1234AB"), ("1", 100, None), ("3", 3, "1234AB")]
+    assert feed("parcel_dedup", parcels=later) == [("1", 100, "1234AB"), ("1", 100, None), ("3", 3, "1234AB")]
 
 
-def test_orders_and_parcels_pair_whichever_comes_first(spark, tmp_path, feed):
-    data = write_tables(tmp_path / "standing", order_lines=[line("1", "a"), line("1", "b"), line("2", "c", None)])
-    lines = Inputs(spark, data).table("order_lines")
+def test_orders_and_parcels_pair_whichever_comes_first(feed):
+    lines = {"order_lines": [line("1", "a"), line("1", "b"), line("2", "c", None)]}
     early = [parcel("p", "1"), *(parcel("q", "2", None, landed=at(days=-3, microseconds=-n)) for n in (0, 1))]
     first = [("1", "a.csv", 1, 1, "p", at(hours=1))]
-    assert feed(OrderParcelPairs, lines, order_headers=[header("1")], parcels=early) == first
+    assert feed("order_parcel_join", lines, order_headers=[header("1")], parcels=early) == first
     late = [parcel("r", "1", file="b.csv", landed=at(days=14, microseconds=n)) for n in (0, 1)]
-    assert feed(OrderParcelPairs, lines, order_headers=[header("1"), header("2")], parcels=late) == [
+    assert feed("order_parcel_join", lines, order_headers=[header("1"), header("2")], parcels=late) == [
         *first,
         ("1", "b.csv", 1, 1, "r", at(days=14)),
         ("2", "a.csv", 2, 2, "q", at(days=-3)),
     ]
 
 
-def test_alerts_are_raised_by_the_clock_and_withdrawn_by_late_news(spark, tmp_path, feed):
-    patterns = Inputs(spark, write_tables(tmp_path / "standing")).patterns
-
+def test_alerts_are_raised_by_the_clock_and_withdrawn_by_late_news(feed):
     def overdue(headers, parcels):
-        return [alert[1] for alert in feed(OverdueOrders, patterns, order_headers=headers, parcels=parcels)]
+        return [alert[1] for alert in feed("overdue_orders", order_headers=headers, parcels=parcels)]
 
     orders = [header("1"), header("2"), header("3", at(hours=1))]
     assert overdue(orders, [parcel("p", "2", landed=at(hours=49))]) == [1, 2]
@@ -61,7 +55,7 @@ def test_alerts_are_raised_by_the_clock_and_withdrawn_by_late_news(spark, tmp_pa
 
 def test_a_request_gets_its_earliest_answer_within_ten_minutes(feed):
     def answers(requests, lookups):
-        table = feed(FirstAnswers, submit_responses=requests, status_responses=lookups)
+        table = feed("submit_status_join", submit_responses=requests, status_responses=lookups)
         return [(row[0], *row[4:]) for row in table]
 
     lookups = [status(1, "pa", "a"), status(2, "pb", "b", asked=at(minutes=10, microseconds=1))]
@@ -77,11 +71,11 @@ def test_a_request_gets_its_earliest_answer_within_ten_minutes(feed):
 
 def test_the_earliest_final_status_decides_a_process(feed):
     pending, success = status(1, "p", "a", "PENDING", at(hours=3)), status(2, "p", "a", "SUCCESS", at(hours=2))
-    assert feed(ProcessStates, status_responses=[pending, success]) == [
+    assert feed("process_state", status_responses=[pending, success]) == [
         ("demo", "p", 2, at(hours=2), "SUCCESS", at(hours=2), None)
     ]
     late = [success, status(3, "p", "a", "FAILURE", at(days=-30)), status(4, "q", "b", "PENDING", at())]
-    assert feed(ProcessStates, status_responses=late) == [
+    assert feed("process_state", status_responses=late) == [
         ("demo", "p", 3, at(days=-30), "FAILURE", at(days=-30), None),
         ("demo", "q", 1, at(), "PENDING", None, None),
     ]
@@ -89,8 +83,9 @@ def test_the_earliest_final_status_decides_a_process(feed):
 
 def test_late_requests_still_count_in_their_windows(feed):
     refused = [request(n, "a") for n in range(3)]
-    feed(CallHealth, submit_responses=[*refused, request(9, "z", "p", at(days=30))])
-    windows = feed(CallHealth, submit_responses=[*refused, request(4, "a", "p"), request(5, "a", "p", at(minutes=5))])
+    feed("call_health", submit_responses=[*refused, request(9, "z", "p", at(days=30))])
+    late = [*refused, request(4, "a", "p"), request(5, "a", "p", at(minutes=5))]
+    windows = feed("call_health", submit_responses=late)
     assert [(start, count, failed, alert) for _, start, _, count, failed, _, _, alert in windows[:4]] == [
         (at(minutes=-10), 4, 3, False),
         (at(minutes=-5), 5, 3, True),
