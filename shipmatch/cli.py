@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from shipmatch.catalog import reports
-from shipmatch.plans.confirmation.run import ConfirmationRun
+from shipmatch.plans.confirmation.run import ConfirmationRun, ReplayRun
 from shipmatch.plans.confirmation.sender import RecordedAnswers, Sender
 from shipmatch.plans.confirmation.workspace import Workspace
 from shipmatch.plans.inputs import Inputs
@@ -44,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     numbered = argparse.ArgumentParser(add_help=False, parents=[site])
     numbered.add_argument("--run-id", type=int, required=True, help="a new id, or that of a stopped run to finish it")
     numbered.add_argument("--strict", action="store_true", help="stop at faulty input instead of setting it aside")
+    numbered.add_argument("--replay", action="store_true", help="match earlier runs' unmatched parcels, not new files")
 
     sending = argparse.ArgumentParser(add_help=False, parents=[numbered])
     sending.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="for report names")
@@ -93,7 +94,8 @@ def _site(options: argparse.Namespace) -> tuple[ImportFolder, Workspace]:
 
 
 def _confirmation_run(options: argparse.Namespace) -> ConfirmationRun:
-    return ConfirmationRun(_inputs(options), *_site(options), options.run_id, options.strict)
+    run_type = ReplayRun if options.replay else ConfirmationRun
+    return run_type(_inputs(options), *_site(options), options.run_id, options.strict)
 
 
 def _sender(run: ConfirmationRun, options: argparse.Namespace) -> Sender | RecordedAnswers:

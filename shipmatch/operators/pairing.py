@@ -1,23 +1,66 @@
-"""One-to-one assignment, cheapest pair first."""
+"""One-to-one assignment, cheapest pair first.
 
+The rule is sequential, but most of its decisions are local. Each pass cuts the pairs into slices and applies the
+rule inside every slice, as far as no pair of another slice could interfere. A pair that is the first choice of
+both its ends is always decided, so every pass makes progress.
+"""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shipmatch.operators.joins import lacking, stacked
-from shipmatch.operators.selection import first_per_key
+from shipmatch.operators.joins import lacking, lookup, stacked
+from shipmatch.operators.selection import top_per_key
+from shipmatch.operators.sequences import SLICE, sliced
 from shipmatch.scratch import checkpointed
+from shipmatch.workers import ship_with_tasks
 
+ship_with_tasks(__name__)
 
-def cheapest_first(pairs: DataFrame, left: str, right: str, cost: str) -> DataFrame:
+
+def cheapest_first(pairs: DataFrame, left: str, right: str, cost: str, near: Sequence[str]) -> DataFrame:
     """The pairs that result from going through all by cost, left and right id, taking each whose ends are free.
 
-    A pair that is the first choice of both its ends is taken whatever happens elsewhere. So each pass takes
-    all of those at once and drops the pairs that they rule out.
+    Pairs that are equal in the columns ``near`` are kept in one slice where possible. That only saves passes.
     """
     order = [cost, left, right]
-    remaining = checkpointed(pairs.select(left, right, cost))
-    taken = [remaining.limit(0)]
-    while not remaining.isEmpty():
-        mutual = first_per_key(remaining, [left], order).intersect(first_per_key(remaining, [right], order))
-        taken.append(checkpointed(mutual))
-        remaining = checkpointed(lacking(lacking(remaining, taken[-1], [left]), taken[-1], [right]))
-    return stacked(*taken)
+    taken = []
+    remaining = sliced(pairs.select(*near, *order), near, [left, right])
+    while not taken or not remaining.isEmpty():
+        marked = _with_rivals_elsewhere(remaining, order, [left, right]).select(*order, "rivalled", SLICE)
+        taken.append(checkpointed(marked.groupBy(SLICE).applyInArrow(_decide, remaining.select(*order).schema)))
+        undecided = lacking(lacking(remaining, taken[-1], [left]), taken[-1], [right])
+        remaining = sliced(undecided, near, [left, right])
+    return stacked(*taken).select(left, right, cost)
+
+
+def _with_rivals_elsewhere(pairs: DataFrame, order: Sequence[str], ends: Sequence[str]) -> DataFrame:
+    """Mark as ``rivalled`` all pairs of an end from the first that lies outside the slice of its cheapest."""
+    # Copies of one pair in two slices must not wait for each other.
+    rank = F.struct(*order, SLICE)
+    marked = pairs.withColumn("rivalled", F.lit(False))
+    for end in ends:
+        cheapest = pairs.groupBy(end, SLICE).agg(F.min(rank).alias("limit"))
+        limits = top_per_key(cheapest, [end], ["limit"], 2, "place").where(F.col("place") == 2).select(end, "limit")
+        beyond = F.coalesce(rank >= F.col("limit"), F.lit(False))
+        marked = lookup(marked, limits, [end]).withColumn("rivalled", F.col("rivalled") | beyond).drop("limit")
+    return marked
+
+
+def _decide(pairs: pa.Table) -> pa.Table:
+    """The pairs of one slice that are certainly taken. A pair in doubt puts both of its ends in doubt."""
+    order = pairs.column_names[:3]
+    pairs = pairs.sort_by([(name, "ascending") for name in order])
+    used, in_doubt, taken = set(), set(), []
+    for at, (left, right, rivalled) in enumerate(zip(*(column.to_pylist() for column in pairs.columns[1:4]))):
+        ends = {("left", left), ("right", right)}
+        if ends & used:
+            continue
+        if rivalled or ends & in_doubt:
+            in_doubt |= ends
+        else:
+            used |= ends
+            taken.append(at)
+    return pairs.select(order).take(pa.array(taken, pa.int64()))

@@ -42,7 +42,9 @@ def ingest(
 
 
 def retire(folder: ImportFolder, workspace: Workspace, run_id: int) -> int:
-    """Move an ingested run's files to the archive, or to quarantine if they were unusable, and count the moves."""
+    """Move a run's files to the archive, or to quarantine if they were unusable, and count the moves."""
+    if not workspace.listings.has(run_id):
+        return 0
     listing = workspace.listings.read_run(run_id)
     files = flagged(listing, workspace.unusable_files.read_run(run_id), ["source_file"], "unusable")
     destination = F.concat(F.when(F.col("unusable"), QUARANTINE).otherwise(ARCHIVE), F.lit(f"/{RUN_PREFIX}{run_id}"))

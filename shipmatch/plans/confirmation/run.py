@@ -30,6 +30,7 @@ from shipmatch.plans.matching.orders import require_order_numbers, require_sound
 from shipmatch.scratch import checkpointed
 from shipmatch.sources.import_folder import ImportFolder
 from shipmatch.sources.reports import write_reports
+from shipmatch.sources.store import RunTable
 from shipmatch.workers import together
 
 
@@ -38,8 +39,7 @@ class ConfirmationRun:
     """A run can be stopped anywhere and started again under the same ``run_id``; no item is queued twice.
 
     A ``strict`` run stops at faulty settings, files or order ids before it writes anything to the workspace.
-    With ``landed_by``, later exports are left for the next run. With ``by_arrival``, each file is matched on
-    its own and the first to arrive wins, so that the outbox does not depend on how files fall into runs.
+    With ``landed_by``, later exports are left for the next run.
     """
 
     inputs: Inputs
@@ -48,7 +48,6 @@ class ConfirmationRun:
     run_id: int
     strict: bool = False
     landed_by: datetime | None = None
-    by_arrival: bool = False
 
     def confirm(self) -> DataFrame:
         """Queue a request for each newly matched item and retire the files. Returns the run's requests."""
@@ -99,25 +98,52 @@ class ConfirmationRun:
             if self.strict:
                 require_sound_settings(self.inputs)
                 require_order_numbers(self.inputs)
-            parcels, items = together(
-                self.inputs.spark,
-                lambda: ingest(self.folder, self.workspace, self.run_id, landed_by=self.landed_by, strict=self.strict),
-                lambda: checkpointed(self.inputs.items),
-            )
-            matches = (match_by_arrival if self.by_arrival else match)(items, parcels)
-            matches = checkpointed(matches.select(*MATCH_COLUMNS))
-            self._set_aside(items, parcels, matches)
-            outbox.queue(matches, self.run_id)
+            outbox.queue(self._match(), self.run_id)
         return outbox.requests.read_run(self.run_id)
 
-    def _set_aside(self, items: DataFrame, parcels: DataFrame, matches: DataFrame) -> None:
+    def _match(self) -> DataFrame:
+        """Match all files together, and store what is left over on either side."""
         inputs, workspace = self.inputs, self.workspace
-        leftovers = {
-            workspace.shop_faults: inputs.shop_faults,
-            workspace.unnumbered_items: unnumbered_items(inputs.orders, inputs.lines),
-            workspace.unmatched_parcels: leftover_parcels(parcels, matches, items, inputs.lines),
-        }
-        # Runs by arrival are small and frequent; each would list nearly all open items again.
-        if not self.by_arrival:
-            leftovers[workspace.unshipped_items] = leftover_items(items, parcels)
-        together(workspace.spark, *(partial(table.write, rows, self.run_id) for table, rows in leftovers.items()))
+        parcels, items = together(inputs.spark, self._ingest, lambda: checkpointed(inputs.items))
+        matches = checkpointed(match(items, parcels).select(*MATCH_COLUMNS))
+        self._store(
+            (workspace.shop_faults, inputs.shop_faults),
+            (workspace.unnumbered_items, unnumbered_items(inputs.orders, inputs.lines)),
+            (workspace.unshipped_items, leftover_items(items, parcels)),
+            (workspace.unmatched_parcels, leftover_parcels(parcels, matches, items, inputs.lines)),
+        )
+        return matches
+
+    def _ingest(self) -> DataFrame:
+        return ingest(self.folder, self.workspace, self.run_id, landed_by=self.landed_by, strict=self.strict)
+
+    def _store(self, *outputs: tuple[RunTable, DataFrame]) -> None:
+        together(self.inputs.spark, *(partial(table.write, rows, self.run_id) for table, rows in outputs))
+
+
+class ArrivalRun(ConfirmationRun):
+    """A run for the few files of one arrival.
+
+    Each file is matched on its own and the first to arrive wins, so the outbox does not depend on how files fall
+    into runs. Only the orders that the files name are joined, and the other open items are not listed.
+    """
+
+    def _match(self) -> DataFrame:
+        parcels = self._ingest()
+        inputs = self.inputs.for_orders(parcels)
+        items = checkpointed(inputs.items)
+        matches = checkpointed(match_by_arrival(items, parcels).select(*MATCH_COLUMNS))
+        self._store(
+            (self.workspace.shop_faults, inputs.shop_faults),
+            (self.workspace.unmatched_parcels, leftover_parcels(parcels, matches, items, inputs.lines)),
+        )
+        return matches
+
+
+class ReplayRun(ConfirmationRun):
+    """A run that reads no files. It matches the parcels of earlier runs that paired with no open item then."""
+
+    def _match(self) -> DataFrame:
+        unmatched = self.workspace.unmatched_parcels.read().withColumn("postcode", F.col("recipient_zip"))
+        waiting = unmatched.where(F.col("reason") != "superseded")
+        return checkpointed(match(self.inputs.items, waiting).select(*MATCH_COLUMNS))

@@ -7,8 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmatch.operators.calls import parsed_lookups, parsed_requests
+from shipmatch.operators.joins import having
 from shipmatch.operators.matching import ITEM_ID, match, with_match_key
-from shipmatch.operators.orders import FIRST_NAME, PLACED, SURNAME, active_orders, distinct_orders, items_of
+from shipmatch.operators.orders import (
+    FIRST_NAME,
+    PLACED,
+    SURNAME,
+    active_orders,
+    distinct_orders,
+    items_of,
+    numbered_orders,
+)
 from shipmatch.operators.shops import ShopPatterns, enabled, settings_faults
 from shipmatch.sources.tables import read_table
 
@@ -32,6 +41,14 @@ class Inputs:
             self._tables[name] = read_table(self.spark, self._data_dir, name)
         return self._tables[name]
 
+    def for_orders(self, wanted: DataFrame) -> "Inputs":
+        """These inputs with only the headers and lines whose ``order_number`` occurs in ``wanted``."""
+        narrowed = {
+            name: having(numbered_orders(self.table(name)), wanted, ["order_number"]).drop("order_number")
+            for name in ("order_headers", "order_lines")
+        }
+        return Inputs(self.spark, self._data_dir, **(self._tables | narrowed))
+
     @cached_property
     def shops(self) -> DataFrame:
         """The enabled shops."""

@@ -1,6 +1,6 @@
 """Recover matches without a reference, from who a parcel went to and when."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmatch.functions.keys import is_return
@@ -53,7 +53,7 @@ def combined_shipment_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     shipped = inputs.matches.groupBy(*order).agg(F.min("parcel_number").alias("parcel_number")).dropna()
     companions = lookup(having(recipients.where("labelled"), unlabelled, person), shipped, order, "inner")
 
-    def both_ways(rows: DataFrame, *columns) -> DataFrame:
+    def both_ways(rows: DataFrame, *columns: Column | str) -> DataFrame:
         directed = rows.withColumn("direction", F.explode(F.lit([1, -1])))
         return directed.select(*person, "direction", (F.col("direction") * F.col("placed")).alias("moment"), *columns)
 
@@ -89,9 +89,9 @@ def leftover_parcel_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     delay = F.col("landed") - F.col("placed")
     possible = addressed.join(orders, ["postcode", "name"]).where(delay.between(0, LONGEST_DISPATCH))
     pairs = possible.withColumn("gap_seconds", whole(delay, SECOND))
-    return cheapest_first(pairs, "parcel_number", "order_number", "gap_seconds")
+    return cheapest_first(pairs, "parcel_number", "order_number", "gap_seconds", near=["postcode", "name"])
 
 
-def _smallest_wins():
+def _smallest_wins() -> Column:
     """An as-of join takes the greatest of simultaneous events; this column makes that the smallest order number."""
     return F.bitwise_not("order_number").alias("preference")

@@ -24,7 +24,11 @@ def waiting_parcels(parcels: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def early_parcel_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The items all of whose parcels landed too early, recovered by matching the waiting table in ``output`` again."""
+    """The items all of whose parcels landed too early, with the parcel that confirms them after all.
+
+    Early parcels are added to the waiting table in ``output``, and all of that table is matched again. So a
+    later call also finds the orders of parcels whose exports are gone by then.
+    """
     inputs = Inputs(spark, data_dir)
     # An order with a header of unknown time counts as having always existed.
     exists_since = F.when(F.count(PLACED) == F.count("*"), F.min(PLACED)).alias("exists_since")
@@ -33,7 +37,8 @@ def early_parcel_replay(spark: SparkSession, data_dir: str, output: str | None =
     parcels = referenced(inputs.parcels).dropna(subset="parcel_number")
 
     table = RunTable(spark, output or scratch_folder(spark, "waiting_parcels"), WAITING_PARCELS)
-    replayed = match(items, table.add(waiting_parcels(parcels, items)))
+    table.add(lacking(waiting_parcels(parcels, items), table.read(), [*RECORD, "landed_at"]))
+    replayed = match(items, table.read())
 
     last_landings = parcels.groupBy(*MATCH_KEY).agg(F.max("landed_at").alias("landed_at"))
     in_time = F.col("exists_since").isNull() | (F.col("landed_at") >= F.col("exists_since"))

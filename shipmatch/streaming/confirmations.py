@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from shipmatch.functions.times import EPOCH
 from shipmatch.operators.exports import EXPORT_SUFFIX
-from shipmatch.plans.confirmation.run import ConfirmationRun
+from shipmatch.plans.confirmation.run import ArrivalRun
 from shipmatch.plans.confirmation.workspace import Workspace
 from shipmatch.plans.inputs import Inputs
+from shipmatch.session import overridden
 from shipmatch.sources.import_folder import ImportFolder
 from shipmatch.streaming.batches import ANY_AGE, catch_up
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 FILES_PER_BATCH = 100_000
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def confirm_arrivals(
@@ -44,6 +46,9 @@ def confirm_arrivals(
         newest = batch.agg(F.max("landed_ms")).first()[0]
         if newest is not None or workspace.listings.has(batch_id):
             landed_by = EPOCH + timedelta(milliseconds=newest or 0, microseconds=999)
-            ConfirmationRun(read_inputs(), folder, workspace, batch_id, landed_by=landed_by, by_arrival=True).confirm()
+            ArrivalRun(read_inputs(), folder, workspace, batch_id, landed_by=landed_by).confirm()
 
-    catch_up(arrivals.select(F.unix_millis("modificationTime").alias("landed_ms")), workspace.folder.path, confirm)
+    landings = arrivals.select(F.unix_millis("modificationTime").alias("landed_ms"))
+    # By default Spark looks up a batch's files with one task for each.
+    with overridden(folder.spark, {LISTING_TASKS: str(folder.spark.sparkContext.defaultParallelism)}):
+        catch_up(landings, workspace.folder.path, confirm)

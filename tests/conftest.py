@@ -17,6 +17,9 @@ def spark():
         # No result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.driver.memory": "6g",
+        # Tiny inputs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

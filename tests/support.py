@@ -2,7 +2,6 @@
 
 import os
 from collections import Counter
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -101,19 +100,6 @@ def assert_equals_sql(frame, data_dir, statement):
     return actual.num_rows
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def final_plan(frame):
     """The physical plan as it was executed."""
     frame.collect()

@@ -9,6 +9,7 @@ from shipmatch.errors import InputFault
 from shipmatch.plans.confirmation.audit import audit_report
 from shipmatch.plans.confirmation.lookups import list_lookups
 from shipmatch.plans.confirmation.outbox import Outbox, outbox_resume
+from shipmatch.plans.confirmation.run import ReplayRun
 from shipmatch.plans.confirmation.sender import RecordedAnswers
 from shipmatch.plans.inputs import Inputs
 from shipmatch.scratch import checkpointed
@@ -77,6 +78,15 @@ def test_a_stopped_run_is_finished_by_running_it_again(spark, tmp_path, monkeypa
     assert (site.files("import"), site.files("workspace/archive")) == (["later.csv"], ["run_id=7/a.csv"])
 
 
+def test_a_parcel_that_landed_before_its_order_is_confirmed_by_a_replay(spark, tmp_path):
+    site = Site(spark, tmp_path)
+    site.land("a.csv", export_text("01;1;1234AB"))
+    assert site.run(1).confirm().isEmpty()
+    later = Inputs(spark, write_tables(tmp_path / "later", **ORDERS))
+    ReplayRun(later, site.folder, site.workspace, run_id=2).confirm()
+    assert site.outbox() == [("i1", "01", 2)]
+
+
 def test_an_empty_folder_gives_an_empty_outbox_with_all_columns(spark, tmp_path):
     requests = Site(spark, tmp_path, **ORDERS).run(1).confirm()
     assert requests.isEmpty() and {"shop_key", "parcel_number", "body"} <= set(requests.columns)

@@ -10,9 +10,10 @@ from shipmatch.functions.delimited import MISSING_MARKERS
 from shipmatch.operators.exports import EXPORT_COLUMNS, parcel_records, unusable_files
 from shipmatch.plans.confirmation.intake import ingest, retire
 from shipmatch.scratch import checkpointed
+from shipmatch.session import overridden
 from shipmatch.sources.import_folder import ImportFolder
 from tests.messy import messy_tables
-from tests.support import Site, at, export_text, rows, settings
+from tests.support import Site, at, export_text, rows
 
 
 def read_with_python(content):
@@ -39,7 +40,7 @@ def test_records_equal_those_of_a_csv_reader(spark, tmp_path, bytes_per_task):
     expected = {name: read_with_python(files[name]) for name in exports}
 
     folder = ImportFolder(spark, site.folder.folder.path, bytes_per_task)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
         raw = checkpointed(folder.raw_records(checkpointed(folder.listing())))
     assert rows(parcel_records(raw), "source_file", "source_row", *EXPORT_COLUMNS) == [
         (name, row, *record) for name in sorted(expected) for row, record in enumerate(expected[name] or [], 1)

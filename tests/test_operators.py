@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shipmatch.operators.components import component_roots
 from shipmatch.operators.intervals import meeting_points
 from shipmatch.operators.overlap import overlapping_sets
+from shipmatch.operators.pairing import cheapest_first
 from shipmatch.operators.sequences import as_of, batches
 from shipmatch.operators.similarity import contained_names, near_names, with_one_edit
 from tests.support import rows
@@ -98,3 +99,16 @@ def test_no_near_name_is_missed(spark):
 def test_no_contained_name_is_missed(spark):
     frames, pairs = random_names(spark, 7)
     assert rows(contained_names(*frames, "key")) == [(key, label, name) for key, label, name in pairs if name in label]
+
+
+def test_cheapest_first_equals_the_sequential_rule(spark):
+    chance = random.Random(8)
+    tangled = [(chance.randrange(3), chance.randrange(9), *chance.choices(range(40), k=2)) for _ in range(200)]
+    tangled += [(near, 0, 99, 99) for near in (0, 4)]
+    chain = [(3, step, 100 + step // 2, 100 + (step + 1) // 2) for step in range(200)]
+    expected = {}
+    for _, left, right in sorted(pair[1:] for pair in tangled + chain):
+        if left not in expected and right not in expected.values():
+            expected[left] = right
+    frame = spark.createDataFrame(tangled + chain, "near int, cost int, left int, right int")
+    assert rows(cheapest_first(frame, "left", "right", "cost", ["near"]), "left", "right") == sorted(expected.items())

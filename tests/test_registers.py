@@ -7,8 +7,21 @@ from shipmatch.plans.inputs import Inputs
 from shipmatch.plans.registers.headers import HeaderSnapshot
 from shipmatch.plans.registers.ledger import ItemLedger
 from shipmatch.plans.registers.parcels import ParcelRegister
+from shipmatch.plans.registers.waiting import early_parcel_replay
 from shipmatch.sources.store import KeyedTable, RunTable
-from tests.support import Stopped, assert_equals_sql, at, parcel, request, rows, status, stop, write_tables
+from tests.support import (
+    Stopped,
+    assert_equals_sql,
+    at,
+    header,
+    line,
+    parcel,
+    request,
+    rows,
+    status,
+    stop,
+    write_tables,
+)
 
 
 def test_a_failed_write_leaves_the_earlier_run_in_place(spark, tmp_path):
@@ -79,3 +92,10 @@ def test_the_ledger_takes_lookups_before_or_after_their_request(spark, tmp_path)
     final = [("a", 1, 1, "confirmed"), ("b", 2, 1, "confirmed"), ("c", 1, 1, "failed")]
     assert load("second", *second) == final
     assert load("replay", *first) == final
+
+
+def test_a_waiting_parcel_is_matched_after_its_export_is_gone(spark, tmp_path):
+    before = write_tables(tmp_path / "before", parcels=[parcel("01", "1", landed=at(seconds=-90.5))])
+    after = write_tables(tmp_path / "after", order_headers=[header("1")], order_lines=[line("1", "a")])
+    assert early_parcel_replay(spark, before, f"{tmp_path}/waiting").isEmpty()
+    assert rows(early_parcel_replay(spark, after, f"{tmp_path}/waiting")) == [("demo", "a", 1, "01", "a.csv", 1, 90)]

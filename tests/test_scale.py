@@ -10,7 +10,8 @@ from shipmatch.operators.joins import lookup
 from shipmatch.operators.sequences import SLICE, sliced
 from shipmatch.plans.matching.parcels import shipment_match
 from shipmatch.scratch import scratch_folder
-from tests.support import final_plan, settings
+from shipmatch.session import overridden
+from tests.support import final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -21,7 +22,7 @@ def one_hot_key(spark):
 
 
 def test_the_match_prunes_pushes_down_and_reduces_before_shuffling(spark, sample_dir):
-    with settings(spark, NO_BROADCAST | {"spark.sql.maxMetadataStringLength": "1000"}):
+    with overridden(spark, NO_BROADCAST | {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(shipment_match(spark, sample_dir))
     assert not re.search("CartesianProduct|NestedLoop|Python|Arrow|SinglePartition", plan)
     assert not re.search("surname|order_ean|recipient_name|landed_at", plan)
@@ -36,12 +37,12 @@ def test_a_hot_key_is_split_in_a_lookup_against_an_aggregate(spark, one_hot_key)
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, NO_BROADCAST | small_limits):
+    with overridden(spark, NO_BROADCAST | small_limits):
         assert "skew=true" in final_plan(lookup(one_hot_key, one_hot_key.groupBy("key").count(), ["key"]))
 
 
 def test_a_hot_group_is_spread_over_slices(spark, one_hot_key):
-    with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "20"}):
         largest = sliced(one_hot_key, ["key"], ["id"]).groupBy(SLICE).count().agg(F.max("count")).first()[0]
     assert largest < 30_000 / 10
 
