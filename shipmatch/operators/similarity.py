@@ -45,7 +45,8 @@ def near_names(sought: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """
     names = known.select(key, "name").distinct()
     crowded = names.groupBy(key).agg((F.count("*") > FEW_NAMES).alias("crowded"))
-    growths = [pair for pair in product(range(-MOST_EDITS, MOST_EDITS + 1), repeat=2) if sum(map(abs, pair)) <= 2]
+    changes = product(range(-MOST_EDITS, MOST_EDITS + 1), repeat=MOST_EDITS)
+    growths = [change for change in changes if sum(map(abs, change)) <= MOST_EDITS]
 
     def signed(rows: DataFrame, text: str, growths: list[tuple[int, int]]) -> DataFrame:
         cuts = [[*spoilt, *growth] for spoilt in combinations(range(SEGMENTS), MOST_EDITS) for growth in growths]

@@ -87,7 +87,10 @@ class Sender:
         }
         return self._call(STATUS, lookups.withColumns(call), "subject", ["not_before", "subject"], run_id)
 
-    def _call(self, kind: CallKind, calls: DataFrame, lane_key: str, order: Sequence[Column | str], run_id: int):
+    def _call(
+        self, kind: CallKind, calls: DataFrame, lane_key: str, order: Sequence[Column | str], run_id: int
+    ) -> DataFrame:
+        """Plan the run's calls unless that is done, then make those that its journal lacks."""
         plans = RunTable(self.spark, f"{self.path}/planned_{kind.log}", PLAN)
         if not plans.has(run_id):
             last_id = plans.read().agg(F.max("call_id")).first()[0] or 0

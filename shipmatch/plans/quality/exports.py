@@ -1,6 +1,6 @@
 """Faults in the carrier's exports: changed layouts, double deliveries, spoilt files and reused numbers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmatch.functions.delimited import first_line
@@ -49,7 +49,7 @@ def export_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each file's faults, and flag the files with far more invalid references than chance explains."""
     copies = F.col("count")
 
-    def records_without(column: str):
+    def records_without(column: str) -> Column:
         return F.sum(F.when(F.col(column).isNull(), copies).otherwise(0))
 
     distinct = Inputs(spark, data_dir).parcels.groupBy("source_file", *EXPORT_COLUMNS, "order_number").count()

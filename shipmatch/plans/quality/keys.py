@@ -1,6 +1,6 @@
 """Profiles of the columns that the match depends on."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmatch.operators.joins import stacked
@@ -16,6 +16,7 @@ WATCHED_COLUMNS = {"order_lines": ["shipmentdetails_zipcode"], "parcels": ["reci
 HEAVY_SHARE = 0.00375
 # A sketch of this many counters miscounts by less than 0.05% of all values.
 TRACKED_VALUES = 4096
+MERGING_TASKS = 256
 
 
 def _column_values(spark: SparkSession, data_dir: str, columns: dict[str, list[str]]) -> DataFrame:
@@ -40,7 +41,7 @@ def match_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     value, rows = F.col("value"), F.col("count")
     trimmed = F.trim(value)
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.when(condition, rows).otherwise(0)
 
     return stacked(counts, zeros).groupBy(*column).agg(
@@ -62,7 +63,14 @@ def heavy_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     column is reported, and none with less than 0.25%.
     """
     values = _column_values(spark, data_dir, WATCHED_COLUMNS).dropna()
-    frequent = F.call_function("approx_top_k", F.col("value"), F.lit(int(2 / HEAVY_SHARE)), F.lit(TRACKED_VALUES))
-    columns = values.groupBy("column_name").agg(frequent.alias("frequent"), F.count("*").alias("value_total"))
+    # Merging in two steps keeps any one task from receiving the sketches of all others.
+    partial = values.groupBy("column_name", (F.spark_partition_id() % MERGING_TASKS).alias("merger")).agg(
+        F.expr(f"approx_top_k_accumulate(value, {TRACKED_VALUES})").alias("sketch"), F.count("*").alias("count")
+    )
+    merged = f"approx_top_k_combine(sketch, {TRACKED_VALUES})"
+    columns = partial.groupBy("column_name").agg(
+        F.expr(f"approx_top_k_estimate({merged}, {int(2 / HEAVY_SHARE)})").alias("frequent"),
+        F.sum("count").alias("value_total"),
+    )
     estimates = columns.select("column_name", F.inline("frequent").alias("key_value", "approx_count"), "value_total")
     return estimates.where(F.col("approx_count") >= HEAVY_SHARE * F.col("value_total"))

@@ -1,6 +1,6 @@
 """How many parcels go out, how well they are labelled and how long orders wait for them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipmatch.functions.times import DAY, SECOND, micros, week_start, whole
@@ -10,7 +10,7 @@ from shipmatch.operators.orders import PLACED, numbered_orders
 from shipmatch.operators.selection import top_per_key
 from shipmatch.plans.inputs import Inputs
 from shipmatch.scratch import checkpointed, scratch_folder
-from shipmatch.sources.store import RunTable
+from shipmatch.sources.store import KeyedTable
 
 DAILY_SKETCHES = "day date, record_count bigint, parcels binary, orders binary"
 # 2^14 registers take 8 kB and give a standard error of 0.8%.
@@ -75,7 +75,8 @@ def match_review_sample(spark: SparkSession, data_dir: str, size: int = 50, salt
 def approx_parcel_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimated distinct parcels and orders per day, per week and overall.
 
-    All come from one small HyperLogLog summary per day, which is stored in ``output`` and outlives the exports.
+    All come from one small HyperLogLog summary per day, stored in ``output``. The days in ``parcels`` replace
+    their summaries; earlier days keep theirs and still count when their exports are gone.
     """
     # Hashing first keeps an empty tracking number, which the sketch would ignore.
     number = F.when(F.col("parcel_number").isNotNull(), F.xxhash64("parcel_number"))
@@ -84,9 +85,11 @@ def approx_parcel_counts(spark: SparkSession, data_dir: str, output: str | None
         F.hll_sketch_agg(number, SKETCH_PRECISION).alias("parcels"),
         F.hll_sketch_agg("order_number", SKETCH_PRECISION).alias("orders"),
     )
-    days = RunTable(spark, output or scratch_folder(spark, "daily_parcels"), DAILY_SKETCHES).add(summaries)
+    table = KeyedTable(spark, output or scratch_folder(spark, "daily_parcels"), DAILY_SKETCHES, ["day"])
+    table.upsert(summaries)
+    days = table.read()
 
-    def or_zero(count):
+    def or_zero(count: Column) -> Column:
         return F.coalesce(count, F.lit(0))
 
     estimates = [

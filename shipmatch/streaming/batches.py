@@ -4,8 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shipmatch.session import overridden
 from shipmatch.sources.tables import SCHEMAS
 
+PARTITIONS = "spark.sql.shuffle.partitions"
 BYTES_PER_BATCH = 64 * 2**30
 # By default a file stream ignores files that are a week older than the newest it has seen.
 ANY_AGE = "36500d"
@@ -18,6 +20,14 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
 
 
 def catch_up(stream: DataFrame, path: str, store: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-    """Pass each new batch and its id to ``store``, saving the progress below ``path``."""
+    """Pass each new batch and its id to ``store``, saving the progress below ``path``.
+
+    A stream's first start fixes the number of its state partitions, and adaptive execution never adjusts it.
+    Unless the session names a number, there is one per core.
+    """
+    spark = stream.sparkSession
+    partitions = spark.conf.get(PARTITIONS, None) or str(spark.sparkContext.defaultParallelism)
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{path}/progress")
-    writer.foreachBatch(store).trigger(availableNow=True).start().awaitTermination()
+    with overridden(spark, {PARTITIONS: partitions}):
+        query = writer.foreachBatch(store).trigger(availableNow=True).start()
+    query.awaitTermination()

@@ -9,7 +9,7 @@ from shipmatch.plans.monitoring.traffic import approx_call_latency
 from shipmatch.plans.quality.keys import WATCHED_COLUMNS, heavy_match_keys
 from shipmatch.plans.recovery.parcels import open_order_screen
 from shipmatch.plans.reporting.throughput import approx_parcel_counts
-from tests.support import parcel, rows, run_sql, write_tables
+from tests.support import at, parcel, rows, run_sql, write_tables
 
 
 @pytest.fixture(params=["messy_dir", "sample_dir"])
@@ -33,9 +33,13 @@ def test_parcel_counts(spark, data_dir):
         assert estimated[3:] == pytest.approx(true[3:], rel=0.05, abs=2)
 
 
-def test_parcel_counts_are_zero_without_anything_to_count(spark, tmp_path):
-    counts = approx_parcel_counts(spark, write_tables(tmp_path, parcels=[parcel(None, "sample")]))
-    assert rows(counts, "record_count", "approx_parcels", "approx_orders") == [(1, 0, 0)] * 3
+def test_daily_summaries_outlive_the_exports(spark, tmp_path):
+    def counts(name, *parcels):
+        result = approx_parcel_counts(spark, write_tables(tmp_path / name, parcels=parcels), f"{tmp_path}/summaries")
+        return [row[2:] for row in rows(result)]
+
+    assert counts("monday", parcel(None, "sample")) == [(1, 0, 0)] * 3
+    assert counts("tuesday", parcel("", "1", landed=at(days=1))) == [(1, 0, 0), (1, 1, 1), (2, 1, 1), (2, 1, 1)]
 
 
 def test_call_latency(spark, data_dir):
