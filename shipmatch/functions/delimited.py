@@ -18,7 +18,7 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _UNQUOTED = r"(?:[^;\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+{_UNQUOTED}'
 _RECORD = rf"({_FIELD}(?:;{_FIELD})*+)(?:\r?\n|\z)"
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD};)*+"{_INSIDE_QUOTES}\z'
+_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD}(?:;|\r?\n))*+"{_INSIDE_QUOTES}\z'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -35,8 +35,8 @@ def first_line(text: Column) -> Column:
 
 
 def split_records(text: Column) -> Column:
-    """A file's records in order, header first and blank lines left out. Quoted line breaks stay inside."""
-    records = F.regexp_extract_all(without_byte_order_mark(text), F.lit(_RECORD), 1)
+    """The records in order, with blank lines left out. Quoted line breaks stay inside."""
+    records = F.regexp_extract_all(text, F.lit(_RECORD), 1)
     return F.filter(records, lambda record: ~is_blank(record))
 
 
@@ -57,6 +57,6 @@ def field_value(field: Column) -> Column:
     return F.when(~field.isin(markers), unquote(field))
 
 
-def ends_inside_quotes(line: Column, *, starts_inside: bool) -> Column:
-    """Whether a quoted field is still open at the end of a line, given whether one was at its start."""
-    return (F.concat(F.lit('"'), line) if starts_inside else line).rlike(_ENDS_INSIDE_QUOTES)
+def ends_inside_quotes(text: Column, *, starts_inside: bool) -> Column:
+    """Whether a quoted field is still open at the end of some lines, given whether one was at their start."""
+    return (F.concat(F.lit('"'), text) if starts_inside else text).rlike(_ENDS_INSIDE_QUOTES)

@@ -15,6 +15,8 @@ from shipmatch.scratch import checkpointed
 # The columns that an export must have, and the ending of its name.
 EXPORT_COLUMNS = ("parcel_number", "parcel_reference1", "recipient_zip")
 EXPORT_SUFFIX = ".csv"
+# A prime, so that records with a fixed number of lines cannot make every chunk end inside one.
+LINES_PER_CHUNK = 1009
 
 
 def stored_exports(export_files: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def _is_usable(positions: Column | str = "positions") -> Column:
 
 def record_count(content: Column) -> Column:
     """The number of parcel records that a file's text gives."""
-    records = delimited.split_records(content)
+    records = delimited.split_records(delimited.without_byte_order_mark(content))
     return (F.size(records) - 1) * _is_usable(_positions(F.get(records, 0))).cast("int")
 
 
@@ -44,39 +46,60 @@ def cut_files(files: DataFrame) -> DataFrame:
     """The raw records of files whose whole text is in column ``content``."""
     others = [name for name in files.columns if name != "content"]
     records = F.col("records")
-    cut = files.select(*others, delimited.split_records(F.col("content")).alias("records"))
+    text = delimited.without_byte_order_mark(F.col("content"))
+    cut = files.select(*others, delimited.split_records(text).alias("records"))
     headed = cut.withColumn("positions", _positions(F.get(records, 0)))
     rows = headed.select(*others, "positions", F.posexplode_outer(records).alias("source_row", "record"))
     return rows.withColumn("source_row", F.coalesce("source_row", F.lit(0)).cast("long"))
 
 
-def join_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+def cut_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The raw records of ``files`` that come as lines: ``source_file``, ``block``, ``line_no`` within it, ``line``.
 
-    This is the way for a file too large for one task. A line ends a record unless a quoted field is open
-    after it. Each line either settles that question, inverts the answer for the line before, or passes it
-    on, so the answer follows from the last settling line and the number of inversions since.
+    This is the way for a file too large for one task. Its lines are joined into chunks, and a chunk that ends
+    inside a quoted field is joined with the next. Each such piece holds whole records and is cut on its own.
     """
-    file, order, line = ["source_file"], ["line_no"], F.col("line")
-    opens = delimited.ends_inside_quotes(line, starts_inside=False).cast("long")
-    stays_open = delimited.ends_inside_quotes(line, starts_inside=True).cast("long")
-    lines = lines.withColumnRenamed("block", SLICE)
-    lines = checkpointed(accumulate(lines, file, order, sums={"inversions": (opens > stays_open).cast("long")}))
-
-    settling = F.when(opens == stays_open, F.struct(SLICE, "line_no", (opens + F.col("inversions")).alias("offset")))
-    lines = accumulate(lines, file, order, maxima={"settled": settling})
-    closed = (F.coalesce("settled.offset", F.lit(0)) + F.col("inversions")) % 2 == 0
-    lines = lines.where(~(closed & delimited.is_blank(line))).withColumn("ends", closed.cast("long"))
-    lines = accumulate(checkpointed(lines.drop("settled", "inversions")), file, order, sums={"ended": F.col("ends")})
-
-    text = F.when(F.col("ends") == 1, F.regexp_replace(line, r"\r\z", "")).otherwise(line)
-    parts = F.sort_array(F.collect_list(F.struct(SLICE, "line_no", text.alias("text"))))
-    records = lines.groupBy(*file, (F.col("ended") - F.col("ends")).alias("source_row"))
-    records = checkpointed(records.agg(F.array_join(parts["text"], "\n").alias("record")))
-    headers = files.join(records.where(F.col("source_row") == 0), file, "left").fillna(0, "source_row")
+    file, chunk = ["source_file"], ["source_file", SLICE, "chunk"]
+    numbered = lines.withColumns({SLICE: F.col("block"), "chunk": F.expr(f"line_no div {LINES_PER_CHUNK}")})
+    chunks = checkpointed(numbered.groupBy(*chunk).agg(_joined("line", "line_no").alias("text")))
+    pieces = chunks.join(_piece_numbers(chunks), chunk).groupBy(*file, "piece")
+    records = delimited.split_records(F.concat(_joined("text", SLICE, "chunk"), F.lit("\n")))
+    pieces = checkpointed(pieces.agg(F.min(SLICE).alias(SLICE), records.alias("records")))
+
+    header = F.min_by(F.get("records", 0), F.when(F.size("records") > 0, F.col("piece")))
+    headers = files.join(pieces.groupBy(*file).agg(header.alias("record")), file, "left")
     headers = headers.withColumn("positions", _positions(F.col("record")))
-    rest = lookup(records.where(F.col("source_row") > 0), headers.drop("source_row", "record"), file)
-    return headers.unionByName(rest)
+    counted = accumulate(pieces, file, ["piece"], sums={"through": F.size("records")})
+    counted = lookup(counted.withColumn("before", F.col("through") - F.size("records")), headers.drop("record"), file)
+    rest = counted.select("*", F.posexplode("records").alias("place", "record"))
+    rest = rest.select(*headers.columns, (F.col("before") + F.col("place")).alias("source_row"))
+    return headers.withColumn("source_row", F.lit(0)).unionByName(rest.where(F.col("source_row") > 0))
+
+
+def _joined(text: str, *order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], "\n")
+
+
+def _piece_numbers(chunks: DataFrame) -> DataFrame:
+    """Each chunk's ``piece``: the number of chunks before it that end outside quotes.
+
+    Whether a chunk does may depend on how it starts. It either settles the question, inverts the answer for the
+    chunk before, or passes it on. So the answer follows from the last settling chunk and the inversions since.
+    """
+    file, order = ["source_file"], ["chunk"]
+    opens, stays_open = F.col("opens"), F.col("stays_open")
+    endings = {
+        name: delimited.ends_inside_quotes(F.col("text"), starts_inside=starts_inside).cast("long")
+        for name, starts_inside in (("opens", False), ("stays_open", True))
+    }
+    chunks = checkpointed(chunks.withColumns(endings).drop("text"))
+    chunks = checkpointed(accumulate(chunks, file, order, sums={"inversions": (opens > stays_open).cast("long")}))
+
+    settling = F.when(opens == stays_open, F.struct(SLICE, "chunk", (opens + F.col("inversions")).alias("offset")))
+    closes = ((F.coalesce("settled.offset", F.lit(0)) + F.col("inversions")) % 2 == 0).cast("long")
+    chunks = checkpointed(accumulate(chunks, file, order, maxima={"settled": settling}))
+    chunks = accumulate(chunks, file, order, sums={"closed": closes})
+    return chunks.select(*file, SLICE, "chunk", (F.col("closed") - closes).alias("piece"))
 
 
 def unusable_files(raw: DataFrame) -> DataFrame:

@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmatch.functions.times import wall_clock
-from shipmatch.operators.exports import EXPORT_SUFFIX, cut_files, join_lines
+from shipmatch.operators.exports import EXPORT_SUFFIX, cut_files, cut_lines
 from shipmatch.sources import import_tasks
 from shipmatch.sources.folders import Folder
 
 LISTING = "source_file string, landed_at timestamp_ntz, size_bytes bigint"
 BYTES_PER_TASK = 32 * 2**20
-# Opening or moving a file counts as much work as reading this many bytes.
-OPENING_COST_BYTES = 256 * 2**10
+FILES_PER_TASK = 128
 # Spark's text reader cannot open hidden names or names with a colon.
 SPLITTABLE_NAME = r"\A[^._:][^:]*\z"
 
@@ -44,10 +43,10 @@ class ImportFolder:
         """The raw records of the listed files. A file too large for one task is split over many."""
         large = (F.col("size_bytes") > self.bytes_per_task) & F.col("source_file").rlike(SPLITTABLE_NAME)
         literal_name = F.regexp_replace("source_file", r"[\\*?\[\]{}]", r"\\$0")
-        effort = F.sum(F.when(~large, F.col("size_bytes") + OPENING_COST_BYTES))
-        small_effort, large_names = listing.agg(effort, F.collect_list(F.when(large, literal_name))).first()
+        share_of_a_task = F.when(~large, F.col("size_bytes") / self.bytes_per_task + 1 / FILES_PER_TASK)
+        tasks, large_names = listing.agg(F.sum(share_of_a_task), F.collect_list(F.when(large, literal_name))).first()
 
-        small = self._spread(listing.where(~large), small_effort or 0)
+        small = listing.where(~large).repartition(int(tasks or 0) + 1, "source_file")
         contents = small.mapInArrow(partial(import_tasks.read_files, self.folder.uri), f"{LISTING}, content binary")
         text = F.make_valid_utf8(F.col("content").cast("string"))
         records = cut_files(contents.select("source_file", "landed_at", text.alias("content")))
@@ -59,12 +58,9 @@ class ImportFolder:
         A file that has been moved already, or replaced since it was listed, is left alone. Repeating the call,
         or a lost task, therefore does no harm.
         """
-        spread = self._spread(listing, listing.count() * OPENING_COST_BYTES)
+        spread = listing.repartition(listing.count() // FILES_PER_TASK + 1, "source_file")
         return spread.mapInArrow(partial(import_tasks.move_files, self.folder.uri, target.uri), "name string").count()
 
-    def _spread(self, listing: DataFrame, effort_bytes: int) -> DataFrame:
-        return listing.repartition(effort_bytes // self.bytes_per_task + 1, "source_file")
-
     def _split(self, listing: DataFrame, names: list[str]) -> DataFrame:
         text = self.spark.read.text([f"{self.folder.path}/{name}" for name in names], lineSep="\n")
         lines = text.select(
@@ -73,4 +69,4 @@ class ImportFolder:
             F.monotonically_increasing_id().alias("line_no"),
             F.make_valid_utf8("value").alias("line"),
         )
-        return join_lines(lines, listing.select("source_file", "landed_at"))
+        return cut_lines(lines, listing.select("source_file", "landed_at"))

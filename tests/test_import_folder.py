@@ -28,7 +28,8 @@ def read_with_python(content):
 
 
 @pytest.mark.parametrize("bytes_per_task", [2**20, 3000], ids=["whole files", "large files split"])
-def test_records_equal_those_of_a_csv_reader(spark, tmp_path, bytes_per_task):
+def test_records_equal_those_of_a_csv_reader(spark, tmp_path, monkeypatch, bytes_per_task):
+    monkeypatch.setattr("shipmatch.operators.exports.LINES_PER_CHUNK", 2)
     site = Site(spark, tmp_path / "a site é")
     files = {name: content for name, _, content in messy_tables(seed=3)["export_files"]}
     awkward = ['1;"a\n\n;b""\r\nc";x', '5" disk;a""b;c\\', '"\n";"\n";"\n"', '"x"y;"";"NA"', "", '2;";";" z "']
