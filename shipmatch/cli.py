@@ -138,8 +138,7 @@ def _update(options: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     """name the reports"""
-    for name, report in reports().items():
-        print(f"{name}: {report.__doc__.splitlines()[0]}")
+    print("\n".join(f"{name}: {report.__doc__.splitlines()[0]}" for name, report in reports().items()))
 
 
 def _report(options: argparse.Namespace) -> None:

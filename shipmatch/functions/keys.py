@@ -7,8 +7,8 @@ SEPARATOR = "_"
 RETURN_WORD = "retour"
 
 INTEGER = r"\A[+-]?[0-9]++\z"
-# Groups: sign, whole digits, fraction digits, exponent.
-DECIMAL = r"\A([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
+# Groups: signed whole part, fraction, the exponent's sign, the exponent's digits.
+DECIMAL = r"\A([+-]?(?=\.?[0-9])[0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?)([0-9]++))?\z"
 MOST_TRAILING_ZEROS = 18
 
 
@@ -37,17 +37,16 @@ def reference_number(reference: Column | str) -> Column:
     the text itself: a double would confuse long order numbers, and a decimal cast would accept fractions.
     """
     piece = leading_piece(reference)
-    sign, whole, fraction, exponent = (F.regexp_extract(piece, DECIMAL, group) for group in (1, 2, 3, 4))
-    zero = F.lit("0")
-    digits = F.rtrim(F.concat(whole, fraction), zero)
-    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
-    zeros = shift + F.length(whole) - F.length(digits)
-    spelled_out = F.concat(sign, digits, F.repeat(zero, zeros.cast("int")))
+    digits = F.rtrim(F.regexp_replace(piece, DECIMAL, "$1$2"), F.lit("0"))
+    # A zero after the sign makes a missing exponent read as 0.
+    exponent = F.regexp_replace(piece, DECIMAL, r"$3\0$4").try_cast("int")
+    point = F.length(F.regexp_extract(piece, DECIMAL, 1)) + exponent.cast("long")
+    is_integer = (point - F.length(digits)).between(0, MOST_TRAILING_ZEROS)
     return (
         F.when(piece.rlike(INTEGER), piece.try_cast("long"))
         .when(~piece.rlike(DECIMAL), None)
-        .when(digits == "", 0)
-        .when(zeros.between(0, MOST_TRAILING_ZEROS), spelled_out.try_cast("long"))
+        .when(digits.isin("", "+", "-"), 0)
+        .when(is_integer, F.rpad(digits, point.cast("int"), "0").try_cast("long"))
     )
 
 

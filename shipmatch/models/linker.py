@@ -74,8 +74,8 @@ def _with_clues(rows: DataFrame) -> DataFrame:
 def _candidates(parcels: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The orders that share a clue with each parcel around its time, with ``FEATURES``.
 
-    A clue cannot tell apart the orders of one day that share it. They count as one candidate, the newest,
-    which the size of their ``crowd`` makes less likely. A depot's parcel so meets one order per day, not all.
+    A clue cannot tell apart the orders of one day that share it. They count as one candidate, the highest
+    number, which the size of their ``crowd`` makes less likely. So a depot's parcel meets one order per day.
     """
     times = headers.groupBy("orderid").agg(micros(F.min(PLACED)).alias("placed"))
     name = F.concat_ws(" ", FIRST_NAME, SURNAME).alias("name")

@@ -28,7 +28,9 @@ def shop_volume_forecast(spark: SparkSession, data_dir: str, first_day: date = D
     orders = inputs.patterns.assign(headers.where(day < WEEK))
     volumes = checkpointed(orders.groupBy("shop_key", "day").agg(F.count_distinct("orderid").alias("actual_orders")))
 
-    history = volumes.where(day < 0).withColumn("weight", F.col("actual_orders") * F.pow(2, day / SHARE_HALF_LIFE_DAYS))
+    # Whole-numbered weights add up to the same in any order, which keeps the forecast repeatable.
+    recency = F.ceil(1000 * F.pow(2, day / SHARE_HALF_LIFE_DAYS))
+    history = volumes.where(day < 0).withColumn("weight", F.col("actual_orders") * recency)
     all_weight = history.agg(F.sum("weight")).scalar()
     shares = history.groupBy("shop_key").agg(F.sum("weight").alias("weight"))
     shares = shares.select("shop_key", F.try_divide("weight", all_weight).alias("share"))

@@ -32,24 +32,26 @@ def _positions(header: Column) -> Column:
     return F.array(*(F.array_position(names, column).cast("int") for column in EXPORT_COLUMNS))
 
 
-def _is_usable(positions: Column | str = "positions") -> Column:
-    return F.array_min(positions) > 0
+def _is_usable() -> Column:
+    return F.array_min("positions") > 0
 
 
-def record_count(content: Column) -> Column:
-    """The number of parcel records that a file's text gives."""
-    records = delimited.split_records(delimited.without_byte_order_mark(content))
-    return (F.size(records) - 1) * _is_usable(_positions(F.get(records, 0))).cast("int")
+def _with_records(files: DataFrame) -> DataFrame:
+    cut = files.withColumn("records", delimited.split_records(delimited.without_byte_order_mark(F.col("content"))))
+    return cut.withColumn("positions", _positions(F.get("records", 0)))
+
+
+def with_record_count(files: DataFrame) -> DataFrame:
+    """Add the ``record_count`` of parcel records that each file's ``content`` gives."""
+    count = F.when(_is_usable(), F.size("records") - 1).otherwise(0)
+    return _with_records(files).select(*files.columns, count.alias("record_count"))
 
 
 def cut_files(files: DataFrame) -> DataFrame:
     """The raw records of files whose whole text is in column ``content``."""
     others = [name for name in files.columns if name != "content"]
-    records = F.col("records")
-    text = delimited.without_byte_order_mark(F.col("content"))
-    cut = files.select(*others, delimited.split_records(text).alias("records"))
-    headed = cut.withColumn("positions", _positions(F.get(records, 0)))
-    rows = headed.select(*others, "positions", F.posexplode_outer(records).alias("source_row", "record"))
+    records = F.posexplode_outer("records").alias("source_row", "record")
+    rows = _with_records(files).select(*others, "positions", records)
     return rows.withColumn("source_row", F.coalesce("source_row", F.lit(0)).cast("long"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmatch.functions.delimited import first_line
-from shipmatch.operators.exports import EXPORT_COLUMNS, record_count, stored_exports
+from shipmatch.operators.exports import EXPORT_COLUMNS, stored_exports, with_record_count
 from shipmatch.operators.matching import referenced
 from shipmatch.operators.overlap import overlapping_sets
 from shipmatch.plans.inputs import Inputs
@@ -16,11 +16,10 @@ SUSPECT_Z_SCORE = 4
 
 def export_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header lines in use, with what they lack and when they were seen, to catch changed export settings."""
-    content = F.col("content")
-    files = stored_exports(read_table(spark, data_dir, "export_files"))
-    layouts = files.groupBy(F.replace(first_line(content), F.lit('"')).alias("layout")).agg(
+    files = with_record_count(stored_exports(read_table(spark, data_dir, "export_files")))
+    layouts = files.groupBy(F.replace(first_line(F.col("content")), F.lit('"')).alias("layout")).agg(
         F.count("*").alias("file_count"),
-        F.sum(record_count(content)).alias("record_count"),
+        F.sum("record_count").alias("record_count"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
     )

@@ -92,11 +92,13 @@ def test_a_stopped_delivery_resumes_and_never_overlaps_within_an_order(spark, tm
     site.workspace.outbox.queue(checkpointed(site.inputs().matches), 1)
     queued = site.workspace.outbox.requests.read()
 
+    # With a single lane, the stop cannot cut off another task in the middle of a call.
+    stopping = Sender(site.inputs(), marketplace(tmp_path, i1x90=MemoryError), f"{tmp_path}/sender", connections=1)
     with pytest.raises(PythonException):
-        Sender(site.inputs(), marketplace(tmp_path, i1x90=MemoryError), f"{tmp_path}/sender").deliver(queued, 1)
+        stopping.deliver(queued.where("order_number < 3"), 1)
     sender = Sender(site.inputs(), marketplace(tmp_path), f"{tmp_path}/sender")
-    sender.deliver(queued, 1)
-    assert sender.deliver(queued, 2).isEmpty()
+    assert sender.deliver(queued.where("order_number < 3"), 1).count() == 130 + 4
+    assert sender.deliver(queued, 2).count() == 6 * 4
 
     calls, log = calls_seen(tmp_path), rows(sender.log(SUBMIT), "order_orderitemid", "request_id")
     assert sorted(call["subject"] for call in calls) == [item for item, _ in log] == sorted(item[1] for item in items)
