@@ -61,6 +61,7 @@ def mark_strings(body: Column) -> Column:
 
 
 def unmarked(text: Column) -> Column:
+    """A key or string from a body with marked strings, without its mark."""
     return F.substr(text, F.lit(len(STRING_MARK) + 1))
 
 

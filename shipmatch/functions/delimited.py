@@ -47,6 +47,7 @@ def split_fields(record: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
+    """A field's text without its outer quotes, and with doubled inner quotes made single."""
     inner = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 

@@ -52,4 +52,5 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) ->
 
 
 def with_probability(rows: DataFrame, classifier: PipelineModel, name: str) -> DataFrame:
+    """Add the classifier's probability of a true label, as column ``name``."""
     return classifier.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))

@@ -26,10 +26,12 @@ FAILED_CALLS = """
 
 
 def is_ok() -> Column:
+    """Whether a call got a 2xx answer. Null without a connection."""
     return F.col("http_status").between(200, 299)
 
 
 def is_final() -> Column:
+    """Whether a parsed lookup reports that its process has ended, well or badly."""
     return F.col("status").isin(SUCCESS, FAILURE)
 
 

@@ -22,6 +22,8 @@ REQUESTS = f"{MATCHES}, method string, path string, body string, resumed_after b
 
 
 class Outbox:
+    """The queued ``requests`` by run and shop, and the matches that were ``withheld`` from them."""
+
     def __init__(self, spark: SparkSession, path: str, carrier_code: str = CARRIER_CODE):
         self.requests = RunTable(spark, f"{path}/outbox", REQUESTS, by_shop=True)
         self.withheld = RunTable(spark, f"{path}/withheld", f"{MATCHES}, reason string")

@@ -16,6 +16,7 @@ UNNUMBERED_ITEMS = f"shop_key string, {PLACED} timestamp_ntz, {SCHEMAS['order_li
 
 
 def require_sound_settings(inputs: Inputs) -> None:
+    """Stop if a listed shop cannot be enabled. The message holds no credentials."""
     refuse(inputs.shop_faults, "Some listed shops have no usable settings")
 
 

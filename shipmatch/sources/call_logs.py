@@ -9,6 +9,7 @@ TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def append_log(entries: DataFrame, path: str) -> None:
+    """Add log entries to the folder, with their times to the microsecond."""
     entries.write.mode("append").option("timestampNTZFormat", TIME_FORMAT).json(path)
 
 

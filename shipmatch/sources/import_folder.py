@@ -24,6 +24,8 @@ SPLITTABLE_NAME = r"\A[^._:][^:]*\z"
 
 
 class ImportFolder:
+    """Lists, reads and retires the exports in one folder. A file over ``bytes_per_task`` is read in parts."""
+
     def __init__(self, spark: SparkSession, path: str, bytes_per_task: int = BYTES_PER_TASK):
         self.spark = spark
         self.folder = Folder(spark, path)

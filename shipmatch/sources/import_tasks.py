@@ -21,6 +21,7 @@ def _listed(file: FileInfo) -> dict:
 
 
 def list_files(uri: str, _: Batches) -> Batches:
+    """The name, landing time and size of each of the folder's top-level files."""
     files = Files(uri).top_level()
     for start in range(0, len(files), LISTED_PER_BATCH):
         yield pa.RecordBatch.from_pylist([_listed(file) for file in files[start : start + LISTED_PER_BATCH]])
@@ -35,6 +36,7 @@ def read_files(uri: str, listing: Batches) -> Batches:
 
 
 def move_files(uri: str, target_uri: str, listing: Batches) -> Batches:
+    """Move the files that are still as listed to their ``destination``, never over another file."""
     folder, target = Files(uri), Files(target_uri)
     for batch in listing:
         moved = []
