@@ -34,19 +34,23 @@ def component_roots(links: DataFrame) -> DataFrame:
         links = _skip_a_generation(forest)
 
 
+def spanning_stars(ones: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
+    """Replace links in any direction by as few as connect the same nodes: from each to the smallest it reaches."""
+    nodes, positions = np.unique(np.concatenate([ones, others]), return_inverse=True)
+    left, right = np.split(positions, 2)
+    root = np.arange(len(nodes))
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root != root[root]).any():
+            root = root[root]
+    moved = nodes != nodes[root]
+    return pa.record_batch({"node": nodes[moved], "parent": nodes[root][moved]})
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Relink the nodes of a bounded number of links to the smallest node that those links connect them to."""
+    """Relink the nodes of a bounded number of links at a time."""
     while chunk := list(islice(batches, ARROW_BATCHES_AT_ONCE)):
-        ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
-        nodes, positions = np.unique(ends, return_inverse=True)
-        left, right = np.split(positions, 2)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root != root[root]).any():
-                root = root[root]
-        moved = nodes != nodes[root]
-        yield pa.record_batch({"node": nodes[moved], "parent": nodes[root][moved]})
+        yield spanning_stars(*(column.to_numpy() for column in pa.Table.from_batches(chunk).columns))
 
 
 def _skip_a_generation(forest: DataFrame) -> DataFrame:

@@ -3,13 +3,17 @@
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 from shipmatch.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+BUFFER_BYTES = 1 << 16
+
 
 class Files:
     """The files below a folder URI, local or on HDFS, S3, GCS or Azure. Names are relative to the folder."""
@@ -31,14 +35,23 @@ class Files:
         with self.system.open_input_stream(self.path(name), compression=None) as stream:
             return stream.read()
 
-    def write(self, name: str, content: bytes) -> None:
+    def open(self, name: str) -> NativeFile:
+        """Open a file for reading at any position."""
+        return self.system.open_input_file(self.path(name))
+
+    @contextmanager
+    def writing(self, name: str) -> Iterator[NativeFile]:
         """Write under a hidden name and rename, so that no reader sees part of a file."""
         hidden = f".{uuid.uuid4().hex}.partial"
         self.system.create_dir(self._root)
-        with self.system.open_output_stream(self.path(hidden)) as stream:
-            stream.write(content)
+        with self.system.open_output_stream(self.path(hidden), buffer_size=BUFFER_BYTES) as stream:
+            yield stream
         self.move(hidden, self, name)
 
+    def write(self, name: str, content: bytes) -> None:
+        with self.writing(name) as stream:
+            stream.write(content)
+
     def move(self, name: str, to: "Files", new_name: str) -> None:
         """Move a file to a folder on the same file system."""
         self.system.create_dir(posixpath.dirname(to.path(new_name)))

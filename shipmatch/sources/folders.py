@@ -27,6 +27,12 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def create(self) -> None:
+        """Make the folder for a new output. One that already holds anything is refused."""
+        if self.names():
+            raise FileExistsError(f"{self.path} is not empty.")
+        self._files.mkdirs(self._at(""))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
