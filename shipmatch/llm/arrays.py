@@ -16,6 +16,8 @@ from shipmatch.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 CHUNK_BYTES = 1 << 20
+# What a row counts for beside its text, so that a chunk also has a bounded number of rows.
+ROW_BYTES = 128
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -56,6 +58,17 @@ def as_lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_blobs(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
+    """A ragged array as a binary column, which Spark moves without looking at each value."""
+    buffers = [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The values in all rows of a binary column that are not null."""
+    return np.frombuffer(b"".join(blobs.drop_null().to_pylist()), dtype)
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into consecutive runs whose sizes add up to at most ``limit``. A larger row stands alone."""
     bounds, start = bounds_of(sizes), 0
@@ -72,7 +85,7 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Whole texts in runs of about ``limit`` bytes, which bounds the working memory of a task."""
-    return (texts[rows] for rows in portions(byte_lengths(texts), limit))
+    return (texts[rows] for rows in portions(byte_lengths(texts) + ROW_BYTES, limit))
 
 
 def by_chunks(

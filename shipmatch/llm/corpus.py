@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipmatch.scratch import checkpointed
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -47,6 +49,6 @@ def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The documents, with all their columns, that ``rejected`` does not list by ``keys`` and ``text_key``."""
-    listed = broadcast_if_small(rejected.select(F.struct(*keys, "text_key").alias("identity")).distinct())
+    listed = checkpointed(rejected.select(F.struct(*keys, "text_key").alias("identity")).distinct())
     identity = F.struct(*(docs[key] for key in keys), text_key())
-    return docs.join(listed, identity == listed["identity"], "left_anti")
+    return docs.join(broadcast_if_small(listed), identity == listed["identity"], "left_anti")
