@@ -6,6 +6,7 @@ three highest answers, which tells one stray word from several, and a logistic u
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -52,14 +53,14 @@ class Batch:
             hashes = mix(words.hash_bytes(firsts[fitting], sizes[fitting]) + np.uint64(kind))
             self.buckets[kind, fitting + 1] = hashes >> np.uint64(64 - HASH_BITS)
 
-        self.bounds = bounds_of(words.counts + max(MAXIMA, _REACH))
-        self.sequence = np.zeros(self.bounds[-1] + _REACH - 1, np.int32)
+        self.bounds = bounds_of(words.counts + MAXIMA + _REACH - 1)
+        self.sequence = np.zeros(self.bounds[-1], np.int32)
         self.sequence[ranges(self.bounds[:-1], words.counts)] = numbers + 1
 
     def distinct_buckets(self) -> tuple[np.ndarray, np.ndarray]:
         """Each pair of a text's number and a bucket that occurs in it."""
         texts = owners(np.diff(self.bounds))
-        pairs = np.sort(texts << HASH_BITS | self.buckets[:, self.sequence[: len(texts)]], axis=None)
+        pairs = np.sort(texts << HASH_BITS | self.buckets[:, self.sequence], axis=None)
         return np.divmod(pairs[run_starts(pairs)], 1 << HASH_BITS)
 
 
@@ -92,8 +93,8 @@ class TextCnn:
             answers[:, part] = self.filters @ np.ascontiguousarray(windows[part]).T
         shape, filters = (len(batch.bounds) - 1, len(self.filters), MAXIMA), np.arange(len(self.filters))
         highest, positions = np.empty(shape), np.empty(shape, np.int64)
-        for text, own in enumerate(np.split(answers, batch.bounds[1:-1], axis=1)):
-            own = np.ascontiguousarray(own)
+        for text, (start, stop) in enumerate(pairwise(batch.bounds)):
+            own = np.ascontiguousarray(answers[:, start : stop - _REACH + 1])
             for rank in range(MAXIMA):
                 positions[text, :, rank] = at = own.argmax(axis=1)
                 highest[text, :, rank] = own[filters, at]
