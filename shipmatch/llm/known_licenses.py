@@ -50,7 +50,9 @@ VERSIONED_NAMES = (
     "{name} License, version {version}",
 )
 # A scan takes other subjects and verbs, such as "This file is released under", for equivalent spellings.
-PHRASES = ("Licensed under {}", "Licensed under the {}", "Licensed under a {}", "Licensed under the terms of the {}")
+PHRASES = ("Licensed under {}", "Licensed under the {}", "Licensed under the terms of the {}", "License: {}")
+# Only Creative Commons words it so. Without its spaces, "a GPL" would read as "AGPL".
+CREATIVE_COMMONS_PHRASE = "Licensed under a {}"
 
 
 def _titles(name: str, version: str) -> Iterator[str]:
@@ -62,7 +64,8 @@ def _titles(name: str, version: str) -> Iterator[str]:
 
 def _wordings(identifier: str, names: list[str], version: str) -> Iterator[str]:
     titles = [title for name in names for title in _titles(name, version)]
-    yield from (phrase.format(title) for phrase, title in product((*PHRASES, "License: {}"), titles))
+    phrases = (*PHRASES, CREATIVE_COMMONS_PHRASE) if identifier.startswith("CC") else PHRASES
+    yield from (phrase.format(title) for phrase, title in product(phrases, titles))
     yield from (f"SPDX-License-Identifier: {identifier}{suffix}" for suffix in ("", "-only", "-or-later"))
     if (file := TEXTS / f"{identifier}.txt").exists():
         body = file.read_text(encoding="utf-8")
