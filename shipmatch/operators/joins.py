@@ -5,12 +5,17 @@ tasks by adaptive execution, which only does so when both sides come straight fr
 own. Null-safe equality ensures that, as it never shares the partitioning of an aggregation around it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipmatch.scratch import checkpointed
+
+BROADCAST_BYTES = 32 * 2**20
+BYTES_PER_ROW = 64
+
 
 def lookup(rows: DataFrame, one_per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of ``one_per_key`` to the rows with equal keys. Null equals null."""
@@ -24,6 +29,18 @@ def having(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def narrowing(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps those rows of a long history whose keys occur in a batch.
+
+    The batch's keys are stored and measured. If they are small they are broadcast, and a history is filtered where
+    it is read. Only a batch beyond that makes it worth shuffling.
+    """
+    wanted = checkpointed(batch.select(*keys).distinct())
+    size = wanted.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + BYTES_PER_ROW)).first()[0] or 0
+    wanted = F.broadcast(wanted) if size <= BROADCAST_BYTES else wanted
+    return lambda history: lookup(history, wanted, keys, "left_semi")
+
+
 def lacking(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``others``."""
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")

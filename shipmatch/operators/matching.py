@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shipmatch.functions.keys import reference_number
 from shipmatch.functions.times import newest_first
-from shipmatch.operators.joins import flagged, having, lacking, lookup
+from shipmatch.operators.joins import flagged, having, lacking, lookup, narrowing
 from shipmatch.operators.orders import PLACED, numbered_orders
 from shipmatch.operators.selection import first_per_key, with_costly_column
 from shipmatch.scratch import checkpointed
@@ -115,10 +115,13 @@ def leftover_items(items: DataFrame, parcels: DataFrame) -> DataFrame:
 
 def leftover_parcels(parcels: DataFrame, winners: DataFrame, items: DataFrame, lines: DataFrame) -> DataFrame:
     """The parcel records that are not among the ``winners``, with the ``reason``."""
-    known = numbered_orders(lines).select("order_number", F.lit(False).alias("is_open"))
+    losers = checkpointed(lacking(referenced(parcels), winners, RECORD))
+    of_losers = narrowing(losers, ["order_number"])
+    items = of_losers(items.select(*MATCH_KEY))
+    known = of_losers(numbered_orders(lines)).select("order_number", F.lit(False).alias("is_open"))
     opened = items.select("order_number", F.lit(True).alias("is_open"))
     orders = known.unionByName(opened).groupBy("order_number").agg(F.bool_or("is_open").alias("is_open"))
-    losers = lookup(lacking(referenced(parcels), winners, RECORD), orders, ["order_number"])
+    losers = lookup(losers, orders, ["order_number"])
     reason = (
         F.when(F.col("is_open").isNull(), "unknown_order")
         .when(~F.col("is_open"), "order_not_open")

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from shipmatch.functions.payloads import CARRIER_CODE, SHIPMENT_METHOD, SHIPMENT_PATH, shipment_body
 from shipmatch.operators.calls import SENDING_ORDER
-from shipmatch.operators.joins import lacking, lookup, stacked
+from shipmatch.operators.joins import lookup, stacked
 from shipmatch.operators.matching import ITEM, ITEM_ID, MATCH_KEY, first_parcels, is_complete, winning
 from shipmatch.operators.orders import PLACED, active_orders, changed_headers, items_of, last_changes
 from shipmatch.plans.inputs import Inputs
 from shipmatch.scratch import checkpointed, scratch_folder
 from shipmatch.sources.store import RunTable
 from shipmatch.sources.tables import column_names
+from shipmatch.workers import together
 
 MATCHES = """
     shop_key string, order_orderitemid string, order_number bigint, parcel_number string,
@@ -35,14 +36,17 @@ class Outbox:
         The matches are read twice, so pass stored ones. The run's requests are published last.
         """
         reason = F.when(F.col(ITEM_ID).isNull(), "no_item_id").otherwise("no_parcel_number")
-        self.withheld.write(matches.where(~is_complete()).withColumn("reason", reason), run_id)
-        new = lacking(matches.where(is_complete()), self.requests.read_other_runs(run_id), ITEM)
+        _, new = together(
+            matches.sparkSession,
+            lambda: self.withheld.write(matches.where(~is_complete()).withColumn("reason", reason), run_id),
+            lambda: self.requests.not_in_other_runs(matches.where(is_complete()), ITEM, run_id),
+        )
         self._write(new.withColumn("resumed_after", F.lit(None).cast("long")), run_id)
 
     def queue_again(self, unaccepted: DataFrame, run_id: int) -> None:
         """Queue the rows of ``unaccepted_matches`` again, unless that has been done since their last attempt."""
         resumed = unaccepted.withColumnRenamed("attempts", "resumed_after")
-        self._write(lacking(resumed, self.requests.read_other_runs(run_id), [*ITEM, "resumed_after"]), run_id)
+        self._write(self.requests.not_in_other_runs(resumed, [*ITEM, "resumed_after"], run_id), run_id)
 
     def _write(self, matches: DataFrame, run_id: int) -> None:
         body = shipment_body(F.col(ITEM_ID), F.col("parcel_number"), self.carrier_code)

@@ -1,13 +1,14 @@
 """The input tables of one job, and the derived tables that most jobs start from."""
 
+from collections.abc import Callable
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmatch.operators.calls import parsed_lookups, parsed_requests
-from shipmatch.operators.joins import having
+from shipmatch.operators.joins import narrowing
 from shipmatch.operators.matching import ITEM_ID, match, with_match_key
 from shipmatch.operators.orders import (
     FIRST_NAME,
@@ -19,10 +20,13 @@ from shipmatch.operators.orders import (
     numbered_orders,
 )
 from shipmatch.operators.shops import ShopPatterns, enabled, settings_faults
+from shipmatch.scratch import stored_copy
 from shipmatch.sources.tables import read_table
+from shipmatch.workers import together
 
 # Results that depend on the time of the run take it as an argument. The default keeps them repeatable.
 DEFAULT_RUN_TIME = datetime(2026, 3, 2, 6)
+ORDER_TABLES = ("order_headers", "order_lines")
 
 
 class Inputs:
@@ -41,13 +45,22 @@ class Inputs:
             self._tables[name] = read_table(self.spark, self._data_dir, name)
         return self._tables[name]
 
+    def with_steady_orders(self) -> "Inputs":
+        """These inputs with orders that give the same rows however often they are read.
+
+        Files do so anyway, and each reader takes only its columns from them. A database is copied, once.
+        """
+        in_files = all(self.table(name).inputFiles() for name in ORDER_TABLES)
+        return self if in_files else self._with_copied_orders(lambda rows: rows)
+
     def for_orders(self, wanted: DataFrame) -> "Inputs":
-        """These inputs with only the headers and lines whose ``order_number`` occurs in ``wanted``."""
-        narrowed = {
-            name: having(numbered_orders(self.table(name)), wanted, ["order_number"]).drop("order_number")
-            for name in ("order_headers", "order_lines")
-        }
-        return Inputs(self.spark, self._data_dir, **(self._tables | narrowed))
+        """These inputs with a copy of just the headers and lines whose ``order_number`` occurs in ``wanted``."""
+        narrowed = narrowing(wanted, ["order_number"])
+        return self._with_copied_orders(lambda rows: narrowed(numbered_orders(rows)).drop("order_number"))
+
+    def _with_copied_orders(self, select: Callable[[DataFrame], DataFrame]) -> "Inputs":
+        copies = together(self.spark, *(partial(stored_copy, select(self.table(name)), name) for name in ORDER_TABLES))
+        return Inputs(self.spark, self._data_dir, **(self._tables | dict(zip(ORDER_TABLES, copies))))
 
     @cached_property
     def shops(self) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmatch.operators.calls import PROCESS, SUCCESS, is_final, outcomes, parsed_lookups, parsed_requests
-from shipmatch.operators.joins import having, lookup
+from shipmatch.operators.joins import lookup, narrowing
 from shipmatch.operators.matching import ITEM, ITEM_ID
 from shipmatch.plans.inputs import Inputs
 from shipmatch.scratch import checkpointed
@@ -54,10 +54,10 @@ class ItemLedger:
             lambda: self.attempts.write(parsed_requests(request_log.dropna(subset=ITEM_ID)), load),
             lambda: self.final_statuses.write(parsed_lookups(status_log).where(is_final()), load),
         )
-        decided = having(self.attempts.read_other_runs(load), self.final_statuses.read([load]), PROCESS)
+        decided = narrowing(self.final_statuses.read([load]), PROCESS)(self.attempts.read_other_runs(load))
         touched = self.attempts.read([load]).unionByName(decided)
-        attempts = checkpointed(having(self.attempts.read().drop("run_id"), touched, ITEM).distinct())
-        self.states.upsert(item_states(attempts, having(self.final_statuses.read(), attempts, PROCESS)), load)
+        attempts = checkpointed(narrowing(touched, ITEM)(self.attempts.read().drop("run_id")).distinct())
+        self.states.upsert(item_states(attempts, narrowing(attempts, PROCESS)(self.final_statuses.read())), load)
 
     def read(self) -> DataFrame:
         return self.states.read()

@@ -30,3 +30,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored_copy(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpointed``, as Parquet: for wide rows of which each reader needs only some columns."""
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 # Spark's readers skip names that start with an underscore.
 STAGING = "_staging"
+READY = "_ready"
 SUPERSEDED = "_superseded"
 
 
@@ -41,6 +42,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(inside)))
 
+    def size_bytes(self, name: str) -> int:
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def rename(self, name: str, new_name: str) -> None:
         target = self._at(new_name)
         self._files.mkdirs(target.getParent())
@@ -54,8 +58,22 @@ class Folder:
         Readers never see half of a write. An earlier folder of that name is kept under ``_superseded``,
         as the record of what was published before.
         """
-        attempt = uuid.uuid4().hex
-        yield f"{self.path}/{STAGING}/{attempt}"
+        staged = f"{STAGING}/{uuid.uuid4().hex}"
+        yield f"{self.path}/{staged}"
+        self.publish(staged, name)
+
+    def publish(self, staged: str, name: str) -> None:
+        """Give a folder that is completely written its name."""
+        self.finish_replacing()
         if self.has(name):
-            self.rename(name, f"{SUPERSEDED}/{attempt}/{name}")
-        self.rename(f"{STAGING}/{attempt}", name)
+            self.rename(staged, f"{READY}/{name}")
+            self.finish_replacing()
+        else:
+            self.rename(staged, name)
+
+    def finish_replacing(self) -> None:
+        """Replacing takes two renames. The new folder waits under ``_ready``, so a stop between them loses nothing."""
+        for name in self.names(READY):
+            if self.has(name):
+                self.rename(name, f"{SUPERSEDED}/{uuid.uuid4().hex}/{name}")
+            self.rename(f"{READY}/{name}", name)

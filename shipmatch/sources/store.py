@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipmatch.operators.joins import having
+from shipmatch.operators.joins import lacking, narrowing
 from shipmatch.operators.selection import first_per_key
 from shipmatch.sources.folders import Folder
 from shipmatch.sources.tables import column_names, no_rows
 
 RUN_PREFIX = "run_id="
+RUNS_BEFORE_COMPACTING = 8
 
 
 class RunTable:
@@ -24,12 +25,14 @@ class RunTable:
         self.folder = Folder(spark, path)
 
     def run_ids(self) -> list[int]:
+        self.folder.finish_replacing()
         return sorted(int(name.removeprefix(RUN_PREFIX)) for name in self.folder.names() if name.startswith(RUN_PREFIX))
 
     def next_run_id(self) -> int:
         return max(self.run_ids(), default=0) + 1
 
     def has(self, run_id: int) -> bool:
+        self.folder.finish_replacing()
         return self.folder.has(f"{RUN_PREFIX}{run_id}")
 
     def write(self, rows: DataFrame, run_id: int) -> None:
@@ -62,6 +65,15 @@ class RunTable:
     def read_other_runs(self, run_id: int) -> DataFrame:
         return self.read([other for other in self.run_ids() if other != run_id])
 
+    def not_in_other_runs(self, rows: DataFrame, keys: Sequence[str], run_id: int) -> DataFrame:
+        """Those of some stored rows whose keys no other run has. The other runs are read but not shuffled."""
+        if set(self.run_ids()) <= {run_id}:
+            return rows
+        return lacking(rows, narrowing(rows, keys)(self.read_other_runs(run_id)), keys)
+
+    def size_bytes(self, run_ids: Sequence[int]) -> int:
+        return sum(self.folder.size_bytes(f"{RUN_PREFIX}{run_id}") for run_id in run_ids)
+
 
 class KeyedTable:
     """One current row per key. A run writes only the rows that it changes, and the latest run of a key counts."""
@@ -72,16 +84,28 @@ class KeyedTable:
         self.snapshots = RunTable(spark, f"{path}/snapshots", schema)
 
     def upsert(self, rows: DataFrame, run_id: int | None = None) -> None:
-        """Store rows with distinct keys, as the next run unless one is named."""
+        """Store rows with distinct keys, as the next run unless one is named.
+
+        The table is compacted once many runs together outweigh its snapshot, so that compacting never costs more
+        than a fixed multiple of what those runs wrote.
+        """
         self.changes.write(rows, self.changes.next_run_id() if run_id is None else run_id)
+        snapshot, later = self._current_runs()
+        many = len(later) >= RUNS_BEFORE_COMPACTING
+        if many and self.changes.size_bytes(later) >= self.snapshots.size_bytes(snapshot):
+            self.compact()
+
+    def _current_runs(self) -> tuple[list[int], list[int]]:
+        """The latest snapshot, if there is one, and the changes after it."""
+        snapshot = self.snapshots.run_ids()[-1:]
+        return snapshot, [run_id for run_id in self.changes.run_ids() if not snapshot or run_id > snapshot[0]]
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those with a key that occurs in ``keys_of``."""
-        snapshot = self.snapshots.run_ids()[-1:]
-        later = [run_id for run_id in self.changes.run_ids() if not snapshot or run_id > snapshot[0]]
+        snapshot, later = self._current_runs()
         versions = self.snapshots.read(snapshot).unionByName(self.changes.read(later))
-        if keys_of is not None:
-            versions = having(versions, keys_of, self.keys)
+        if keys_of is not None and (snapshot or later):
+            versions = narrowing(keys_of, self.keys)(versions)
         if len(snapshot) + len(later) > 1:
             versions = first_per_key(versions, self.keys, [F.desc("run_id")])
         return versions.drop("run_id")

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipmatch.functions.times import DAY, HOUR, from_micros, micros, whole
-from shipmatch.operators.joins import having, lacking, stacked
+from shipmatch.operators.joins import lacking, narrowing, stacked
 from shipmatch.operators.matching import MATCH_KEY, RECORD, referenced, with_match_key
 from shipmatch.operators.orders import PLACED, active_orders, numbered_orders
 from shipmatch.operators.shops import ShopPatterns
+from shipmatch.scratch import checkpointed
 from shipmatch.sources.store import KeyedTable, RunTable
 from shipmatch.streaming.batches import catch_up
 from shipmatch.workers import together
@@ -66,7 +67,7 @@ class OrderParcelPairs:
         orders = numbered_orders(headers.where("active_order").dropna(subset=PLACED))
         orders = orders.select("orderid", "order_number", micros(PLACED).alias("placed"))
         parcels = referenced(with_match_key(parcels)).withColumn("landed", micros("landed_at"))
-        postcodes = lines.select("orderid", F.col("shipmentdetails_zipcode").alias("postcode")).distinct()
+        postcodes = lines.select("orderid", F.col("shipmentdetails_zipcode").alias("postcode"))
         arrivals = stacked(orders, parcels.select(*self.parcels.columns))
         catch_up(arrivals, self.path, partial(self._store, postcodes))
 
@@ -79,7 +80,8 @@ class OrderParcelPairs:
         # The spans of headers placed within one span's length overlap, so each such group is one span.
         period = whole(F.col("placed"), LANDS_BEFORE_ORDER + LANDS_AFTER_ORDER)
         spans = batch.dropna(subset="placed").groupBy("orderid", "order_number", period)
-        spans = spans.agg(F.min(opens).alias("opens"), F.max(closes).alias("closes"))
+        spans = checkpointed(spans.agg(F.min(opens).alias("opens"), F.max(closes).alias("closes")))
+        postcodes = narrowing(spans, ["orderid"])(postcodes).distinct()
         (earliest, latest), *_ = together(
             self.spark,
             batch.agg(F.min(F.coalesce(opens, "landed")), F.max(F.coalesce(closes, "landed"))).first,
@@ -91,8 +93,9 @@ class OrderParcelPairs:
 
     def _new_pairs(self, batch_id: int, earliest: Column, latest: Column) -> DataFrame:
         key, is_new = F.struct(*MATCH_KEY).alias("key"), F.col("run_id") == batch_id
-        orders = self.orders.read().where((F.col("closes") >= earliest) & (F.col("opens") <= latest))
-        parcels = self.parcels.read().where(F.col("landed").between(earliest, latest))
+        touched = narrowing(stacked(self.orders.read([batch_id]), self.parcels.read([batch_id])), ["order_number"])
+        orders = touched(self.orders.read().where((F.col("closes") >= earliest) & (F.col("opens") <= latest)))
+        parcels = touched(self.parcels.read().where(F.col("landed").between(earliest, latest)))
 
         def paired(orders: DataFrame, parcels: DataFrame) -> DataFrame:
             met = parcels.select("*", key).join(orders.select(key, "orderid", "opens", "closes"), "key")
@@ -102,7 +105,7 @@ class OrderParcelPairs:
         pairs = paired(orders.where(is_new), parcels).union(paired(orders.where(~is_new), parcels.where(is_new)))
         stored = self.pairs.read_other_runs(batch_id)
         stored = stored.where(F.col("landed_at").between(from_micros(earliest), from_micros(latest)))
-        return lacking(pairs.distinct(), stored, ["orderid", *RECORD])
+        return lacking(pairs.distinct(), touched(stored), ["orderid", *RECORD])
 
 
 class OverdueOrders:
@@ -118,6 +121,7 @@ class OverdueOrders:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self.sightings = RunTable(spark, f"{path}/sightings", self.SIGHTINGS)
+        self.clock = RunTable(spark, f"{path}/clock", "before bigint, now bigint")
         self.alerts = KeyedTable(spark, f"{path}/alerts", self.ALERTS, ["shop_key", "order_number"])
 
     def run(self, headers: DataFrame, parcels: DataFrame, patterns: ShopPatterns) -> None:
@@ -133,13 +137,20 @@ class OverdueOrders:
         """Judge again the orders that the batch mentions, and those that fall due as it moves the clock."""
         order = ["order_number", "shop_key"]
         seen = batch.groupBy(*order).agg(F.min("moment").alias("first"), F.max("moment").alias("last"))
-        self.sightings.write(seen, batch_id)
-
-        sightings, is_parcel, is_new = self.sightings.read(), F.col("shop_key").isNull(), F.col("run_id") == batch_id
-        before, now = sightings.where(is_parcel).agg(F.max(F.when(~is_new, F.col("last"))), F.max("last")).first()
-        due = F.col("first") + DUE_AFTER
-        falls_due = ~is_parcel & (due < F.lit(now)) & F.coalesce(due >= F.lit(before), F.lit(True))
-        touched = having(sightings, sightings.where(is_new | falls_due), ["order_number"])
+        # Sorted by time, the row groups that hold no order falling due are skipped by their statistics.
+        self.sightings.write(seen.sortWithinPartitions("first"), batch_id)
+
+        new, is_parcel = self.sightings.read([batch_id]), F.col("shop_key").isNull()
+        previous = self.clock.read([run for run in self.clock.run_ids() if run < batch_id][-1:])
+        moments = stacked(previous.select("now"), new.where(is_parcel).select("last"))
+        moved = moments.agg(F.max("now").alias("before"), F.max(F.coalesce("now", "last")).alias("now"))
+        self.clock.write(moved, batch_id)
+        before, now = self.clock.read_run(batch_id).first()
+
+        sightings, due = self.sightings.read(), F.col("first") + DUE_AFTER
+        falling_due = sightings.where(~is_parcel & (F.col("first") < F.lit(now).cast("long") - DUE_AFTER))
+        falling_due = falling_due if before is None else falling_due.where(F.col("first") >= before - DUE_AFTER)
+        touched = narrowing(new.union(falling_due), ["order_number"])(sightings)
 
         first_landing = F.min(F.when(is_parcel, F.col("first"))).over(Window.partitionBy("order_number"))
         firsts = touched.groupBy(*order).agg(F.min("first").alias("first"))

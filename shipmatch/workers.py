@@ -4,8 +4,11 @@ import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -13,6 +16,11 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """A table's schema as a task must build its batches. Parsing it needs the session, which tasks lack."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, in the caller's job group. Waits for all before raising a failure."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -1,6 +1,9 @@
 """Helpers for building small input tables and comparing results."""
 
+import csv
+import io
 import os
+import uuid
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -78,9 +81,8 @@ def rows(frame, *columns):
 
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
@@ -106,6 +108,30 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(spark, action):
+    """How many rows an action writes to shuffles, by the counts that Spark keeps of its stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def read_reports(folder):
+    """The header and the sorted records of each report below a folder, by its name."""
+    reports = {}
+    for report in folder.glob("run_id=*/*/*.csv"):
+        parts = [list(csv.reader(io.StringIO(part.read_bytes().decode(), newline=""))) for part in report.iterdir()]
+        assert all(part[0] == parts[0][0] for part in parts)
+        reports[report.name] = [parts[0][0], *sorted(record for part in parts for record in part[1:])]
+    return reports
+
+
 def export_text(*records):
     return "\n".join(["parcel_number;parcel_reference1;recipient_zip", *records])
 

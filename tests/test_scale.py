@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from shipmatch.operators.joins import lookup
 from shipmatch.operators.sequences import SLICE, sliced
+from shipmatch.plans.confirmation.outbox import MATCHES, Outbox
+from shipmatch.plans.inputs import Inputs
 from shipmatch.plans.matching.parcels import shipment_match
+from shipmatch.plans.registers.ledger import ItemLedger
 from shipmatch.scratch import scratch_folder
 from shipmatch.session import overridden
-from tests.support import final_plan
+from tests.support import final_plan, request, shuffled_rows, status, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -47,6 +50,24 @@ def test_a_hot_group_is_spread_over_slices(spark, one_hot_key):
     assert largest < 30_000 / 10
 
 
+def test_a_small_batch_does_not_shuffle_the_history(spark, tmp_path):
+    outbox, ledger = Outbox(spark, f"{tmp_path}/outbox"), ItemLedger(spark, f"{tmp_path}/ledger")
+
+    def load(run_id, numbers):
+        logs = {
+            "submit_responses": [request(n, f"i{n}", f"p{n}") for n in numbers],
+            "status_responses": [status(n, f"p{n}", f"i{n}") for n in numbers],
+        }
+        ledger.load(*map(Inputs(spark, write_tables(tmp_path / str(run_id), **logs)).table, logs))
+        matches = [("demo", f"i{n}", n, "01", None, "a.csv", n) for n in numbers]
+        outbox.queue(spark.createDataFrame(matches, MATCHES), run_id)
+
+    with overridden(spark, NO_BROADCAST):
+        assert shuffled_rows(spark, lambda: load(1, range(5000))) > 5000
+        assert shuffled_rows(spark, lambda: load(2, range(4995, 5005))) < 300
+    assert outbox.requests.read().count() == ledger.read().count() == 5005
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(folder):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: folder)
