@@ -1,10 +1,11 @@
 """Strict parsing of the marketplace's JSON answers.
 
 A body counts only if all of it is one well-formed JSON object. Of a repeated key the last counts.
-Values come out as text: strings unescaped, everything else as compact JSON.
+Values come out as text: strings unescaped, numbers as written, everything else as compact JSON.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 STRING_MARK = "s"
 # Text of this shape can only have been a JSON string or integer.
 PLAIN_ID = r"\A(?!true\z|false\z)[0-9A-Za-z_-]++\z"
+# From the end of the last match: whatever comes before the next value that a parser would turn into a double.
+NEXT_INEXACT_NUMBER = (
+    r'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!-0)-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)(?=\s*+[,\]}])"
+)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -38,12 +44,39 @@ def _whole_object(body: Column, shape: str) -> Column:
     return _let(F.from_json(framed, f"pair array<{shape}>, damaged string", STRICT), if_intact)
 
 
-def object_fields(body: Column, *names: str) -> Column:
-    """A struct of the named top-level values, or null if the body is no JSON object."""
+def _number_mark(body: Column) -> Column:
+    """Text that the body does not contain, since it would have to hold its own hash."""
+    return F.concat(F.lit("#"), F.xxhash64(body).cast("string"), F.lit("#"))
+
+
+def _with_quoted_numbers(body: Column) -> Column:
+    """Turn the numbers that parsing would round or respell into marked strings."""
+    mark = _number_mark(body)
+    quoted = F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"'))
+    return F.regexp_replace(body, F.lit(NEXT_INEXACT_NUMBER), quoted)
+
+
+def _with_numbers_restored(value: Column, body: Column) -> Column:
+    mark, quote = _number_mark(body), F.lit('"')
+    restored = reduce(F.replace, (F.concat(quote, mark), F.concat(mark, quote), mark), value)
+    return F.when(value.contains("#"), restored).otherwise(value)
+
+
+def _parsed_fields(body: Column, *names: str) -> Column:
     fields = ", ".join(f"`{name}`: string" for name in (*names, SEAL))
     return _whole_object(body, f"struct<{fields}>")
 
 
+def object_fields(body: Column, *names: str) -> Column:
+    """A struct of the named top-level values, or null if the body is no JSON object."""
+
+    def restored(fields: Column) -> Column:
+        values = (_with_numbers_restored(fields[name], body).alias(name) for name in names)
+        return F.when(fields.isNotNull(), F.struct(*values))
+
+    return _let(_let(_with_quoted_numbers(body), lambda quoted: _parsed_fields(quoted, *names)), restored)
+
+
 def object_members(body: Column) -> Column:
     """All top-level members as an array of ``(key, value)``, or null if the body is no JSON object."""
 
@@ -52,7 +85,13 @@ def object_members(body: Column) -> Column:
         last = F.filter(members, lambda member, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), member.key))
         return F.when(F.size(F.array_distinct(keys)) == F.size(keys), members).otherwise(last)
 
-    return _let(_whole_object(body, "map<string, string>"), last_of_each_key)
+    def parse(quoted: Column) -> Column:
+        return _let(_whole_object(quoted, "map<string, string>"), last_of_each_key)
+
+    def restored(member: Column) -> Column:
+        return F.struct(member.key.alias("key"), _with_numbers_restored(member.value, body).alias("value"))
+
+    return F.transform(_let(_with_quoted_numbers(body), parse), restored)
 
 
 def mark_strings(body: Column) -> Column:
@@ -83,11 +122,11 @@ def identifier(body: Column, name: str) -> Column:
 
     The struct itself is null if the body is no JSON object. Only unusual ids cost a second parse.
     """
-    marked = object_fields(mark_strings(body), STRING_MARK + name)[STRING_MARK + name]
+    marked = _parsed_fields(mark_strings(body), STRING_MARK + name)[STRING_MARK + name]
 
     def checked(fields: Column) -> Column:
         text = fields[name]
         usable = F.when(text != "", text.rlike(PLAIN_ID) | marked.startswith(STRING_MARK))
         return F.when(fields.isNotNull(), F.struct(F.when(usable, text).alias("text")))
 
-    return _let(object_fields(body, name), checked)
+    return _let(_parsed_fields(body, name), checked)

@@ -20,6 +20,11 @@ SUCCESS, FAILURE, PENDING = "SUCCESS", "FAILURE", "PENDING"
 PROCESS = ("shop_key", "process_status_id")
 SENDING_ORDER = ("sent_at", "request_id")
 ASKING_ORDER = ("asked_at", "lookup_id")
+# What the columns of either log are called where both are in one table.
+CALL_NAMES = {
+    "submit": {"request_id": "call_id", "sent_at": "called_at", ITEM_ID: "subject"},
+    "status": {"lookup_id": "call_id", "asked_at": "called_at", "process_status_id": "subject"},
+}
 FAILED_CALLS = """
     call_kind string, call_id bigint, shop_key string, subject string, called_at timestamp_ntz,
     http_status int, reason string, body string"""
@@ -53,7 +58,7 @@ def parsed_lookups(log: DataFrame) -> DataFrame:
 
 def answers_with(log: DataFrame, members: Column, *columns: str) -> DataFrame:
     """Each successful lookup once: its id, shop, ``columns`` and ``members``, which is null for other bodies."""
-    once = log.where(is_ok()).select("lookup_id", "shop_key", *columns, "body").distinct()
+    once = log.where(is_ok()).select("lookup_id", "shop_key", *columns, "body").dropDuplicates(["lookup_id"])
     return with_costly_column(once, "members", members).where(F.col("members").isNotNull()).drop("body")
 
 
@@ -73,10 +78,8 @@ def as_calls(requests: DataFrame, lookups: DataFrame, *columns: str) -> DataFram
 
     Besides the columns that the logs share there are ``called_at`` and ``subject``, the item or process.
     """
-    submits = requests.withColumnsRenamed({"request_id": "call_id", "sent_at": "called_at", ITEM_ID: "subject"})
-    statuses = lookups.withColumnsRenamed(
-        {"lookup_id": "call_id", "asked_at": "called_at", "process_status_id": "subject"}
-    )
+    submits = requests.withColumnsRenamed(CALL_NAMES["submit"])
+    statuses = lookups.withColumnsRenamed(CALL_NAMES["status"])
     submits = submits.select(F.lit("submit").alias("call_kind"), "call_id", *columns)
     return submits.unionByName(statuses.select(F.lit("status").alias("call_kind"), "call_id", *columns)).distinct()
 

@@ -2,33 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-OTHER_KEYS = "other_keys"
-MOST_COLUMNS = 1000
+from shipmatch.operators.selection import with_costly_column
 
 
-def member_columns(rows: DataFrame, reserved: Sequence[str], most: int = MOST_COLUMNS) -> list[Column]:
-    """A column for every key among the rows' ``members``, sorted. Keys beyond ``most`` share one column of JSON.
+def with_member_columns(rows: DataFrame) -> DataFrame:
+    """Replace ``members`` by a column for every key, sorted. This reads the rows, since the keys are the schema.
 
-    This reads the rows. A key whose name is ``reserved`` or already taken, case aside, gets underscores appended.
+    Spark tells columns apart without regard to case. Of keys that clash the most frequent keeps its name, and
+    the others, like those named after one of the rows' own columns, get underscores appended.
     """
-    all_keys = rows.select(F.explode("members.key").alias("key")).distinct()
-    keys = [row.key for row in all_keys.sort("key").take(most + 1)]
-    values = F.map_from_entries("members")
-    columns = [values[key].alias(name) for key, name in zip(keys, _free_names(keys[:most], [*reserved, OTHER_KEYS]))]
-    if len(keys) > most:
-        columns.append(F.to_json(F.map_filter(values, lambda key, _: key >= keys[most])).alias(OTHER_KEYS))
-    return columns
+    own = [name for name in rows.columns if name != "members"]
+    counts = rows.select(F.explode("members.key").alias("key")).groupBy("key").count().collect()
+    names = _free_names([key for key, _ in sorted(counts, key=lambda row: (-row["count"], row.key))], own)
+    mapped = with_costly_column(rows, "members", F.map_from_entries("members"))
+    values = mapped["members"]
+    return mapped.select(*own, *(values[key].alias(name) for key, name in sorted(names.items())))
 
 
-def _free_names(keys: Sequence[str], reserved: Sequence[str]) -> list[str]:
-    taken, names = {name.lower() for name in reserved}, []
+def _free_names(keys: Sequence[str], reserved: Sequence[str]) -> dict[str, str]:
+    taken, names = {name.lower() for name in reserved}, {}
     for key in keys:
         name = key
         while name.lower() in taken:
             name += "_"
         taken.add(name.lower())
-        names.append(name)
+        names[key] = name
     return names

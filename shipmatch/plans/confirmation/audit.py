@@ -2,16 +2,23 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmatch.functions.bodies import object_members
 from shipmatch.functions.payloads import REPORT_PREFIX, report_name
-from shipmatch.operators.calls import STATUS_KEYS, answers_with
+from shipmatch.operators.calls import (
+    PROCESS,
+    STATUS_KEYS,
+    answers_with,
+    failure_reason,
+    parsed_lookups,
+    parsed_requests,
+)
 from shipmatch.operators.joins import lookup
 from shipmatch.operators.matching import ITEM, ITEM_ID
 from shipmatch.plans.inputs import DEFAULT_RUN_TIME, Inputs
-from shipmatch.scratch import checkpointed, scratch_folder
+from shipmatch.scratch import scratch_folder, stored_copy
 from shipmatch.sources.folders import Folder
 from shipmatch.sources.reports import write_reports
 
@@ -28,10 +35,33 @@ def audit_rows(
     values = F.map_from_entries("members")
     answers = answers.withColumns({name: values[key] for name, key in STATUS_KEYS.items()})
     about = matches.select(*ITEM, F.col(ITEM_ID).alias("entity_id"), "order_number", "parcel_number")
-    joined = lookup(answers, about, ["shop_key", "entity_id"])
-    joined = lookup(joined, shops.select("shop_key", "shop_pattern"), ["shop_key"])
+    return _with_report_name(lookup(answers, about, ["shop_key", "entity_id"]), shops, run_time, prefix)
+
+
+def _with_report_name(rows: DataFrame, shops: DataFrame, run_time: datetime, prefix: str) -> DataFrame:
+    named = lookup(rows, shops.select("shop_key", "shop_pattern"), ["shop_key"])
     name = report_name(F.coalesce("shop_pattern", "shop_key"), run_time, prefix)
-    return joined.withColumn("report_name", name).drop("shop_pattern")
+    return named.withColumn("report_name", name).drop("shop_pattern")
+
+
+def queued_outcomes(
+    queued: DataFrame, submits: DataFrame, lookups: DataFrame, shops: DataFrame, run_time: datetime, prefix: str
+) -> DataFrame:
+    """What became of each queued request, by the sender's journals: its last call, its lookup and its report.
+
+    An outcome is ``accepted`` or ``answered``, the way in which the call failed, or the reason it was not sent.
+    """
+
+    def outcome(succeeded: str, word: str, is_object: Column) -> Column:
+        return F.when(F.col(succeeded), word).otherwise(F.coalesce("not_sent", failure_reason(is_object)))
+
+    sent = outcome("accepted", "accepted", F.col("is_object")).alias("submit_outcome")
+    asked = outcome("successful", "answered", F.lit(False)).alias("lookup_outcome")
+    requests = parsed_requests(submits.where("NOT retried")).select(*ITEM, sent, "process_status_id")
+    answers = parsed_lookups(lookups.where("NOT retried")).select(*PROCESS, asked, "status", "entity_id")
+    items = queued.select(*ITEM, "order_number", "parcel_number", "source_file")
+    named = _with_report_name(lookup(lookup(items, requests, ITEM), answers, PROCESS), shops, run_time, prefix)
+    return named.withColumn("report_name", F.when(F.col("lookup_outcome") == "answered", F.col("report_name")))
 
 
 def audit_report(
@@ -40,9 +70,11 @@ def audit_report(
     output: str | None = None,
     run_id: int = 1,
     run_time: datetime = DEFAULT_RUN_TIME,
+    prefix: str = REPORT_PREFIX,
 ) -> DataFrame:
     """Join all status answers back to orders and parcels, and write one CSV report per shop to ``output``."""
     inputs = Inputs(spark, data_dir)
-    rows = checkpointed(audit_rows(inputs.table("status_responses"), inputs.matches, inputs.shops, run_time))
+    audited = audit_rows(inputs.table("status_responses"), inputs.matches, inputs.shops, run_time, prefix)
+    rows = stored_copy(audited, "audit")
     write_reports(rows, Folder(spark, output or scratch_folder(spark, "reports")), run_id)
     return rows.select("lookup_id", "shop_key", "report_name", *STATUS_KEYS, "order_number", ITEM_ID, "parcel_number")

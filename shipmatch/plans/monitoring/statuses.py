@@ -7,10 +7,10 @@ from shipmatch.functions.bodies import json_type, mark_strings, object_members,
 from shipmatch.functions.text import message_template
 from shipmatch.operators.calls import ASKING_ORDER, FAILURE, PROCESS, answers_with
 from shipmatch.operators.joins import lookup
-from shipmatch.operators.members import member_columns
+from shipmatch.operators.members import with_member_columns
 from shipmatch.operators.selection import first_per_key, top_per_key
 from shipmatch.plans.inputs import Inputs
-from shipmatch.scratch import checkpointed
+from shipmatch.scratch import checkpointed, stored_copy
 from shipmatch.sources.tables import read_table
 
 
@@ -23,9 +23,8 @@ def status_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per successful lookup, with a text column for every top-level key that any answer has."""
-    log, own = read_table(spark, data_dir, "status_responses"), ["lookup_id", "shop_key"]
-    answers = checkpointed(answers_with(log, object_members(F.col("body"))))
-    return answers.select(*own, *member_columns(answers, reserved=own))
+    log = read_table(spark, data_dir, "status_responses")
+    return with_member_columns(stored_copy(answers_with(log, object_members(F.col("body"))), "answers"))
 
 
 def status_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,47 +1,97 @@
-"""The audit reports: comma-separated files under ``run_id=<n>/shop_key=<shop>``."""
+"""The audit reports, as comma-separated text under ``run_id=<n>/shop_key=<shop>/<report name>``.
+
+At every size a report is a folder of parts, ``part-00000.csv`` and so on, which all begin with the same header.
+Any CSV reader that takes a folder reads it as one table.
+"""
 
-import posixpath
 import re
-from urllib.parse import unquote
+from collections.abc import Iterator
+from functools import partial
+from itertools import chain, groupby
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shipmatch.operators.joins import lookup
 from shipmatch.operators.matching import ITEM_ID
-from shipmatch.operators.members import member_columns
+from shipmatch.operators.selection import with_costly_column
+from shipmatch.scratch import checkpointed
+from shipmatch.sources.files import Files
 from shipmatch.sources.folders import Folder
 from shipmatch.sources.store import RUN_PREFIX
-from shipmatch.workers import together
+from shipmatch.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # The columns after those of the answers, by their name in the report.
 ORDER_COLUMNS = {"orderid": "order_number", ITEM_ID: ITEM_ID, "parcel_number": "parcel_number"}
-CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+REPORT = ("shop_key", "report_name")
 SHOP_PREFIX = "shop_key="
+ROWS_PER_PART = 250_000
+_UNSAFE = re.compile(r"[\x00-\x1f/\\:]|%(?=[0-9A-Fa-f]{2})")
+
+
+def csv_line(fields: Column) -> Column:
+    """An array of texts as one record. Null is an empty field, and empty text a pair of quotes."""
 
+    def written(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(field)
 
-def write_reports(rows: DataFrame, reports: Folder, run_id: int) -> None:
-    """Publish a run's reports from stored rows with ``shop_key``, ``report_name``, ``members`` and order columns.
+    return F.array_join(F.transform(fields, written), ",", "")
 
-    A shop gets one file of its report name, or several numbered ones if it is too large for one task. A shop
-    without rows gets none.
+
+def report_lines(rows: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+    """The ``line`` of each row and, marked ``is_header``, of each ``part`` of each report.
+
+    A report's columns are the keys of its own answers, sorted and exactly as spelled, then the order columns.
+    A line is built from one array, so any number of keys costs the same few expressions.
     """
-    answer_columns, names = together(
-        rows.sparkSession,
-        lambda: member_columns(rows, reserved=["shop_key", *ORDER_COLUMNS]),
-        lambda: dict(rows.select("shop_key", "report_name").distinct().collect()),
+    keys = rows.select(*REPORT, F.posexplode_outer("members.key").alias("place", "key"))
+    layouts = checkpointed(
+        keys.groupBy(*REPORT).agg(
+            F.sort_array(F.collect_set("key")).alias("keys"),
+            F.ceil(F.count_if(F.coalesce("place", F.lit(0)) == 0) / rows_per_part).alias("parts"),
+        )
     )
-    table = rows.select("shop_key", *answer_columns, *(F.col(of).alias(name) for name, of in ORDER_COLUMNS.items()))
+    headers = layouts.select(
+        *REPORT,
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        F.lit(True).alias("is_header"),
+        csv_line(F.concat("keys", F.lit(list(ORDER_COLUMNS)))).alias("line"),
+    )
+    order = F.array(*(F.col(name).cast("string") for name in ORDER_COLUMNS.values())).alias("order")
+    placed = lookup(rows.select(*REPORT, "lookup_id", "members", order), layouts, REPORT)
+    placed = with_costly_column(placed, "answer", F.map_from_entries("members"))
+    line = csv_line(F.concat(F.transform("keys", lambda key: F.col("answer")[key]), "order"))
+    return headers.union(placed.select(*REPORT, F.pmod(F.xxhash64("lookup_id"), "parts"), F.lit(False), line))
+
+
+def report_path(shop_key: str, report_name: str) -> str:
+    """Where a report lies in its run's folder. Only what a path cannot hold, or would unescape, is escaped."""
+    shop, name = (_UNSAFE.sub(lambda found: quote(found[0], ""), text) for text in (shop_key, report_name))
+    return f"{SHOP_PREFIX}{shop}/{name}"
+
+
+def _write_parts(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+    for (shop_key, report_name, part), own in groupby(rows, lambda row: row[:-1]):
+        with Files(uri).writing(f"{report_path(shop_key, report_name)}/part-{part:05}.csv") as file:
+            file.writelines(f"{row[-1]}\n".encode() for row in own)
+        yield pa.record_batch({"part": [part]})
+
+
+def write_reports(rows: DataFrame, reports: Folder, run_id: int, rows_per_part: int = ROWS_PER_PART) -> None:
+    """Publish a run's reports from stored rows with ``REPORT``, ``lookup_id``, ``members`` and the order columns.
+
+    Each part is written and named by its own task. A shop without rows gets no report.
+    """
+    part = [*REPORT, "part"]
+    lines = report_lines(rows, rows_per_part).repartition(*part)
+    ordered = lines.sortWithinPartitions(*part, F.desc("is_header"), "line").select(*part, "line")
     with reports.publishing(f"{RUN_PREFIX}{run_id}") as path:
-        table.hint("rebalance", "shop_key").write.partitionBy("shop_key").csv(path, **CSV_OPTIONS)
-        _name_files(Folder(rows.sparkSession, path), names)
-
-
-def _name_files(written: Folder, names: dict[str, str]) -> None:
-    for shop in (entry for entry in written.names() if entry.startswith(SHOP_PREFIX)):
-        # Spark escapes a key in its folder's name, and gives the empty key a name of its own.
-        name = names.get(unquote(shop.removeprefix(SHOP_PREFIX))) or names[""]
-        stem, suffix = posixpath.splitext(re.sub(r"[/\\:]", "-", name))
-        parts = (entry for entry in written.names(shop) if entry.startswith("part-"))
-        for number, part in enumerate(parts, 1):
-            counter = f" ({number})" if number > 1 else ""
-            written.rename(f"{shop}/{part}", f"{shop}/{stem}{counter}{suffix}")
+        target = Folder(rows.sparkSession, path)
+        target.create()
+        ordered.mapInArrow(partial(_write_parts, target.uri), "part bigint").count()

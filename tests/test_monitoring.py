@@ -1,7 +1,8 @@
 """Boundaries in the log reports, and answers whose keys become columns."""
 
-from shipmatch.operators.members import member_columns
-from shipmatch.plans.monitoring.statuses import status_records
+import json
+
+from shipmatch.plans.monitoring.statuses import status_fields, status_records
 from shipmatch.plans.monitoring.traffic import outage_episodes, request_rate_peaks, run_summary
 from tests.support import NOON, at, request, rows, write_tables
 
@@ -37,6 +38,18 @@ def test_every_key_of_any_answer_becomes_a_column(spark, tmp_path):
     ]
 
 
-def test_keys_beyond_the_widest_table_are_kept_as_json(spark):
-    answers = spark.sql("SELECT map_entries(map('c', '3', 'a', '1', 'b', '2')) AS members")
-    assert rows(answers.select(member_columns(answers, [], most=1))) == [("1", '{"c":"3","b":"2"}')]
+def test_no_number_of_keys_displaces_a_column_or_renames_a_more_frequent_one(spark, tmp_path):
+    wide = {f"a{n:04}": str(n) for n in range(1500)} | {"Status": "x"}
+    log = [(n, 1, "demo", "p", NOON, 1, 200, json.dumps(body)) for n, body in enumerate([wide, *[{"status": "y"}] * 2])]
+    first, second, _ = status_records(spark, write_tables(tmp_path, status_responses=log)).sort("lookup_id").collect()
+    assert first.asDict() == {"lookup_id": 0, "shop_key": "demo", "status": None, "Status_": wide.pop("Status")} | wide
+    assert second.status == "y"
+
+
+def test_numbers_come_back_as_written(spark, tmp_path):
+    written = ["12345678901234567890.5", '{"n":[0.1234567890123456789,"1.0",2]}', "1e400", "-0", "1.50", "-7", "2E+1"]
+    members = " , ".join(f'"{key}#": {value}' for key, value in enumerate(written))
+    bodies = [f'{{{members} , "text": "a\\"1.50,"}}', "{1.5: 2}", '{"a": 01.5}', '{"a": 1.}', '{"a": 1.5 2.5}']
+    log = [(n, 1, "demo", "p", NOON, 1, 200, body) for n, body in enumerate(bodies)]
+    fields = rows(status_fields(spark, write_tables(tmp_path, status_responses=log)), "field_name", "field_value")
+    assert [value for _, value in fields] == [*written, 'a"1.50,']
