@@ -13,12 +13,16 @@ MISSING_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 BYTE_ORDER_MARK = "\ufeff"
+BLANKS = " \t\r"
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _UNQUOTED = r"(?:[^;\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+{_UNQUOTED}'
 _RECORD = rf"({_FIELD}(?:;{_FIELD})*+)(?:\r?\n|\z)"
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD}(?:;|\r?\n))*+"{_INSIDE_QUOTES}\z'
+_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_UNQUOTED}'
+_CLOSED_FIELDS = rf"{_CLOSED_FIELD}(?:;{_CLOSED_FIELD})*+"
+# A record whose quotes all close, with its line end.
+WHOLE_RECORD = rf'[^"\n]*+\n|{_CLOSED_FIELDS}\r?\n'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -26,7 +30,7 @@ def without_byte_order_mark(text: Column) -> Column:
 
 
 def is_blank(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r")) == ""
+    return F.btrim(line, F.lit(BLANKS)) == ""
 
 
 def first_line(text: Column) -> Column:
@@ -58,6 +62,6 @@ def field_value(field: Column) -> Column:
     return F.when(~field.isin(markers), unquote(field))
 
 
-def ends_inside_quotes(text: Column, *, starts_inside: bool) -> Column:
-    """Whether a quoted field is still open at the end of some lines, given whether one was at their start."""
-    return (F.concat(F.lit('"'), text) if starts_inside else text).rlike(_ENDS_INSIDE_QUOTES)
+def has_open_quote(record: Column) -> Column:
+    """Whether a record has a quoted field that never closes, and so has swallowed the rest of its file."""
+    return ~record.rlike(rf"\A{_CLOSED_FIELDS}\z")

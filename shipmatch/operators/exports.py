@@ -2,21 +2,17 @@
 
 A file is first cut into *raw records*: its other columns, ``source_row``, ``record`` and ``positions``,
 where its header has the needed columns. Row 0 is the header, and every file has one, even an empty file.
+A file with a quote that never closes has no positions: where its later records begin cannot be known.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipmatch.functions import delimited
-from shipmatch.operators.joins import lookup
-from shipmatch.operators.sequences import SLICE, accumulate
-from shipmatch.scratch import checkpointed
 
 # The columns that an export must have, and the ending of its name.
 EXPORT_COLUMNS = ("parcel_number", "parcel_reference1", "recipient_zip")
 EXPORT_SUFFIX = ".csv"
-# A prime, so that records with a fixed number of lines cannot make every chunk end inside one.
-LINES_PER_CHUNK = 1009
 
 
 def stored_exports(export_files: DataFrame) -> DataFrame:
@@ -33,12 +29,13 @@ def _positions(header: Column) -> Column:
 
 
 def _is_usable() -> Column:
-    return F.array_min("positions") > 0
+    return F.coalesce(F.array_min("positions") > 0, F.lit(False))
 
 
 def _with_records(files: DataFrame) -> DataFrame:
     cut = files.withColumn("records", delimited.split_records(delimited.without_byte_order_mark(F.col("content"))))
-    return cut.withColumn("positions", _positions(F.get("records", 0)))
+    is_broken = delimited.has_open_quote(F.try_element_at("records", F.lit(-1)))
+    return cut.withColumn("positions", F.when(is_broken, None).otherwise(_positions(F.get("records", 0))))
 
 
 def with_record_count(files: DataFrame) -> DataFrame:
@@ -55,68 +52,33 @@ def cut_files(files: DataFrame) -> DataFrame:
     return rows.withColumn("source_row", F.coalesce("source_row", F.lit(0)).cast("long"))
 
 
-def cut_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The raw records of ``files`` that come as lines: ``source_file``, ``block``, ``line_no`` within it, ``line``.
-
-    This is the way for a file too large for one task. Its lines are joined into chunks, and a chunk that ends
-    inside a quoted field is joined with the next. Each such piece holds whole records and is cut on its own.
-    """
-    file, chunk = ["source_file"], ["source_file", SLICE, "chunk"]
-    numbered = lines.withColumns({SLICE: F.col("block"), "chunk": F.expr(f"line_no div {LINES_PER_CHUNK}")})
-    chunks = checkpointed(numbered.groupBy(*chunk).agg(_joined("line", "line_no").alias("text")))
-    pieces = chunks.join(_piece_numbers(chunks), chunk).groupBy(*file, "piece")
-    records = delimited.split_records(F.concat(_joined("text", SLICE, "chunk"), F.lit("\n")))
-    pieces = checkpointed(pieces.agg(F.min(SLICE).alias(SLICE), records.alias("records")))
-
-    header = F.min_by(F.get("records", 0), F.when(F.size("records") > 0, F.col("piece")))
-    headers = files.join(pieces.groupBy(*file).agg(header.alias("record")), file, "left")
-    headers = headers.withColumn("positions", _positions(F.col("record")))
-    counted = accumulate(pieces, file, ["piece"], sums={"through": F.size("records")})
-    counted = lookup(counted.withColumn("before", F.col("through") - F.size("records")), headers.drop("record"), file)
-    rest = counted.select("*", F.posexplode("records").alias("place", "record"))
-    rest = rest.select(*headers.columns, (F.col("before") + F.col("place")).alias("source_row"))
-    return headers.withColumn("source_row", F.lit(0)).unionByName(rest.where(F.col("source_row") > 0))
-
-
-def _joined(text: str, *order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], "\n")
-
-
-def _piece_numbers(chunks: DataFrame) -> DataFrame:
-    """Each chunk's ``piece``: the number of chunks before it that end outside quotes.
+def unusable_files(raw: DataFrame) -> DataFrame:
+    """The files that give no records, with their ``header``, its ``missing_columns`` and the ``reason``."""
+    missing = (F.when(F.col("positions")[at] == 0, column) for at, column in enumerate(EXPORT_COLUMNS))
+    is_broken = F.col("positions").isNull()
+    return raw.where((F.col("source_row") == 0) & ~_is_usable()).select(
+        "source_file",
+        F.when(~is_broken, F.col("record")).alias("header"),
+        F.concat_ws(",", *missing).alias("missing_columns"),
+        F.when(is_broken, "open_quote").otherwise("missing_columns").alias("reason"),
+    )
 
-    Whether a chunk does may depend on how it starts. It either settles the question, inverts the answer for the
-    chunk before, or passes it on. So the answer follows from the last settling chunk and the inversions since.
-    """
-    file, order = ["source_file"], ["chunk"]
-    opens, stays_open = F.col("opens"), F.col("stays_open")
-    endings = {
-        name: delimited.ends_inside_quotes(F.col("text"), starts_inside=starts_inside).cast("long")
-        for name, starts_inside in (("opens", False), ("stays_open", True))
-    }
-    chunks = checkpointed(chunks.withColumns(endings).drop("text"))
-    chunks = checkpointed(accumulate(chunks, file, order, sums={"inversions": (opens > stays_open).cast("long")}))
 
-    settling = F.when(opens == stays_open, F.struct(SLICE, "chunk", (opens + F.col("inversions")).alias("offset")))
-    closes = ((F.coalesce("settled.offset", F.lit(0)) + F.col("inversions")) % 2 == 0).cast("long")
-    chunks = checkpointed(accumulate(chunks, file, order, maxima={"settled": settling}))
-    chunks = accumulate(chunks, file, order, sums={"closed": closes})
-    return chunks.select(*file, SLICE, "chunk", (F.col("closed") - closes).alias("piece"))
+def with_export_columns(raw: DataFrame) -> DataFrame:
+    """The headers, and the records of the usable files with ``EXPORT_COLUMNS`` in place of their text."""
+    is_header = F.col("source_row") == 0
+    records = raw.where(is_header | _is_usable()).withColumn("fields", delimited.split_fields(F.col("record")))
+    picked = {column: F.get("fields", F.col("positions")[at] - 1) for at, column in enumerate(EXPORT_COLUMNS)}
+    values = {column: delimited.field_value(F.col(column)) for column in EXPORT_COLUMNS}
+    of_header = {name: F.when(is_header, F.col(name)) for name in ("record", "positions")}
+    return records.withColumns(picked).withColumns(values | of_header).drop("fields")
 
 
-def unusable_files(raw: DataFrame) -> DataFrame:
-    """The files that lack a needed column or are empty, with their ``header`` and ``missing_columns``."""
-    missing = (F.when(F.col("positions")[at] == 0, column) for at, column in enumerate(EXPORT_COLUMNS))
-    headers = raw.where((F.col("source_row") == 0) & ~_is_usable())
-    return headers.select(
-        "source_file", F.col("record").alias("header"), F.concat_ws(",", *missing).alias("missing_columns")
-    )
+def without_headers(parsed: DataFrame) -> DataFrame:
+    """The records among the rows of ``with_export_columns``."""
+    return parsed.where(F.col("source_row") > 0).drop("record", "positions")
 
 
 def parcel_records(raw: DataFrame) -> DataFrame:
     """The records of the usable files with ``EXPORT_COLUMNS`` as untrimmed text, repeats kept."""
-    records = raw.where((F.col("source_row") > 0) & _is_usable())
-    records = records.withColumn("fields", delimited.split_fields(F.col("record")))
-    picked = {column: F.get("fields", F.col("positions")[at] - 1) for at, column in enumerate(EXPORT_COLUMNS)}
-    values = {column: delimited.field_value(F.col(column)) for column in EXPORT_COLUMNS}
-    return records.withColumns(picked).withColumns(values).drop("fields", "record", "positions")
+    return without_headers(with_export_columns(raw))

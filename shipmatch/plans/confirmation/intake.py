@@ -1,12 +1,10 @@
 """Taking exports in from the import folder, and retiring them once a run is done with them."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipmatch.errors import refuse
-from shipmatch.operators.exports import parcel_records, unusable_files
+from shipmatch.operators.exports import unusable_files, with_export_columns, without_headers
 from shipmatch.operators.joins import flagged
 from shipmatch.operators.matching import referenced, with_match_key
 from shipmatch.plans.confirmation.workspace import ARCHIVE, QUARANTINE, Workspace
@@ -17,25 +15,25 @@ from shipmatch.workers import together
 
 
 def ingest(
-    folder: ImportFolder, workspace: Workspace, run_id: int, *, landed_by: datetime | None = None, strict: bool = False
+    folder: ImportFolder, workspace: Workspace, run_id: int, *, listing: DataFrame | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load the folder's exports into the workspace, and return the run's records with a valid reference.
+    """Load the listed exports, or all, into the workspace, and return the run's records with a valid reference.
 
     Unusable files and invalid references are set aside; a strict call stops at an unusable file instead.
     The listing is stored last. Once it is there, the run keeps to those files and never reads them again.
     """
     if not workspace.listings.has(run_id):
-        listing = checkpointed(folder.listing(landed_by))
-        raw = checkpointed(folder.raw_records(listing))
+        listing = checkpointed(folder.listing() if listing is None else listing)
+        parsed = checkpointed(with_match_key(with_export_columns(folder.raw_records(listing))).drop("postcode"))
         if strict:
-            refuse(unusable_files(raw), "Some exports lack a needed column")
-        records = with_match_key(parcel_records(raw))
+            refuse(unusable_files(parsed), "Some exports are unusable")
+        records = without_headers(parsed)
         invalid = records.where(F.col("order_number").isNull()).withColumn("reason", F.lit("invalid_reference"))
         together(
             workspace.spark,
             lambda: workspace.parcels.write(referenced(records), run_id),
             lambda: workspace.invalid_references.write(invalid, run_id),
-            lambda: workspace.unusable_files.write(unusable_files(raw), run_id),
+            lambda: workspace.unusable_files.write(unusable_files(parsed), run_id),
         )
         workspace.listings.write(listing, run_id)
     return workspace.parcels.read_run(run_id).withColumn("postcode", F.col("recipient_zip"))

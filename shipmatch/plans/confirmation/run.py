@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipmatch.functions.payloads import REPORT_PREFIX
 from shipmatch.operators.calls import (
     ASKING_ORDER,
     PROCESS,
@@ -16,7 +16,7 @@ from shipmatch.operators.calls import (
     parsed_requests,
     processes,
 )
-from shipmatch.operators.joins import having
+from shipmatch.operators.joins import having, lacking, stacked
 from shipmatch.operators.matching import ITEM, leftover_items, leftover_parcels, match, match_by_arrival
 from shipmatch.operators.orders import unnumbered_items
 from shipmatch.operators.selection import first_per_key
@@ -27,10 +27,9 @@ from shipmatch.plans.confirmation.sender import SUBMIT, RecordedAnswers, Sender
 from shipmatch.plans.confirmation.workspace import Workspace
 from shipmatch.plans.inputs import Inputs
 from shipmatch.plans.matching.orders import require_order_numbers, require_sound_settings
-from shipmatch.scratch import checkpointed
+from shipmatch.scratch import checkpointed, stored_copy
 from shipmatch.sources.import_folder import ImportFolder
 from shipmatch.sources.reports import write_reports
-from shipmatch.sources.store import RunTable
 from shipmatch.workers import together
 
 
@@ -39,7 +38,7 @@ class ConfirmationRun:
     """A run can be stopped anywhere and started again under the same ``run_id``; no item is queued twice.
 
     A ``strict`` run stops at faulty settings, files or order ids before it writes anything to the workspace.
-    With ``landed_by``, later exports are left for the next run.
+    With a ``listing``, other exports are left for the next run.
     """
 
     inputs: Inputs
@@ -47,7 +46,8 @@ class ConfirmationRun:
     workspace: Workspace
     run_id: int
     strict: bool = False
-    landed_by: datetime | None = None
+    listing: DataFrame | None = None
+    report_prefix: str = REPORT_PREFIX
 
     def confirm(self) -> DataFrame:
         """Queue a request for each newly matched item and retire the files. Returns the run's requests."""
@@ -69,7 +69,8 @@ class ConfirmationRun:
         outbox = self.workspace.outbox
         if not outbox.requests.has(self.run_id):
             queued = outbox.requests.read().where(F.col("resumed_after").isNull()).select(*MATCH_COLUMNS)
-            outbox.queue_again(unaccepted_matches(queued, parsed_requests(sender.log(SUBMIT))), self.run_id)
+            unaccepted = checkpointed(unaccepted_matches(queued, parsed_requests(sender.log(SUBMIT))))
+            outbox.queue_again(unaccepted, self.run_id)
         return self._send_and_audit(outbox.requests.read_run(self.run_id), sender, run_time)
 
     def _send_and_audit(self, queued: DataFrame, sender: Sender | RecordedAnswers, run_time: datetime) -> DataFrame:
@@ -78,12 +79,13 @@ class ConfirmationRun:
         attempts = having(sender.deliver(queued, run_id), queued, ITEM)
         requests = checkpointed(parsed_requests(first_per_key(attempts, ITEM, [*map(F.desc, SENDING_ORDER)])))
 
-        workspace.lookup_list.write(processes(requests), run_id)
+        unasked = workspace.lookup_list.not_in_other_runs(processes(requests), PROCESS, run_id)
+        workspace.lookup_list.write(unasked, run_id)
         to_ask = workspace.lookup_list.read_run(run_id)
         lookups = having(sender.poll(to_ask, run_id), to_ask, PROCESS)
         answers = checkpointed(first_per_key(lookups, PROCESS, ASKING_ORDER))
 
-        rows = checkpointed(audit_rows(answers, queued, self.inputs.shops, run_time))
+        rows = stored_copy(audit_rows(answers, queued, self.inputs.shops, run_time, self.report_prefix), "audit")
         together(
             workspace.spark,
             lambda: write_reports(rows, workspace.reports, run_id),
@@ -103,22 +105,29 @@ class ConfirmationRun:
 
     def _match(self) -> DataFrame:
         """Match all files together, and store what is left over on either side."""
-        inputs, workspace = self.inputs, self.workspace
+        inputs, workspace, run_id = self.inputs.with_steady_orders(), self.workspace, self.run_id
         parcels, items = together(inputs.spark, self._ingest, lambda: checkpointed(inputs.items))
-        matches = checkpointed(match(items, parcels).select(*MATCH_COLUMNS))
-        self._store(
-            (workspace.shop_faults, inputs.shop_faults),
-            (workspace.unnumbered_items, unnumbered_items(inputs.orders, inputs.lines)),
-            (workspace.unshipped_items, leftover_items(items, parcels)),
-            (workspace.unmatched_parcels, leftover_parcels(parcels, matches, items, inputs.lines)),
+        matches, *_ = together(
+            inputs.spark,
+            lambda: self._keep(match(items, parcels), parcels, items, inputs),
+            lambda: workspace.unnumbered_items.write(unnumbered_items(inputs.orders, inputs.lines), run_id),
+            lambda: workspace.unshipped_items.write(leftover_items(items, parcels), run_id),
         )
         return matches
 
-    def _ingest(self) -> DataFrame:
-        return ingest(self.folder, self.workspace, self.run_id, landed_by=self.landed_by, strict=self.strict)
+    def _keep(self, winners: DataFrame, parcels: DataFrame, items: DataFrame, inputs: Inputs) -> DataFrame:
+        """Store the winners and return that copy, after storing the parcels that lost and the shops set aside."""
+        workspace = self.workspace
+        matches, _ = together(
+            inputs.spark,
+            lambda: checkpointed(winners.select(*MATCH_COLUMNS)),
+            lambda: workspace.shop_faults.write(inputs.shop_faults, self.run_id),
+        )
+        workspace.unmatched_parcels.write(leftover_parcels(parcels, matches, items, inputs.lines), self.run_id)
+        return matches
 
-    def _store(self, *outputs: tuple[RunTable, DataFrame]) -> None:
-        together(self.inputs.spark, *(partial(table.write, rows, self.run_id) for table, rows in outputs))
+    def _ingest(self) -> DataFrame:
+        return ingest(self.folder, self.workspace, self.run_id, listing=self.listing, strict=self.strict)
 
 
 class ArrivalRun(ConfirmationRun):
@@ -132,12 +141,10 @@ class ArrivalRun(ConfirmationRun):
         parcels = self._ingest()
         inputs = self.inputs.for_orders(parcels)
         items = checkpointed(inputs.items)
-        matches = checkpointed(match_by_arrival(items, parcels).select(*MATCH_COLUMNS))
-        self._store(
-            (self.workspace.shop_faults, inputs.shop_faults),
-            (self.workspace.unmatched_parcels, leftover_parcels(parcels, matches, items, inputs.lines)),
-        )
-        return matches
+        complete = checkpointed(match_by_arrival(items, parcels))
+        # Any other item's winner lacks the item id or the tracking number, and the outbox stores it as withheld.
+        incomplete = match(lacking(items, complete, ITEM), parcels)
+        return self._keep(stacked(complete, incomplete), parcels, items, inputs)
 
 
 class ReplayRun(ConfirmationRun):

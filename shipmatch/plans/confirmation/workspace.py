@@ -7,13 +7,13 @@ from shipmatch.plans.confirmation.lookups import LOOKUP_LIST
 from shipmatch.plans.confirmation.outbox import Outbox
 from shipmatch.plans.matching.orders import SHOP_FAULTS, UNNUMBERED_ITEMS
 from shipmatch.sources.folders import Folder
-from shipmatch.sources.import_folder import LISTING
+from shipmatch.sources.import_tasks import LISTING
 from shipmatch.sources.store import RunTable
 
 RECORDS = """
     source_file string, source_row bigint, parcel_number string, parcel_reference1 string, recipient_zip string,
     order_number bigint, landed_at timestamp_ntz"""
-UNUSABLE_FILES = "source_file string, header string, missing_columns string"
+UNUSABLE_FILES = "source_file string, header string, missing_columns string, reason string"
 UNSHIPPED_ITEMS = """
     shop_key string, order_orderitemid string, order_number bigint, datetimeorderplaced timestamp_ntz, reason string"""
 ARCHIVE = "archive"
@@ -32,6 +32,7 @@ class Workspace:
         self.outbox = Outbox(spark, path)
         self.lookup_list = RunTable(spark, f"{path}/lookup_list", LOOKUP_LIST, by_shop=True)
         self.reports = Folder(spark, f"{path}/reports")
+        self.sender_path = f"{path}/sender"
 
         self.shop_faults = RunTable(spark, f"{path}/shop_faults", SHOP_FAULTS)
         self.unusable_files = RunTable(spark, f"{path}/unusable_files", UNUSABLE_FILES)

@@ -1,5 +1,6 @@
 """Access to single files from inside tasks, where Spark's own file systems are out of reach."""
 
+import os
 import posixpath
 import re
 import uuid
@@ -24,8 +25,13 @@ class Files:
     def path(self, name: str) -> str:
         return f"{self._root.rstrip('/')}/{name}"
 
-    def top_level(self) -> list[fs.FileInfo]:
-        return [entry for entry in self.system.get_file_info(fs.FileSelector(self._root)) if entry.is_file]
+    def top_level(self) -> Iterator[fs.FileInfo]:
+        """The files directly in the folder. A disk is read entry by entry; Arrow lists other stores in one call."""
+        if isinstance(self.system, fs.LocalFileSystem):
+            entries = (self.system.get_file_info(entry.path) for entry in os.scandir(self._root))
+        else:
+            entries = self.system.get_file_info(fs.FileSelector(self._root))
+        return (entry for entry in entries if entry.is_file)
 
     def find(self, name: str) -> fs.FileInfo | None:
         entry = self.system.get_file_info(self.path(name))

@@ -5,22 +5,19 @@ exactly the listed files, whatever lands in between and whatever their names, in
 Spark's file readers hide or take for patterns.
 """
 
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipmatch.functions.times import wall_clock
-from shipmatch.operators.exports import EXPORT_SUFFIX, cut_files, cut_lines
+from shipmatch.operators.exports import EXPORT_SUFFIX, cut_files
 from shipmatch.sources import import_tasks
+from shipmatch.sources.export_ranges import RANGES, read_ranges, surveyed_ranges, whole_ranges
 from shipmatch.sources.folders import Folder
+from shipmatch.sources.import_tasks import LISTING
 
-LISTING = "source_file string, landed_at timestamp_ntz, size_bytes bigint"
 BYTES_PER_TASK = 32 * 2**20
 FILES_PER_TASK = 128
-# Spark's text reader cannot open hidden names or names with a colon.
-SPLITTABLE_NAME = r"\A[^._:][^:]*\z"
 
 
 class ImportFolder:
@@ -31,28 +28,30 @@ class ImportFolder:
         self.folder = Folder(spark, path)
         self.bytes_per_task = bytes_per_task
 
-    def listing(self, landed_by: datetime | None = None) -> DataFrame:
+    def listing(self) -> DataFrame:
         """The top-level exports. A file lands when it is last modified, in UTC.
 
         Each action lists the folder anew, so store the result before using it twice.
         """
         start = self.spark.range(1, numPartitions=1)
         files = start.mapInArrow(partial(import_tasks.list_files, self.folder.uri), LISTING)
-        exports = files.where(F.col("source_file").endswith(EXPORT_SUFFIX))
-        return exports.where(F.col("landed_at") <= wall_clock(landed_by)) if landed_by else exports
+        return files.where(F.col("source_file").endswith(EXPORT_SUFFIX))
 
     def raw_records(self, listing: DataFrame) -> DataFrame:
-        """The raw records of the listed files. A file too large for one task is split over many."""
-        large = (F.col("size_bytes") > self.bytes_per_task) & F.col("source_file").rlike(SPLITTABLE_NAME)
-        literal_name = F.regexp_replace("source_file", r"[\\*?\[\]{}]", r"\\$0")
-        share_of_a_task = F.when(~large, F.col("size_bytes") / self.bytes_per_task + 1 / FILES_PER_TASK)
-        tasks, large_names = listing.agg(F.sum(share_of_a_task), F.collect_list(F.when(large, literal_name))).first()
-
-        small = listing.where(~large).repartition(int(tasks or 0) + 1, "source_file")
-        contents = small.mapInArrow(partial(import_tasks.read_files, self.folder.uri), f"{LISTING}, content binary")
-        text = F.make_valid_utf8(F.col("content").cast("string"))
-        records = cut_files(contents.select("source_file", "landed_at", text.alias("content")))
-        return records.unionByName(self._split(listing.where(large), large_names)) if large_names else records
+        """The raw records of a stored listing's files. They are the same however a file is divided over tasks."""
+        size = F.col("size_bytes")
+        tasks, largest = listing.agg(F.sum(size / self.bytes_per_task + 1 / FILES_PER_TASK), F.max(size)).first()
+        tasks, uri, is_large = int(tasks or 0) + 1, self.folder.uri, size > self.bytes_per_task
+        ranges = whole_ranges(listing.where(~is_large))
+        if (largest or 0) > self.bytes_per_task:
+            ranges = ranges.union(surveyed_ranges(listing.where(is_large), uri, self.bytes_per_task, tasks))
+
+        spread = ranges.repartition(tasks, "source_file", "start")
+        contents = spread.mapInArrow(partial(read_ranges, uri), f"{RANGES}, content binary").dropna(subset="content")
+        text = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+        records = cut_files(contents.select("source_file", "landed_at", "start", "rows_before", text))
+        once = records.where((F.col("source_row") > 0) | (F.col("start") == 0))
+        return once.withColumn("source_row", F.col("source_row") + F.col("rows_before")).drop("start", "rows_before")
 
     def retire(self, listing: DataFrame, target: Folder) -> int:
         """Move each listed file to the folder below ``target`` named in column ``destination``; count the moves.
@@ -62,13 +61,3 @@ class ImportFolder:
         """
         spread = listing.repartition(listing.count() // FILES_PER_TASK + 1, "source_file")
         return spread.mapInArrow(partial(import_tasks.move_files, self.folder.uri, target.uri), "name string").count()
-
-    def _split(self, listing: DataFrame, names: list[str]) -> DataFrame:
-        text = self.spark.read.text([f"{self.folder.path}/{name}" for name in names], lineSep="\n")
-        lines = text.select(
-            F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("source_file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.make_valid_utf8("value").alias("line"),
-        )
-        return cut_lines(lines, listing.select("source_file", "landed_at"))

@@ -1,7 +1,8 @@
-"""The file operations that tasks perform on the import folder."""
+"""The file operations that tasks perform on the folders in which input lands."""
 
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo
@@ -12,6 +13,7 @@ from shipmatch.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 Batches = Iterator[pa.RecordBatch]
+LISTING = "source_file string, landed_at timestamp_ntz, size_bytes bigint"
 LISTED_PER_BATCH = 10_000
 
 
@@ -20,19 +22,16 @@ def _listed(file: FileInfo) -> dict:
     return {"source_file": file.base_name, "landed_at": landed_at, "size_bytes": file.size}
 
 
-def list_files(uri: str, _: Batches) -> Batches:
-    """The name, landing time and size of each of the folder's top-level files."""
-    files = Files(uri).top_level()
-    for start in range(0, len(files), LISTED_PER_BATCH):
-        yield pa.RecordBatch.from_pylist([_listed(file) for file in files[start : start + LISTED_PER_BATCH]])
+def is_as_listed(folder: Files, row: dict) -> bool:
+    """Whether the file of a listing's row is still there, and has not been written again."""
+    file = folder.find(row["source_file"])
+    return bool(file) and _listed(file).items() <= row.items()
 
 
-def read_files(uri: str, listing: Batches) -> Batches:
-    """Add each file's ``content``, holding one file in memory at a time."""
-    folder = Files(uri)
-    for batch in listing:
-        for at, name in enumerate(batch["source_file"].to_pylist()):
-            yield batch.slice(at, 1).append_column("content", pa.array([folder.read(name)]))
+def list_files(uri: str, _: Batches) -> Batches:
+    """The name, landing time and size of each of the folder's top-level files."""
+    for files in batched(Files(uri).top_level(), LISTED_PER_BATCH):
+        yield pa.RecordBatch.from_pylist([_listed(file) for file in files])
 
 
 def move_files(uri: str, target_uri: str, listing: Batches) -> Batches:
@@ -42,9 +41,17 @@ def move_files(uri: str, target_uri: str, listing: Batches) -> Batches:
         moved = []
         for row in batch.to_pylist():
             name = row["source_file"]
-            new_name = f"{row.pop('destination')}/{name}"
-            file = folder.find(name)
-            if file and _listed(file) == row and not target.find(new_name):
+            new_name = f"{row['destination']}/{name}"
+            if is_as_listed(folder, row) and not target.find(new_name):
                 folder.move(name, target, new_name)
                 moved.append(name)
         yield pa.record_batch({"name": pa.array(moved, pa.string())})
+
+
+def move_all(uri: str, target_uri: str, files: Batches) -> Batches:
+    """Move each ``file`` that is still there to the same path below the target."""
+    folder, target = Files(uri), Files(target_uri)
+    for batch in files:
+        for name in filter(folder.find, batch["file"].to_pylist()):
+            folder.move(name, target, name)
+        yield batch

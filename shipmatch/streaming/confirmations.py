@@ -1,54 +1,40 @@
 """Confirming shipments as export files arrive."""
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shipmatch.functions.times import EPOCH
-from shipmatch.operators.exports import EXPORT_SUFFIX
+from shipmatch.functions.payloads import REPORT_PREFIX
 from shipmatch.plans.confirmation.run import ArrivalRun
+from shipmatch.plans.confirmation.sender import Sender
 from shipmatch.plans.confirmation.workspace import Workspace
 from shipmatch.plans.inputs import Inputs
-from shipmatch.session import overridden
 from shipmatch.sources.import_folder import ImportFolder
-from shipmatch.streaming.batches import ANY_AGE, catch_up
-
-BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-FILES_PER_BATCH = 100_000
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+from shipmatch.sources.marketplace import Marketplace
+from shipmatch.streaming.arrivals import consume_arrivals
 
 
 def confirm_arrivals(
     read_inputs: Callable[[], Inputs],
     folder: ImportFolder,
     workspace: Workspace,
-    files_per_batch: int = FILES_PER_BATCH,
+    marketplace: Marketplace | None = None,
+    run_time: Callable[[], datetime] = datetime.now,
+    report_prefix: str = REPORT_PREFIX,
 ) -> None:
     """Queue each item for the first file to arrive that confirms it, then retire the files.
 
-    Every batch is a run under the batch's id, against orders read afresh, so the workspace must not be shared
-    with other runs. A run takes all exports that landed up to the batch's newest. That includes those which a
-    file stream overlooks, such as a new export under the name of a retired one.
+    With a ``marketplace``, a batch also sends what it queued, asks for the statuses and writes its audit reports
+    before its files are retired. Every batch is a run under the batch's id, against orders read afresh, so the
+    workspace must not be shared with other runs.
     """
-    options = {
-        "pathGlobFilter": f"*{EXPORT_SUFFIX}",
-        "recursiveFileLookup": True,
-        "maxFilesPerTrigger": files_per_batch,
-        "maxFileAge": ANY_AGE,
-        # A replayed batch names files that it has already retired.
-        "ignoreMissingFiles": True,
-    }
-    arrivals = folder.spark.readStream.format("binaryFile").schema(BINARY_FILES).load(folder.folder.path, **options)
-
-    def confirm(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max("landed_ms")).first()[0]
-        if newest is not None or workspace.listings.has(batch_id):
-            landed_by = EPOCH + timedelta(milliseconds=newest or 0, microseconds=999)
-            ArrivalRun(read_inputs(), folder, workspace, batch_id, landed_by=landed_by).confirm()
-
-    landings = arrivals.select(F.unix_millis("modificationTime").alias("landed_ms"))
-    # By default Spark looks up a batch's files with one task for each.
-    with overridden(folder.spark, {LISTING_TASKS: str(folder.spark.sparkContext.defaultParallelism)}):
-        catch_up(landings, workspace.folder.path, confirm)
+
+    def confirm(listing: DataFrame, batch_id: int) -> None:
+        run = ArrivalRun(read_inputs(), folder, workspace, batch_id, listing=listing, report_prefix=report_prefix)
+        if marketplace:
+            run.confirm_and_audit(Sender(run.inputs, marketplace, workspace.sender_path), run_time())
+        else:
+            run.confirm()
+
+    consume_arrivals(folder, workspace.folder.path, confirm)

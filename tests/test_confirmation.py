@@ -1,12 +1,12 @@
 """The confirmation job from end to end, with stops and repeats."""
 
-import csv
+import json
 
 import pytest
 
 from shipmatch.cli import main
 from shipmatch.errors import InputFault
-from shipmatch.plans.confirmation.audit import audit_report
+from shipmatch.plans.confirmation.audit import audit_report, audit_rows
 from shipmatch.plans.confirmation.lookups import list_lookups
 from shipmatch.plans.confirmation.outbox import Outbox, outbox_resume
 from shipmatch.plans.confirmation.run import ReplayRun
@@ -14,6 +14,9 @@ from shipmatch.plans.confirmation.sender import RecordedAnswers
 from shipmatch.plans.inputs import Inputs
 from shipmatch.scratch import checkpointed
 from shipmatch.sources.call_logs import append_log, read_log
+from shipmatch.sources.folders import Folder
+from shipmatch.sources.reports import write_reports
+from shipmatch.streaming.arrivals import ExportIntake
 from shipmatch.streaming.confirmations import confirm_arrivals
 from tests.support import (
     NOON,
@@ -25,6 +28,7 @@ from tests.support import (
     header,
     line,
     parcel,
+    read_reports,
     request,
     rows,
     status,
@@ -38,14 +42,6 @@ ORDERS = {
 }
 
 
-def read_reports(folder):
-    reports = {}
-    for path in folder.glob("run_id=*/*/*.csv"):
-        with path.open(newline="", encoding="utf-8") as file:
-            reports[path.name] = list(csv.reader(file))
-    return reports
-
-
 def test_a_stopped_run_is_finished_by_running_it_again(spark, tmp_path, monkeypatch):
     logs = {
         "submit_responses": [request(1, "i1", "p1"), request(2, "i2")],
@@ -127,6 +123,32 @@ def test_arrivals_are_confirmed_once_by_the_first_file_with_a_complete_winner(sp
     assert site.files("import") == []
 
 
+def test_an_arrival_of_only_a_hidden_or_a_reused_name_is_consumed(spark, tmp_path):
+    site = Site(spark, tmp_path, **ORDERS)
+    for name, record in (("export.csv", "01;1;1234AB"), ("_b.csv", ";3;1234AB"), ("export.csv", "02;2;1234AB")):
+        site.land(name, export_text(record))
+        confirm_arrivals(site.inputs, site.folder, site.workspace)
+        assert site.files("import") == []
+        forget_last_commit(tmp_path / "workspace")
+    assert site.outbox() == [("i1", "01", 0), ("i2", "02", 2)]
+    assert rows(site.workspace.outbox.withheld.read(), "order_orderitemid", "source_file") == [("i3", "_b.csv")]
+
+
+def test_every_delivery_of_a_name_takes_a_number_even_after_a_stop(spark, tmp_path, monkeypatch):
+    site = Site(spark, tmp_path)
+    intake = ExportIntake(site.folder, site.workspace)
+    site.land("export.csv", export_text("01;x;1234AB"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="Stopped"):
+        patch.setattr(site.folder, "retire", stop)
+        intake.catch_up()
+    intake.catch_up()
+    for content in ("", export_text("01;x;1234AB")):
+        site.land("export.csv", content)
+        intake.catch_up()
+    assert rows(intake.read(), "delivery_no", "parcel_number", "order_number") == [(1, "01", None), (3, "01", None)]
+    assert site.files("workspace/archive") == ["run_id=0/export.csv", "run_id=2/export.csv"]
+
+
 def test_the_outbox_never_queues_an_item_twice(spark, tmp_path):
     log = [request(1, "i1", "p1"), request(2, "i1"), request(3, "i2")]
     data = write_tables(tmp_path, **ORDERS, parcels=[parcel(f"0{n}", str(n)) for n in (1, 2, 3)], submit_responses=log)
@@ -156,14 +178,28 @@ def test_a_landed_log_reads_back_unchanged_and_lists_each_process_once(spark, tm
 
 
 def test_reports_survive_reading_back_and_replace_their_own_run(spark, tmp_path):
-    body = r'{"entityId":"i1","Status":" a\"b\\, \r\nc\r ","status":"007","orderid":{"z": [1], "a.b": null}}'
+    body = r'{"entityId":"i1","Status":" a\"b\\, \r\nc\r ","status":"007","orderid":{"z": [1.50], "a.b": null}}'
     lookups = [(1, 1, "demo", "p", NOON, 1, 200, body), (2, 1, "silent", "p", NOON, 1, 404, "{}")]
     data = write_tables(tmp_path, **ORDERS, parcels=[parcel("0051", "1")], status_responses=lookups)
     audit_report(spark, data, f"{tmp_path}/reports", run_time=NOON)
     audit_report(spark, data, f"{tmp_path}/reports")
     assert read_reports(tmp_path / "reports") == {
         "tt_Demo_Mon Mar  2 06-00-00 2026.csv": [
-            ["Status", "entityId", "orderid_", "status_", "orderid", "order_orderitemid", "parcel_number"],
-            [' a"b\\, \r\nc\r ', "i1", '{"z":[1],"a.b":null}', "007", "1", "i1", "0051"],
+            ["Status", "entityId", "orderid", "status", "orderid", "order_orderitemid", "parcel_number"],
+            [' a"b\\, \r\nc\r ', "i1", '{"z":[1.50],"a.b":null}', "007", "1", "i1", "0051"],
         ]
     }
+
+
+def test_a_report_has_all_keys_of_its_own_shop_and_one_layout_at_any_size(spark, tmp_path):
+    wide = {f"a{n:04}": str(n) for n in range(1500)}
+    lookups = [status(n, "p", f"i{n}") for n in range(9)] + [(9, 1, "wide/shop", "p", NOON, 1, 200, json.dumps(wide))]
+    inputs = Site(spark, tmp_path, status_responses=lookups).inputs()
+    audited = checkpointed(audit_rows(inputs.table("status_responses"), inputs.matches, inputs.shops, NOON, "x_"))
+    write_reports(audited, Folder(spark, f"{tmp_path}/reports"), 1, rows_per_part=4)
+
+    demo, other = (report for _, report in sorted(read_reports(tmp_path / "reports").items()))
+    assert [record[:-3] for record in demo] == [["entityId", "status"], *([f"i{n}", "SUCCESS"] for n in range(9))]
+    assert dict(zip(other[0][:-3], other[1])) == wide
+    parts = sorted((part.parent.name[:6], part.name) for part in tmp_path.glob("reports/run_id=1/*/*.csv/*"))
+    assert parts == [*(("x_Demo", f"part-0000{n}.csv") for n in range(3)), ("x_wide", "part-00000.csv")]

@@ -10,7 +10,6 @@ from shipmatch.functions.delimited import MISSING_MARKERS
 from shipmatch.operators.exports import EXPORT_COLUMNS, parcel_records, unusable_files
 from shipmatch.plans.confirmation.intake import ingest, retire
 from shipmatch.scratch import checkpointed
-from shipmatch.session import overridden
 from shipmatch.sources.import_folder import ImportFolder
 from tests.messy import messy_tables
 from tests.support import Site, at, export_text, rows
@@ -27,13 +26,12 @@ def read_with_python(content):
     return [[None if value in MISSING_MARKERS else value for value in record] for record in values]
 
 
-@pytest.mark.parametrize("bytes_per_task", [2**20, 3000], ids=["whole files", "large files split"])
-def test_records_equal_those_of_a_csv_reader(spark, tmp_path, monkeypatch, bytes_per_task):
-    monkeypatch.setattr("shipmatch.operators.exports.LINES_PER_CHUNK", 2)
+@pytest.mark.parametrize("bytes_per_task", [2**20, 700], ids=["whole files", "large files split"])
+def test_records_equal_those_of_a_csv_reader(spark, tmp_path, bytes_per_task):
     site = Site(spark, tmp_path / "a site é")
     files = {name: content for name, _, content in messy_tables(seed=3)["export_files"]}
     awkward = ['1;"a\n\n;b""\r\nc";x', '5" disk;a""b;c\\', '"\n";"\n";"\n"', '"x"y;"";"NA"', "", '2;";";" z "']
-    for name in ("big [1] +%41 é.csv", "_big.csv"):
+    for name in ("big [1] +%41 é.csv", "_big.csv", ".b:g.csv"):
         files[name] = "\ufeff" + export_text(*awkward * 60)
     for name, content in files.items():
         site.land(name, content)
@@ -41,14 +39,30 @@ def test_records_equal_those_of_a_csv_reader(spark, tmp_path, monkeypatch, bytes
     expected = {name: read_with_python(files[name]) for name in exports}
 
     folder = ImportFolder(spark, site.folder.folder.path, bytes_per_task)
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
-        raw = checkpointed(folder.raw_records(checkpointed(folder.listing())))
+    raw = checkpointed(folder.raw_records(checkpointed(folder.listing())))
     assert rows(parcel_records(raw), "source_file", "source_row", *EXPORT_COLUMNS) == [
         (name, row, *record) for name in sorted(expected) for row, record in enumerate(expected[name] or [], 1)
     ]
     assert rows(unusable_files(raw), "source_file") == [(name,) for name in sorted(expected) if expected[name] is None]
 
 
+@pytest.mark.parametrize("bytes_per_task", [2**20, 7])
+def test_the_size_of_a_task_changes_no_row_even_at_odd_ends(spark, tmp_path, bytes_per_task):
+    site = Site(spark, tmp_path)
+    site.land("return.csv", "\ufeff\n \r\n" + export_text('"é\n";2;1234AB\r'))
+    site.land("open.csv", export_text("1;1;x", '2;"never closed;x', "3;3;x"))
+    site.land("open header.csv", '"' + export_text("1;1;x"))
+    site.land("blank.csv", "\n" * 20)
+    folder = ImportFolder(spark, site.folder.folder.path, bytes_per_task)
+    raw = checkpointed(folder.raw_records(checkpointed(folder.listing())))
+    assert rows(parcel_records(raw), "source_row", *EXPORT_COLUMNS) == [(1, "é\n", "2", "1234AB\r")]
+    assert rows(unusable_files(raw), "source_file", "header", "reason") == [
+        ("blank.csv", None, "missing_columns"),
+        ("open header.csv", None, "open_quote"),
+        ("open.csv", None, "open_quote"),
+    ]
+
+
 def test_bad_files_and_references_are_set_aside(spark, tmp_path):
     site = Site(spark, tmp_path)
     site.land("good.csv", export_text("01;100;0640", "02;sample;0640"))
@@ -57,7 +71,7 @@ def test_bad_files_and_references_are_set_aside(spark, tmp_path):
     assert rows(valid, "parcel_number", "order_number", "landed_at") == [("01", 100, at())]
     assert rows(site.workspace.invalid_references.read(), "source_file", "source_row") == [("good.csv", 2)]
     unusable = site.workspace.unusable_files.read_run(1)
-    assert rows(unusable) == [("short.csv", "recipient_zip;parcel_number", "parcel_reference1")]
+    assert rows(unusable) == [("short.csv", "recipient_zip;parcel_number", "parcel_reference1", "missing_columns")]
 
 
 def test_retirement_moves_exactly_the_listed_files_and_can_be_interrupted(spark, tmp_path):
@@ -65,8 +79,9 @@ def test_retirement_moves_exactly_the_listed_files_and_can_be_interrupted(spark,
     for name in ("a.csv", "b.csv", "rewritten.csv", "notes.txt", "old/a.csv"):
         site.land(name, export_text("01;1;x"))
     site.land("empty.csv", "")
+    listing = checkpointed(site.folder.listing())
     site.land("late.csv", export_text("02;2;x"), at(seconds=1))
-    ingest(site.folder, site.workspace, 1, landed_by=at())
+    ingest(site.folder, site.workspace, 1, listing=listing)
 
     one_file = site.workspace.listings.read_run(1).where("source_file = 'a.csv'")
     site.folder.retire(one_file.withColumn("destination", F.lit("archive/run_id=1")), site.workspace.folder)
