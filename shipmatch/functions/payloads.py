@@ -30,6 +30,11 @@ def status_path(process_id: Column | str) -> Column:
     return F.concat(F.lit(STATUS_PATH), process_id)
 
 
+def path_segment(text: Column) -> Column:
+    """Text escaped so that it is one segment of a URL's path. Null for ``.`` and ``..``, which no escape protects."""
+    return F.when(~text.isin(".", ".."), F.replace(F.url_encode(text), F.lit("+"), F.lit("%20")))
+
+
 def run_stamp(run_time: datetime) -> str:
     """The run time as it appears in file names, such as ``Mon Mar  2 06-00-00 2026``, in any locale."""
     return run_time.ctime().replace(":", "-")

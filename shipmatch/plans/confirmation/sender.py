@@ -1,7 +1,7 @@
 """Sending the outbox and asking for statuses, from many tasks at once.
 
-The calls of a run are first stored as a plan that divides each shop's calls over lanes. A lane is one
-connection that makes one call at a time. Answers are journalled in small files, and a retried task or a
+The calls of a run are first stored as a plan that divides each shop's calls over lanes. A lane is one task
+with one connection, and makes one call at a time. Answers are journalled in small files, and a retried task or a
 restarted job skips what the journal holds. Only a task that dies without warning repeats calls: at most
 those since its last journal file.
 """
@@ -12,24 +12,29 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipmatch.functions.payloads import STATUS_METHOD
+from shipmatch.functions.payloads import STATUS_METHOD, path_segment, status_path
 from shipmatch.functions.times import SECOND, micros
 from shipmatch.operators.calls import parsed_requests
-from shipmatch.operators.joins import having, lacking, lookup
+from shipmatch.operators.joins import lacking, lookup
 from shipmatch.operators.matching import ITEM, ITEM_ID
 from shipmatch.operators.orders import PLACED
+from shipmatch.operators.sequences import numbered
 from shipmatch.operators.shops import credentials
 from shipmatch.plans.inputs import Inputs
+from shipmatch.scratch import checkpointed
 from shipmatch.sources.call_logs import read_log
 from shipmatch.sources.folders import Folder
-from shipmatch.sources.marketplace import CallKind, Marketplace, work_off_lanes
+from shipmatch.sources.marketplace import IDS_PER_CALL, CallKind, Marketplace, work_off_lane
 from shipmatch.sources.store import RUN_PREFIX, RunTable
 
-# What the marketplace tolerates: connect timeouts, the pause before asking, and connections per shop.
+# What the marketplace tolerates: connect timeouts, the pause before asking, and asking connections per shop.
 SUBMIT = CallKind("submit_responses", "request_id", ITEM_ID, "sent_at", connect_seconds=5)
 STATUS = CallKind("status_responses", "lookup_id", "process_status_id", "asked_at", connect_seconds=30)
 SECONDS_BEFORE_ASKING = 30
 CONNECTIONS_PER_SHOP = 6
+REQUESTS_PER_LANE = 5_000
+# What the journal says beyond the columns of the logs: why a call was not made, and whether it was made again.
+JOURNAL_COLUMNS = ("not_sent string", "retried boolean")
 
 PLAN = """
     call_id bigint, shop_key string, lane bigint, subject string, method string, path string, body string,
@@ -53,57 +58,90 @@ class RecordedAnswers:
 
 
 class Sender:
-    """Calls the marketplace for the enabled shops, keeping its plans and logs below ``path``. Log times are UTC."""
-
-    def __init__(self, inputs: Inputs, marketplace: Marketplace, path: str, connections: int = CONNECTIONS_PER_SHOP):
+    """Calls the marketplace, keeping its plans and logs below ``path``. Log times are UTC.
+
+    Every call that it is offered is logged. One that cannot be made, as for a shop that is not enabled, has no
+    HTTP status and gives the reason in ``not_sent``.
+    """
+
+    def __init__(
+        self,
+        inputs: Inputs,
+        marketplace: Marketplace,
+        path: str,
+        requests_per_lane: int = REQUESTS_PER_LANE,
+        polling_connections: int = CONNECTIONS_PER_SHOP,
+    ):
         self.spark = inputs.spark
         self.marketplace = marketplace
         self.path = path
-        self.connections = connections
+        self.requests_per_lane = requests_per_lane
+        self.polling_connections = polling_connections
         self._credentials = credentials(inputs.table("shop_list"), inputs.table("shops"))
+        self._accepted = RunTable(self.spark, f"{path}/accepted_items", f"shop_key string, {ITEM_ID} string")
         if self.spark.conf.get("spark.speculation", "false").lower() == "true":
             raise RuntimeError("Turn spark.speculation off: a speculative task would send its confirmations twice.")
 
     def log(self, kind: CallKind) -> DataFrame:
-        """All answers of that kind so far, in the layout of the input table of the same name."""
-        return read_log(self.spark, f"{self.path}/{kind.log}", kind.log)
+        """All calls of that kind so far: the columns of the input table of the same name, and ``JOURNAL_COLUMNS``."""
+        return read_log(self.spark, f"{self.path}/{kind.log}", kind.log, *JOURNAL_COLUMNS)
 
     def deliver(self, requests: DataFrame, run_id: int) -> DataFrame:
-        """Send outbox rows whose item was never accepted, newest order first, and return the run's log.
+        """Send stored outbox rows whose item was never accepted, newest order first. Returns each one's last call.
 
-        All items of an order share a lane, because the marketplace cannot handle two of them at once.
+        A shop gets a lane for every ``requests_per_lane``. All items of an order share a lane, because the
+        marketplace cannot handle two of them at once.
         """
-        unsent = lacking(requests, parsed_requests(self.log(SUBMIT)).where("accepted"), ITEM)
-        calls = unsent.withColumns({"subject": F.col(ITEM_ID), "not_before": F.lit(0.0)})
-        return self._call(SUBMIT, calls, "order_number", [F.desc_nulls_last(PLACED), "order_number", ITEM_ID], run_id)
+        for stopped in set(self._plans(SUBMIT).run_ids()).difference(self._accepted.run_ids(), [run_id]):
+            requests = lacking(requests, self._accepted_in(stopped), ITEM)
+        unsent = self._accepted.not_in_other_runs(requests, ITEM, run_id)
+        lanes = unsent.groupBy("shop_key").agg(F.ceil(F.count("*") / self.requests_per_lane).alias("lanes"))
+        lane = F.pmod(F.xxhash64("order_number"), "lanes")
+        call = {"subject": F.col(ITEM_ID), "not_before": F.lit(0.0), "lane": lane}
+        calls = lookup(unsent, lanes, ["shop_key"]).withColumns(call)
+        answers = self._call(SUBMIT, calls, [F.desc_nulls_last(PLACED), "order_number", ITEM_ID], run_id)
+        if not self._accepted.has(run_id):
+            self._accepted.write(self._accepted_in(run_id), run_id)
+        return answers
 
     def poll(self, lookups: DataFrame, run_id: int) -> DataFrame:
-        """Ask once for each listed process, 30 seconds after it was sent or later, and return the run's log."""
+        """Ask once for each listed process, 30 seconds after it was sent or later. Returns each one's last call."""
         call = {
             "subject": F.col("process_status_id"),
             "method": F.lit(STATUS_METHOD),
+            "path": status_path(path_segment(F.col("process_status_id"))),
             "body": F.lit(None).cast("string"),
             "not_before": micros("sent_at") / SECOND + SECONDS_BEFORE_ASKING,
+            "lane": F.pmod(F.xxhash64("process_status_id"), self.polling_connections),
         }
-        return self._call(STATUS, lookups.withColumns(call), "subject", ["not_before", "subject"], run_id)
+        return self._call(STATUS, lookups.withColumns(call), ["not_before", "subject"], run_id)
+
+    def _plans(self, kind: CallKind) -> RunTable:
+        return RunTable(self.spark, f"{self.path}/planned_{kind.log}", PLAN)
+
+    def _journal(self, kind: CallKind, run_id: int) -> Folder:
+        return Folder(self.spark, f"{self.path}/{kind.log}/{RUN_PREFIX}{run_id}")
+
+    def _calls_of(self, kind: CallKind, run_id: int) -> DataFrame:
+        return read_log(self.spark, self._journal(kind, run_id).path, kind.log, *JOURNAL_COLUMNS)
+
+    def _accepted_in(self, run_id: int) -> DataFrame:
+        """A finished run keeps these items as Parquet, so that its journal is never parsed again."""
+        return parsed_requests(self._calls_of(SUBMIT, run_id)).where("accepted")
 
-    def _call(
-        self, kind: CallKind, calls: DataFrame, lane_key: str, order: Sequence[Column | str], run_id: int
-    ) -> DataFrame:
+    def _call(self, kind: CallKind, calls: DataFrame, order: Sequence[Column | str], run_id: int) -> DataFrame:
         """Plan the run's calls unless that is done, then make those that its journal lacks."""
-        plans = RunTable(self.spark, f"{self.path}/planned_{kind.log}", PLAN)
+        plans, lane = self._plans(kind), ["shop_key", "lane"]
         if not plans.has(run_id):
             last_id = plans.read().agg(F.max("call_id")).first()[0] or 0
-            lane = F.pmod(F.xxhash64(lane_key), F.lit(self.connections))
-            planned = self._in_lanes(having(calls, self._credentials, ["shop_key"]).withColumn("lane", lane), order)
-            plans.write(planned.withColumn("call_id", F.monotonically_increasing_id() + last_id + 1), run_id)
-
-        journal = Folder(self.spark, f"{self.path}/{kind.log}/{RUN_PREFIX}{run_id}")
-        work = self._in_lanes(lookup(plans.read([run_id]), self._credentials, ["shop_key"], "inner"), ["call_id"])
-        work.mapInArrow(partial(work_off_lanes, self.marketplace, kind, journal.uri), "lane bigint").count()
-        return read_log(self.spark, journal.path, kind.log)
-
-    def _in_lanes(self, calls: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-        # The work is waiting, not bytes, so the number of tasks must not shrink with the size of the data.
-        tasks = self.spark.sparkContext.defaultParallelism
-        return calls.repartition(tasks, "shop_key", "lane").sortWithinPartitions("shop_key", "lane", *order)
+            call_id = last_id + IDS_PER_CALL * (F.monotonically_increasing_id() + 1)
+            plans.write(calls.repartition(*lane).sortWithinPartitions(*order).withColumn("call_id", call_id), run_id)
+
+        # The work is waiting, not bytes, so every lane gets a task however small it is.
+        planned = plans.read([run_id])
+        lanes = checkpointed(numbered(planned.select("run_id", *lane).distinct(), ["run_id"], lane, "task"))
+        work = lookup(planned, lookup(lanes, self._credentials, ["shop_key"]), ["run_id", *lane])
+        tasks = work.repartitionById(lanes.count() or 1, F.col("task").cast("int")).sortWithinPartitions("call_id")
+        make_calls = partial(work_off_lane, self.marketplace, kind, self._journal(kind, run_id).uri)
+        tasks.mapInArrow(make_calls, "lane bigint").count()
+        return self._calls_of(kind, run_id).where("NOT retried")

@@ -13,12 +13,13 @@ def append_log(entries: DataFrame, path: str) -> None:
     entries.write.mode("append").option("timestampNTZFormat", TIME_FORMAT).json(path)
 
 
-def read_log(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """All entries below ``path``, with the schema of table ``name``.
+def read_log(spark: SparkSession, path: str, name: str, *more_columns: str) -> DataFrame:
+    """All entries below ``path``, with the schema of table ``name`` and any more columns.
 
     A damaged line is an error, since skipping it would have its request sent again.
     """
+    schema = ", ".join([SCHEMAS[name], *more_columns])
     if not Folder(spark, path).has(""):
-        return no_rows(spark, SCHEMAS[name])
-    reader = spark.read.schema(SCHEMAS[name]).option("timestampNTZFormat", TIME_FORMAT)
+        return no_rows(spark, schema)
+    reader = spark.read.schema(schema).option("timestampNTZFormat", TIME_FORMAT)
     return reader.json(path, mode="FAILFAST", recursiveFileLookup=True)

@@ -8,10 +8,8 @@ from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http import HTTPStatus
-from itertools import batched, groupby
-from operator import itemgetter
-from typing import Any
-from urllib.parse import quote
+from itertools import batched, chain
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 
@@ -25,20 +23,24 @@ MEDIA_TYPE = "application/vnd.retailer.v8+json"
 TOKEN_SECONDS = 220
 READ_TIMEOUT_SECONDS = 300
 CALLS_PER_JOURNAL_FILE = 100
+# A call that meets an expired token is made once more, under the next id.
+IDS_PER_CALL = 2
+# The pause between calls after the first and after any number of "too many requests".
+FIRST_PAUSE_SECONDS, LONGEST_PAUSE_SECONDS = 1, 60
 
 
-def http_session() -> Any:
+def http_session(shop_key: str) -> Any:
     """Only the machines that send need ``requests`` installed."""
     return importlib.import_module("requests").Session()
 
 
 @dataclass(frozen=True)
 class Marketplace:
-    """Where the marketplace is. ``session`` makes something like a ``requests.Session``."""
+    """Where the marketplace is. ``session`` makes something like a ``requests.Session`` for a shop's key."""
 
     api_url: str
     token_url: str
-    session: Callable[[], Any] = http_session
+    session: Callable[[str], Any] = http_session
     clock: Callable[[], float] = time.time
     sleep: Callable[[float], None] = time.sleep
 
@@ -54,91 +56,119 @@ class CallKind:
     connect_seconds: float
 
 
+class Answer(NamedTuple):
+    """What came of a call. Without a connection all is None; ``not_sent`` says why a call was not even tried."""
+
+    http_status: int | None = None
+    body: str | None = None
+    not_sent: str | None = None
+
+
 class ShopConnection:
     """One connection under one shop's credentials. A failed call is an answer like any other."""
 
-    def __init__(self, marketplace: Marketplace, credentials: tuple[str, str], connect_seconds: float):
-        self._marketplace = marketplace
+    def __init__(self, marketplace: Marketplace, shop_key: str, credentials: tuple[str, str], connect_seconds: float):
+        self.marketplace = marketplace
         self._credentials = credentials
         self._timeout = (connect_seconds, READ_TIMEOUT_SECONDS)
-        self._session = marketplace.session()
-        self._token, self._sign_in_status, self._renew_at = None, None, float("-inf")
+        self._session = marketplace.session(shop_key)
+        self._token, self._renew_at = None, float("-inf")
+        self._pause, self._resume_at = 0.0, float("-inf")
 
     def close(self) -> None:
         self._session.close()
 
-    def call(self, method: str, path: str, body: str | None) -> tuple[int | None, str | None]:
-        """The HTTP status and body, both None without a connection. Without a token, the status of signing in."""
-        if self._marketplace.clock() >= self._renew_at:
+    def wait(self, not_before: float) -> None:
+        """Sleep until a call is due and the marketplace is ready for the next."""
+        early_by = max(not_before, self._resume_at) - self.marketplace.clock()
+        if early_by > 0:
+            self.marketplace.sleep(early_by)
+
+    def call(self, method: str, path: str | None, body: str | None) -> Answer:
+        """Make one call to a path that is already escaped."""
+        if None in self._credentials:
+            return Answer(not_sent="no_credentials")
+        if path is None:
+            return Answer(not_sent="unusable_id")
+        if self.marketplace.clock() >= self._renew_at:
             self._sign_in()
         if not self._token:
-            return self._sign_in_status, None
+            return Answer(not_sent="no_token")
         headers = {"Accept": MEDIA_TYPE, "Content-Type": MEDIA_TYPE, "Authorization": f"Bearer {self._token}"}
-        url = self._marketplace.api_url + quote(path)
-        status, text = self._request(method, url, headers=headers, data=body and body.encode())
-        if status == HTTPStatus.UNAUTHORIZED:
+        answer = self._request(method, self.marketplace.api_url + path, headers=headers, data=body and body.encode())
+        if answer.http_status == HTTPStatus.UNAUTHORIZED:
             self._renew_at = float("-inf")
-        return status, text
+        return answer
 
     def _sign_in(self) -> None:
         """A refusal is remembered as long as a token would be; an outage is not."""
-        status, text = self._request("POST", self._marketplace.token_url, auth=self._credentials)
+        answer = self._request("POST", self.marketplace.token_url, auth=self._credentials)
         try:
-            self._token = json.loads(text)["access_token"]
+            self._token = json.loads(answer.body)["access_token"]
         except (TypeError, ValueError, KeyError):
             self._token = None
-        self._sign_in_status = status
-        if self._token or status in (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN):
-            self._renew_at = self._marketplace.clock() + TOKEN_SECONDS
+        if self._token or answer.http_status in (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN):
+            self._renew_at = self.marketplace.clock() + TOKEN_SECONDS
 
-    def _request(self, method: str, url: str, **options) -> tuple[int | None, str | None]:
+    def _request(self, method: str, url: str, **options) -> Answer:
         try:
             response = self._session.request(method, url, timeout=self._timeout, **options)
         except OSError:
-            return None, None
-        return response.status_code, response.text
+            return Answer()
+        self._set_pace(response.status_code, response.headers.get("Retry-After", ""))
+        return Answer(response.status_code, response.text)
+
+    def _set_pace(self, status: int, retry_after: str) -> None:
+        """Each "too many requests" doubles the pause between calls, and each other answer halves it."""
+        if status == HTTPStatus.TOO_MANY_REQUESTS:
+            self._pause = min(max(2 * self._pause, FIRST_PAUSE_SECONDS), LONGEST_PAUSE_SECONDS)
+        else:
+            self._pause /= 2
+        demanded = int(retry_after) if retry_after.isdecimal() else 0
+        self._resume_at = self.marketplace.clock() + max(self._pause, demanded)
 
 
-def work_off_lanes(
+def work_off_lane(
     marketplace: Marketplace, kind: CallKind, journal_uri: str, plan: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Make a partition's planned calls one after another, with one connection for each lane. Yields the lanes."""
-    journal = Files(journal_uri)
+    """Make the planned calls of a task's lane one after another, over one connection. Yields the lane."""
     calls = (call for batch in plan for call in batch.to_pylist())
-    lanes = groupby(calls, itemgetter("shop_key", "lane", "client_id", "client_secret"))
-    for (_, lane, *credentials), in_lane in lanes:
-        with closing(ShopConnection(marketplace, tuple(credentials), kind.connect_seconds)) as connection:
-            for chunk in batched(in_lane, CALLS_PER_JOURNAL_FILE):
-                _complete(journal, chunk, lambda call: _log_entry(marketplace, connection, kind, call))
-        yield pa.record_batch({"lane": [lane]})
+    if first := next(calls, None):
+        journal, credentials = Files(journal_uri), (first["client_id"], first["client_secret"])
+        with closing(ShopConnection(marketplace, first["shop_key"], credentials, kind.connect_seconds)) as connection:
+            for chunk in batched(chain([first], calls), CALLS_PER_JOURNAL_FILE):
+                _complete(journal, chunk, connection, kind)
+        yield pa.record_batch({"lane": [first["lane"]]})
 
 
-def _complete(journal: Files, chunk: tuple[dict, ...], make_call: Callable[[dict], dict]) -> None:
+def _complete(journal: Files, chunk: tuple[dict, ...], connection: ShopConnection, kind: CallKind) -> None:
     """Make the calls that the chunk's journal file does not hold yet, and save it even if they are interrupted."""
     name = f"{chunk[0]['call_id']}.json"
-    entries = journal.read(name).splitlines() if journal.find(name) else []
-    done_before = len(entries)
+    lines = journal.read(name).splitlines() if journal.find(name) else []
+    entries = {entry[kind.id_column]: entry for entry in map(json.loads, lines)}
     try:
-        for call in chunk[done_before:]:
-            entries.append(json.dumps(make_call(call)).encode())
+        for call in chunk:
+            for call_id in range(call["call_id"], call["call_id"] + IDS_PER_CALL):
+                if call_id not in entries:
+                    entries[call_id] = _log_entry(connection, kind, call, call_id)
+                if not entries[call_id]["retried"]:
+                    break
     finally:
-        if len(entries) > done_before:
-            journal.write(name, b"\n".join(entries))
+        if len(entries) > len(lines):
+            journal.write(name, "\n".join(map(json.dumps, entries.values())).encode())
 
 
-def _log_entry(marketplace: Marketplace, connection: ShopConnection, kind: CallKind, call: dict) -> dict:
-    early_by = call["not_before"] - marketplace.clock()
-    if early_by > 0:
-        marketplace.sleep(early_by)
-    started = marketplace.clock()
-    http_status, body = connection.call(call["method"], call["path"], call["body"])
+def _log_entry(connection: ShopConnection, kind: CallKind, call: dict, call_id: int) -> dict:
+    connection.wait(call["not_before"])
+    started = connection.marketplace.clock()
+    answer = connection.call(call["method"], call["path"], call["body"])
     return {
-        kind.id_column: call["call_id"],
+        kind.id_column: call_id,
         "run_id": call["run_id"],
         "shop_key": call["shop_key"],
         kind.subject_column: call["subject"],
         kind.time_column: datetime.fromtimestamp(started, UTC).replace(tzinfo=None).isoformat(timespec="microseconds"),
-        "elapsed_ms": int(1000 * (marketplace.clock() - started)),
-        "http_status": http_status,
-        "body": body,
+        "elapsed_ms": int(1000 * (connection.marketplace.clock() - started)),
+        **answer._asdict(),
+        "retried": answer.http_status == HTTPStatus.UNAUTHORIZED and call_id == call["call_id"],
     }

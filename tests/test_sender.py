@@ -13,11 +13,12 @@ from pyspark.errors import PythonException
 
 from shipmatch.functions.times import EPOCH
 from shipmatch.operators.calls import processes
-from shipmatch.plans.confirmation.sender import SUBMIT, Sender
+from shipmatch.plans.confirmation.sender import STATUS, SUBMIT, Sender
 from shipmatch.scratch import checkpointed
 from shipmatch.sources.marketplace import MEDIA_TYPE, Marketplace, ShopConnection
+from shipmatch.streaming.confirmations import confirm_arrivals
 from shipmatch.workers import ship_with_tasks
-from tests.support import NOON, Site, at, export_text, header, line, parcel, request, rows
+from tests.support import NOON, Site, at, export_text, header, line, parcel, read_reports, request, rows
 
 requests = pytest.importorskip("requests")
 ship_with_tasks(__name__)
@@ -27,7 +28,10 @@ TWO_SHOPS = {"shop_list": [("demo,other",)], "shops": [("demo", "d,secret,Demo,D
 
 
 class FakeMarketplace(requests.adapters.BaseAdapter):
-    """Leaves a file in ``seen`` for every call, since the calls come from several processes."""
+    """Leaves a file in ``seen`` for every call, since the calls come from several processes.
+
+    A subject's fault is an exception to raise, or the statuses with which to answer its first calls.
+    """
 
     def __init__(self, seen, faults):
         self.seen, self.faults, self.connection = seen, faults, uuid.uuid4().hex
@@ -35,10 +39,12 @@ class FakeMarketplace(requests.adapters.BaseAdapter):
     def send(self, call, **_):
         if call.url == LOGIN:
             client, secret = base64.b64decode(call.headers["Authorization"].split()[1]).decode().split(":")
-            return self.answer(200, access_token=f"{client}-{uuid.uuid4()}") if secret == "secret" else self.answer(401)
+            return self.answer(200, access_token=f"{client}-{uuid.uuid4()}") if secret == "secret" else self.answer(200)
         subject = json.loads(call.body)["orderItems"][0]["orderItemId"] if call.body else call.url.rpartition("/")[2]
-        if subject in self.faults:
-            raise self.faults[subject]
+        if isinstance(fault := self.faults.get(subject), type):
+            raise fault
+        if fault:
+            return self.answer(fault.pop(0))
         started = time.monotonic()
         time.sleep(0.002)
         seen = {"subject": subject, "connection": self.connection, "span": [started, time.monotonic()], **call.headers}
@@ -67,7 +73,7 @@ class FakeClock:
         self.seconds += seconds
 
 
-def fake_session(seen, faults):
+def fake_session(seen, faults, shop_key):
     session = requests.Session()
     session.mount("https://", FakeMarketplace(seen, faults))
     return session
@@ -93,10 +99,10 @@ def test_a_stopped_delivery_resumes_and_never_overlaps_within_an_order(spark, tm
     queued = site.workspace.outbox.requests.read()
 
     # With a single lane, the stop cannot cut off another task in the middle of a call.
-    stopping = Sender(site.inputs(), marketplace(tmp_path, i1x90=MemoryError), f"{tmp_path}/sender", connections=1)
+    stopping = Sender(site.inputs(), marketplace(tmp_path, i1x90=MemoryError), f"{tmp_path}/sender")
     with pytest.raises(PythonException):
         stopping.deliver(queued.where("order_number < 3"), 1)
-    sender = Sender(site.inputs(), marketplace(tmp_path), f"{tmp_path}/sender")
+    sender = Sender(site.inputs(), marketplace(tmp_path), f"{tmp_path}/sender", requests_per_lane=3)
     assert sender.deliver(queued.where("order_number < 3"), 1).count() == 130 + 4
     assert sender.deliver(queued, 2).count() == 6 * 4
 
@@ -114,16 +120,52 @@ def test_polling_waits_uses_six_connections_and_logs_failures(spark, tmp_path):
     inputs = Site(spark, tmp_path, submit_responses=log, **TWO_SHOPS).inputs()
     sender = Sender(inputs, marketplace(tmp_path, p7=requests.ConnectionError), f"{tmp_path}/sender")
     answers = sender.poll(processes(inputs.requests), 1)
-    expected = [("p", 401), *((f"p{n}", None if n == 7 else 200) for n in range(60))]
+    expected = [("p", None), *((f"p{n}", None if n == 7 else 200) for n in range(60))]
     assert rows(answers, "process_status_id", "http_status") == sorted(expected)
     asked = dict(rows(answers, "process_status_id", "asked_at"))
     assert all(at(seconds=n + 30) <= asked[f"p{n}"] <= at(seconds=59 + 30) for n in range(60))
     assert len({call["connection"] for call in calls_seen(tmp_path)}) == 6
 
 
+def test_every_offered_call_is_logged_as_made_or_with_the_reason_why_not(spark, tmp_path):
+    log = [request(n, "i", process) for n, process in enumerate(["expired", "refused", "../a b?", ".."])]
+    log += [request(8, "i", "tokenless", shop="other"), request(9, "i", "stranger", shop="unknown")]
+    inputs = Site(spark, tmp_path, submit_responses=log, **TWO_SHOPS).inputs()
+    sender = Sender(inputs, marketplace(tmp_path, expired=[401], refused=[401] * 3), f"{tmp_path}/sender")
+    assert rows(sender.poll(processes(inputs.requests), 1), "process_status_id", "http_status", "not_sent") == [
+        ("..", None, "unusable_id"),
+        ("../a b?", 200, None),
+        ("expired", 200, None),
+        ("refused", 401, None),
+        ("stranger", None, "no_credentials"),
+        ("tokenless", None, "no_token"),
+    ]
+    assert rows(sender.log(STATUS).where("retried"), "process_status_id") == [("expired",), ("refused",)]
+    assert {call["subject"] for call in calls_seen(tmp_path)} == {"..%2Fa%20b%3F", "expired"}
+
+
+def test_too_many_requests_slow_the_lane_until_answers_are_good_again(tmp_path):
+    fake, times = marketplace(tmp_path, p=[429] * 3), []
+    connection = ShopConnection(fake, "demo", ("d", "secret"), connect_seconds=1)
+    for _ in range(6):
+        connection.wait(0)
+        times.append(fake.clock())
+        connection.call("GET", "/p", None)
+    assert [later - earlier for earlier, later in pairwise(times)] == [1, 2, 4, 2, 1]
+
+
+def test_the_stream_sends_and_audits_under_a_chosen_prefix(spark, tmp_path):
+    site = Site(spark, tmp_path, order_headers=[header("1")], order_lines=[line("1", "a")], **TWO_SHOPS)
+    site.land("a.csv", export_text("01;1;1234AB"))
+    confirm_arrivals(site.inputs, site.folder, site.workspace, marketplace(tmp_path), lambda: NOON, "shipped_")
+    reports = read_reports(tmp_path / "workspace/reports")
+    assert reports["shipped_Demo_Mon Feb  2 12-00-00 2026.csv"][1:] == [["a", "SUCCESS", "1", "a", "01"]]
+    assert site.files("import") == []
+
+
 def test_the_token_is_renewed_when_it_is_old(tmp_path):
     fake = marketplace(tmp_path)
-    connection = ShopConnection(fake, ("d", "secret"), connect_seconds=1)
+    connection = ShopConnection(fake, "demo", ("d", "secret"), connect_seconds=1)
     for pause in (0, 219, 1):
         fake.sleep(pause)
         connection.call("GET", "/p", None)
