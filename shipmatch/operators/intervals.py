@@ -1,14 +1,31 @@
-"""Aggregating over overlapping intervals without listing the overlapping pairs."""
+"""Joining and aggregating intervals without listing the pairs that do not overlap, or even those that do."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shipmatch.operators.joins import stacked
 from shipmatch.operators.sequences import accumulate, sliced
 from shipmatch.scratch import checkpointed
 
 
+def containing_spans(points: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pair each distinct point with the distinct spans of its keys for which ``start <= moment < end``.
+
+    Numbered by time, the points inside a span form a range, so only pairs of the result are ever made.
+    """
+    edges = spans.select(*keys, F.struct("*").alias("span"), F.explode(F.array("start", "end")).alias("moment"))
+    timeline = stacked(edges, points.select(*keys, F.struct("*").alias("point"), "moment"))
+    order, is_point = ["moment", "point", "span"], F.col("point").isNotNull()
+    slices = sliced(timeline, keys, order)
+    counted = checkpointed(accumulate(slices, keys, order, sums={"number": is_point.cast("long")}))
+    ranges = counted.where(~is_point).groupBy("span").agg(F.min("number").alias("low"), F.max("number").alias("high"))
+    inside = F.explode(F.sequence(F.col("low") + 1, "high")).alias("number")
+    wanted = ranges.where("low < high").select("span.*", inside)
+    return counted.where(is_point).select("point.*", "number").join(wanted, [*keys, "number"]).drop("number")
+
+
 def meeting_points(intervals: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
     """Send each interval ``[start, end)`` to a few points: its other columns, plus ``point`` and ``earlier``.
 

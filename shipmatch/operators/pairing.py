@@ -1,66 +1,102 @@
-"""One-to-one assignment, cheapest pair first.
+"""One-to-one assignment of parcels to the orders placed before them, closest in time first.
 
-The rule is sequential, but most of its decisions are local. Each pass cuts the pairs into slices and applies the
-rule inside every slice, as far as no pair of another slice could interfere. A pair that is the first choice of
-both its ends is always decided, so every pass makes progress.
+The rule is sequential, but most of its decisions are local. The rows of a key form a timeline, and timelines that
+share an order or a parcel form a cluster. Each pass cuts the clusters into slices of time and applies the rule
+inside every slice, as far as no row of another slice could interfere. Only the rows left in doubt go on.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipmatch.operators.joins import lacking, lookup, stacked
-from shipmatch.operators.selection import top_per_key
-from shipmatch.operators.sequences import SLICE, sliced
+from shipmatch.operators.closest_pairs import ORDER, PARCEL, Row, pair_closest
+from shipmatch.operators.components import component_roots
+from shipmatch.operators.joins import having, lookup, stacked
+from shipmatch.operators.sequences import numbered
 from shipmatch.scratch import checkpointed
 from shipmatch.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+SLICE_ROWS = 200_000
+# One of the two is null in every row.
+ENDS = ("parcel_number", "order_number")
+PAIRS = "parcel_number string, order_number bigint, gap_seconds bigint"
+_NUMBER = {ORDER: "order_number", PARCEL: "parcel_number"}
+# The rank of a stand-in for whatever lies beyond a slice. It wins every tie.
+_OUTSIDE = -1
 
-def cheapest_first(pairs: DataFrame, left: str, right: str, cost: str, near: Sequence[str]) -> DataFrame:
-    """The pairs that result from going through all by cost, left and right id, taking each whose ends are free.
 
-    Pairs that are equal in the columns ``near`` are kept in one slice where possible. That only saves passes.
+def closest_first(parcels: DataFrame, orders: DataFrame, longest: int, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """The pairs that result from going through all by gap, parcel and order, taking each whose ends are free.
+
+    Both sides have a ``key``, a ``moment`` in microseconds and their number, which may have several rows. Two may
+    pair if they share a key and the parcel follows within ``longest``. Gaps count in whole seconds.
     """
-    order = [cost, left, right]
-    taken = []
-    remaining = sliced(pairs.select(*near, *order), near, [left, right])
-    while not taken or not remaining.isEmpty():
-        marked = _with_rivals_elsewhere(remaining, order, [left, right]).select(*order, "rivalled", SLICE)
-        taken.append(checkpointed(marked.groupBy(SLICE).applyInArrow(_decide, remaining.select(*order).schema)))
-        undecided = lacking(lacking(remaining, taken[-1], [left]), taken[-1], [right])
-        remaining = sliced(undecided, near, [left, right])
-    return stacked(*taken).select(left, right, cost)
-
-
-def _with_rivals_elsewhere(pairs: DataFrame, order: Sequence[str], ends: Sequence[str]) -> DataFrame:
-    """Mark as ``rivalled`` all pairs of an end from the first that lies outside the slice of its cheapest."""
-    # Copies of one pair in two slices must not wait for each other.
-    rank = F.struct(*order, SLICE)
-    marked = pairs.withColumn("rivalled", F.lit(False))
-    for end in ends:
-        cheapest = pairs.groupBy(end, SLICE).agg(F.min(rank).alias("limit"))
-        limits = top_per_key(cheapest, [end], ["limit"], 2, "place").where(F.col("place") == 2).select(end, "limit")
-        beyond = F.coalesce(rank >= F.col("limit"), F.lit(False))
-        marked = lookup(marked, limits, [end]).withColumn("rivalled", F.col("rivalled") | beyond).drop("limit")
-    return marked
-
-
-def _decide(pairs: pa.Table) -> pa.Table:
-    """The pairs of one slice that are certainly taken. A pair in doubt puts both of its ends in doubt."""
-    order = pairs.column_names[:3]
-    pairs = pairs.sort_by([(name, "ascending") for name in order])
-    used, in_doubt, taken = set(), set(), []
-    for at, (left, right, rivalled) in enumerate(zip(*(column.to_pylist() for column in pairs.columns[1:4]))):
-        ends = {("left", left), ("right", right)}
-        if ends & used:
-            continue
-        if rivalled or ends & in_doubt:
-            in_doubt |= ends
-        else:
-            used |= ends
-            taken.append(at)
-    return pairs.select(order).take(pa.array(taken, pa.int64()))
+
+    def decide(slices: pa.Table) -> pa.Table:
+        kinds = {"parcel_number": pa.string(), "order_number": pa.int64(), "gap_seconds": pa.int64()}
+        return pa.Table.from_pylist(_decide(slices.to_pylist(), longest), pa.schema(kinds))
+
+    rows, taken = _with_clusters(stacked(parcels, orders)), []
+    count = rows.count()
+    while count or not taken:
+        buckets = max(rows.sparkSession.sparkContext.defaultParallelism, 4 * count // slice_rows)
+        slices = _sliced(rows, slice_rows).withColumn("bucket", F.pmod(F.xxhash64("cluster", "slice"), buckets))
+        decided = checkpointed(slices.groupBy("bucket").applyInArrow(decide, PAIRS))
+        taken.append(decided.dropna())
+        rows = checkpointed(having(rows, decided.where("gap_seconds IS NULL"), ENDS))
+        before, count = count, rows.count()
+        # If every decision hangs on the edge of a slice, the edges have to move.
+        slice_rows += 0 if count < before else slice_rows // 2 + 1
+    return stacked(*taken)
+
+
+def _with_clusters(rows: DataFrame) -> DataFrame:
+    """Keys whose hashes collide only share a cluster needlessly."""
+    rows = checkpointed(rows.select(*ENDS, "key", "moment").distinct().withColumn("node", F.xxhash64("key")))
+    firsts = rows.groupBy(*ENDS).agg(F.min("node").alias("parent"))
+    roots = component_roots(lookup(rows, firsts, ENDS).where("node != parent"))
+    return checkpointed(lookup(rows, roots, ["node"]).withColumn("cluster", F.coalesce("root", "node")))
+
+
+def _sliced(rows: DataFrame, slice_rows: int) -> DataFrame:
+    placed = numbered(rows, ["cluster"], ["moment", *ENDS, "key"], "place")
+    placed = checkpointed(placed.withColumn("slice", F.expr(f"(place - 1) div {slice_rows}")))
+    lasts = placed.groupBy("cluster").agg(F.max("slice").alias("last_slice"))
+    spread = placed.groupBy(*ENDS).agg((F.min("slice") < F.max("slice")).alias("is_spread"))
+    return lookup(lookup(placed, lasts, ["cluster"]), spread, ENDS)
+
+
+def _lay_out(rows: list[dict], ranks: dict) -> tuple[list[Row], list[Row], set[tuple[int, int]]]:
+    """The orders and parcels of all timelines, which follow each other far apart, and the ends in doubt."""
+    moments = defaultdict(list)
+    for row in rows:
+        moments[row["cluster"], row["slice"]].append(row["moment"])
+    edges = {part: {ORDER: min(own), PARCEL: max(own)} for part, own in moments.items()}
+    origins, sides, doubtful = {}, {ORDER: set(), PARCEL: set()}, set()
+    for row in rows:
+        origin = origins.setdefault((str(row["key"]), row["slice"]), len(origins) << 66)
+        side, other = (ORDER, PARCEL) if row["parcel_number"] is None else (PARCEL, ORDER)
+        rank = ranks[row[_NUMBER[side]]]
+        sides[side].add((origin + row["moment"], rank))
+        if row["is_spread"]:
+            doubtful.add((side, rank))
+        # Earlier slices may hold an order for a parcel, and later ones a parcel for an order.
+        if row["slice"] != (0 if side == PARCEL else row["last_slice"]):
+            sides[other].add((origin + edges[row["cluster"], row["slice"]][other], _OUTSIDE))
+            doubtful.add((other, _OUTSIDE))
+    return sorted(sides[ORDER]), sorted(sides[PARCEL]), doubtful
+
+
+def _decide(rows: list[dict], longest: int) -> list[dict]:
+    """The certain pairs of some slices and, without a gap or a partner, the orders and parcels in doubt."""
+    numbers = {side: sorted({row[name] for row in rows} - {None}) for side, name in _NUMBER.items()}
+    ranks = {number: rank for own in numbers.values() for rank, number in enumerate(own)}
+    taken, doubtful = pair_closest(*_lay_out(rows, ranks), longest)
+    return [
+        {"parcel_number": numbers[PARCEL][parcel], "order_number": numbers[ORDER][order], "gap_seconds": gap}
+        for gap, parcel, order in taken
+    ] + [{_NUMBER[side]: numbers[side][rank]} for side, rank in doubtful if rank != _OUTSIDE]

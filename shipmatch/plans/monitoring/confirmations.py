@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipmatch.functions.times import MILLISECOND, micros
+from shipmatch.functions.times import LARGEST_LONG, MILLISECOND, micros
 from shipmatch.operators.calls import PROCESS, SUCCESS, processes
-from shipmatch.operators.intervals import meeting_points
-from shipmatch.operators.joins import having, lookup
+from shipmatch.operators.intervals import containing_spans, meeting_points
+from shipmatch.operators.joins import flagged, having, lookup, stacked
 from shipmatch.operators.matching import ITEM, ITEM_ID
 from shipmatch.operators.orders import DELETE, numbered_orders
 from shipmatch.operators.sequences import as_of
 from shipmatch.plans.inputs import Inputs
+from shipmatch.scratch import checkpointed
+
+# Up to so many orders of one item are each asked about its every request.
+FEW_ORDERS = 8
 
 
 def orders_ready_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,34 +58,56 @@ def status_entity_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.dropna(subset="problem").distinct()
 
 
+def _venues(listings: DataFrame, flights: DataFrame) -> DataFrame:
+    """Where the requests for each item have to be, so that those of any two items of an order meet.
+
+    An order's most requested item is its host, and stays in a ``venue`` of its own however many orders list it.
+    The order's other items come there as guests, who ignore each other, and meet each other in the order's venue.
+    """
+    weighed = checkpointed(listings.join(flights.groupBy(ITEM_ID).count(), ITEM_ID))
+    hosts = weighed.groupBy("order_number").agg(F.max(F.struct("count", ITEM_ID))[ITEM_ID].alias("host"))
+    shared = weighed.groupBy(ITEM_ID).agg(F.when(F.count("*") > 1, F.col(ITEM_ID)).alias("shared_item"))
+    placed = lookup(lookup(weighed, hosts, ["order_number"]), shared, [ITEM_ID])
+    is_guest = F.col("host") != F.col(ITEM_ID)
+    at_host = F.struct(F.concat(F.lit("item "), "host").alias("venue"), is_guest.alias("is_guest"))
+    at_order = F.struct(F.concat(F.lit("order "), "order_number").alias("venue"), F.lit(False).alias("is_guest"))
+    visits = F.inline(F.array_compact(F.array(at_host, F.when(is_guest, at_order))))
+    return placed.select(ITEM_ID, "shared_item", visits).distinct()
+
+
 def same_order_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that were in flight together with another for the same order, which the marketplace cannot handle."""
     inputs = Inputs(spark, data_dir)
-    request, order = ["request_id", "shop_key", "run_id", ITEM_ID], ["shop_key", "order_number"]
+    request, venue = ["request_id", "shop_key", "run_id", ITEM_ID], ["shop_key", "venue"]
     listings = numbered_orders(inputs.lines).select(ITEM_ID, "order_number").dropna().distinct()
-    shared = listings.groupBy(ITEM_ID).count().where(F.col("count") > 1)
-    listings = lookup(listings, shared.select(ITEM_ID, F.col(ITEM_ID).alias("shared_item")), [ITEM_ID])
 
     start = micros("sent_at")
     end = start + F.col("elapsed_ms").cast("long") * MILLISECOND
     timed = inputs.table("submit_responses").where(F.col("elapsed_ms") > 0)
-    flights = timed.select(*request, start.alias("start"), end.alias("end")).distinct().join(listings, ITEM_ID)
+    flights = timed.select(*request, start.alias("start"), end.alias("end")).distinct()
 
-    points = meeting_points(flights, order, "request_id")
-    opposite = points.groupBy(*order, "point", (~F.col("earlier")).alias("earlier"), "shared_item")
+    points = meeting_points(checkpointed(flights.join(_venues(listings, timed), ITEM_ID)), venue, "request_id")
+    sides = (~F.col("earlier")).alias("earlier"), F.col("is_guest").alias("meets_guest")
+    opposite = points.groupBy(*venue, "point", *sides, "shared_item")
     opposite = opposite.agg(F.count("*").alias("clashes"), F.min("request_id").alias("first_clash_id"))
-    met = points.drop("shared_item").join(opposite, [*order, "point", "earlier"])
+    meets_guest = F.explode(F.when(F.col("is_guest"), F.lit([False])).otherwise(F.lit([False, True])))
+    asking = points.drop("shared_item").withColumn("meets_guest", meets_guest)
+    met = asking.join(opposite, [*venue, "point", "earlier", "meets_guest"])
 
-    # The requests for an item that several orders list are met again in each of them, and must count once.
+    # The requests for an item that several orders list may be met in several venues, and must count once.
     first = F.min("first_clash_id").alias("first_clash_id")
-    per_order = met.groupBy(*request, "shared_item", "order_number").agg(F.sum("clashes").alias("clashes"), first)
+    per_venue = met.groupBy(*request, "shared_item", "venue").agg(F.sum("clashes").alias("clashes"), first)
     counted_once = F.when(F.col("shared_item").isNull(), F.sum("clashes")).otherwise(F.max("clashes"))
-    per_item = per_order.groupBy(*request, "shared_item").agg(counted_once.alias("clashes"), first)
+    per_item = per_venue.groupBy(*request, "shared_item").agg(counted_once.alias("clashes"), first)
     return per_item.groupBy(*request).agg(F.sum("clashes").alias("clash_count"), first)
 
 
 def closed_order_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted requests whose order, by the change feed, had been closed or deleted when they were sent."""
+    """Accepted requests whose order, by the change feed, had been closed or deleted when they were sent.
+
+    A request asks for the change in force of each order that lists its item. For an item under many orders it is
+    the other way round: each span of time in which one of them was closed fetches just the requests inside it.
+    """
     inputs = Inputs(spark, data_dir)
     state = F.when(F.col("change_kind") == DELETE, "deleted").when(~F.col("active_order").eqNullSafe(True), "closed")
     changes = inputs.table("order_changes").where(F.col("orderid").isNotNull())
@@ -89,9 +115,26 @@ def closed_order_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
         "orderid", micros("changed_at").alias("moment"), "change_id", "changed_at", state.alias("order_state")
     )
     ever_closed = having(inputs.lines, changes.dropna(subset="order_state"), ["orderid"])
+    listings = ever_closed.select("orderid", ITEM_ID).dropna().distinct()
+    widespread = listings.groupBy(ITEM_ID).count().where(F.col("count") > FEW_ORDERS)
+    listings = checkpointed(flagged(listings, widespread, [ITEM_ID], "widespread"))
     accepted = inputs.requests.where("accepted").select("request_id", *ITEM, "sent_at").distinct()
-    probes = accepted.join(ever_closed.select("orderid", ITEM_ID).distinct(), ITEM_ID)
-    in_force = as_of(probes.withColumn("moment", micros("sent_at")), changes, ["orderid"])
-    return in_force.where(F.col("event.order_state").isNotNull()).select(
+    accepted = checkpointed(having(accepted, listings, [ITEM_ID]).withColumn("moment", micros("sent_at")))
+
+    found = as_of(accepted.join(listings.where("NOT widespread"), ITEM_ID), changes, ["orderid"])
+    if not (many := listings.where("widespread")).isEmpty():
+        spans = _closed_spans(having(changes, many, ["orderid"])).join(many, "orderid")
+        found = stacked(found, containing_spans(having(accepted, many, [ITEM_ID]), spans, [ITEM_ID]))
+    return found.where(F.col("event.order_state").isNotNull()).select(
         "request_id", "orderid", *ITEM, "sent_at", "event.change_id", "event.changed_at", "event.order_state"
     )
+
+
+def _closed_spans(changes: DataFrame) -> DataFrame:
+    """Each closing change as an ``event``, from its ``start`` to the ``end`` at which the next replaces it."""
+    event = F.max(F.struct("moment", "change_id", "changed_at", "order_state")).alias("closing")
+    in_force = checkpointed(changes.groupBy("orderid", F.col("moment").alias("start")).agg(event))
+    closings = in_force.where("closing.order_state IS NOT NULL").withColumn("moment", -F.col("start") - 1)
+    ended = as_of(closings, in_force.select("orderid", (-F.col("start")).alias("moment")), ["orderid"])
+    end = F.coalesce(-F.col("event.moment"), F.lit(LARGEST_LONG))
+    return ended.select("orderid", "start", end.alias("end"), F.col("closing").alias("event"))

@@ -9,7 +9,7 @@ from shipmatch.functions.times import DAY, SECOND, micros, whole
 from shipmatch.operators.joins import flagged, having, lacking, lookup
 from shipmatch.operators.matching import RECORD, referenced
 from shipmatch.operators.orders import FIRST_NAME, PLACED, SURNAME
-from shipmatch.operators.pairing import cheapest_first
+from shipmatch.operators.pairing import closest_first
 from shipmatch.operators.selection import first_per_key
 from shipmatch.operators.sequences import as_of
 from shipmatch.operators.similarity import contained_names, near_names
@@ -78,18 +78,16 @@ def leftover_parcel_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     records = inputs.parcels.dropna(subset="parcel_number")
     explained = F.col("order_number").isNotNull() | is_return("parcel_reference1")
     parcels = lacking(records.where(~explained), records.where(explained), ["parcel_number"])
-    label, landed = F.lower("recipient_name").alias("label"), micros("landed_at").alias("landed")
+    label, landed = F.lower("recipient_name").alias("label"), micros("landed_at").alias("moment")
     parcels = checkpointed(parcels.select("parcel_number", "postcode", label, landed).dropna().distinct())
 
     orders = lacking(inputs.recipients, referenced(inputs.parcels), ["order_number"]).where(F.col(SURNAME) != "")
-    name, placed = F.lower(SURNAME).alias("name"), micros(PLACED).alias("placed")
+    name, placed = F.lower(SURNAME).alias("name"), micros(PLACED).alias("moment")
     orders = checkpointed(orders.select("order_number", "postcode", name, placed).distinct())
 
     addressed = parcels.join(contained_names(parcels, orders, "postcode"), ["postcode", "label"])
-    delay = F.col("landed") - F.col("placed")
-    possible = addressed.join(orders, ["postcode", "name"]).where(delay.between(0, LONGEST_DISPATCH))
-    pairs = possible.withColumn("gap_seconds", whole(delay, SECOND))
-    return cheapest_first(pairs, "parcel_number", "order_number", "gap_seconds", near=["postcode", "name"])
+    key = F.struct("postcode", "name")
+    return closest_first(addressed.withColumn("key", key), orders.withColumn("key", key), LONGEST_DISPATCH)
 
 
 def _smallest_wins() -> Column:

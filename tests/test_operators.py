@@ -7,13 +7,15 @@ from itertools import combinations
 import duckdb
 from pyspark.sql import functions as F
 
+from shipmatch.functions.times import SECOND
+from shipmatch.operators.closest_pairs import pair_closest
 from shipmatch.operators.components import component_roots
 from shipmatch.operators.intervals import meeting_points
 from shipmatch.operators.overlap import overlapping_sets
-from shipmatch.operators.pairing import cheapest_first
+from shipmatch.operators.pairing import closest_first
 from shipmatch.operators.sequences import as_of, batches
 from shipmatch.operators.similarity import contained_names, near_names, with_one_edit
-from tests.support import rows
+from tests.support import rows, shuffled_rows
 
 
 def test_batches_are_full_until_the_last_and_flatten_back(spark):
@@ -101,14 +103,46 @@ def test_no_contained_name_is_missed(spark):
     assert rows(contained_names(*frames, "key")) == [(key, label, name) for key, label, name in pairs if name in label]
 
 
-def test_cheapest_first_equals_the_sequential_rule(spark):
+def pair_one_by_one(parcels, orders, longest):
+    """The sequential rule on rows of a key, a moment and a number."""
+    possible = [
+        ((landed - placed) // SECOND, parcel, order)
+        for key, landed, parcel in parcels
+        for other_key, placed, order in orders
+        if key == other_key and 0 <= landed - placed <= longest
+    ]
+    taken = []
+    for gap, parcel, order in sorted(possible):
+        if all(parcel != pair[0] and order != pair[1] for pair in taken):
+            taken.append((parcel, order, gap))
+    return sorted(taken)
+
+
+def test_one_slice_is_paired_like_the_sequential_rule():
     chance = random.Random(8)
-    tangled = [(chance.randrange(3), chance.randrange(9), *chance.choices(range(40), k=2)) for _ in range(200)]
-    tangled += [(near, 0, 99, 99) for near in (0, 4)]
-    chain = [(3, step, 100 + step // 2, 100 + (step + 1) // 2) for step in range(200)]
-    expected = {}
-    for _, left, right in sorted(pair[1:] for pair in tangled + chain):
-        if left not in expected and right not in expected.values():
-            expected[left] = right
-    frame = spark.createDataFrame(tangled + chain, "near int, cost int, left int, right int")
-    assert rows(cheapest_first(frame, "left", "right", "cost", ["near"]), "left", "right") == sorted(expected.items())
+    for _ in range(1500):
+        spread, longest = chance.choice([2, 9, 40]), chance.randrange(12) * SECOND // 4
+        parcels, orders = (
+            sorted({(0, chance.randrange(spread) * SECOND // 4, chance.randrange(12)) for _ in range(size)})
+            for size in chance.choices(range(14), k=2)
+        )
+        taken, _ = pair_closest([row[1:] for row in orders], [row[1:] for row in parcels], [], longest)
+        assert sorted((parcel, order, gap) for gap, parcel, order in taken) == pair_one_by_one(parcels, orders, longest)
+
+
+def test_slicing_the_timelines_changes_no_pair(spark):
+    chance = random.Random(9)
+    drawn = [(chance.choice("aaab"), chance.randrange(400) * SECOND // 3, chance.randrange(900)) for _ in range(360)]
+    parcels, orders = [(key, moment, str(number)) for key, moment, number in drawn[:180]], drawn[180:]
+    parcel_rows = spark.createDataFrame(parcels, "key string, moment bigint, parcel_number string")
+    order_rows = spark.createDataFrame(orders, "key string, moment bigint, order_number bigint")
+    paired = closest_first(parcel_rows, order_rows, 20 * SECOND, slice_rows=100)
+    assert rows(paired) == pair_one_by_one(parcels, orders, 20 * SECOND)
+
+
+def test_a_hot_key_is_paired_without_forming_all_pairs(spark):
+    count, found = 50_000, []
+    orders = spark.range(count).selectExpr("0 AS key", f"-id * {SECOND} AS moment", "id AS order_number")
+    parcels = spark.range(count).selectExpr("0 AS key", f"id * {SECOND} AS moment", "string(id) AS parcel_number")
+    assert shuffled_rows(spark, lambda: found.extend(closest_first(parcels, orders, 2**50).collect())) < 60 * count
+    assert sorted(found) == sorted((str(n), n, 2 * n) for n in range(count))
