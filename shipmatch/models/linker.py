@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmatch.functions.text import clean_name, clean_postcode
-from shipmatch.functions.times import DAY, HOUR, micros, whole
+from shipmatch.functions.times import DAY, HOUR, micros
 from shipmatch.models.fitting import band, fit_classifier, is_held_out, stored, with_probability
-from shipmatch.operators.joins import flagged
+from shipmatch.operators.joins import flagged, lookup, stacked
 from shipmatch.operators.matching import RECORD
 from shipmatch.operators.orders import FIRST_NAME, PLACED, SURNAME, numbered_orders
 from shipmatch.operators.selection import first_per_key
+from shipmatch.operators.sequences import as_of
 from shipmatch.plans.inputs import Inputs
 from shipmatch.scratch import checkpointed, scratch_folder
 from shipmatch.sources.folders import Folder
@@ -22,8 +23,9 @@ CLUES = (
     ("initial", "last"),
     ("postcode",),
 )
-EARLIEST_LANDING, LATEST_LANDING = -3 * DAY, 16 * DAY
-DELAY_HOURS = (-24, 0, 6, 12, 24, 36, 48, 72, 120, 192)
+# Where to look for a clue's orders: back from the landing and from a day before it, and forward from the landing.
+LOOKS = ((1, 0), (1, DAY), (-1, 0))
+DELAY_HOURS = (-72, -24, 0, 6, 12, 24, 36, 48, 72, 120, 192, 384)
 FEATURES = ("clues", "crowd", "delay")
 
 
@@ -72,22 +74,32 @@ def _with_clues(rows: DataFrame) -> DataFrame:
 
 
 def _candidates(parcels: DataFrame, lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The orders that share a clue with each parcel around its time, with ``FEATURES``.
+    """Each parcel's neighbours in time, however far away, among the orders of each of its clues, with ``FEATURES``.
 
-    A clue cannot tell apart the orders of one day that share it. They count as one candidate, the highest
-    number, which the size of their ``crowd`` makes less likely. So a depot's parcel meets one order per day.
+    What a delay is worth is left to the model, and so is the ``crowd`` of all orders with the clue. Orders that
+    share a clue and their very time, or both have none, are the same to it, and the highest number stands for them.
     """
     times = headers.groupBy("orderid").agg(micros(F.min(PLACED)).alias("placed"))
     name = F.concat_ws(" ", FIRST_NAME, SURNAME).alias("name")
     orders = lines.select("orderid", "order_number", "postcode", name).distinct().join(times, "orderid", "left")
-    crowds = _with_clues(orders).groupBy("clue", whole(F.col("placed"), DAY).alias("day")).agg(
-        F.max("order_number").alias("order_number"), F.max("placed").alias("placed"), F.count("*").alias("crowd")
+    alike = F.max("order_number").alias("order_number"), F.count("*").alias("alike")
+    orders = checkpointed(_with_clues(orders).groupBy("clue", "placed").agg(*alike))
+    undated = F.max(F.when(F.col("placed").isNull(), F.col("order_number"))).alias("undated")
+    crowds = orders.groupBy("clue").agg(F.sum("alike").alias("crowd"), undated)
+    probes = checkpointed(lookup(_with_clues(parcels).drop("postcode", "name"), crowds, ["clue"], "inner"))
+
+    direction = F.col("direction")
+    looks = F.array(*(F.struct(F.lit(way), F.lit(ago).cast("long")) for way, ago in LOOKS))
+    looking = probes.select("*", F.inline(looks).alias("direction", "ago"))
+    events = orders.dropna().select("clue", "order_number", "placed", F.explode(F.lit([1, -1])).alias("direction"))
+    neighbours = as_of(
+        looking.withColumn("moment", direction * (F.col("landed") - F.col("ago"))),
+        events.withColumn("moment", direction * F.col("placed")),
+        ["clue", "direction"],
     )
-    delay = F.col("landed") - F.col("placed")
-    in_time = delay.isNull() | delay.between(EARLIEST_LANDING, LATEST_LANDING)
-    met = _with_clues(parcels).join(crowds, "clue").where(in_time)
-    return met.groupBy(*RECORD, "subset", "true_number", "order_number").agg(
+    met = stacked(neighbours.select(*probes.columns, "event.*"), probes.withColumn("order_number", F.col("undated")))
+    return met.dropna(subset="order_number").groupBy(*RECORD, "subset", "true_number", "order_number").agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("kind"))).alias("clues"),
-        band(F.min("crowd"), (2, 3, 6, 20)).alias("crowd"),
-        band(F.max(delay) / HOUR, DELAY_HOURS).alias("delay"),
+        band(F.min("crowd"), (2, 3, 6, 20, 100)).alias("crowd"),
+        band(F.max(F.col("landed") - F.col("placed")) / HOUR, DELAY_HOURS).alias("delay"),
     )

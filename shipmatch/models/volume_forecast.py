@@ -12,7 +12,7 @@ from shipmatch.scratch import checkpointed
 
 DEFAULT_FIRST_DAY = date(2026, 2, 23)
 WEEK = 7
-TREND_DAYS = 8 * WEEK
+TREND_HALF_LIFE_DAYS = 56
 SHARE_HALF_LIFE_DAYS = 28
 
 
@@ -20,7 +20,7 @@ def shop_volume_forecast(spark: SparkSession, data_dir: str, first_day: date = D
     """Each enabled shop's forecast and actual orders for the seven days from ``first_day``, from earlier orders only.
 
     A small shop's days are too noisy to show a weekly pattern or a trend. Both are therefore fitted to the
-    total of all shops, which is then divided by each shop's recent share.
+    total of all shops, which is then divided by each shop's share. All history counts, older days for less.
     """
     inputs = Inputs(spark, data_dir)
     day = F.col("day")
@@ -34,8 +34,7 @@ def shop_volume_forecast(spark: SparkSession, data_dir: str, first_day: date = D
     all_weight = history.agg(F.sum("weight")).scalar()
     shares = history.groupBy("shop_key").agg(F.sum("weight").alias("weight"))
     shares = shares.select("shop_key", F.try_divide("weight", all_weight).alias("share"))
-    recent_totals = history.where(day >= -TREND_DAYS).groupBy("day").agg(F.sum("actual_orders"))
-    totals = F.lit(forecast_week(dict(recent_totals.collect())))
+    totals = F.lit(forecast_week(history))
 
     days = inputs.shops.select("shop_key", F.posexplode(totals).alias("day", "total"))
     known = days.join(shares, "shop_key", "left").join(volumes, ["shop_key", "day"], "left").fillna(0)
@@ -47,15 +46,26 @@ def shop_volume_forecast(spark: SparkSession, data_dir: str, first_day: date = D
     )
 
 
-def forecast_week(totals: dict[int, int]) -> list[float]:
-    """Days 0 to 6 from the totals of days -1, -2 and so on: each weekday's mean, moved along one common trend."""
-    days = np.arange(min(totals, default=-1), 0)
-    volumes = np.array([totals.get(day, 0) for day in days], dtype=float)
+def forecast_week(history: DataFrame) -> list[float]:
+    """Days 0 to 6 from the ``actual_orders`` of each ``day`` before 0: each weekday's mean, moved along one trend.
+
+    Days are weighted by their age. Spark reduces a history of any length to one row per weekday.
+    """
+    day = F.col("day")
+    # Decimals add up to the same in any order, which keeps the forecast repeatable.
+    weighted = (F.col("actual_orders") * F.pow(2, day / TREND_HALF_LIFE_DAYS)).cast("decimal(27, 12)")
+    by_weekday = history.groupBy(F.pmod(day, WEEK)).agg(F.sum(weighted), F.sum(weighted * day), F.min(day)).collect()
+    volume, moment = np.zeros((2, WEEK))
+    for weekday, *sums, _ in by_weekday:
+        volume[weekday], moment[weekday] = sums
+
+    # Days without orders have no row, but they count.
+    days = np.arange(min((row[-1] for row in by_weekday), default=-1), 0)
+    weights, weekdays = 2 ** (days / TREND_HALF_LIFE_DAYS), days % WEEK
     if len(days) < WEEK:
-        return [float(volumes.mean())] * WEEK
-    weekdays = days % WEEK
-    level, middle = (np.bincount(weekdays, values) / np.bincount(weekdays) for values in (volumes, days))
-    offsets = days - middle[weekdays]
-    spread = (level[weekdays] * offsets**2).sum()
-    growth = (volumes * offsets).sum() / spread if spread else 0.0
+        return [float(volume.sum() / weights.sum())] * WEEK
+    exposure = np.bincount(weekdays, weights)
+    level, middle = volume / exposure, np.bincount(weekdays, weights * days) / exposure
+    spread = (level[weekdays] * weights * (days - middle[weekdays]) ** 2).sum()
+    growth = (moment - volume * middle).sum() / spread if len(days) > WEEK and spread else 0.0
     return np.maximum(0, level * (1 + growth * (np.arange(WEEK) - middle))).tolist()

@@ -10,7 +10,7 @@ from shipmatch.models.failure_risk import DEFAULT_CUTOFF, confirmation_failure_r
 from shipmatch.models.linker import parcel_order_linker
 from shipmatch.models.volume_forecast import forecast_week, shop_volume_forecast
 from tests.messy import messy_tables
-from tests.support import header, rows, run_sql, write_tables
+from tests.support import at, header, line, parcel, rows, run_sql, write_tables
 
 
 def test_the_linker_finds_most_held_out_orders(spark, sample_dir):
@@ -32,6 +32,21 @@ def test_held_out_references_do_not_influence_the_linker(spark, messy_dir, tmp_p
     assert held_out and rows(parcel_order_linker(spark, write_tables(tmp_path, **tables))) == linked
 
 
+def test_the_linker_considers_the_earlier_of_two_orders_of_a_day_and_one_long_ago(spark, tmp_path):
+    placed = {"1": at(hours=-11), "2": at(hours=9), "3": at(days=-40)}
+    teaching = [(str(number), f"{number}XX") for number in range(101, 200, 10)]
+    headers = [header(order + tail, at(hours=hours)) for order, _ in teaching for tail, hours in (("", -11), ("1", 9))]
+    data = write_tables(
+        tmp_path,
+        order_headers=[header(*order) for order in placed.items()] + headers,
+        order_lines=[line("1", "a"), line("2", "b"), line("3", "c", "9999ZZ", "Bo", "Vos")]
+        + [line(order + tail, "i", postcode, "X", postcode) for order, postcode in teaching for tail in ("", "1")],
+        parcels=[parcel("01", None, landed=at()), parcel("03", None, "9999ZZ", "Bo Vos")]
+        + [parcel("0", order, postcode, f"X {postcode}", landed=at()) for order, postcode in teaching],
+    )
+    assert rows(parcel_order_linker(spark, data), "source_row", "predicted_order_number") == [(1, 1), (2, 3)]
+
+
 def test_failure_risk_ranks_and_is_calibrated(spark, sample_dir):
     scored = confirmation_failure_risk(spark, sample_dir).dropna(subset="failed").toArrow().to_pandas()
     failures, successes = scored.risk[scored.failed].to_numpy(), scored.risk[~scored.failed].to_numpy()
@@ -74,12 +89,17 @@ def test_later_orders_do_not_influence_the_forecast(spark, messy_dir, tmp_path):
     assert {row[2:] for row in full if row[0] == "idle"} == {(0, 0.0)}
 
 
-def test_a_week_is_forecast_from_its_pattern_and_trend():
+def test_a_week_is_forecast_from_the_pattern_and_trend_of_all_history(spark):
     def volume(day):
         return (10 + day % 7) * (100 + day)
 
-    forecast = forecast_week({day: volume(day) for day in range(-28, 0)})
-    assert forecast == pytest.approx([volume(day) for day in range(7)], rel=0.01)
-    assert forecast_week({}) == [0.0] * 7
-    assert forecast_week({-2: 6}) == [3.0] * 7
-    assert min(forecast_week({-14: 1000})) == 0
+    def forecast(totals):
+        return forecast_week(spark.createDataFrame(list(totals.items()), "day int, actual_orders bigint"))
+
+    expected = pytest.approx([volume(day) for day in range(7)], rel=0.01)
+    assert forecast({day: volume(day) for day in range(-28, 0)}) == expected
+    assert forecast({}) == [0.0] * 7
+    assert forecast({-2: 6}) == pytest.approx([3.0] * 7, rel=0.01)
+    assert min(forecast({-14: 1000})) == 0
+    steady = dict.fromkeys(range(-140, 0), 50)
+    assert forecast(steady) == pytest.approx([50] * 7) != forecast(steady | {-98: 500})
