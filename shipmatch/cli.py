@@ -9,10 +9,12 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from shipmatch.catalog import reports
+from shipmatch.functions.payloads import REPORT_PREFIX
 from shipmatch.plans.confirmation.run import ConfirmationRun, ReplayRun
-from shipmatch.plans.confirmation.sender import RecordedAnswers, Sender
+from shipmatch.plans.confirmation.sender import REQUESTS_PER_LANE, RecordedAnswers, Sender
 from shipmatch.plans.confirmation.workspace import Workspace
 from shipmatch.plans.inputs import Inputs
+from shipmatch.plans.registers.call_archive import CallArchive
 from shipmatch.plans.registers.headers import update_header_snapshot
 from shipmatch.plans.registers.ledger import update_item_ledger
 from shipmatch.plans.registers.parcels import update_parcel_register
@@ -20,6 +22,7 @@ from shipmatch.session import build_session
 from shipmatch.sources.database import OrderDatabase
 from shipmatch.sources.import_folder import ImportFolder
 from shipmatch.sources.marketplace import Marketplace
+from shipmatch.streaming.arrivals import ExportIntake
 from shipmatch.streaming.confirmations import confirm_arrivals
 from shipmatch.streaming.jobs import STREAM_JOBS
 
@@ -36,9 +39,11 @@ def _parser() -> argparse.ArgumentParser:
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder with the input tables, as <name>.parquet")
 
-    site = argparse.ArgumentParser(add_help=False, parents=[data])
-    site.add_argument("--import-folder", required=True, help="folder in which the carrier's exports land")
-    site.add_argument("--workspace", required=True, help="folder for the outbox, reports, logs and retired files")
+    folders = argparse.ArgumentParser(add_help=False)
+    folders.add_argument("--import-folder", required=True, help="folder in which the carrier's exports land")
+    folders.add_argument("--workspace", required=True, help="folder for the outbox, reports, logs and retired files")
+
+    site = argparse.ArgumentParser(add_help=False, parents=[data, folders])
     site.add_argument("--database", type=Path, help="JSON file with the fields of OrderDatabase, to read orders there")
 
     numbered = argparse.ArgumentParser(add_help=False, parents=[site])
@@ -46,10 +51,15 @@ def _parser() -> argparse.ArgumentParser:
     numbered.add_argument("--strict", action="store_true", help="stop at faulty input instead of setting it aside")
     numbered.add_argument("--replay", action="store_true", help="match earlier runs' unmatched parcels, not new files")
 
-    sending = argparse.ArgumentParser(add_help=False, parents=[numbered])
-    sending.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="for report names")
+    reporting = argparse.ArgumentParser(add_help=False)
+    reporting.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="for report names")
+    reporting.add_argument("--report-prefix", default=REPORT_PREFIX, help="what report names begin with")
+    marketplace = {"nargs": 2, "metavar": ("API_URL", "TOKEN_URL"), "help": "send the requests there"}
+
+    sending = argparse.ArgumentParser(add_help=False, parents=[numbered, reporting])
+    sending.add_argument("--requests-per-lane", type=int, default=REQUESTS_PER_LANE, help="fewer give more connections")
     answers = sending.add_mutually_exclusive_group(required=True)
-    answers.add_argument("--marketplace", nargs=2, metavar=("API_URL", "TOKEN_URL"), help="send the requests there")
+    answers.add_argument("--marketplace", **marketplace)
     answers.add_argument("--recorded", action="store_true", help="send nothing and take the answers from the logs")
 
     parser = argparse.ArgumentParser(prog="shipmatch", description=__doc__)
@@ -63,7 +73,11 @@ def _parser() -> argparse.ArgumentParser:
     add(_run, sending)
     add(_resume, sending)
     add(_queue, numbered)
-    add(_watch, site)
+    add(_watch, site, reporting).add_argument("--marketplace", **marketplace)
+    add(_intake, folders)
+    compact = add(_compact)
+    compact.add_argument("--logs", required=True, help="folder with a subfolder of JSON files for each of the two logs")
+    compact.add_argument("--store", required=True, help="folder of the archive")
     stream = add(_stream, data)
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("--landing", required=True, help="folder in which the streamed tables' files arrive")
@@ -75,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     report = add(_report, data)
     report.add_argument("name", choices=reports(), metavar="NAME")
     report.add_argument("--result", help="new folder for the result as Parquet; without it the first rows are shown")
+    report.add_argument("--output", help="folder for the files or tables that the report keeps, if it keeps any")
     report.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an argument of the report")
     return parser
 
@@ -95,13 +110,14 @@ def _site(options: argparse.Namespace) -> tuple[ImportFolder, Workspace]:
 
 def _confirmation_run(options: argparse.Namespace) -> ConfirmationRun:
     run_type = ReplayRun if options.replay else ConfirmationRun
-    return run_type(_inputs(options), *_site(options), options.run_id, options.strict)
+    prefix = getattr(options, "report_prefix", REPORT_PREFIX)
+    return run_type(_inputs(options), *_site(options), options.run_id, options.strict, report_prefix=prefix)
 
 
 def _sender(run: ConfirmationRun, options: argparse.Namespace) -> Sender | RecordedAnswers:
     if options.recorded:
         return RecordedAnswers(run.inputs)
-    return Sender(run.inputs, Marketplace(*options.marketplace), f"{options.workspace}/sender")
+    return Sender(run.inputs, Marketplace(*options.marketplace), run.workspace.sender_path, options.requests_per_lane)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -122,8 +138,20 @@ def _queue(options: argparse.Namespace) -> None:
 
 
 def _watch(options: argparse.Namespace) -> None:
-    """like queue, as a stream that numbers its own runs and stops when it has caught up"""
-    confirm_arrivals(lambda: _inputs(options), *_site(options))
+    """like run, or without a marketplace like queue, as a stream that numbers its runs and stops once caught up"""
+    marketplace = Marketplace(*options.marketplace) if options.marketplace else None
+    read_inputs, run_time = lambda: _inputs(options), lambda: options.run_time
+    confirm_arrivals(read_inputs, *_site(options), marketplace, run_time, options.report_prefix)
+
+
+def _intake(options: argparse.Namespace) -> None:
+    """store the records of the exports that have arrived and free their names, without matching"""
+    ExportIntake(*_site(options)).catch_up()
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """fold landed log files into an archive by day"""
+    CallArchive(_session(), options.store).fold(options.logs)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -145,6 +173,8 @@ def _report(options: argparse.Namespace) -> None:
     """run one report"""
     report = reports()[options.name]
     given = dict(setting.split("=", 1) for setting in options.set)
+    if "output" in report.__annotations__ and not given.setdefault("output", options.output):
+        raise SystemExit(f"{options.name} keeps files or tables: name their folder with --output.")
     arguments = {name: PARSERS.get(report.__annotations__.get(name), str)(text) for name, text in given.items()}
     result = report(_session(), options.data, **arguments)
     if options.result:

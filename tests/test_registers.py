@@ -1,13 +1,16 @@
 """Stored tables give the same result however their input is divided, repeated or interrupted."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from shipmatch.definitions import definition
 from shipmatch.plans.inputs import Inputs
+from shipmatch.plans.registers.call_archive import CallArchive
 from shipmatch.plans.registers.headers import HeaderSnapshot
 from shipmatch.plans.registers.ledger import ItemLedger
 from shipmatch.plans.registers.parcels import ParcelRegister
 from shipmatch.plans.registers.waiting import early_parcel_replay
+from shipmatch.sources.call_logs import append_log
 from shipmatch.sources.store import KeyedTable, RunTable
 from tests.support import (
     Stopped,
@@ -32,6 +35,47 @@ def test_a_failed_write_leaves_the_earlier_run_in_place(spark, tmp_path):
     assert rows(table.read()) == rows(spark.read.parquet(str(tmp_path))) == [(0, 1), (1, 1)]
 
 
+def test_a_stop_between_the_two_renames_of_a_replacement_loses_nothing(spark, tmp_path, monkeypatch):
+    table = RunTable(spark, str(tmp_path), "id bigint")
+    table.write(spark.range(1), 1)
+    rename = table.folder.rename
+    monkeypatch.setattr(table.folder, "rename", lambda old, new: stop() if new == "run_id=1" else rename(old, new))
+    with pytest.raises(Stopped):
+        table.write(spark.range(5, 6), 1)
+    assert rows(RunTable(spark, str(tmp_path), "id bigint").read()) == [(5, 1)]
+
+
+def test_a_keyed_table_compacts_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shipmatch.sources.store.RUNS_BEFORE_COMPACTING", 3)
+    table = KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
+    for value in range(4):
+        table.upsert(spark.sql(f"SELECT {value % 2} AS key, {value} AS value"))
+    assert (table.snapshots.run_ids(), rows(table.read())) == ([3], [(0, 2), (1, 3)])
+
+
+def test_folding_logs_counts_each_file_once_and_leaves_other_days_alone(spark, tmp_path, monkeypatch):
+    def land(*entries):
+        log = Inputs(spark, write_tables(tmp_path / "data", submit_responses=entries)).table("submit_responses")
+        append_log(log, f"{tmp_path}/landing/submit_responses")
+
+    archive, empty_body = CallArchive(spark, f"{tmp_path}/archive"), (*request(1, "a")[:-1], "")
+    land(empty_body, empty_body, request(2, "b", sent=at(days=1)))
+    archive.fold(f"{tmp_path}/landing")
+    untouched = sorted(tmp_path.glob("archive/days/call_date=2026-02-03/*"))
+
+    land(empty_body, request(3, "c", sent=at(days=2, microseconds=7)))
+    publish = archive.days.publish
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(archive.days, "publish", lambda staged, day: publish(staged, day) or stop())
+        archive.fold(f"{tmp_path}/landing")
+    for _ in range(2):
+        archive.fold(f"{tmp_path}/landing")
+        found = rows(archive.read(), "call_id", "copies", "called_at", F.col("body") == "")
+        assert found == [(1, 3, at(), True), (2, 1, at(days=1), False), (3, 1, at(days=2, microseconds=7), False)]
+    assert sorted(tmp_path.glob("archive/days/call_date=2026-02-03/*")) == untouched
+    assert (len(list(tmp_path.glob("landing/**/*.json"))), len(list(tmp_path.glob("archive/**/*.json")))) == (0, 2)
+
+
 def test_compacting_changes_no_row(spark, tmp_path):
     schema = "key string, value int"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"])
