@@ -21,13 +21,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from shipmatch.scratch import checkpointed
 from shipmatch.sources.files import Files
 from shipmatch.sources.folders import Folder
-from shipmatch.workers import ship_with_tasks
+from shipmatch.workers import arrow_schema, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -139,7 +137,7 @@ def page_identity(headers: dict[str, str]) -> dict:
 
 def scan_archives(spark: SparkSession, path: str, describe: Callable[[Extent], dict | None], schema: str) -> DataFrame:
     """For the extents of a folder's ``*.warc.gz``, the ``file``, ``offset``, ``length`` and what ``describe`` gives."""
-    uri, fields = Folder(spark, path).uri, to_arrow_schema(StructType.fromDDL(schema))
+    uri, fields = Folder(spark, path).uri, arrow_schema(schema)
 
     def scan(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (name for batch in listing for name in batch["file"].to_pylist()):
