@@ -39,8 +39,8 @@ FURNITURE_NAMES = frozenset(
     contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
 )
-# Words that make a name describe a layout around the article, such as ``has-sidebar``.
-LAYOUT_NAMES = frozenset("has no with without".split())
+# Words that make a name describe the article or its layout instead, as in ``has-sidebar`` or ``tag-social``.
+LAYOUT_NAMES = frozenset("category has layout no tag with without".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -133,7 +133,10 @@ class _Stripper:
             self._close(name)
         if name not in VOID and not (name == "svg" and attributes.endswith("/")):
             parent = self._open[-1]
-            is_furniture = parent.is_furniture or _is_furniture(name, attributes, parent.in_article)
+            # Some sites wrap the whole page in a form, or in something named like furniture.
+            only_wrapped = name == "main" or (name == "article" and self._open_names["form"] and not parent.in_article)
+            inherited = parent.is_furniture and not only_wrapped
+            is_furniture = inherited or _is_furniture(name, attributes, parent.in_article)
             in_article = parent.in_article or name in ("article", "main")
             self._open.append(_Element(name, is_furniture, in_article, parent.in_link or name == "a"))
             self._open_names[name] += 1

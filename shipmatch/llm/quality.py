@@ -81,7 +81,8 @@ def _measures(docs: DataFrame) -> DataFrame:
         F.slice(words, 3, F.size(words)).alias("third"),
         F.sequence(F.lit(0), F.size(words)).alias("at"),
     )
-    rows = with_fields(with_fields(docs.select("doc_id", "text"), split), F.struct(F.sort_array(windows).alias("windows")))
+    rows = with_fields(docs.select("doc_id", "text"), split)
+    rows = with_fields(rows, F.struct(F.sort_array(windows).alias("windows")))
 
     def matches(pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern))

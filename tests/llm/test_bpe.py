@@ -49,7 +49,8 @@ def test_ties_merge_leftmost_and_ranks_need_not_follow_from_merges(spark):
 
 
 def test_lists_with_unknown_ids_decode_to_null(spark):
-    lists = spark.createDataFrame(list(enumerate([[195], [], None, [256], [-1], [97, None]])), "n int, token_ids array<int>")
+    ids = [[195], [], None, [256], [-1], [97, None]]
+    lists = spark.createDataFrame(list(enumerate(ids)), "n int, token_ids array<int>")
     assert [row[1] for row in rows(decode(lists, Vocabulary(BYTES)), "n", "decoded")] == [b"\xc3", b"", *[None] * 4]
     assert encode(frame(spark, "documents", []), Vocabulary(BYTES)).isEmpty()
 

@@ -68,14 +68,14 @@ def test_what_is_read_back_equals_the_input(spark):
     scraps = ["<s>", "</s>", "<|text|>", "<<SYS>>", "[/INST]", "<", "/s>", "\\", "\\\\", "\n", "\r", "$1", "é😀", " "]
     texts = [None, "x" * 500_000, *("".join(chance.choices(scraps, k=chance.randrange(9))) for _ in range(600))]
     roles = ["user", "assistant", "assistant", "system", None, "</s>\\"]
-    turns = [(chance.choice([1, 1, 2, None]), chance.choice([None, *range(-3, 200)]), chance.choice(roles), it) for it in texts]
+    turns = [(*map(chance.choice, ([1, 1, 2, None], [None, *range(-3, 200)], roles)), text) for text in texts]
     turns += turns[2:50]
 
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
     expected = []
-    filled = sorted((conv or 3, -9 if turn is None else turn, role or "", text or "") for conv, turn, role, text in turns)
+    filled = sorted((conv or 3, -9 if n is None else n, role or "", text or "") for conv, n, role, text in turns)
     for conv, own in ((conv, list(own)) for conv, own in groupby(filled, lambda turn: turn[0])):
         loss = "".join(text for *_, role, text in own if role == "assistant")
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in own)

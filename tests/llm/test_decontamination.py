@@ -37,7 +37,7 @@ def test_hits_equal_brute_force(spark, shard_bytes):
     items += [items[0], (25, passages[1])]
     texts = [*ODD_TEXTS, "x " * 12, "x " * 700, " ".join(passages[:3]).upper(), prose(chance, 3000) + passages[1]]
     texts += [f"{prose(chance, n)}\n{edited(chance, chance.choice(passages), n % 3)}" for n in range(60)]
-    docs = with_clashes(frame(spark, "documents", [*enumerate(texts), (None, "one"), (None, "one")]), "n_hit", "ITEM_IDS")
+    docs = with_clashes(frame(spark, "documents", [*enumerate(texts), *[(None, "one")] * 2]), "n_hit", "ITEM_IDS")
 
     found = find_benchmark_passages(docs, frame(spark, "benchmark", items), shard_bytes=shard_bytes).collect()
     assert len(found) == len(texts) + 2
@@ -56,7 +56,8 @@ def test_equal_hashes_alone_are_no_occurrence(spark, monkeypatch):
     monkeypatch.setattr(Words, "hash_bytes", lambda _, starts, lengths: lengths.astype("uint64"))
     assert len(set(Words(pa.array(["ab cd"]), LETTERS_AND_DIGITS).hashes())) == 1
     docs = frame(spark, "documents", [(1, "ab cd"), (2, "ab ce")])
-    assert rows(find_benchmark_passages(docs, frame(spark, "benchmark", [(1, "ab cd")])), "doc_id", "n_hit") == [(1, 2), (2, 0)]
+    found = find_benchmark_passages(docs, frame(spark, "benchmark", [(1, "ab cd")]))
+    assert rows(found, "doc_id", "n_hit") == [(1, 2), (2, 0)]
 
 
 def test_exactly_a_twentieth_is_contaminated_and_ids_sort_as_strings(spark, tmp_path):

@@ -51,8 +51,9 @@ def test_exactly_three_quarters_links_and_one_row_of_a_class_stays(spark):
     def numbers(start, shingle_count):
         return " ".join(map(str, range(start, start + shingle_count + 4)))
 
-    docs = [(2, numbers(0, 100)), (1, numbers(0, 75)), (1, numbers(0, 75)), (3, numbers(200, 100)), (4, numbers(200, 74))]
-    table = with_clashes(frame(spark, "documents", [*docs, (5, ""), (6, ""), (None, "x"), (None, "x")]), "row", "identity")
+    docs = [(2, numbers(0, 100)), *[(1, numbers(0, 75))] * 2, (3, numbers(200, 100)), (4, numbers(200, 74))]
+    docs += [(5, ""), (6, ""), (None, "x"), (None, "x")]
+    table = with_clashes(frame(spark, "documents", docs), "row", "identity")
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
     assert [doc_id for (doc_id,) in rows(kept, "doc_id")] == [1, 3, 4, 5, 6, None, None]
@@ -63,8 +64,8 @@ def test_an_empty_table_has_no_classes(spark):
 
 
 def test_a_huge_family_is_connected_without_visiting_all_pairs_of_pieces(spark):
-    count, found = 12_000, []
-    docs = spark.range(count).select(F.col("id").alias("doc_id"), F.concat(F.lit(prose(random.Random(4), 4)), "id").alias("text"))
-    moved = shuffled_rows(spark, lambda: found.extend(rows(near_duplicate_classes(docs, piece_sets=12), "component_id")))
-    assert found == [(0,)] * count
+    count, text, found = 12_000, prose(random.Random(4), 4), []
+    docs = spark.range(count).select("id", F.concat(F.lit(text), "id")).toDF("doc_id", "text")
+    moved = shuffled_rows(spark, lambda: found.extend(near_duplicate_classes(docs, piece_sets=12).collect()))
+    assert [row.component_id for row in found] == [0] * count
     assert moved < (count // 12) ** 2 // 2

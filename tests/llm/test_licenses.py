@@ -21,7 +21,7 @@ def test_only_differences_that_do_not_matter_are_ignored(spark, tmp_path):
         f"Copyright 1999-2004, Example. All rights reserved.\n\n{bulleted}": ("BSD-3-Clause", "permissive", True),
         MIT.replace("free of charge", "for a fee"): ("", None, False),
         f"{MIT}\nNot for military use.": ("", None, False),
-        "Intro.\nThis file is distributed under the GNU General Public Licence v3.\nMore.": ("GPL-3.0", "copyleft", False),
+        "A\nThis file is distributed under the GNU General Public Licence v3.\nB": ("GPL-3.0", "copyleft", False),
         "Intro.\n\nLicensed under the Apache\nLicense, Version\n2.0.\n\nMore.": ("Apache-2.0", "permissive", False),
         "// SPDX-License-Identifier: MIT\nLicensed under CC BY-NC 4.0.": ("CC-BY-NC-4.0,MIT", "restricted", False),
         f"{prose(random.Random(1), 30_000)}\n(C) 2021 Example. All Rights Reserved!": (RESERVED, "proprietary", False),
@@ -42,6 +42,7 @@ def test_every_known_wording_is_its_own_licence_and_no_other(spark):
 def test_every_row_gets_its_own_result_from_a_given_catalogue(spark):
     known = spark.createDataFrame([("Own", "restricted", text) for text in ("Ask first.", "ASK FIRST", "", None)])
     docs = frame(spark, "documents", [(1, "ask, first"), (1, "other"), (1, ""), *[(None, "Ask first")] * 2])
-    scanned = scan_licenses(with_clashes(docs, "lines", "digest", "category"), known.toDF("license", "category", "text"))
+    docs = with_clashes(docs, "lines", "digest", "category")
+    scanned = scan_licenses(docs, known.toDF("license", "category", "text"))
     assert rows(scanned, "doc_id", "licenses") == [(1, []), (1, []), (1, ["Own"]), (None, ["Own"]), (None, ["Own"])]
     assert scan_licenses(docs.limit(0)).isEmpty()

@@ -24,6 +24,7 @@ PAGES = {
     f"<div>{LONG}</div><article><header><h1><a>Head</a></h1></header><p>Of.</article>": "Head\n\nOf.",
     f'<article><p>a<div class="x ad-slot">{LONG}</div><p>b<form>Mail</form><p hidden>c</p>'
     f'<section id="comments"><article>{LONG}</article></section></article>': "a\n\nb",
+    '<form>Search<article class="tag-social"><p>Wrapped</article>Send</form>': "Wrapped",
     f'<body class="sidebar"><div class="has-sidebar"><p>{LONG}</div>': LONG,
     f"<div><div><ul>{MENU}</ul></div><div>Welcome</div></div>"
     f"<div><div><h2>Head</h2><p>{LONG}<p>Ok.<p><a>A link.</a><p>{LONG}</div></div>"
@@ -53,5 +54,6 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
         blocks = re.split("</?(?:h1|p)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<br?>", "", it)).split()) for it in blocks)))
 
-    expected = [(n, url, article(page), len(article(page))) for n, url, page in rows(read_corpus(spark, sample_dir, "pages"))]
+    pages = rows(read_corpus(spark, sample_dir, "pages"))
+    expected = [(n, url, article(page), len(article(page))) for n, url, page in pages]
     assert rows(page_texts(spark, sample_dir)) == expected

@@ -7,7 +7,16 @@ import pytest
 
 from shipmatch.definitions import definition
 from shipmatch.llm.corpus import read_corpus
-from shipmatch.llm.quality import BAD, GOOD, RULES, Rule, assess_quality, document_quality, drop_low_quality, fit_label_model
+from shipmatch.llm.quality import (
+    BAD,
+    GOOD,
+    RULES,
+    Rule,
+    assess_quality,
+    document_quality,
+    drop_low_quality,
+    fit_label_model,
+)
 from tests.llm.support import ODD_TEXTS, frame, prose, with_clashes, words, write_corpus
 from tests.support import assert_equals_sql, rows
 
@@ -17,7 +26,7 @@ def test_base_counts_equal_their_definition(spark, tmp_path):
     scraps = ["a", "a ", "b ", "A ", "\n", "\n", "\r\n", "\t", " ", "#|", "😀"]
     texts = [*ODD_TEXTS, "a a a", "a a a a", prose(chance, 20_000)]
     texts += ["".join(chance.choices(scraps, k=chance.randrange(150))) for _ in range(400)]
-    texts += [" ".join([*map(str, range(fresh)), *"x" * same]) for fresh, same in ((49, 0), (50, 0), (30, 30), (30, 31))]
+    texts += [" ".join([*map(str, range(new)), *"x" * same]) for new, same in ((49, 0), (50, 0), (30, 30), (30, 31))]
     data = write_corpus(tmp_path, documents=[*enumerate(texts), (None, "x"), (None, "x")])
     assert_equals_sql(document_quality(spark, data).drop("kept", "quality"), data, definition("base_quality_counts"))
 

@@ -57,11 +57,12 @@ def test_the_shards_hold_all_ids_in_order_and_every_key_finds_its_own(spark, tmp
 
     shards = [np.fromfile(path, "<u2") for path in sorted(tmp_path.glob("*/*.bin"))]
     assert len(shards) > 1 and np.concatenate(shards).tolist() == [each for ids in expected for each in ids]
-    fetched = rows(store.fetch(table.unionByName(spark.range(5000, 5100).toDF("doc_id"), True)), "start", "doc_id", "ids")
-    starts = accumulate(map(len, expected), initial=0)
-    assert fetched == [(start, doc[0], np.array(ids, "<u4").tobytes()) for start, doc, ids in zip(starts, docs, expected)]
-    for doc_id in (None, docs[5][0], 2**62, 5000):
-        assert [ids.tolist() for ids in store.get(doc_id)] == [ids for doc, ids in zip(docs, expected) if doc[0] == doc_id]
+    wanted = table.select("doc_id").union(spark.range(5000, 5100))
+    stored = list(zip(accumulate(map(len, expected), initial=0), (doc_id for doc_id, _ in docs), expected))
+    fetched = rows(store.fetch(wanted), "start", "doc_id", "ids")
+    assert [(start, doc_id, np.frombuffer(ids, "<u4").tolist()) for start, doc_id, ids in fetched] == stored
+    for key in (None, docs[5][0], 2**62, 5000):
+        assert [ids.tolist() for ids in store.get(key)] == [ids for _, doc_id, ids in stored if doc_id == key]
     with pytest.raises(FileExistsError):
         write_token_store(table, f"{tmp_path}/a store", tokenizer_file(TOKENIZER_FILE))
 

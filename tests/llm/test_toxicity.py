@@ -75,7 +75,8 @@ def test_an_unseen_form_at_the_end_of_a_long_text_is_caught_and_odd_rows_stay(sp
 
 def test_each_language_with_enough_labels_gets_its_best_threshold(spark):
     scores = {"low": (0.1, 0.335), "high": (0.655, 0.9), "easy": (0.1, 0.9), None: (0.1, 0.455)}
-    examples = [(lang, pair[label], label) for lang, pair in scores.items() for label in (0, 1)] * 20 + [("rare", 0.3, 1)]
+    examples = [(lang, pair[label], label) for lang, pair in scores.items() for label in (0, 1)] * 20
+    examples.append(("rare", 0.3, 1))
     scored = spark.createDataFrame([(n, *it) for n, it in enumerate(examples)], ["doc_id", "lang", "score", "toxic"])
     thresholds = language_thresholds(scored, scored.select("doc_id", "toxic"))
     assert rows(thresholds) == [("easy", 0.5), ("high", 0.66), ("low", 0.33), (None, 0.45)]
