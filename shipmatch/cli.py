@@ -14,6 +14,7 @@ from shipmatch.plans.confirmation.run import ConfirmationRun, ReplayRun
 from shipmatch.plans.confirmation.sender import REQUESTS_PER_LANE, RecordedAnswers, Sender
 from shipmatch.plans.confirmation.workspace import Workspace
 from shipmatch.plans.inputs import Inputs
+from shipmatch.plans.registers.audit_history import AuditHistory
 from shipmatch.plans.registers.call_archive import CallArchive
 from shipmatch.plans.registers.headers import update_header_snapshot
 from shipmatch.plans.registers.ledger import update_item_ledger
@@ -78,6 +79,10 @@ def _parser() -> argparse.ArgumentParser:
     compact = add(_compact)
     compact.add_argument("--logs", required=True, help="folder with a subfolder of JSON files for each of the two logs")
     compact.add_argument("--store", required=True, help="folder of the archive")
+    history = add(_history)
+    history.add_argument("--reports", required=True, help="folder below which the audit reports lie")
+    history.add_argument("--report-prefix", default=REPORT_PREFIX, help="what their names begin with")
+    history.add_argument("--store", required=True, help="folder of the table")
     stream = add(_stream, data)
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("--landing", required=True, help="folder in which the streamed tables' files arrive")
@@ -154,6 +159,11 @@ def _compact(options: argparse.Namespace) -> None:
     CallArchive(_session(), options.store).fold(options.logs)
 
 
+def _history(options: argparse.Namespace) -> None:
+    """load new audit reports into one table"""
+    AuditHistory(_session(), options.store).load(options.reports, options.report_prefix)
+
+
 def _stream(options: argparse.Namespace) -> None:
     """run a stream over arriving tables until it has caught up"""
     STREAM_JOBS[options.name].catch_up(Inputs(_session(), options.data), options.landing, options.store)

@@ -34,3 +34,8 @@ def message_template(message: Column | str) -> Column:
     """The message with numbers masked and white space evened out, so that equal complaints group."""
     masked = F.regexp_replace(message, "[0-9]+", "#")
     return F.coalesce(_or_null(F.trim(F.regexp_replace(masked, r"\s+", " "))), F.lit(NO_MESSAGE))
+
+
+def percent_decoded(text: Column) -> Column:
+    """Part of a path with its ``%XX`` escapes undone. Any other ``%``, and ``+``, stand for themselves."""
+    return F.url_decode(F.replace(F.regexp_replace(text, r"%(?!\p{XDigit}{2})", "%25"), F.lit("+"), F.lit("%2B")))

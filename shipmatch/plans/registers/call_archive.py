@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipmatch.functions.text import percent_decoded
 from shipmatch.operators.calls import CALL_NAMES
 from shipmatch.operators.joins import lacking, stacked
 from shipmatch.scratch import checkpointed
@@ -60,7 +61,7 @@ class CallArchive:
         entries = read_log(self.spark, f"{source.path}/{log}", log)
         inside = F.regexp_extract("_metadata.file_path", f".*/({log}/.*)", 1)
         version = F.concat_ws("/", F.unix_micros("_metadata.file_modification_time"), "_metadata.file_size")
-        file = {"file": F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B"))), "file_version": version}
+        file = {"file": percent_decoded(inside), "file_version": version}
         calls = entries.withColumns(file).withColumnsRenamed(CALL_NAMES[kind])
         day = F.col("called_at").cast("date")
         return calls.withColumns({"call_kind": F.lit(kind), "call_date": day, "copies": F.lit(1).cast("long")})

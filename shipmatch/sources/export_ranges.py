@@ -1,7 +1,7 @@
 """Reading export files as byte ranges that hold whole records. A small file is one range.
 
 Where a record begins depends on all quotes before it. So a larger file is first cut at line ends, and a task
-surveys each stretch twice: as if it began outside and inside a quoted field. Chaining a file's surveys, a few numbers
+outlines each stretch twice: as if it began outside and inside a quoted field. Chaining a file's outlines, a few numbers
 each, gives the true boundaries and record numbers. Every range is then read behind the file's header, as if it were
 a small export of its own.
 """
@@ -22,8 +22,8 @@ from shipmatch.workers import arrow_schema, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-SURVEY = "struct<records: bigint, first_end: bigint, last_end: bigint, ends_inside: boolean>"
-SURVEYS = f"{LISTING}, start bigint, from_outside {SURVEY}, from_inside {SURVEY}"
+OUTLINE = "struct<records: bigint, first_end: bigint, last_end: bigint, ends_inside: boolean>"
+OUTLINES = f"{LISTING}, start bigint, from_outside {OUTLINE}, from_inside {OUTLINE}"
 RANGES = f"{LISTING}, header_end bigint, start bigint, stop bigint, rows_before bigint"
 BYTES_PER_BATCH = 1 << 20
 _WHOLE_RECORD = re.compile(WHOLE_RECORD.encode())
@@ -41,7 +41,7 @@ def _lines_beginning_in(file: BinaryIO, start: int, stop: int) -> tuple[int, byt
     return offset, text + file.readline() if text and not text.endswith(b"\n") else text
 
 
-def _survey(text: bytes, offset: int, starts_inside: bool) -> dict:
+def _outline(text: bytes, offset: int, starts_inside: bool) -> dict:
     """How many records end in some lines, where the first and the last do, and whether a quote stays open."""
     text = b'"' * starts_inside + text + b"\n" * (not text.endswith(b"\n"))
     position, ends = 0, []
@@ -53,25 +53,25 @@ def _survey(text: bytes, offset: int, starts_inside: bool) -> dict:
     return {"records": len(ends), "first_end": first, "last_end": last, "ends_inside": position < len(text)}
 
 
-def _survey_stretches(uri: str, stretch_bytes: int, schema: pa.Schema, stretches: Batches) -> Batches:
+def _outline_stretches(uri: str, stretch_bytes: int, schema: pa.Schema, stretches: Batches) -> Batches:
     folder = Files(uri)
     for row in (row for batch in stretches for row in batch.to_pylist() if is_as_listed(folder, row)):
         with io.BufferedReader(folder.open(row["source_file"])) as file:
             offset, text = _lines_beginning_in(file, row["start"], row["start"] + stretch_bytes)
-        surveys = {"from_outside": _survey(text, offset, False), "from_inside": _survey(text, offset, True)}
-        yield pa.RecordBatch.from_pylist([row | surveys], schema)
+        outlines = {"from_outside": _outline(text, offset, False), "from_inside": _outline(text, offset, True)}
+        yield pa.RecordBatch.from_pylist([row | outlines], schema)
 
 
 def _chain(stretches: list[dict]) -> list[dict]:
     """The ranges of one file. If a quote never closes there is only the header, with a null ``stop`` to say so."""
     ranges, inside, header_end, position, records = [], False, 0, 0, 0
     for stretch in stretches:
-        survey = stretch["from_inside" if inside else "from_outside"]
-        inside = survey["ends_inside"]
-        if survey["records"]:
-            ranges.append((header_end, position, survey["last_end"], max(records - 1, 0)))
-            header_end, position = header_end or survey["first_end"], survey["last_end"]
-            records += survey["records"]
+        outline = stretch["from_inside" if inside else "from_outside"]
+        inside = outline["ends_inside"]
+        if outline["records"]:
+            ranges.append((header_end, position, outline["last_end"], max(records - 1, 0)))
+            header_end, position = header_end or outline["first_end"], outline["last_end"]
+            records += outline["records"]
     if inside or not ranges:
         ranges = [(header_end, 0, None if inside else 0, 0)]
     return [stretches[0] | dict(zip(("header_end", "start", "stop", "rows_before"), own)) for own in ranges]
@@ -83,17 +83,17 @@ def whole_ranges(files: DataFrame) -> DataFrame:
     return files.withColumns({"header_end": zero, "start": zero, "stop": F.col("size_bytes"), "rows_before": zero})
 
 
-def surveyed_ranges(files: DataFrame, uri: str, stretch_bytes: int, tasks: int) -> DataFrame:
+def aligned_ranges(files: DataFrame, uri: str, stretch_bytes: int, tasks: int) -> DataFrame:
     """Each listed file as ranges of about ``stretch_bytes``."""
     schema = arrow_schema(RANGES)
 
-    def chain(surveys: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(_chain(surveys.sort_by("start").to_pylist()), schema)
+    def chain(outlines: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(_chain(outlines.sort_by("start").to_pylist()), schema)
 
     starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(stretch_bytes)))
     stretches = files.withColumn("start", starts).repartition(tasks, "source_file", "start")
-    surveys = stretches.mapInArrow(partial(_survey_stretches, uri, stretch_bytes, arrow_schema(SURVEYS)), SURVEYS)
-    return surveys.groupBy("source_file").applyInArrow(chain, RANGES)
+    outlines = stretches.mapInArrow(partial(_outline_stretches, uri, stretch_bytes, arrow_schema(OUTLINES)), OUTLINES)
+    return outlines.groupBy("source_file").applyInArrow(chain, RANGES)
 
 
 def _content(folder: Files, part: dict) -> bytes | None:

@@ -33,6 +33,13 @@ class Files:
             entries = self.system.get_file_info(fs.FileSelector(self._root))
         return (entry for entry in entries if entry.is_file)
 
+    def below(self, inside: str = "") -> Iterator[str]:
+        """The names of the files at any depth, listing one folder at a time. Hidden names are left out."""
+        for entry in self.system.get_file_info(fs.FileSelector(self.path(inside))):
+            if not entry.base_name.startswith(("_", ".")):
+                name = posixpath.join(inside, entry.base_name)
+                yield from [name] if entry.is_file else self.below(name)
+
     def find(self, name: str) -> fs.FileInfo | None:
         entry = self.system.get_file_info(self.path(name))
         return entry if entry.is_file else None

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shipmatch.operators.exports import EXPORT_SUFFIX, cut_files
 from shipmatch.sources import import_tasks
-from shipmatch.sources.export_ranges import RANGES, read_ranges, surveyed_ranges, whole_ranges
+from shipmatch.sources.export_ranges import RANGES, read_ranges, aligned_ranges, whole_ranges
 from shipmatch.sources.folders import Folder
 from shipmatch.sources.import_tasks import LISTING
 
@@ -44,7 +44,7 @@ class ImportFolder:
         tasks, uri, is_large = int(tasks or 0) + 1, self.folder.uri, size > self.bytes_per_task
         ranges = whole_ranges(listing.where(~is_large))
         if (largest or 0) > self.bytes_per_task:
-            ranges = ranges.union(surveyed_ranges(listing.where(is_large), uri, self.bytes_per_task, tasks))
+            ranges = ranges.union(aligned_ranges(listing.where(is_large), uri, self.bytes_per_task, tasks))
 
         spread = ranges.repartition(tasks, "source_file", "start")
         contents = spread.mapInArrow(partial(read_ranges, uri), f"{RANGES}, content binary").dropna(subset="content")

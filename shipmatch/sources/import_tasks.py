@@ -34,6 +34,12 @@ def list_files(uri: str, _: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist([_listed(file) for file in files])
 
 
+def list_tree(uri: str, _: Batches) -> Batches:
+    """Each visible ``file`` below the folder, including the empty ones that Spark's readers skip."""
+    for names in batched(Files(uri).below(), LISTED_PER_BATCH):
+        yield pa.record_batch({"file": names})
+
+
 def move_files(uri: str, target_uri: str, listing: Batches) -> Batches:
     """Move the files that are still as listed to their ``destination``, never over another file."""
     folder, target = Files(uri), Files(target_uri)

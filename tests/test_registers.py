@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shipmatch.definitions import definition
 from shipmatch.plans.inputs import Inputs
+from shipmatch.plans.registers.audit_history import AuditHistory
 from shipmatch.plans.registers.call_archive import CallArchive
 from shipmatch.plans.registers.headers import HeaderSnapshot
 from shipmatch.plans.registers.ledger import ItemLedger
@@ -76,6 +77,28 @@ def test_folding_logs_counts_each_file_once_and_leaves_other_days_alone(spark, t
     assert (len(list(tmp_path.glob("landing/**/*.json"))), len(list(tmp_path.glob("archive/**/*.json")))) == (0, 2)
 
 
+def test_each_report_is_loaded_once_by_its_own_header(spark, tmp_path):
+    name, order = "tt_A_%2F1%_Mon Feb  2 12-00-00 2026.csv", "orderid,order_orderitemid,parcel_number"
+    files = {
+        f"shop_key=a/{name}/part-00000.csv": f'Status,orderid,status,z,{order}\n1,2," NA\r\n""",,7,i,007\n',
+        f"b+/{name}": f"entityId,{order}\ne,,,\ne,,,\n",
+        f"ragged/{name}": f"status,{order}\nx,1,2,3\n4\n",
+        f"foreign/{name}": "a,b,c\n1,2,3\n",
+        "b+/notes.txt": "",
+    }
+    for path, content in files.items():
+        (tmp_path / "all reports" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "all reports" / path).write_bytes(content.encode())
+    history = AuditHistory(spark, f"{tmp_path}/history")
+    for _ in range(2):
+        history.load(f"{tmp_path}/all reports")
+    assert rows(history.read().drop("file", "process_status_id", "error_message")) == [
+        ("a", "A_/1%", at(), 7, "i", "007", None, ' NA\r\n"', "Status,orderid", '{"Status":"1","orderid":"2"}'),
+        *[("b+", "A_/1%", at(), None, None, None, "e", None, "", "{}")] * 2,
+    ]
+    assert rows(history.set_aside.read(), "file") == [("b+/notes.txt",), (f"foreign/{name}",), (f"ragged/{name}",)]
+
+
 def test_compacting_changes_no_row(spark, tmp_path):
     schema = "key string, value int"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"])
