@@ -1,6 +1,6 @@
 """An exact Jaccard self-join on word shingles, through a token-group matrix (Li, Yu and Koudas, "LES3", 2021).
 
 A *token* is the 64-bit hash of a shingle. ``sets`` makes the token sets and sets aside those that cannot have a
-link. ``groups`` partitions similar sets into groups, stores their token unions, and opens a group for the queries
-whose bound qualifies. ``matrix`` finds the groups to try, and ``join`` turns the links into components.
+link. ``groups`` partitions similar sets into groups and stores their token unions. ``matrix`` finds the groups to
+try, ``opening`` compares their members with the queries whose bound qualifies, and ``join`` puts the steps together.
 """

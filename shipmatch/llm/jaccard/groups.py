@@ -1,11 +1,10 @@
-"""Groups of similar token sets: choosing them, storing them with their token union, and opening them.
+"""Groups of similar token sets: choosing them, and storing them with their token union.
 
 A group may be of any size, so it is stored as *pieces* of bounded size. A piece's ``place`` is a struct of its
 ``group``, its ``root`` and its ``number``. The root is null, unless all members are known to be connected to it.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -13,9 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipmatch.llm.arrays import as_blobs, as_lists, bounds_of, byte_lengths, from_blobs, owners
+from shipmatch.llm.arrays import as_blobs, as_lists, bounds_of, byte_lengths, from_blobs
 from shipmatch.llm.corpus import with_fields
-from shipmatch.operators.components import LINKS, spanning_stars
 from shipmatch.operators.joins import lookup
 from shipmatch.workers import ship_with_tasks
 
@@ -24,7 +22,6 @@ ship_with_tasks(__name__)
 PIECE_SETS = 1024
 # A piece of long sets has fewer members.
 TOKENS_PER_SET = 512
-TOKENS_AT_ONCE = 4096
 PIECE = "doc_ids array<bigint>, sizes array<bigint>, token_union array<bigint>, members binary"
 
 
@@ -55,7 +52,7 @@ def assign_places(members: DataFrame, piece_sets: int) -> DataFrame:
     """Spread the members of each ``group`` and ``root`` evenly over as many places as they need."""
     needed = F.ceil(F.greatest(F.count("*"), F.sum("n_shingles") / TOKENS_PER_SET) / piece_sets)
     counted = lookup(members, members.groupBy("group", "root").agg(needed.alias("n_pieces")), ["group", "root"])
-    number = F.pmod(F.xxhash64("doc_id", "text_key"), "n_pieces").alias("number")
+    number = F.pmod(F.xxhash64(*members.columns), "n_pieces").alias("number")
     return counted.withColumn("place", F.struct("group", "root", number))
 
 
@@ -80,76 +77,22 @@ def pack_pieces(sets: DataFrame) -> DataFrame:
     return with_fields(gathered, F.struct(F.arrow_udf(_pack, PIECE)("sets").alias("piece"))).drop("sets")
 
 
-def unpack_pieces(pieces: DataFrame) -> DataFrame:
-    """The sets in pieces again, each with its ``group``. The ``text_key`` now tells the sets apart."""
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group, piece in zip(batch["group"], read_pieces(batch["piece"])):
-                tokens = as_blobs(bounds_of(piece.sizes), piece.token_union[piece.members])
-                columns = [pa.repeat(group, len(tokens)), piece.doc_ids, piece.sizes, tokens]
-                yield pa.record_batch(columns, ["group", "doc_id", "n_shingles", "tokens"])
-
-    schema = "group bigint, doc_id bigint, n_shingles bigint, tokens binary"
-    return pieces.select("place.group", "piece").mapInArrow(unpack, schema).withColumn("text_key", F.xxhash64("tokens"))
-
-
-class _Qualifying:
-    """The members of a piece with enough of some ``common`` tokens to link to a set of ``other_size`` or more."""
-
-    def __init__(self, piece: Piece, common: np.ndarray, other_size: int, percent: int):
-        column_of = np.full(len(piece.token_union), -1)
-        column_of[common] = np.arange(len(common))
-        rows, columns = owners(piece.sizes), column_of[piece.members]
-        bound = np.bincount(rows[columns >= 0], minlength=len(piece.sizes))
-        qualifies = 100 * bound >= percent * (piece.sizes + np.maximum(other_size - bound, 0))
-        kept = (columns >= 0) & qualifies[rows]
-        self.doc_ids, self.sizes = piece.doc_ids[qualifies], piece.sizes[qualifies]
-        self._rows, self._columns = (np.cumsum(qualifies) - 1)[rows[kept]], columns[kept]
-
-    def incidence(self, first: int, count: int) -> np.ndarray:
-        """A matrix that says which member has which of ``count`` common tokens."""
-        matrix = np.zeros((len(self.sizes), count), np.float32)
-        inside = (first <= self._columns) & (self._columns < first + count)
-        matrix[self._rows[inside], self._columns[inside] - first] = 1
-        return matrix
-
-
-def _links(queries: Piece, group: Piece | None, percent: int) -> pa.RecordBatch | None:
-    """Links that connect all linked pairs of a query and a member. Without a ``group``, of two queries."""
-    if group is None:
-        group = queries
-        in_queries = in_group = np.flatnonzero(np.bincount(queries.members) > 1)
-    else:
-        _, in_queries, in_group = np.intersect1d(queries.token_union, group.token_union, True, True)
-    # No member can share more with a query than the union does.
-    left = _Qualifying(queries, in_queries, group.sizes.min(), percent)
-    if not len(left.sizes):
-        return None
-    right = _Qualifying(group, in_group, left.sizes.min(), percent)
-    overlaps = np.zeros((len(left.sizes), len(right.sizes)), np.int64)
-    for first in range(0, len(in_group), TOKENS_AT_ONCE):
-        count = min(TOKENS_AT_ONCE, len(in_group) - first)
-        overlaps += (left.incidence(first, count) @ right.incidence(first, count).T).astype(np.int64)
-    ones, others = np.nonzero((100 + percent) * overlaps >= percent * np.add.outer(left.sizes, right.sizes))
-    return spanning_stars(left.doc_ids[ones], right.doc_ids[others]) if len(ones) else None
-
-
-def _open(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        groups = read_pieces(batch["piece"]) if "piece" in batch.column_names else [None] * len(batch)
-        found = (_links(queries, group, percent) for queries, group in zip(read_pieces(batch["queries"]), groups))
-        if links := list(filter(None, found)):
-            yield pa.concat_batches(links)
-
-
-def links_inside(pieces: DataFrame, percent: int) -> DataFrame:
-    """Links that connect the linked members of each piece."""
-    several = pieces.where(F.col("place.root").isNull() & (F.size("piece.doc_ids") > 1))
-    return several.select(F.col("piece").alias("queries")).mapInArrow(partial(_open, percent), LINKS)
-
-
-def links_between(pieces: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
-    """The links that ``visits`` find: the sets at each ``visitor`` place are queries to the piece at its ``place``."""
-    queries = visits.join(pieces.select(F.col("place").alias("visitor"), F.col("piece").alias("queries")), "visitor")
-    return queries.join(pieces, "place").select("queries", "piece").mapInArrow(partial(_open, percent), LINKS)
+def piece_members(pieces: DataFrame) -> DataFrame:
+    """A row without tokens for each set, with its ``group`` and where it is: the ``old_place`` and its ``position``."""
+    members = F.posexplode(F.arrays_zip("piece.doc_ids", "piece.sizes")).alias("position", "member")
+    rows = pieces.select("place.group", F.col("place").alias("old_place"), members)
+    return rows.withColumns({"doc_id": F.col("member.doc_ids"), "n_shingles": F.col("member.sizes")}).drop("member")
+
+
+def _unpack(column: pa.Array) -> pa.Array:
+    sets = [as_blobs(bounds_of(piece.sizes), piece.token_union[piece.members]) for piece in read_pieces(column)]
+    return as_lists(bounds_of([len(own) for own in sets]), pa.concat_arrays(sets))
+
+
+def repack_pieces(pieces: DataFrame, moves: DataFrame) -> DataFrame:
+    """New pieces from old ones, given their ``piece_members`` with a new ``place`` each."""
+    places = F.sort_array(F.collect_list(F.struct("position", "place")))["place"].alias("place")
+    moving = pieces.withColumnRenamed("place", "old_place").join(moves.groupBy("old_place").agg(places), "old_place")
+    tokens = F.arrow_udf(_unpack, "array<binary>")("piece").alias("tokens")
+    lists = moving.select("place", F.col("piece.doc_ids").alias("doc_id"), tokens)
+    return pack_pieces(lists.select(F.inline(F.arrays_zip(*lists.columns))))

@@ -8,12 +8,12 @@ from shipmatch.llm.jaccard.groups import (
     PIECE_SETS,
     assign_places,
     choose_groups,
-    links_between,
-    links_inside,
     pack_pieces,
-    unpack_pieces,
+    piece_members,
+    repack_pieces,
 )
 from shipmatch.llm.jaccard.matrix import group_pairs
+from shipmatch.llm.jaccard.opening import Opener
 from shipmatch.llm.jaccard.sets import linkable_sets, profiles, token_column
 from shipmatch.operators.components import component_roots
 from shipmatch.operators.joins import lookup, stacked
@@ -23,19 +23,23 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 
 
-def _grouped_sets(docs: DataFrame, linkable: DataFrame, shingle_words: int, piece_sets: int) -> DataFrame:
+def _profiles_and_pieces(docs: DataFrame, shingle_words: int, percent: int, piece_sets: int) -> tuple[DataFrame, ...]:
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    profiled = checkpointed(profiles(docs, shingle_words))
+    linkable = checkpointed(linkable_sets(docs, profiled, shingle_words, percent))
     grouped = checkpointed(choose_groups(linkable).withColumn("root", F.lit(None).cast("long")))
     places = checkpointed(assign_places(grouped, piece_sets).select("doc_id", "text_key", "place"))
     texts = docs.select("doc_id", text_key(), "text").join(broadcast_if_small(places), ["doc_id", "text_key"])
     distinct = texts.select("place", "doc_id", "text").distinct()
-    return pack_pieces(distinct.select("place", "doc_id", token_column(shingle_words)))
+    return profiled, checkpointed(pack_pieces(distinct.select("place", "doc_id", token_column(shingle_words))))
 
 
 def _links_of_copies(profiled: DataFrame) -> DataFrame:
     """A link from each document to the first that has the very same set."""
-    sets = profiled.where("n_shingles > 0").select(F.col("doc_id").alias("node"), "digest")
+    sets = profiled.where("n_shingles > 0").select(F.col("doc_id").alias("node"), "digest", "n_shingles")
     firsts = sets.groupBy("digest").agg(F.min("node").alias("parent"), F.count("*").alias("count")).where("count > 1")
-    return lookup(sets, firsts, ["digest"], "inner").select("node", "parent").where("node != parent")
+    sizes = (F.col("n_shingles").alias(name) for name in ("n_shared", "n_union"))
+    return lookup(sets, firsts, ["digest"], "inner").where("node != parent").select("node", "parent", *sizes)
 
 
 def _first_visits(pieces: DataFrame, groups: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -45,18 +49,8 @@ def _first_visits(pieces: DataFrame, groups: DataFrame, pairs: DataFrame) -> Dat
     return visits.select(F.least("place", "first"), F.greatest("place", "first")).toDF("visitor", "place").distinct()
 
 
-def _remaining_links(pieces: DataFrame, pairs: DataFrame, roots: DataFrame, percent: int, piece_sets: int) -> DataFrame:
-    """The links between the pieces of large groups that would still change a component.
-
-    The groups are cut anew, so that members known to be connected in numbers get pieces of their own. Two pieces
-    of one root need no visit, which keeps the work on a huge family of near copies linear.
-    """
-    members = lookup(unpack_pieces(pieces), roots.withColumnRenamed("node", "doc_id"), ["doc_id"])
-    members = checkpointed(members.withColumn("root", F.coalesce("root", "doc_id")))
-    counted = lookup(members, members.groupBy("group", "root").count(), ["group", "root"])
-    labelled = counted.withColumn("root", F.when(4 * F.col("count") > piece_sets, F.col("root")))
-    pieces = checkpointed(pack_pieces(assign_places(labelled, piece_sets)))
-
+def _all_visits(pieces: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Every piece visits every piece of the groups that its own is paired with, except those of its own root."""
     places = pieces.select(F.struct("place.group", "place.root").alias("block"), "place")
     blocks = places.select("block").distinct()
     apart = (
@@ -65,22 +59,33 @@ def _remaining_links(pieces: DataFrame, pairs: DataFrame, roots: DataFrame, perc
         .where("visiting <= block AND (visiting.root = block.root) IS NOT TRUE")
     )
     visits = apart.join(places.toDF("visiting", "visitor"), "visiting").join(places, "block").where("visitor < place")
-    return stacked(links_inside(pieces, percent), links_between(pieces, visits.select("visitor", "place"), percent))
+    return visits.select("visitor", "place")
+
+
+def _cut_by_root(pieces: DataFrame, roots: DataFrame, piece_sets: int) -> DataFrame:
+    """Cut groups anew, so that members known to be connected in numbers get pieces of their own."""
+    members = lookup(piece_members(pieces), roots.withColumnRenamed("node", "doc_id"), ["doc_id"])
+    members = checkpointed(members.withColumn("root", F.coalesce("root", "doc_id")))
+    counted = lookup(members, members.groupBy("group", "root").count(), ["group", "root"])
+    labelled = counted.withColumn("root", F.when(4 * F.col("count") > piece_sets, F.col("root")))
+    return repack_pieces(pieces, assign_places(labelled, piece_sets))
 
 
 def _roots(pieces: DataFrame, copies: DataFrame, percent: int, piece_sets: int) -> DataFrame:
-    pairs = checkpointed(group_pairs(pieces, percent))
+    """A linear number of visits connects most of a family. Only visits that could still change a component follow."""
+    pairs, opener = checkpointed(group_pairs(pieces, percent)), Opener(percent)
     groups = pieces.groupBy("place.group").agg(F.min("place").alias("first"), F.count("*").alias("n_pieces"))
-    found = links_between(pieces, _first_visits(pieces, groups, pairs), percent)
-    roots = component_roots(stacked(copies, links_inside(pieces, percent), found))
+    found = opener.between(pieces, _first_visits(pieces, groups, pairs))
+    roots = component_roots(stacked(copies, opener.inside(pieces), found))
 
     # The first visits were all that is needed, unless both groups of a pair have several pieces.
     large = checkpointed(groups.where("n_pieces > 1").select("group"))
     if large.isEmpty():
         return roots
-    crowded = pieces.withColumn("group", F.col("place.group")).join(broadcast_if_small(large), "group", "left_semi")
-    remaining = _remaining_links(crowded, pairs, roots, percent, piece_sets)
-    return component_roots(stacked(roots.withColumnRenamed("root", "parent"), remaining))
+    crowded = pieces.join(broadcast_if_small(large), F.col("place.group") == large["group"], "left_semi")
+    crowded = checkpointed(_cut_by_root(crowded, roots, piece_sets))
+    found = opener.between(crowded, _all_visits(crowded, pairs))
+    return component_roots(stacked(roots.withColumnRenamed("root", "parent"), opener.inside(crowded), found))
 
 
 def near_duplicate_classes(
@@ -100,15 +105,29 @@ def near_duplicate_classes(
     component is null. Rows that share an id, repeated or not, are all kept and share a component. Other columns
     are ignored, and an empty table gives an empty result.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    profiled = checkpointed(profiles(docs, shingle_words))
-    linkable = checkpointed(linkable_sets(docs, profiled, shingle_words, percent))
-    pieces = checkpointed(_grouped_sets(docs, linkable, shingle_words, piece_sets))
+    profiled, pieces = _profiles_and_pieces(docs, shingle_words, percent, piece_sets)
     roots = _roots(pieces, _links_of_copies(profiled), percent, piece_sets)
     classes = lookup(profiled, roots.withColumnRenamed("node", "doc_id"), ["doc_id"])
     return classes.select("doc_id", "text_key", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
 
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    percent: int = SIMILARITY_PERCENT,
+    piece_sets: int = PIECE_SETS,
+) -> DataFrame:
+    """The links behind ``near_duplicate_classes``: a ``doc_id``, a smaller ``other_id``, ``n_shared`` and ``n_union``.
+
+    Of documents with the very same set, the first stands for all, and each other one is linked only to that. Every
+    link between different sets is listed, so a family of near copies gives rows in the square of its size.
+    """
+    profiled, pieces = _profiles_and_pieces(docs, shingle_words, percent, piece_sets)
+    opener, visits = Opener(percent, every_link=True), _all_visits(pieces, group_pairs(pieces, percent))
+    links = stacked(_links_of_copies(profiled).distinct(), opener.inside(pieces), opener.between(pieces, visits))
+    return links.withColumnsRenamed({"node": "doc_id", "parent": "other_id"})
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each class, that of the smallest ``doc_id``, with exactly the columns that it came with.
 

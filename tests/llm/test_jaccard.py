@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from shipmatch.llm.jaccard.join import drop_near_duplicates, near_duplicate_classes
+from shipmatch.llm.jaccard.join import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from tests.llm.support import ODD_TEXTS, edited, frame, prose, with_clashes, words
 from tests.support import rows, shuffled_rows
 
@@ -47,6 +47,17 @@ def test_classes_equal_brute_force(spark, size, percent, piece_sets):
     assert sorted(rows(found.drop("text_key")), key=repr) == brute_force(docs, size, percent)
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    docs, firsts, expected = sorted(tangled_corpus(random.Random(5))[:-4]), {}, []
+    for doc_id, own in ((doc_id, frozenset(shingles(text, 5))) for doc_id, text in docs):
+        if own and firsts.setdefault(own, doc_id) != doc_id:
+            expected.append((doc_id, firsts[own], len(own), len(own)))
+    for (left, one), (right, other) in combinations(firsts.items(), 2):
+        if 4 * len(left & right) >= 3 * len(left | right):
+            expected.append((other, one, len(left & right), len(left | right)))
+    assert rows(similar_pairs(frame(spark, "documents", docs), piece_sets=5)) == sorted(expected)
+
+
 def test_exactly_three_quarters_links_and_one_row_of_a_class_stays(spark):
     def numbers(start, shingle_count):
         return " ".join(map(str, range(start, start + shingle_count + 4)))
