@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("--workspace", required=True, help="folder for the outbox, reports, logs and retired files")
 
     site = argparse.ArgumentParser(add_help=False, parents=[data, folders])
-    site.add_argument("--database", type=Path, help="JSON file with the fields of OrderDatabase, to read orders there")
+    site.add_argument("--database", type=_database, help="JSON file with the fields of the OrderDatabase to read")
 
     numbered = argparse.ArgumentParser(add_help=False, parents=[site])
     numbered.add_argument("--run-id", type=int, required=True, help="a new id, or that of a stopped run to finish it")
@@ -99,13 +99,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _database(path: str) -> OrderDatabase:
+    return OrderDatabase(**json.loads(Path(path).read_text()))
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
 def _inputs(options: argparse.Namespace) -> Inputs:
     spark = _session()
-    orders = OrderDatabase(**json.loads(options.database.read_text())).tables(spark) if options.database else {}
+    orders = options.database.tables(spark) if options.database else {}
     return Inputs(spark, options.data, **orders)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shipmatch.functions.times import MILLISECOND, MINUTE, micros, whole
 from shipmatch.operators.calls import ASKING_ORDER, PENDING, PROCESS, is_final, parsed_lookups, parsed_requests
-from shipmatch.operators.joins import having, stacked
+from shipmatch.operators.joins import narrowing, stacked
 from shipmatch.operators.matching import ITEM_ID
 from shipmatch.operators.sequences import as_of
 from shipmatch.sources.store import KeyedTable, RunTable
@@ -55,7 +55,7 @@ class FirstAnswers:
         if earliest is None:
             return
         near = self.entries.read().where(moment.between(earliest - ANSWER_WITHIN, latest + ANSWER_WITHIN))
-        touched, forward = having(near, new, PROCESS), (-moment).alias("moment")
+        touched, forward = narrowing(new, PROCESS)(near), (-moment).alias("moment")
         requests = touched.where(F.col("request_id").isNotNull() & (moment <= latest))
         lookups = touched.dropna(subset="lookup_id").withColumn("preference", F.bitwise_not("lookup_id"))
         followed = as_of(
