@@ -7,7 +7,6 @@ one column, and only the two pairs beside each merge are looked up again, in a h
 
 import base64
 import heapq
-from collections.abc import Iterator
 from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
@@ -169,6 +168,15 @@ def _encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> dict:
     return {"token_ids": as_lists(text_bounds, as_lists(bounds, ids).take(numbers).values)}
 
 
+def _decode_lists(tokens: pa.Array, lists: pa.Array) -> pa.Array:
+    counts, parts = lists.value_lengths().fill_null(0).to_numpy(), []
+    for rows in portions(counts, CHUNK_BYTES // 4):
+        ids = lists[rows].flatten().fill_null(-1).to_numpy()
+        spelled = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+        parts.append(pc.binary_join(as_lists(bounds_of(counts[rows]), spelled), b""))
+    return pc.if_else(lists.is_valid(), pa.concat_arrays(parts), None)
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``, the ids of each whole ``text``, in place of any column of that name.
 
@@ -188,22 +196,26 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     tokens = vocabulary.tokens
 
     @F.arrow_udf("binary")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            counts = lists.value_lengths().fill_null(0).to_numpy()
-            for rows in portions(counts, CHUNK_BYTES // 4):
-                ids = lists[rows].flatten().fill_null(-1).to_numpy()
-                spelled = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-                joined = pc.binary_join(as_lists(bounds_of(counts[rows]), spelled), b"")
-                yield pc.if_else(lists[rows].is_valid(), joined, None)
+    def decoded(lists: pa.Array) -> pa.Array:
+        return _decode_lists(tokens, lists)
 
     return docs.withColumn("decoded", decoded("token_ids"))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The same as ``decode`` after ``encode``, in one Python worker per task instead of two."""
+
+    def compute(texts: pa.Array) -> dict:
+        encoded = _encode_texts(vocabulary, texts)
+        return encoded | {"decoded": _decode_lists(vocabulary.tokens, encoded["token_ids"])}
+
+    return with_fields(docs, by_chunks(compute, "text", "token_ids array<int>, decoded binary", CHUNK_BYTES))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of tokens and the digests of its ids and of the bytes decoded from them."""
     vocabulary = Vocabulary(read_ranks(tokenizer_file(RANKS_FILE)))
-    return decode(encode(read_corpus(spark, data_dir, "documents"), vocabulary), vocabulary).select(
+    return encode_and_decode(read_corpus(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
