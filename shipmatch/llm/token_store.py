@@ -11,23 +11,26 @@ Every file is written by one task under a hidden name and then renamed, so a ret
 """
 
 import json
+import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, batched, chain, groupby
+from itertools import accumulate, batched, chain, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from shipmatch.llm.arrays import as_blobs, bounds_of, chunks
+from shipmatch.llm.arrays import as_lists, bounds_of, chunks
 from shipmatch.llm.corpus import read_corpus, text_key, tokenizer_file
 from shipmatch.llm.perfect_hash import index_file, look_up
+from shipmatch.llm.words import NOT_WHITE_SPACE, Words
 from shipmatch.scratch import checkpointed, scratch_folder
 from shipmatch.sources.files import Files
 from shipmatch.sources.folders import Folder
@@ -38,7 +41,8 @@ ship_with_tasks(__name__)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 KEYS_PER_PART = 1 << 16
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 2_000_000
+CHUNK_BYTES = 4 << 20
 IDS_PER_BATCH = 1 << 20
 DESCRIPTION = "store.json"
 WIDE = np.dtype("<u4")
@@ -55,39 +59,67 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        probe = " It's  of the\n\n2 .\tend\r\f\v."
-        self._by_words = self._whole(probe) == b"".join(map(self._whole, probe.split()))
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, WIDE).tobytes()
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        found = self._tokenizer.encode(list(map(bytes.decode, words)), is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(found.word_ids, np.arange(len(words) + 1))
-        self._known.update(zip(words, as_blobs(bounds, np.array(found.ids, WIDE)).to_pylist()))
+        probe = " It's  OF the\n\n2 .\tEnd\r\f\v."
+        self._by_words = self._ids([probe]) == [list(chain.from_iterable(self._ids(probe.split())))]
+        self._keeps_case = self._ids([probe]) != self._ids([probe.lower()])
+        self._known_words, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
+        if self._by_words:
+            # No word holds a line feed, so as a token of its own it can part many words in one call.
+            self._tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: pa.Array) -> None:
+        lines = ("\n".join([*some, ""]) for some in batched(words.cast(pa.large_string()).to_pylist(), 256))
+        ids = np.fromiter(chain.from_iterable(self._ids([line])[0] for line in lines), WIDE)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
+        bounds = np.concatenate([[0], ends - np.arange(len(ends))])
+        self._known_words = pa.concat_arrays([self._known_words, words])
+        self._known_ids = pa.concat_arrays([self._known_ids, as_lists(bounds, np.delete(ids, ends))])
+
+    def _ids_of_distinct(self, words: pa.Array) -> pa.Array:
+        if len(self._known_words) > REMEMBERED_WORDS:
+            # The words that were met first are mostly the frequent ones.
+            kept = slice(REMEMBERED_WORDS // 2)
+            self._known_words, self._known_ids = self._known_words[kept], self._known_ids[kept]
+        asked = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(asked) + np.arange(len(new))
+        self._learn(words.take(new))
+        return self._known_ids.take(places)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._by_words:
-            return list(map(self._whole, texts.fill_null("").to_pylist()))
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts.fill_null("").cast(pa.large_binary()).to_pylist()]
-        for words in batched(set(chain.from_iterable(split)).difference(self._known), 256):
-            self._learn(words)
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+            return [np.array(ids, WIDE).tobytes() for ids in self._ids(texts.fill_null("").to_pylist())]
+        words = Words(texts, NOT_WHITE_SPACE, self._keeps_case)
+        coded = words.spelled(np.arange(len(words))).dictionary_encode()
+        by_word = self._ids_of_distinct(coded.dictionary).take(coded.indices)
+        ids, bounds = by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.bounds]
+        return [ids[start:stop].tobytes() for start, stop in pairwise(bounds)]
+
+
+def _encoder(shared: Broadcast) -> Encoder:
+    """A worker loads a broadcast once for all its tasks, so what an encoder kept there has learned serves them all."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    return shared.value["encoder"]
 
 
 def _write_shard(
-    uri: str, definition: str, end_id: int, id_type: str, batches: Iterator[pa.RecordBatch]
+    uri: str, tokenizer: Broadcast, end_id: int, id_type: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write the task's documents as one shard, and say where each lies."""
     if (first := next(batches, None)) is None:
         return
-    files, encoder, shard = Files(uri), Encoder(definition), TaskContext.get().partitionId()
+    files, encoder, shard = Files(uri), _encoder(tokenizer), TaskContext.get().partitionId()
     end, offset, row = np.array(end_id, WIDE).tobytes(), 0, 0
     with files.writing(f"{shard:07}.bin") as payload, files.writing(f"{shard:07}.len") as lengths:
         for batch in chain([first], batches):
@@ -212,7 +244,8 @@ def write_token_store(
 
     keyed = docs.select(F.col("doc_id").cast("long"), text_key(), "text")
     ordered = keyed.repartitionByRange("doc_id", "text_key").sortWithinPartitions("doc_id", "text_key")
-    write = partial(_write_shard, folder.uri, definition, end_id, id_type)
+    tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    write = partial(_write_shard, folder.uri, tokenizer, end_id, id_type)
     placed = checkpointed(ordered.mapInArrow(write, "doc_id bigint, shard int, row int, offset bigint, size bigint"))
     shards = sorted(placed.groupBy("shard").agg(F.sum("size"), F.count("*")).collect())
 
