@@ -8,7 +8,7 @@ first stage, and repeated rows at the third. An empty table passes through all s
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipmatch.llm.bpe import RANKS_FILE, Vocabulary, encode, read_ranks
+from shipmatch.llm.bpe import RANKS_FILE, Vocabulary, encode_and_decode, read_ranks
 from shipmatch.llm.corpus import read_corpus, tokenizer_file
 from shipmatch.llm.decontamination import drop_contaminated
 from shipmatch.llm.jaccard.join import drop_near_duplicates
@@ -39,9 +39,11 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document with its ``token_ids`` and ``n_tokens``, in place of any columns of those names."""
-    encoded = encode(docs, Vocabulary(read_ranks(tokenizer_file(RANKS_FILE))))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Each document with ``token_ids``, ``n_tokens`` and ``decodes_to_text``, in place of columns of those names."""
+    vocabulary = Vocabulary(read_ranks(tokenizer_file(RANKS_FILE)))
+    is_exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    summary = {"n_tokens": F.size("token_ids").cast("long"), "decodes_to_text": is_exact}
+    return encode_and_decode(docs, vocabulary).withColumns(summary).drop("decoded")
 
 
 STAGES = [
