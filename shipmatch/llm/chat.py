@@ -121,16 +121,16 @@ def _known_paths(layouts: Sequence[Layout]) -> set[str]:
 def canonical_turns(table: DataFrame, id_column: str = "conv_id", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """The turns of a table in any of the layouts.
 
-    Fields that no layout names are left out of the fingerprint, so extra columns and their order do not matter.
-    A fingerprint that no layout has raises ``ValueError``, since guessing would train on the wrong text.
+    Fields that no layout names are left out of the fingerprint, so extra columns and their order do not matter. If
+    extra columns are named like fields of other layouts, the fullest layout that the table holds counts, and of
+    equals the first declared. A table that holds none raises ``ValueError``.
     """
     paths = _known_paths(layouts).intersection(field_paths(table.schema))
     by_fingerprint = {fingerprint(layout.paths()): layout for layout in layouts}
-    # Extra columns may also be named like a field of another layout, without making up all of it.
-    complete = [layout for layout in layouts if layout.paths() <= paths]
-    layout = by_fingerprint.get(fingerprint(_known_paths(complete)))
-    if layout is None:
-        raise ValueError(f"No single layout has the fields {sorted(paths)}.")
+    if fingerprint(paths) not in by_fingerprint:
+        paths = max((layout.paths() for layout in layouts if layout.paths() < paths), key=len, default=paths)
+    if (layout := by_fingerprint.get(fingerprint(paths))) is None:
+        raise ValueError(f"No layout has the fields {sorted(paths)}.")
     records = table.select(F.col(id_column).alias("conv_id"), F.struct("*").alias("record"))
     return records.select("conv_id", F.inline(layout.turns(F.col("record"))))
 

@@ -34,10 +34,11 @@ def test_every_layout_gives_the_same_turns(spark, record):
     assert rows(canonical_turns(table), "turn", "role", "text") == TURNS
 
 
-@pytest.mark.parametrize("record", [{"prompt": "x"}, RECORDS[0] | RECORDS[1]], ids=["unknown", "ambiguous"])
-def test_a_layout_is_never_guessed(spark, record):
-    with pytest.raises(ValueError, match="No single layout"):
-        canonical_turns(table_of(spark, record))
+def test_of_two_layouts_the_first_declared_counts_and_none_is_refused(spark):
+    both = table_of(spark, {"answer": "other", "question": "other"} | RECORDS[0])
+    assert rows(canonical_turns(both), "turn", "role", "text") == TURNS
+    with pytest.raises(ValueError, match="No layout"):
+        canonical_turns(table_of(spark, {"prompt": "x"}))
 
 
 def test_each_json_record_selects_its_own_layout(spark):

@@ -8,6 +8,8 @@ from shipmatch.llm.corpus import read_corpus, tokenizer_file
 from tests.llm.support import edited, prose, words, write_corpus
 from tests.support import rows
 
+ADDED = ["token_ids", "n_tokens", "decodes_to_text"]
+
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     chance = random.Random(1)
@@ -29,11 +31,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
             docs.remove(doc)
         stored = spark.read.parquet(f"{tmp_path}/stages/{name}")
         assert rows(stored, "doc_id") == sorted(doc[:1] for doc in docs), name
-        assert stored.drop("token_ids", "n_tokens").schema == read_corpus(spark, data, "documents").schema
+        assert stored.drop(*ADDED).schema == read_corpus(spark, data, "documents").schema
     decoded = decode(result, Vocabulary(read_ranks(tokenizer_file(RANKS_FILE))))
-    assert rows(decoded, "doc_id", "decoded") == [(n, text.encode()) for n, text, _ in clean]
+    assert rows(decoded, "doc_id", "decoded", "decodes_to_text") == [(n, text.encode(), True) for n, text, _ in clean]
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     result = run(spark, write_corpus(tmp_path))
-    assert result.isEmpty() and result.columns[-2:] == ["token_ids", "n_tokens"]
+    assert result.isEmpty() and result.columns[-3:] == ADDED
