@@ -8,13 +8,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shipmatch.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 << 20
 CHUNK_BYTES = 1 << 20
 # What a row counts for beside its text, so that a chunk also has a bounded number of rows.
 ROW_BYTES = 128
@@ -88,10 +90,21 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     return (texts[rows] for rows in portions(byte_lengths(texts) + ROW_BYTES, limit))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, let rows reach Python a few megabytes at a time, from now on.
+
+    A batch is held several times over, outside the JVM's heap and in the worker. At Spark's default size, texts
+    cost an executor hundreds of megabytes that way.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def by_chunks(
     compute: Callable[[pa.Array], dict], texts: Column | str, schema: str, limit: int = CHUNK_BYTES
 ) -> Column:
     """A struct column whose fields ``compute`` returns by name, for one chunk of texts at a time."""
+    prefer_small_batches(SparkSession.active())
 
     @F.arrow_udf(schema)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,8 @@ from shipmatch.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-TOKENS_AT_ONCE = 4096
+TOKENS_AT_ONCE = 2048
+QUERIES_AT_ONCE = 128
 
 
 class _Qualifying:
@@ -63,12 +65,12 @@ class Opener:
     def _opened(self, work: DataFrame) -> DataFrame:
         def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                if links := list(filter(None, map(self._links, *map(read_pieces, batch.columns)))):
-                    yield pa.concat_batches(links)
+                found = chain.from_iterable(map(self._links, *map(read_pieces, batch.columns)))
+                yield from map(pa.concat_batches, batched(filter(None, found), 1 if self.every_link else 256))
 
         return work.mapInArrow(open_all, f"{LINKS}, n_shared bigint, n_union bigint" if self.every_link else LINKS)
 
-    def _links(self, queries: Piece, piece: Piece | None = None) -> pa.RecordBatch | None:
+    def _links(self, queries: Piece, piece: Piece | None = None) -> Iterator[pa.RecordBatch]:
         if piece is None:
             piece = queries
             in_queries = in_piece = np.flatnonzero(np.bincount(queries.members) > 1)
@@ -77,18 +79,21 @@ class Opener:
         # No member can share more with a query than the union does.
         left = _Qualifying(queries, in_queries, piece.sizes.min(), self.percent)
         if not len(left.sizes):
-            return None
+            return
         right = _Qualifying(piece, in_piece, left.sizes.min(), self.percent)
-        shared = np.zeros((len(left.sizes), len(right.sizes)), np.int64)
+        shared = np.zeros((len(left.sizes), len(right.sizes)), np.int32)
         for first in range(0, len(in_piece), TOKENS_AT_ONCE):
             count = min(TOKENS_AT_ONCE, len(in_piece) - first)
-            shared += (left.incidence(first, count) @ right.incidence(first, count).T).astype(np.int64)
-
-        unions = np.add.outer(left.sizes, right.sizes) - shared
-        distinct = (np.greater if piece is queries else np.not_equal).outer(left.doc_ids, right.doc_ids)
-        linked = np.nonzero(distinct & (100 * shared >= self.percent * unions))
-        ends = left.doc_ids[linked[0]], right.doc_ids[linked[1]]
-        if not self.every_link:
-            return spanning_stars(*ends)
-        columns = [np.maximum(*ends), np.minimum(*ends), shared[linked], unions[linked]]
-        return pa.record_batch(columns, ["node", "parent", "n_shared", "n_union"])
+            shared += (left.incidence(first, count) @ right.incidence(first, count).T).astype(np.int32)
+
+        is_distinct = np.greater if piece is queries else np.not_equal
+        for some in (slice(start, start + QUERIES_AT_ONCE) for start in range(0, len(shared), QUERIES_AT_ONCE)):
+            unions = np.add.outer(left.sizes[some], right.sizes) - shared[some]
+            similar = np.int64(100) * shared[some] >= self.percent * unions
+            linked = np.nonzero(similar & is_distinct.outer(left.doc_ids[some], right.doc_ids))
+            ends = left.doc_ids[some][linked[0]], right.doc_ids[linked[1]]
+            if self.every_link:
+                columns = [np.maximum(*ends), np.minimum(*ends), shared[some][linked].astype(np.int64), unions[linked]]
+                yield pa.record_batch(columns, ["node", "parent", "n_shared", "n_union"])
+            else:
+                yield spanning_stars(*ends)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from shipmatch.llm.arrays import as_lists, bounds_of, chunks
+from shipmatch.llm.arrays import as_lists, bounds_of, chunks, prefer_small_batches
 from shipmatch.llm.corpus import read_corpus, text_key, tokenizer_file
 from shipmatch.llm.perfect_hash import index_file, look_up
 from shipmatch.llm.words import NOT_WHITE_SPACE, Words
@@ -241,6 +241,7 @@ def write_token_store(
     id_type = "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4"
     folder = Folder(docs.sparkSession, path)
     folder.create()
+    prefer_small_batches(docs.sparkSession)
 
     keyed = docs.select(F.col("doc_id").cast("long"), text_key(), "text")
     ordered = keyed.repartitionByRange("doc_id", "text_key").sortWithinPartitions("doc_id", "text_key")
