@@ -85,13 +85,14 @@ def object_members(body: Column) -> Column:
         last = F.filter(members, lambda member, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), member.key))
         return F.when(F.size(F.array_distinct(keys)) == F.size(keys), members).otherwise(last)
 
-    def parse(quoted: Column) -> Column:
-        return _let(_whole_object(quoted, "map<string, string>"), last_of_each_key)
-
     def restored(member: Column) -> Column:
         return F.struct(member.key.alias("key"), _with_numbers_restored(member.value, body).alias("value"))
 
-    return F.transform(_let(_with_quoted_numbers(body), parse), restored)
+    def parse(quoted: Column) -> Column:
+        members = _let(_whole_object(quoted, "map<string, string>"), last_of_each_key)
+        return _let(members, lambda found: F.when(quoted == body, found).otherwise(F.transform(found, restored)))
+
+    return _let(_with_quoted_numbers(body), parse)
 
 
 def mark_strings(body: Column) -> Column:

@@ -20,7 +20,7 @@ def ingest(
     """Load the listed exports, or all, into the workspace, and return the run's records with a valid reference.
 
     Unusable files and invalid references are set aside; a strict call stops at an unusable file instead.
-    The listing is stored last. Once it is there, the run keeps to those files and never reads them again.
+    The listing is published last. Once it is there, the run keeps to those files and never reads them again.
     """
     if not workspace.listings.has(run_id):
         listing = checkpointed(folder.listing() if listing is None else listing)
@@ -29,13 +29,14 @@ def ingest(
             refuse(unusable_files(parsed), "Some exports are unusable")
         records = without_headers(parsed)
         invalid = records.where(F.col("order_number").isNull()).withColumn("reason", F.lit("invalid_reference"))
-        together(
-            workspace.spark,
-            lambda: workspace.parcels.write(referenced(records), run_id),
-            lambda: workspace.invalid_references.write(invalid, run_id),
-            lambda: workspace.unusable_files.write(unusable_files(parsed), run_id),
-        )
-        workspace.listings.write(listing, run_id)
+        with workspace.listings.folder.publishing(f"{RUN_PREFIX}{run_id}") as unpublished:
+            together(
+                workspace.spark,
+                lambda: workspace.parcels.write(referenced(records), run_id),
+                lambda: workspace.invalid_references.write(invalid, run_id),
+                lambda: workspace.unusable_files.write(unusable_files(parsed), run_id),
+                lambda: listing.write.parquet(unpublished),
+            )
     return workspace.parcels.read_run(run_id).withColumn("postcode", F.col("recipient_zip"))
 
 

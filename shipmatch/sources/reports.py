@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shipmatch.operators.joins import lookup
 from shipmatch.operators.matching import ITEM_ID
 from shipmatch.operators.selection import with_costly_column
-from shipmatch.scratch import checkpointed
+from shipmatch.scratch import stored_copy
 from shipmatch.sources.files import Files
 from shipmatch.sources.folders import Folder
 from shipmatch.sources.store import RUN_PREFIX
@@ -50,12 +50,10 @@ def report_lines(rows: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFra
     A line is built from one array, so any number of keys costs the same few expressions.
     """
     keys = rows.select(*REPORT, F.posexplode_outer("members.key").alias("place", "key"))
-    layouts = checkpointed(
-        keys.groupBy(*REPORT).agg(
-            F.sort_array(F.collect_set("key")).alias("keys"),
-            F.ceil(F.count_if(F.coalesce("place", F.lit(0)) == 0) / rows_per_part).alias("parts"),
-        )
-    )
+    parts = F.ceil(F.count_if(F.coalesce("place", F.lit(0)) == 0) / rows_per_part)
+    layouts = keys.groupBy(*REPORT).agg(F.sort_array(F.collect_set("key")).alias("keys"), parts.alias("parts"))
+    # Spark knows the size of a stored table, and broadcasts a small one without first shuffling the rows.
+    layouts = stored_copy(layouts, "layouts")
     headers = layouts.select(
         *REPORT,
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
@@ -90,7 +88,7 @@ def write_reports(rows: DataFrame, reports: Folder, run_id: int, rows_per_part:
     """
     part = [*REPORT, "part"]
     lines = report_lines(rows, rows_per_part).repartition(*part)
-    ordered = lines.sortWithinPartitions(*part, F.desc("is_header"), "line").select(*part, "line")
+    ordered = lines.sortWithinPartitions(*part, F.desc("is_header")).select(*part, "line")
     with reports.publishing(f"{RUN_PREFIX}{run_id}") as path:
         target = Folder(rows.sparkSession, path)
         target.create()
