@@ -2,8 +2,9 @@
 
 import csv
 import io
+import json
 import os
-import uuid
+import tempfile
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -109,17 +110,23 @@ def final_plan(frame):
 
 
 def shuffled_rows(spark, action):
-    """How many rows an action writes to shuffles, by the counts that Spark keeps of its stages."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setJobGroup(group, "measured")
+    """How many rows an action writes to shuffles, by an event log that is kept just for it."""
+    jvm, context, folder = spark._jvm, spark._jsc.sc(), Path(tempfile.mkdtemp(prefix="events-"))
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener_type = jvm.org.apache.spark.scheduler.EventLoggingListener
+    log = listener_type("measured", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings)
+    log.start()
+    context.listenerBus().waitUntilEmpty(60_000)
+    context.addSparkListener(log)
     try:
         action()
+        context.listenerBus().waitUntilEmpty(60_000)
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "measured").read_bytes().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
 def read_reports(folder):
