@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipmatch.llm.http_bodies import page_text, without_codings
 from shipmatch.scratch import checkpointed
 from shipmatch.sources.files import Files
 from shipmatch.sources.folders import Folder
@@ -129,10 +130,15 @@ def split_message(message: bytes) -> tuple[dict[str, str], bytes]:
     return {name.lower(): value.strip() for name, _, value in fields}, rest
 
 
+def _integer(field: str) -> int | None:
+    """The value of a header field, or None unless it is an integer of 64 bits."""
+    return int(field) if re.fullmatch("-?[0-9]{1,19}", field) and -(1 << 63) <= int(field) < 1 << 63 else None
+
+
 def page_identity(headers: dict[str, str]) -> dict:
     """The ``page_id`` and ``url`` that a record's header fields give, or None for either."""
-    page_id, url = headers.get("page-id"), headers.get("warc-target-uri", NO_URL)
-    return {"page_id": int(page_id) if page_id else None, "url": None if url == NO_URL else url}
+    url = headers.get("warc-target-uri", NO_URL)
+    return {"page_id": _integer(headers.get("page-id", "")), "url": None if url == NO_URL else url}
 
 
 def scan_archives(spark: SparkSession, path: str, describe: Callable[[Extent], dict | None], schema: str) -> DataFrame:
@@ -160,21 +166,19 @@ def _page(extent: Extent) -> dict | None:
     headers, rest = split_message(extent.record or b"")
     if headers.get("warc-type") not in ("resource", "response"):
         return None
-    about, body = headers, rest[: int(headers.get("content-length", len(rest)))]
+    about, body = headers, rest[: _integer(headers.get("content-length", ""))]
     if headers.get("content-type", "").startswith("application/http"):
-        about, body = split_message(body)
-    charset = re.search(r'charset="?([\w-]+)', about.get("content-type", ""), re.IGNORECASE)
-    try:
-        html = body.decode(charset[1] if charset else "utf-8", errors="replace")
-    except LookupError:
-        html = body.decode(errors="replace")
+        about, on_the_wire = split_message(body)
+        body = without_codings(about, on_the_wire)
+    html = page_text(about.get("content-type", ""), body)
     return page_identity(headers) | {"html": html if body or "content-type" in about else None}
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The pages in a folder of archives, each with its ``file``, ``offset`` and ``length``.
 
-    Resource and response records are pages; a response loses its HTTP header and is decoded by its charset.
+    Resource and response records are pages. A response loses its HTTP header, its chunking and its compression, and
+    is decoded by its character set. A malformed id is null, and a record with a malformed length is read to its end.
     Other records and bytes that cannot be inflated give no row: ``fixity`` reports those.
     """
     return scan_archives(spark, path, _page, PAGES)

@@ -5,7 +5,9 @@ import hashlib
 import io
 import random
 import shutil
+import zlib
 
+import pyarrow as pa
 import pytest
 
 from shipmatch.llm.fixity import MerkleTrees, audit_replica, locate_damage
@@ -40,6 +42,42 @@ def test_a_crawlers_response_loses_its_http_header(spark, tmp_path):
     assert rows(read_warc(spark, str(tmp_path)), "html") == [("café",)]
 
 
+def test_responses_are_read_as_they_came_over_the_wire(spark, tmp_path):
+    def chunked(body):
+        return b"3;note=x\r\n%s\r\n%X\r\n%s\r\n0\r\nTrailer: x\r\n\r\n" % (body[:3], len(body) - 3, body[3:])
+
+    def member(number, fields, body):
+        block = f"HTTP/1.1 200 OK\r\n{fields}\r\n\r\n".encode() + body
+        head = f"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\nPage-ID: {number}\r\n"
+        return gzip.compress(f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+
+    page, declaring = "<p>café\r\n0\r\n\r\nand more</p>", "<META http-equiv=x content='text/html; charset=koi8-r'>мир"
+    raw = page.encode()
+    cases = [
+        ("Transfer-Encoding: chunked", chunked(raw), page),
+        ("Transfer-Encoding: chunked", b"FF\r\ncut off", "cut off"),
+        ("Transfer-Encoding: Chunked\r\nContent-Encoding: gzip", chunked(gzip.compress(raw)), page),
+        ("Transfer-Encoding: chunked\r\nContent-Encoding: gzip, zstd", raw, page),
+        ("Content-Encoding: gzip", gzip.compress(raw)[:-8], page),
+        *(("Content-Encoding: deflate", zlib.compress(raw, wbits=wbits), page) for wbits in (15, -15)),
+        ("Content-Encoding: br", pa.compress(raw, "brotli", asbytes=True), page),
+        ("Content-Encoding: zstd", pa.compress(raw, "zstd", asbytes=True), page),
+        ("Content-Type: text/html", page.encode("utf-16"), page),
+        ("Content-Type: text/html; charset=unheard-of", declaring.encode("koi8-r"), declaring),
+        ("Content-Type: text/html; charset=undefined", raw + b"\xff", page + "\ufffd"),
+    ]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(member(n, *case[:2]) for n, case in enumerate(cases)))
+    assert rows(read_warc(spark, str(tmp_path)), "page_id", "html") == [(n, case[2]) for n, case in enumerate(cases)]
+
+
+def test_malformed_numbers_stop_neither_the_reader_nor_the_audit(spark, tmp_path):
+    record = "WARC/1.1\r\nWARC-Type: resource\r\nPage-ID: {0}\r\nContent-Length: {0}\r\n\r\nbody"
+    members = (gzip.compress(record.format(number).encode()) for number in ("", "12x", 2**63))
+    (tmp_path / "odd.warc.gz").write_bytes(b"".join(members))
+    assert rows(read_warc(spark, str(tmp_path)), "page_id", "html") == [(None, "body")] * 3
+    assert rows(audit_replica(spark, str(tmp_path), str(tmp_path)), "status") == [("intact",)] * 3
+
+
 def test_extents_cover_every_byte_whatever_the_damage():
     chance = random.Random(3)
     members = [gzip.compress(chance.randbytes(size)) for size in (0, 50, 20_000, 50)]
