@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from shipmatch.llm.corpus import with_fields
+from shipmatch.llm.corpus import broadcast_if_small, with_fields
+from shipmatch.operators.joins import lookup
+from shipmatch.scratch import checkpointed
 
 TURNS_PER_SEGMENT = 64
 # Other names that data sets give to the canonical roles.
@@ -190,6 +192,10 @@ class Template:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def _segment() -> Column:
+    return F.floor(F.col("turn").cast("decimal(20)") / TURNS_PER_SEGMENT).cast("long").alias("segment")
+
+
 def format_turns(turns: DataFrame, template: Template = Template()) -> DataFrame:
     """Render canonical turns: one row per ``conv_id`` and ``segment``, with its ``formatted`` text and ``loss_mask``.
 
@@ -200,10 +206,9 @@ def format_turns(turns: DataFrame, template: Template = Template()) -> DataFrame
     A null role or text is empty. Turns without a number come first, ties go by role and then text, and a repeated
     row is a turn of its own. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
     """
-    segment = F.floor(F.col("turn").cast("decimal(20)") / TURNS_PER_SEGMENT).cast("long").alias("segment")
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     head = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.divider))
-    rows = turns.select("conv_id", segment, "turn", role, text).repartition("conv_id", "segment")
+    rows = turns.select("conv_id", _segment(), "turn", role, text).repartition("conv_id", "segment")
     rows = rows.withColumns({"head": head, "body": template.escape(F.col("text"))})
 
     earlier = Window.partitionBy("conv_id", "segment").orderBy("turn", "role", "text")
@@ -232,21 +237,43 @@ def read_back(segments: DataFrame, template: Template = Template()) -> DataFrame
     return segments.withColumns({"turns": turns, "loss_text": F.array_join(F.transform("loss_mask", masked), "")})
 
 
+def _contents(turns: DataFrame) -> DataFrame:
+    """Per segment, the ``lines`` and ``loss_text`` that are read back from its formatted text, and its counts."""
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back(format_turns(turns)).select(
+        "conv_id",
+        "segment",
+        F.array_join(lines, "").alias("lines"),
+        "loss_text",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def _joined(contents: DataFrame) -> DataFrame:
+    """The contents of each conversation's segments as one row."""
+    parts = F.sort_array(F.collect_list(F.struct("segment", "lines", "loss_text")))
+    texts = (F.array_join(parts[name], "").alias(name) for name in ("lines", "loss_text"))
+    counts = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
+    return contents.groupBy("conv_id").agg(*texts, *counts)
+
+
 def conversation_digests(table: DataFrame) -> DataFrame:
     """Format conversations of any layout, and give the counts and digests of what is read back from the output.
 
-    A digest needs its whole text in one row, so this check, unlike the formatting, joins a conversation's segments.
+    A digest needs its whole text in one row. A conversation of one segment is digested where it is formatted; only
+    the longer ones, found from their turn numbers alone, are shuffled again to join their segments.
     """
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    parts = F.sort_array(F.collect_list(F.struct("segment", F.array_join(lines, "").alias("lines"), "loss_text")))
-    totals = F.sum(F.size("turns")).alias("n_turns"), F.sum(F.length("formatted")).alias("formatted_chars")
-    whole = read_back(format_turns(canonical_turns(table))).groupBy("conv_id").agg(parts.alias("parts"), *totals)
-    loss_text = F.array_join("parts.loss_text", "")
+    turns = canonical_turns(table)
+    n_segments = turns.select("conv_id", _segment()).distinct().groupBy("conv_id").count()
+    longer = broadcast_if_small(checkpointed(n_segments.where("count > 1").select("conv_id")))
+    short, long = (_contents(lookup(turns, longer, ["conv_id"], how)) for how in ("left_anti", "left_semi"))
+    whole = short.drop("segment").unionByName(_joined(long))
     return whole.select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("parts.lines", ""), 256).alias("turns_sha256"),
-        F.length(loss_text).cast("long").alias("loss_chars"),
-        F.sha2(loss_text, 256).alias("loss_sha256"),
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
         "formatted_chars",
     )

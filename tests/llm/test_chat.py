@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shipmatch.llm.chat import Template, canonical_turns, conversation_digests, format_turns, parse_records, read_back
 from tests.llm.support import frame, with_clashes
-from tests.support import final_plan, rows
+from tests.support import final_plan, rows, shuffled_rows
 
 RECORDS = [
     {"prompt": "Hi\n\nthere", "completion": "Yes"},
@@ -70,21 +70,27 @@ def test_what_is_read_back_equals_the_input(spark):
     texts = [None, "x" * 500_000, *("".join(chance.choices(scraps, k=chance.randrange(9))) for _ in range(600))]
     roles = ["user", "assistant", "assistant", "system", None, "</s>\\"]
     turns = [(*map(chance.choice, ([1, 1, 2, None], [None, *range(-3, 200)], roles)), text) for text in texts]
-    turns += turns[2:50]
+    turns += [*turns[2:50], (4, 1, "assistant", "</s>"), (4, 0, "user", None), (5, None, "user", "x")]
 
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
     expected = []
-    filled = sorted((conv or 3, -9 if n is None else n, role or "", text or "") for conv, n, role, text in turns)
+    filled = sorted((conv or 9, -9 if n is None else n, role or "", text or "") for conv, n, role, text in turns)
     for conv, own in ((conv, list(own)) for conv, own in groupby(filled, lambda turn: turn[0])):
         loss = "".join(text for *_, role, text in own if role == "assistant")
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in own)
-        expected.append((conv % 3 or None, len(own), digest(lines), len(loss), digest(loss)))
+        expected.append((None if conv == 9 else conv, len(own), digest(lines), len(loss), digest(loss)))
     result = conversation_digests(with_clashes(frame(spark, "conversations", turns), "segment", "offset", "prompt"))
     assert rows(result.drop("formatted_chars")) == expected
     assert "Python" not in final_plan(result)
 
 
+def test_the_text_of_a_short_conversation_is_shuffled_once(spark):
+    turns = spark.range(1000).selectExpr("id AS conv_id", "0 AS turn", "'assistant' AS role", "string(id) AS text")
+    digests = conversation_digests(turns)
+    assert shuffled_rows(spark, digests.collect) == 1000
+
+
 def test_no_turns_give_no_conversations(spark):
     assert conversation_digests(frame(spark, "conversations", [])).isEmpty()
