@@ -1,7 +1,9 @@
 """Reading tables as streams, and running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from shipmatch.session import overridden
@@ -19,6 +21,20 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{data_dir}/{name}.parquet")
 
 
+def without_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Each row once, however late it comes again. Rows with equal values in ``key`` must be copies.
+
+    A stream's ``dropDuplicates`` has no step before its shuffle, so all copies of a row would meet in one task.
+    They are first cut down to one per Arrow batch, where they are read.
+    """
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(firsts, stream.schema).dropDuplicates([key])
+
+
 def catch_up(stream: DataFrame, path: str, store: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Pass each new batch and its id to ``store``, saving the progress below ``path``.
 

@@ -9,7 +9,7 @@ from shipmatch.operators.joins import narrowing, stacked
 from shipmatch.operators.matching import ITEM_ID
 from shipmatch.operators.sequences import as_of
 from shipmatch.sources.store import KeyedTable, RunTable
-from shipmatch.streaming.batches import catch_up
+from shipmatch.streaming.batches import catch_up, without_copies
 
 ANSWER_WITHIN = 10 * MINUTE
 WINDOW, SLIDE = "15 minutes", "5 minutes"
@@ -85,7 +85,7 @@ class ProcessStates:
         verdict = [*ASKING_ORDER, "status", "error_message"]
         lookups = parsed_lookups(status_log).where("successful").select(*PROCESS, *verdict)
         deciding = F.min(F.when(is_final(), F.struct(*verdict)))
-        states = lookups.dropDuplicates(["lookup_id"]).groupBy(*PROCESS).agg(
+        states = without_copies(lookups, "lookup_id").groupBy(*PROCESS).agg(
             F.count("*").alias("lookup_count"),
             F.min("asked_at").alias("first_asked_at"),
             F.coalesce(deciding["status"], F.lit(PENDING)).alias("state"),
@@ -111,7 +111,7 @@ class CallHealth:
 
     def run(self, request_log: DataFrame) -> None:
         needed = ["request_id", "shop_key", "sent_at", "accepted", "http_status", "elapsed_ms"]
-        requests = parsed_requests(request_log).select(*needed).dropDuplicates(["request_id"])
+        requests = without_copies(parsed_requests(request_log).select(*needed), "request_id")
         windows = requests.groupBy("shop_key", F.window("sent_at", WINDOW, SLIDE)).agg(
             F.count("*").alias("request_count"),
             F.count_if(~F.col("accepted")).alias("failed_count"),

@@ -4,7 +4,19 @@ import pytest
 
 from shipmatch.plans.inputs import Inputs
 from shipmatch.streaming.jobs import STREAM_JOBS
-from tests.support import at, forget_last_commit, header, line, parcel, request, rows, status, write_table, write_tables
+from tests.support import (
+    at,
+    forget_last_commit,
+    header,
+    line,
+    parcel,
+    request,
+    rows,
+    shuffled_rows,
+    status,
+    write_table,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -92,3 +104,16 @@ def test_late_requests_still_count_in_their_windows(feed):
         (at(), 5, 3, True),
         (at(minutes=5), 1, 0, False),
     ]
+
+
+@pytest.mark.parametrize(
+    ("job", "log", "entry", "count_at"),
+    [
+        ("process_state", "status_responses", status(1, "p", "a"), 2),
+        ("call_health", "submit_responses", request(1, "a"), 3),
+    ],
+)
+def test_the_copies_of_a_log_entry_are_not_shuffled(spark, feed, job, log, entry, count_at):
+    table = []
+    assert shuffled_rows(spark, lambda: table.extend(feed(job, **{log: [entry] * 25_000}))) < 100
+    assert {row[count_at] for row in table} == {1}
