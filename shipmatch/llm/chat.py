@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -158,15 +159,19 @@ def parse_records(lines: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Data
     """Read a ``json`` column in which each row may have another layout.
 
     Adds the ``fingerprint`` of each record's known fields that are not null, and its ``turns``, which ``inline``
-    makes canonical. They are null where the text is not JSON or no layout has the fingerprint.
+    makes canonical. Where extra fields give a fingerprint that no layout has, the fullest layout that the record
+    holds counts, and of equals the first declared. The turns are null if it holds none or is not JSON.
     """
     paths = sorted(_known_paths(layouts))
     wrapped = lines.select(F.struct("*").dropFields("fingerprint", "turns").alias("line"), "json")
     parsed = with_fields(wrapped, F.struct(F.from_json("json", _schema_of(paths)).alias("record")))
     record = F.col("record")
     own = F.sha2(F.concat_ws(",", *(F.when(_has(record, path), path) for path in paths)), 256)
-    choices = (F.when(F.col("fingerprint") == fingerprint(each.paths()), each.turns(record)) for each in layouts)
-    return parsed.withColumn("fingerprint", own).select("line.*", "fingerprint", F.coalesce(*choices).alias("turns"))
+    fullest_first = sorted((each.paths() for each in layouts), key=len, reverse=True)
+    held = (F.when(reduce(and_, (_has(record, path) for path in each)), fingerprint(each)) for each in fullest_first)
+    choices = (F.when(F.col("layout") == fingerprint(each.paths()), each.turns(record)) for each in layouts)
+    selected = parsed.withColumns({"fingerprint": own, "layout": F.coalesce(*held)})
+    return selected.select("line.*", "fingerprint", F.coalesce(*choices).alias("turns"))
 
 
 @dataclass(frozen=True)
