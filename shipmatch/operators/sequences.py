@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shipmatch.operators.joins import having, lookup, stacked
 from shipmatch.scratch import checkpointed
 
 SLICE = "_slice"
@@ -94,3 +95,30 @@ def as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFram
     slices = sliced(timeline, keys, [*order, F.xxhash64(*timeline.columns)])
     latest = accumulate(slices, keys, order, maxima={"_latest": F.col("event")})
     return latest.where(F.col("event").isNull()).select(*probes.columns, F.col("_latest").alias("event"))
+
+
+def as_of_linked(
+    probes: DataFrame, links: DataFrame, events: DataFrame, probe_keys: Sequence[str], event_keys: Sequence[str]
+) -> DataFrame:
+    """``as_of`` where ``links`` tie the keys of probes to the keys of events, many to many.
+
+    Each link copies whichever of its two sides has fewer rows to the other, so a key with many events and many
+    links does not multiply them. A probe may thus get several rows, of which the greatest ``event`` is its last.
+    Keys that only one side has are left out of the result.
+    """
+    keys = list(dict.fromkeys([*probe_keys, *event_keys]))
+    only_probes, only_events = ([key for key in keys if key not in other] for other in (event_keys, probe_keys))
+
+    def weighed(rows: DataFrame, side: DataFrame, side_keys: Sequence[str], name: str) -> DataFrame:
+        return lookup(rows, side.groupBy(*side_keys).agg(F.count("*").alias(name)), side_keys, "inner")
+
+    probes = checkpointed(probes)
+    links = checkpointed(weighed(links.select(*keys), probes, probe_keys, "_probes").distinct())
+    events = checkpointed(having(events, links, event_keys))
+    links = weighed(links, events, event_keys, "_events")
+    visiting, fetching = (links.where(side).select(*keys) for side in ("_probes < _events", "_probes >= _events"))
+
+    visitors = probes.join(visiting, list(probe_keys)).drop(*only_probes)
+    fetched = events.join(fetching, list(event_keys)).drop(*only_events)
+    found = as_of(stacked(probes, visitors), stacked(having(events, visiting, event_keys), fetched), keys)
+    return found.drop(*only_probes, *only_events)

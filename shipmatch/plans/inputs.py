@@ -90,12 +90,16 @@ class Inputs:
         """What the match needs of the open items: each line once per shop, with the newest time of its header."""
         return items_of(distinct_orders(self.orders), self.lines.select("orderid", ITEM_ID, "postcode"))
 
+    @cached_property
+    def order_times(self) -> DataFrame:
+        """Each known time of a numbered open order's headers, once per shop."""
+        return numbered_orders(self.orders.select("shop_key", "orderid", PLACED).dropna().distinct())
+
     @cached_property
     def recipients(self) -> DataFrame:
-        """Each open order's known postcodes with the names there, at each known time of its headers."""
-        times = self.orders.select("shop_key", "orderid", PLACED).dropna().distinct()
-        names = self.lines.select("orderid", "postcode", FIRST_NAME, SURNAME).dropna(subset="postcode").distinct()
-        return items_of(times, names)
+        """Each order id's known postcodes with the names there, whether or not the order is open."""
+        names = self.lines.select("orderid", "postcode", FIRST_NAME, SURNAME)
+        return names.dropna(subset=["orderid", "postcode"]).distinct()
 
     @cached_property
     def parcels(self) -> DataFrame:

@@ -11,7 +11,7 @@ from shipmatch.operators.matching import RECORD, referenced
 from shipmatch.operators.orders import FIRST_NAME, PLACED, SURNAME
 from shipmatch.operators.pairing import closest_first
 from shipmatch.operators.selection import first_per_key
-from shipmatch.operators.sequences import as_of
+from shipmatch.operators.sequences import as_of_linked
 from shipmatch.operators.similarity import contained_names, near_names
 from shipmatch.plans.inputs import Inputs
 from shipmatch.scratch import checkpointed
@@ -32,11 +32,11 @@ def recipient_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
     parcels = checkpointed(parcels)
 
     name, placed = clean_name(FIRST_NAME, SURNAME).alias("name"), micros(PLACED).alias("moment")
-    orders = having(inputs.recipients, parcels, ["postcode"])
-    orders = checkpointed(orders.select("postcode", name, placed, _smallest_wins(), "order_number").dropna())
+    names = checkpointed(having(inputs.recipients, parcels, ["postcode"]).select("orderid", "postcode", name).dropna())
+    times = inputs.order_times.select("orderid", placed, _smallest_wins(), "order_number")
 
-    probes = parcels.join(near_names(parcels, orders, "postcode"), ["postcode", "label"])
-    latest = as_of(probes, orders, ["postcode", "name"])
+    probes = parcels.join(near_names(parcels, names, "postcode"), ["postcode", "label"])
+    latest = as_of_linked(probes, names, times, ["postcode", "name"], ["orderid"])
     recent = latest.where(F.col("moment") - F.col("event.moment") <= LONGEST_DISPATCH)
     best = first_per_key(recent, RECORD, ["distance", F.desc("event")])
     return best.select(*RECORD, "parcel_number", "event.order_number", F.col("distance").alias("name_distance"))
@@ -45,20 +45,22 @@ def recipient_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_shipment_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open orders without any parcel, each with the same recipient's shipped order placed nearest in time."""
     inputs = Inputs(spark, data_dir)
-    order = ["shop_key", "order_number"]
+    order, header = ["shop_key", "order_number"], ["shop_key", "orderid"]
     person = ["shop_key", "postcode", FIRST_NAME, SURNAME]
-    recipients = inputs.recipients.select(*person, "order_number", micros(PLACED).alias("placed")).dropna()
-    recipients = checkpointed(flagged(recipients, referenced(inputs.parcels), ["order_number"], "labelled"))
-    unlabelled = recipients.where(~F.col("labelled"))
+    times = checkpointed(flagged(inputs.order_times, referenced(inputs.parcels), ["order_number"], "labelled"))
+    recipients = checkpointed(inputs.recipients.dropna().join(times.select(*header, "labelled").distinct(), "orderid"))
+    labelled = recipients.where("labelled")
+    unlabelled = having(recipients.where("NOT labelled"), labelled, person).join(times.where("NOT labelled"), header)
     shipped = inputs.matches.groupBy(*order).agg(F.min("parcel_number").alias("parcel_number")).dropna()
-    companions = lookup(having(recipients.where("labelled"), unlabelled, person), shipped, order, "inner")
+    companions = lookup(times.where("labelled"), shipped, order, "inner")
 
     def both_ways(rows: DataFrame, *columns: Column | str) -> DataFrame:
-        directed = rows.withColumn("direction", F.explode(F.lit([1, -1])))
-        return directed.select(*person, "direction", (F.col("direction") * F.col("placed")).alias("moment"), *columns)
+        return rows.withColumn("direction", F.explode(F.lit([1, -1]))).select("direction", *columns)
 
-    events = both_ways(companions, _smallest_wins(), "order_number", "parcel_number")
-    neighbours = as_of(both_ways(unlabelled, "order_number"), events, [*person, "direction"])
+    moment = (F.col("direction") * micros(PLACED)).alias("moment")
+    probes, links = both_ways(unlabelled, *person, moment, "order_number"), both_ways(labelled, *person, "orderid")
+    events = both_ways(companions, *header, moment, _smallest_wins(), "order_number", "parcel_number")
+    neighbours = as_of_linked(probes, links, events, [*person, "direction"], [*header, "direction"])
     gap = F.col("moment") - F.col("event.moment")
     nearest = first_per_key(neighbours.where(gap <= PACKED_TOGETHER_WITHIN), order, [gap, "event.order_number"])
     return nearest.select(
@@ -81,11 +83,16 @@ def leftover_parcel_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     label, landed = F.lower("recipient_name").alias("label"), micros("landed_at").alias("moment")
     parcels = checkpointed(parcels.select("parcel_number", "postcode", label, landed).dropna().distinct())
 
-    orders = lacking(inputs.recipients, referenced(inputs.parcels), ["order_number"]).where(F.col(SURNAME) != "")
     name, placed = F.lower(SURNAME).alias("name"), micros(PLACED).alias("moment")
-    orders = checkpointed(orders.select("order_number", "postcode", name, placed).distinct())
-
-    addressed = parcels.join(contained_names(parcels, orders, "postcode"), ["postcode", "label"])
+    times = lacking(inputs.order_times, referenced(inputs.parcels), ["order_number"])
+    times = checkpointed(times.select("orderid", "order_number", placed))
+    names = having(inputs.recipients.where(F.col(SURNAME) != ""), times, ["orderid"])
+    names = checkpointed(names.select("orderid", "postcode", name).distinct())
+
+    # Only a name that is on some label gets its order's times.
+    fitting = checkpointed(contained_names(parcels, names, "postcode"))
+    orders = having(names, fitting, ["postcode", "name"]).join(times, "orderid")
+    addressed = parcels.join(fitting, ["postcode", "label"])
     key = F.struct("postcode", "name")
     return closest_first(addressed.withColumn("key", key), orders.withColumn("key", key), LONGEST_DISPATCH)
 

@@ -1,5 +1,6 @@
 """Properties of the plans that small results cannot show."""
 
+import random
 import re
 from types import SimpleNamespace
 
@@ -7,14 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from shipmatch.operators.joins import lookup
-from shipmatch.operators.sequences import SLICE, sliced
+from shipmatch.operators.sequences import SLICE, as_of_linked, sliced
 from shipmatch.plans.confirmation.outbox import MATCHES, Outbox
 from shipmatch.plans.inputs import Inputs
 from shipmatch.plans.matching.parcels import shipment_match
+from shipmatch.plans.recovery.recipients import (
+    combined_shipment_suspects,
+    leftover_parcel_assignment,
+    recipient_name_match,
+)
 from shipmatch.plans.registers.ledger import ItemLedger
 from shipmatch.scratch import scratch_folder
 from shipmatch.session import overridden
-from tests.support import final_plan, request, shuffled_rows, status, write_tables
+from tests.support import at, final_plan, header, line, parcel, request, rows, shuffled_rows, status, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -68,6 +74,40 @@ def test_a_small_batch_does_not_shuffle_the_history(spark, tmp_path):
     assert outbox.requests.read().count() == ledger.read().count() == 5005
 
 
+def test_linked_events_are_found_whichever_side_is_copied(spark):
+    chance = random.Random(1)
+    probes = [(n, min(chance.randrange(12), 6), chance.randrange(40)) for n in range(150)]
+    events = [(min(chance.randrange(14), 8), chance.randrange(5, 40), n) for n in range(150)]
+    links = [(chance.randrange(1, 8), chance.randrange(10)) for _ in range(30)]
+    schemas = "n int, name int, moment int", "name int, owner int", "owner int, moment int, tag int"
+    found = as_of_linked(*map(spark.createDataFrame, (probes, links, events), schemas), ["name"], ["owner"])
+
+    def last(name, moment):
+        return max(((t, tag) for owner, t, tag in events if t <= moment and (name, owner) in links), default=None)
+
+    assert rows(found.groupBy("n").agg(F.max("event"))) == [(n, last(*asked)) for n, *asked in probes]
+
+
+@pytest.mark.parametrize(
+    "job, parcels, expected",
+    [
+        (
+            recipient_name_match,
+            [parcel(f"0{n}", None, str(n)) for n in range(1000)],
+            [("a.csv", n + 1, f"0{n}", 1, 0) for n in range(1000)],
+        ),
+        (combined_shipment_suspects, [parcel("01", "1", "0")], [("demo", n + 2, 1, 60, "01") for n in range(1000)]),
+        (leftover_parcel_assignment, [parcel("01", None, "7")], [("01", 1, 3600 - 999)]),
+    ],
+)
+def test_the_times_of_one_order_do_not_multiply_its_recipients(spark, tmp_path, job, parcels, expected):
+    headers = [row for n in range(1000) for row in (header("1", at(seconds=n)), header(str(n + 2), at(minutes=-1)))]
+    lines = [line(order, f"{order}-{n}", str(n)) for n in range(1000) for order in ("1", str(n + 2))]
+    data, found = write_tables(tmp_path, order_headers=headers, order_lines=lines, parcels=parcels), []
+    assert shuffled_rows(spark, lambda: found.extend(rows(job(spark, data)))) < 100_000
+    assert found == expected
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(folder):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: folder)
