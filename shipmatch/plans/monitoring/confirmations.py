@@ -1,6 +1,6 @@
 """Check the confirmations that were sent against the orders and against each other."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmatch.functions.times import LARGEST_LONG, MILLISECOND, micros
@@ -9,12 +9,15 @@ from shipmatch.operators.intervals import containing_spans, meeting_points
 from shipmatch.operators.joins import flagged, having, lookup, stacked
 from shipmatch.operators.matching import ITEM, ITEM_ID
 from shipmatch.operators.orders import DELETE, numbered_orders
+from shipmatch.operators.selection import top_per_key
 from shipmatch.operators.sequences import as_of
 from shipmatch.plans.inputs import Inputs
 from shipmatch.scratch import checkpointed
 
 # Up to so many orders of one item are each asked about its every request.
 FEW_ORDERS = 8
+# Beyond so many, an order's items meet in the order's own venue, with the same result.
+MOST_HOSTS = 8
 
 
 def orders_ready_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,17 +64,25 @@ def status_entity_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def _venues(listings: DataFrame, flights: DataFrame) -> DataFrame:
     """Where the requests for each item have to be, so that those of any two items of an order meet.
 
-    An order's most requested item is its host, and stays in a ``venue`` of its own however many orders list it.
-    The order's other items come there as guests, who ignore each other, and meet each other in the order's venue.
+    An order's hosts are its most requested item, and those of the next that many orders list. A host has a
+    ``venue`` of its own however many orders list it. The order's later hosts and its other items come there as
+    guests, who ignore each other. The items that are no hosts also meet each other in the order's venue.
     """
-    weighed = checkpointed(listings.join(flights.groupBy(ITEM_ID).count(), ITEM_ID))
-    hosts = weighed.groupBy("order_number").agg(F.max(F.struct("count", ITEM_ID))[ITEM_ID].alias("host"))
-    shared = weighed.groupBy(ITEM_ID).agg(F.when(F.count("*") > 1, F.col(ITEM_ID)).alias("shared_item"))
-    placed = lookup(lookup(weighed, hosts, ["order_number"]), shared, [ITEM_ID])
-    is_guest = F.col("host") != F.col(ITEM_ID)
-    at_host = F.struct(F.concat(F.lit("item "), "host").alias("venue"), is_guest.alias("is_guest"))
-    at_order = F.struct(F.concat(F.lit("order "), "order_number").alias("venue"), F.lit(False).alias("is_guest"))
-    visits = F.inline(F.array_compact(F.array(at_host, F.when(is_guest, at_order))))
+    requested = checkpointed(listings.join(flights.groupBy(ITEM_ID).count(), ITEM_ID))
+    weighed = lookup(requested, requested.groupBy(ITEM_ID).agg(F.count("*").alias("n_orders")), [ITEM_ID])
+    item, weight = F.col(ITEM_ID), F.struct("count", ITEM_ID)
+    leading = top_per_key(weighed, ["order_number"], [weight.desc()], MOST_HOSTS, "rank")
+    hosting = leading.where((F.col("rank") == 1) | (F.col("n_orders") > FEW_ORDERS))
+    hosts = hosting.groupBy("order_number").agg(F.sort_array(F.collect_list(weight), asc=False)[ITEM_ID].alias("hosts"))
+    placed = lookup(weighed, hosts, ["order_number"]).withColumn("shared_item", F.when(F.col("n_orders") > 1, item))
+
+    def visit(kind: str, name: Column, is_guest: Column) -> Column:
+        return F.struct(F.concat(F.lit(f"{kind} "), name).alias("venue"), is_guest.alias("is_guest"))
+
+    own = F.array_position("hosts", item).cast("int")
+    at_hosts = F.transform("hosts", lambda host: visit("item", host, host != item))
+    at_order = visit("order", F.col("order_number"), F.lit(False))
+    visits = F.inline(F.when(own > 0, F.slice(at_hosts, 1, own)).otherwise(F.array_append(at_hosts, at_order)))
     return placed.select(ITEM_ID, "shared_item", visits).distinct()
 
 

@@ -7,11 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from shipmatch.definitions import definition
 from shipmatch.operators.joins import lookup
 from shipmatch.operators.sequences import SLICE, as_of_linked, sliced
 from shipmatch.plans.confirmation.outbox import MATCHES, Outbox
 from shipmatch.plans.inputs import Inputs
 from shipmatch.plans.matching.parcels import shipment_match
+from shipmatch.plans.monitoring.confirmations import MOST_HOSTS, same_order_overlaps
 from shipmatch.plans.recovery.recipients import (
     combined_shipment_suspects,
     leftover_parcel_assignment,
@@ -20,7 +22,19 @@ from shipmatch.plans.recovery.recipients import (
 from shipmatch.plans.registers.ledger import ItemLedger
 from shipmatch.scratch import scratch_folder
 from shipmatch.session import overridden
-from tests.support import at, final_plan, header, line, parcel, request, rows, shuffled_rows, status, write_tables
+from tests.support import (
+    assert_equals_sql,
+    at,
+    final_plan,
+    header,
+    line,
+    parcel,
+    request,
+    rows,
+    shuffled_rows,
+    status,
+    write_tables,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -108,6 +122,24 @@ def test_the_times_of_one_order_do_not_multiply_its_recipients(spark, tmp_path,
     assert found == expected
 
 
+def test_hot_items_that_many_orders_list_together_are_not_multiplied(spark, tmp_path):
+    lines = [line(str(n), item) for n in range(1000) for item in (*"abc", f"i{n}")]
+    log = [request(n, item, sent=at(seconds=n)) for n, (_, item, *_) in enumerate(lines)]
+    data = write_tables(tmp_path, order_lines=lines, submit_responses=[*log, request(-1, "c", sent=at(seconds=1))])
+    found = []
+    assert shuffled_rows(spark, lambda: found.extend(rows(same_order_overlaps(spark, data), "request_id"))) < 100_000
+    assert found == [(-1,), (1,)]
+
+
+def test_clashes_are_exact_with_any_number_of_hosts(spark, tmp_path):
+    chance, common = random.Random(1), [f"c{n}" for n in range(2 * MOST_HOSTS)]
+    listed = ([*chance.sample(common, n % len(common)), f"pair{n // 2}", f"own{n}", f"more{n}"] for n in range(40))
+    lines = [line(str(order), item) for order, items in enumerate(listed) for item in items]
+    log = [request(n, chance.choice(lines)[1], sent=at(milliseconds=chance.randrange(2000))) for n in range(500)]
+    data = write_tables(tmp_path, order_lines=lines, submit_responses=log)
+    assert assert_equals_sql(same_order_overlaps(spark, data), data, definition("same_order_overlaps")) > 0
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(folder):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: folder)
