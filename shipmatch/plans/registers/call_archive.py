@@ -6,12 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipmatch.functions.text import percent_decoded
 from shipmatch.operators.calls import CALL_NAMES
-from shipmatch.operators.joins import lacking, stacked
+from shipmatch.operators.joins import having, lacking, stacked
 from shipmatch.scratch import checkpointed
 from shipmatch.sources import import_tasks
-from shipmatch.sources.call_logs import read_log
+from shipmatch.sources.call_logs import load_log
 from shipmatch.sources.folders import STAGING, Folder
 from shipmatch.sources.tables import column_names, no_rows
 
@@ -47,22 +46,20 @@ class CallArchive:
         logs = [self._landed(source, kind, log) for kind, log in LOGS.items() if source.has(log)]
         if not logs:
             return
-        landed = checkpointed(stacked(*logs))
-        days = landed.select(F.concat(F.lit(DAY_PREFIX), "call_date")).distinct().collect()
-        stored = self._stored(sorted({name for (name,) in days}.intersection(self._day_names())))
-        new = checkpointed(lacking(landed, stored.where("file IS NOT NULL"), SOURCE))
-        self._rewrite(stacked(new, stored.join(new.select("call_date").distinct(), "call_date", "left_semi")))
-
-        files = landed.select("file").distinct().repartition(self.spark.sparkContext.defaultParallelism, "file")
+        landed = stacked(*logs)
+        sources = checkpointed(landed.select(*SOURCE).distinct())
+        taken = checkpointed(having(sources, self._days_of(sources).where("file IS NOT NULL"), SOURCE))
+        # Only after a stop have any of the files been taken in already.
+        new = landed if taken.isEmpty() else lacking(landed, taken, SOURCE)
+        self._rewrite(stacked(new, self._days_of(lacking(sources, taken, SOURCE))))
+
+        files = sources.select("file").distinct().repartition(self.spark.sparkContext.defaultParallelism, "file")
         move = partial(import_tasks.move_all, source.uri, f"{self.retired.uri}/{uuid.uuid4().hex}")
         files.mapInArrow(move, files.schema).count()
 
     def _landed(self, source: Folder, kind: str, log: str) -> DataFrame:
-        entries = read_log(self.spark, f"{source.path}/{log}", log)
-        inside = F.regexp_extract("_metadata.file_path", f".*/({log}/.*)", 1)
-        version = F.concat_ws("/", F.unix_micros("_metadata.file_modification_time"), "_metadata.file_size")
-        file = {"file": percent_decoded(inside), "file_version": version}
-        calls = entries.withColumns(file).withColumnsRenamed(CALL_NAMES[kind])
+        entries = load_log(self.spark, f"{source.path}/{log}", log)
+        calls = entries.withColumn("file", F.concat(F.lit(f"{log}/"), "file")).withColumnsRenamed(CALL_NAMES[kind])
         day = F.col("called_at").cast("date")
         return calls.withColumns({"call_kind": F.lit(kind), "call_date": day, "copies": F.lit(1).cast("long")})
 
@@ -82,6 +79,11 @@ class CallArchive:
         for name in names:
             self.days.publish(f"{staged}/{name}", name)
 
+    def _days_of(self, rows: DataFrame) -> DataFrame:
+        """All that is stored for the days on which the rows fall."""
+        days = rows.select(F.concat(F.lit(DAY_PREFIX), "call_date")).distinct().collect()
+        return self._stored(sorted({name for (name,) in days}.intersection(self._day_names())))
+
     def _day_names(self) -> list[str]:
         self.days.finish_replacing()
         return [name for name in self.days.names() if name.startswith(DAY_PREFIX)]

@@ -1,11 +1,33 @@
 """The sender's logs as folders of JSON lines."""
 
+import io
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shipmatch.scratch import checkpointed, stored_copy
+from shipmatch.sources.export_ranges import lines_beginning_in
+from shipmatch.sources.files import Files
 from shipmatch.sources.folders import Folder
-from shipmatch.sources.tables import SCHEMAS, no_rows
+from shipmatch.sources.import_tasks import LISTED_PER_BATCH, Batches
+from shipmatch.sources.tables import SCHEMAS, column_names, no_rows
+from shipmatch.workers import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Where an entry was read: the file's path in the folder, and its modification time and size.
+ORIGIN = "file string, file_version string"
+ORIGIN_COLUMNS = column_names(ORIGIN)
+BYTES_PER_RANGE = 4 * 2**20
+BYTES_PER_TASK = 32 * 2**20
+FILES_PER_TASK = 10_000
+COMPRESSED = (".gz", ".bz2", ".zst")
+STILL_UPLOADING = "._COPYING_"
 
 
 def append_log(entries: DataFrame, path: str) -> None:
@@ -23,3 +45,70 @@ def read_log(spark: SparkSession, path: str, name: str, *more_columns: str) -> D
         return no_rows(spark, schema)
     reader = spark.read.schema(schema).option("timestampNTZFormat", TIME_FORMAT)
     return reader.json(path, mode="FAILFAST", recursiveFileLookup=True)
+
+
+def load_log(
+    spark: SparkSession, path: str, name: str, *more_columns: str, bytes_per_range: int = BYTES_PER_RANGE
+) -> DataFrame:
+    """A stored copy of the entries that ``read_log`` gives, with their ``ORIGIN``, for folders of many small files.
+
+    Spark's reader holds the whole listing in one process, and starts a task for every few files however small they
+    are. Here tasks list the files and fetch their lines, thousands of small files or a few ranges of a large one each.
+    """
+    schema, folder = ", ".join([SCHEMAS[name], *more_columns]), Folder(spark, path)
+    if not folder.has(""):
+        return no_rows(spark, f"{schema}, {ORIGIN}")
+    cores, size = spark.sparkContext.defaultParallelism, F.col("size_bytes")
+    names = spark.range(1, numPartitions=1).mapInArrow(partial(_list_names, folder.uri), "name string")
+    files = names.repartition(cores, "name").mapInArrow(partial(_list_files, folder.uri), f"{ORIGIN}, size_bytes long")
+    files = checkpointed(files.where((size > 0) & ~F.col("file").endswith(STILL_UPLOADING)))
+    tasks = int(files.agg(F.sum(size / BYTES_PER_TASK + 1 / FILES_PER_TASK)).first()[0] or 0) + 1
+
+    ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(bytes_per_range))))
+    fetch = partial(_fetch_lines, folder.uri, bytes_per_range)
+    lines = ranges.repartition(max(tasks, cores), "file", "start").mapInArrow(fetch, f"{ORIGIN}, lines array<binary>")
+    lines = lines.select(*ORIGIN_COLUMNS, F.explode("lines").alias("line"))
+    entry = F.from_json(F.col("line").cast("string"), schema, {"mode": "FAILFAST", "timestampNTZFormat": TIME_FORMAT})
+    return stored_copy(lines.select(F.inline(F.array(entry)), *ORIGIN_COLUMNS), name)
+
+
+def _list_names(uri: str, _: Batches) -> Batches:
+    for names in batched(Files(uri).names(), LISTED_PER_BATCH):
+        yield pa.record_batch({"name": names})
+
+
+def _list_files(uri: str, batches: Batches) -> Batches:
+    """The files that have one of the given names, or lie at any depth in a folder that has."""
+    folder = Files(uri)
+
+    def listed(file: str) -> dict:
+        found = folder.find(file)
+        modified = found.mtime_ns // 10**6 * 1000
+        return {"file": file, "file_version": f"{modified}/{found.size}", "size_bytes": found.size}
+
+    names = (name for batch in batches for name in batch["name"].to_pylist())
+    files = (file for name in names for file in ([name] if folder.find(name) else folder.below(name)))
+    for rows in batched(map(listed, files), LISTED_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _texts(folder: Files, file: str, start: int, stop: int) -> Iterator[bytes]:
+    """The lines that begin in a range. A compressed file cannot be divided, so its first range gives all, in pieces."""
+    if not file.endswith(COMPRESSED):
+        with io.BufferedReader(folder.open(file)) as stream:
+            yield lines_beginning_in(stream, start, stop)[1]
+    elif start == 0:
+        with io.BufferedReader(folder.system.open_input_stream(folder.path(file))) as stream:
+            while lines := stream.readlines(BYTES_PER_RANGE):
+                yield b"".join(lines)
+
+
+def _fetch_lines(uri: str, bytes_per_range: int, ranges: Batches) -> Batches:
+    folder = Files(uri)
+    for batch in ranges:
+        origins = batch.select(ORIGIN_COLUMNS)
+        for at, part in enumerate(batch.to_pylist()):
+            stop = min(part["start"] + bytes_per_range, part["size_bytes"])
+            for text in _texts(folder, part["file"], part["start"], stop):
+                lines = list(filter(bytes.strip, text.splitlines()))
+                yield origins.slice(at, 1).append_column("lines", pa.array([lines], pa.list_(pa.binary())))

@@ -29,7 +29,7 @@ BYTES_PER_BATCH = 1 << 20
 _WHOLE_RECORD = re.compile(WHOLE_RECORD.encode())
 
 
-def _lines_beginning_in(file: BinaryIO, start: int, stop: int) -> tuple[int, bytes]:
+def lines_beginning_in(file: BinaryIO, start: int, stop: int) -> tuple[int, bytes]:
     """The offset and the bytes of the lines that begin from ``start`` to before ``stop``."""
     if start:
         file.seek(start - 1)
@@ -57,7 +57,7 @@ def _outline_stretches(uri: str, stretch_bytes: int, schema: pa.Schema, stretche
     folder = Files(uri)
     for row in (row for batch in stretches for row in batch.to_pylist() if is_as_listed(folder, row)):
         with io.BufferedReader(folder.open(row["source_file"])) as file:
-            offset, text = _lines_beginning_in(file, row["start"], row["start"] + stretch_bytes)
+            offset, text = lines_beginning_in(file, row["start"], row["start"] + stretch_bytes)
         outlines = {"from_outside": _outline(text, offset, False), "from_inside": _outline(text, offset, True)}
         yield pa.RecordBatch.from_pylist([row | outlines], schema)
 

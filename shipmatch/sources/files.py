@@ -14,6 +14,7 @@ from shipmatch.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 BUFFER_BYTES = 1 << 16
+HIDDEN = ("_", ".")
 
 
 class Files:
@@ -33,10 +34,18 @@ class Files:
             entries = self.system.get_file_info(fs.FileSelector(self._root))
         return (entry for entry in entries if entry.is_file)
 
+    def names(self) -> Iterator[str]:
+        """The visible files and folders directly in the folder, listed like ``top_level``."""
+        if isinstance(self.system, fs.LocalFileSystem):
+            names = (entry.name for entry in os.scandir(self._root))
+        else:
+            names = (entry.base_name for entry in self.system.get_file_info(fs.FileSelector(self._root)))
+        return (name for name in names if not name.startswith(HIDDEN))
+
     def below(self, inside: str = "") -> Iterator[str]:
         """The names of the files at any depth, listing one folder at a time. Hidden names are left out."""
         for entry in self.system.get_file_info(fs.FileSelector(self.path(inside))):
-            if not entry.base_name.startswith(("_", ".")):
+            if not entry.base_name.startswith(HIDDEN):
                 name = posixpath.join(inside, entry.base_name)
                 yield from [name] if entry.is_file else self.below(name)
 

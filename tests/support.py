@@ -109,8 +109,8 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def shuffled_rows(spark, action):
-    """How many rows an action writes to shuffles, by an event log that is kept just for it."""
+def task_metrics(spark, action):
+    """The metrics of each task of an action, by an event log that is kept just for it."""
     jvm, context, folder = spark._jvm, spark._jsc.sc(), Path(tempfile.mkdtemp(prefix="events-"))
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     listener_type = jvm.org.apache.spark.scheduler.EventLoggingListener
@@ -125,8 +125,12 @@ def shuffled_rows(spark, action):
         context.removeSparkListener(log)
         log.stop()
     events = map(json.loads, (folder / "measured").read_bytes().splitlines())
-    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
-    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def shuffled_rows(spark, action):
+    """How many rows an action writes to shuffles."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in task_metrics(spark, action))
 
 
 def read_reports(folder):
