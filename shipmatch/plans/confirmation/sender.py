@@ -22,7 +22,7 @@ from shipmatch.operators.sequences import numbered
 from shipmatch.operators.shops import credentials
 from shipmatch.plans.inputs import Inputs
 from shipmatch.scratch import checkpointed
-from shipmatch.sources.call_logs import read_log
+from shipmatch.sources.call_logs import ORIGIN_COLUMNS, load_log
 from shipmatch.sources.folders import Folder
 from shipmatch.sources.marketplace import IDS_PER_CALL, CallKind, Marketplace, work_off_lane
 from shipmatch.sources.store import RUN_PREFIX, RunTable
@@ -41,6 +41,10 @@ PLAN = """
     not_before double"""
 
 
+def _accepted(calls: DataFrame) -> DataFrame:
+    return parsed_requests(calls).where("accepted")
+
+
 class RecordedAnswers:
     """Takes the place of ``Sender`` where another system makes the calls and lands the two logs."""
 
@@ -84,7 +88,7 @@ class Sender:
 
     def log(self, kind: CallKind) -> DataFrame:
         """All calls of that kind so far: the columns of the input table of the same name, and ``JOURNAL_COLUMNS``."""
-        return read_log(self.spark, f"{self.path}/{kind.log}", kind.log, *JOURNAL_COLUMNS)
+        return self._calls_below(kind, f"{self.path}/{kind.log}")
 
     def deliver(self, requests: DataFrame, run_id: int) -> DataFrame:
         """Send stored outbox rows whose item was never accepted, newest order first. Returns each one's last call.
@@ -93,16 +97,17 @@ class Sender:
         marketplace cannot handle two of them at once.
         """
         for stopped in set(self._plans(SUBMIT).run_ids()).difference(self._accepted.run_ids(), [run_id]):
-            requests = lacking(requests, self._accepted_in(stopped), ITEM)
+            requests = lacking(requests, _accepted(self._calls_of(SUBMIT, stopped)), ITEM)
         unsent = self._accepted.not_in_other_runs(requests, ITEM, run_id)
         lanes = unsent.groupBy("shop_key").agg(F.ceil(F.count("*") / self.requests_per_lane).alias("lanes"))
         lane = F.pmod(F.xxhash64("order_number"), "lanes")
         call = {"subject": F.col(ITEM_ID), "not_before": F.lit(0.0), "lane": lane}
         calls = lookup(unsent, lanes, ["shop_key"]).withColumns(call)
         answers = self._call(SUBMIT, calls, [F.desc_nulls_last(PLACED), "order_number", ITEM_ID], run_id)
+        # A finished run keeps its accepted items as Parquet, so that later runs never parse its journal.
         if not self._accepted.has(run_id):
-            self._accepted.write(self._accepted_in(run_id), run_id)
-        return answers
+            self._accepted.write(_accepted(answers), run_id)
+        return answers.where("NOT retried")
 
     def poll(self, lookups: DataFrame, run_id: int) -> DataFrame:
         """Ask once for each listed process, 30 seconds after it was sent or later. Returns each one's last call."""
@@ -114,7 +119,7 @@ class Sender:
             "not_before": micros("sent_at") / SECOND + SECONDS_BEFORE_ASKING,
             "lane": F.pmod(F.xxhash64("process_status_id"), self.polling_connections),
         }
-        return self._call(STATUS, lookups.withColumns(call), ["not_before", "subject"], run_id)
+        return self._call(STATUS, lookups.withColumns(call), ["not_before", "subject"], run_id).where("NOT retried")
 
     def _plans(self, kind: CallKind) -> RunTable:
         return RunTable(self.spark, f"{self.path}/planned_{kind.log}", PLAN)
@@ -123,14 +128,13 @@ class Sender:
         return Folder(self.spark, f"{self.path}/{kind.log}/{RUN_PREFIX}{run_id}")
 
     def _calls_of(self, kind: CallKind, run_id: int) -> DataFrame:
-        return read_log(self.spark, self._journal(kind, run_id).path, kind.log, *JOURNAL_COLUMNS)
+        return self._calls_below(kind, self._journal(kind, run_id).path)
 
-    def _accepted_in(self, run_id: int) -> DataFrame:
-        """A finished run keeps these items as Parquet, so that its journal is never parsed again."""
-        return parsed_requests(self._calls_of(SUBMIT, run_id)).where("accepted")
+    def _calls_below(self, kind: CallKind, path: str) -> DataFrame:
+        return load_log(self.spark, path, kind.log, *JOURNAL_COLUMNS).drop(*ORIGIN_COLUMNS)
 
     def _call(self, kind: CallKind, calls: DataFrame, order: Sequence[Column | str], run_id: int) -> DataFrame:
-        """Plan the run's calls unless that is done, then make those that its journal lacks."""
+        """Plan the run's calls unless that is done, then make those that its journal lacks. Returns the journal."""
         plans, lane = self._plans(kind), ["shop_key", "lane"]
         if not plans.has(run_id):
             last_id = plans.read().agg(F.max("call_id")).first()[0] or 0
@@ -144,4 +148,4 @@ class Sender:
         tasks = work.repartitionById(lanes.count() or 1, F.col("task").cast("int")).sortWithinPartitions("call_id")
         make_calls = partial(work_off_lane, self.marketplace, kind, self._journal(kind, run_id).uri)
         tasks.mapInArrow(make_calls, "lane bigint").count()
-        return self._calls_of(kind, run_id).where("NOT retried")
+        return self._calls_of(kind, run_id)

@@ -15,10 +15,11 @@ from shipmatch.functions.times import EPOCH
 from shipmatch.operators.calls import processes
 from shipmatch.plans.confirmation.sender import STATUS, SUBMIT, Sender
 from shipmatch.scratch import checkpointed
+from shipmatch.session import overridden
 from shipmatch.sources.marketplace import MEDIA_TYPE, Marketplace, ShopConnection
 from shipmatch.streaming.confirmations import confirm_arrivals
 from shipmatch.workers import ship_with_tasks
-from tests.support import NOON, Site, at, export_text, header, line, parcel, read_reports, request, rows
+from tests.support import NOON, Site, at, export_text, header, line, parcel, read_reports, request, rows, task_metrics
 
 requests = pytest.importorskip("requests")
 ship_with_tasks(__name__)
@@ -183,3 +184,15 @@ def test_what_one_run_could_not_send_is_sent_by_resuming(spark, tmp_path):
     sound = Sender(site.inputs(), marketplace(tmp_path), logs)
     assert rows(site.run(2).resume_and_audit(sound, NOON), *columns) == [("b", "SUCCESS", "01")]
     assert not any(b"secret" in (tmp_path / "workspace" / name).read_bytes() for name in site.files("workspace"))
+
+
+def test_a_long_journal_is_read_by_far_fewer_tasks_than_it_has_files(spark, tmp_path):
+    journal, found = tmp_path / "sender/submit_responses/run_id=1", []
+    journal.mkdir(parents=True)
+    for number in range(2000):
+        (journal / f"{number}.json").write_text(json.dumps({"request_id": number, "retried": False}))
+    sender = Sender(Site(spark, tmp_path).inputs(), marketplace(tmp_path), f"{tmp_path}/sender")
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "16m"}):
+        tasks = task_metrics(spark, lambda: found.extend(rows(sender.log(SUBMIT), "request_id", "retried")))
+    assert found == [(number, False) for number in range(2000)]
+    assert len(tasks) < 400
