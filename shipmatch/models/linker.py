@@ -1,6 +1,6 @@
 """Find a parcel's order from its postcode, name and landing time alone."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipmatch.functions.text import clean_name, clean_postcode
@@ -12,7 +12,8 @@ from shipmatch.operators.orders import FIRST_NAME, PLACED, SURNAME, numbered_ord
 from shipmatch.operators.selection import first_per_key
 from shipmatch.operators.sequences import as_of
 from shipmatch.plans.inputs import Inputs
-from shipmatch.scratch import checkpointed, scratch_folder
+from shipmatch.scratch import checkpointed, scratch_folder, stored_copy
+from shipmatch.session import small_tasks
 from shipmatch.sources.folders import Folder
 
 # The ways in which a label can agree with an order. Each survives another kind of slip.
@@ -27,6 +28,9 @@ CLUES = (
 LOOKS = ((1, 0), (1, DAY), (-1, 0))
 DELAY_HOURS = (-72, -24, 0, 6, 12, 24, 36, 48, 72, 120, 192, 384)
 FEATURES = ("clues", "crowd", "delay")
+# A clue with more orders and parcels than this is searched by many tasks. Counting per bucket of clues finds them all.
+MOST_ROWS_PER_CLUE = 100_000
+CLUE_BUCKETS = 2**15
 
 
 def parcel_order_linker(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,8 +51,11 @@ def parcel_order_linker(spark: SparkSession, data_dir: str, output: str | None =
         F.regexp_replace("recipient_name", r"\A([^;,]*)[;,](.*)\z", "$2 $1").alias("name"),
         micros("landed_at").alias("landed"),
     )
-    parcels = checkpointed(parcels.dropna(subset="subset"))
-    candidates = checkpointed(_candidates(parcels, lines, inputs.table("order_headers")))
+    parcels = stored_copy(_with_short_key(_cleaned(parcels.dropna(subset="subset"))), "parcels")
+    records = parcels.select("parcel", *RECORD, "subset", "true_number").repartition("parcel").distinct()
+    candidates = _candidates(parcels, lines, inputs.table("order_headers")).join(records, "parcel")
+    with small_tasks(spark, len(CLUES) * (parcels.count() + inputs.lines.count())):
+        candidates = stored_copy(candidates.drop("parcel"), "candidates")
 
     training = F.col("subset") == "train"
     examples = candidates.where(training).withColumn("right", number == F.col("true_number"))
@@ -60,11 +67,20 @@ def parcel_order_linker(spark: SparkSession, data_dir: str, output: str | None =
     return predicted.select(*RECORD, "subset", number.alias("predicted_order_number"), "score")
 
 
+def _with_short_key(parcels: DataFrame) -> DataFrame:
+    """Add ``parcel``, a number that stands for a record and its reference, and is the same for its copies."""
+    rows = parcels.repartition(*RECORD).withColumn("parcel", F.monotonically_increasing_id())
+    return rows.withColumn("parcel", F.min("parcel").over(Window.partitionBy(*RECORD, "true_number")))
+
+
+def _cleaned(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"postcode": clean_postcode("postcode"), "name": clean_name("name")})
+
+
 def _with_clues(rows: DataFrame) -> DataFrame:
-    """One row for each of ``CLUES`` that the row's ``postcode`` and ``name`` allow: its ``kind`` and ``clue``."""
-    cleaned = rows.withColumns({"postcode": clean_postcode("postcode"), "name": clean_name("name")})
+    """One row for each of ``CLUES`` that a cleaned ``postcode`` and ``name`` allow: its ``kind`` and ``clue``."""
     words = {"first": F.substring_index("name", " ", 1), "last": F.substring_index("name", " ", -1)}
-    parts = cleaned.withColumns(words | {"initial": F.substring("name", 1, 1)})
+    parts = rows.withColumns(words | {"initial": F.substring("name", 1, 1)})
 
     def clue(kind: int, names: tuple[str, ...]) -> Column:
         return F.when(F.concat(*names).isNotNull(), F.xxhash64(F.lit(kind), *names))
@@ -82,11 +98,63 @@ def _candidates(parcels: DataFrame, lines: DataFrame, headers: DataFrame) -> Dat
     times = headers.groupBy("orderid").agg(micros(F.min(PLACED)).alias("placed"))
     name = F.concat_ws(" ", FIRST_NAME, SURNAME).alias("name")
     orders = lines.select("orderid", "order_number", "postcode", name).distinct().join(times, "orderid", "left")
+    orders = stored_copy(_cleaned(orders.drop("orderid")), "recipients")
+    sides = (
+        _with_clues(parcels).select("clue", "parcel", "kind", "landed"),
+        _with_clues(orders).select("clue", "order_number", "placed"),
+    )
+    sides = [side.withColumn("bucket", F.pmod("clue", F.lit(CLUE_BUCKETS))) for side in sides]
+    sizes = stacked(*sides).groupBy("bucket").count()
+    crowded = checkpointed(sizes.where(F.col("count") > MOST_ROWS_PER_CLUE).select("bucket"))
+
+    def divided(how: str) -> list[DataFrame]:
+        return [side.join(F.broadcast(crowded), "bucket", how).drop("bucket") for side in sides]
+
+    met = _met_by_clue(*divided("left_anti"))
+    if not crowded.isEmpty():
+        met = stacked(met, _met_in_crowds(*divided("left_semi")))
+    # Bands rise with their values, so they can be taken before the least and the greatest.
+    banded = met.dropna(subset="order_number").select(
+        "parcel",
+        "order_number",
+        F.call_function("shiftleft", F.lit(1), F.col("kind")).alias("clues"),
+        band(F.col("crowd"), (2, 3, 6, 20, 100)).alias("crowd"),
+        band((F.col("landed") - F.col("placed")) / HOUR, DELAY_HOURS).alias("delay"),
+    )
+    pairs = banded.repartition("parcel").groupBy("parcel", "order_number")
+    return pairs.agg(F.bit_or("clues").alias("clues"), F.min("crowd").alias("crowd"), F.max("delay").alias("delay"))
+
+
+def _met_by_clue(probes: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each probe with its clue's ``crowd``, once for each order that ``LOOKS`` find and for the undated one.
+
+    A clue's probes and orders are shuffled once, into one timeline that answers all looks.
+    """
+    timeline = stacked(probes.withColumnRenamed("landed", "moment"), orders.withColumnRenamed("placed", "moment"))
+    moment, number, clue = F.col("moment"), F.col("order_number"), Window.partitionBy("clue")
+
+    def look(way: int, ago: int) -> Column:
+        passed = clue.orderBy(moment if way > 0 else moment.desc_nulls_first())
+        order = F.struct((way * moment).alias("moment"), number, moment.alias("placed"))
+        dated = F.when(number.isNotNull() & moment.isNotNull(), order)
+        return F.max(dated).over(passed.rangeBetween(Window.unboundedPreceding, -ago))
+
+    whole = clue.orderBy(moment).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    found = {f"look_{at}": look(*how) for at, how in enumerate(LOOKS)}
+    of_clue = {"crowd": F.count(number).over(whole), "undated": F.max(F.when(moment.isNull(), number)).over(whole)}
+    looked = timeline.withColumns(found | of_clue).where(F.col("parcel").isNotNull())
+    undated = F.struct(F.col("undated").alias("order_number"), F.lit(None).cast("long").alias("placed"))
+    met = F.array_distinct(F.array(*(F.struct(f"{name}.order_number", f"{name}.placed") for name in found), undated))
+    return looked.select("parcel", "kind", moment.alias("landed"), "crowd", F.inline(met))
+
+
+def _met_in_crowds(probes: DataFrame, orders: DataFrame) -> DataFrame:
+    """Like ``_met_by_clue``, at the price of more shuffles, for clues that are too large for one task."""
     alike = F.max("order_number").alias("order_number"), F.count("*").alias("alike")
-    orders = checkpointed(_with_clues(orders).groupBy("clue", "placed").agg(*alike))
+    orders = checkpointed(orders.groupBy("clue", "placed").agg(*alike))
     undated = F.max(F.when(F.col("placed").isNull(), F.col("order_number"))).alias("undated")
     crowds = orders.groupBy("clue").agg(F.sum("alike").alias("crowd"), undated)
-    probes = checkpointed(lookup(_with_clues(parcels).drop("postcode", "name"), crowds, ["clue"], "inner"))
+    probes = checkpointed(lookup(probes, crowds, ["clue"], "inner"))
 
     direction = F.col("direction")
     looks = F.array(*(F.struct(F.lit(way), F.lit(ago).cast("long")) for way, ago in LOOKS))
@@ -97,9 +165,4 @@ def _candidates(parcels: DataFrame, lines: DataFrame, headers: DataFrame) -> Dat
         events.withColumn("moment", direction * F.col("placed")),
         ["clue", "direction"],
     )
-    met = stacked(neighbours.select(*probes.columns, "event.*"), probes.withColumn("order_number", F.col("undated")))
-    return met.dropna(subset="order_number").groupBy(*RECORD, "subset", "true_number", "order_number").agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("kind"))).alias("clues"),
-        band(F.min("crowd"), (2, 3, 6, 20, 100)).alias("crowd"),
-        band(F.max(F.col("landed") - F.col("placed")) / HOUR, DELAY_HOURS).alias("delay"),
-    )
+    return stacked(neighbours.select(*probes.columns, "event.*"), probes.withColumn("order_number", F.col("undated")))

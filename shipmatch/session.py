@@ -1,7 +1,7 @@
 """The Spark settings that the jobs are tuned for."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +21,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
 }
+KEYS_PER_TASK = 200_000
+SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -43,3 +49,14 @@ def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def small_tasks(spark: SparkSession, keys: int) -> AbstractContextManager[None]:
+    """Settings for a block whose actions group or sort up to that many ``keys``.
+
+    A task holds its keys in memory, where they take many times the compressed bytes by which Spark sizes tasks.
+    Within the block, more keys make more tasks instead of larger ones.
+    """
+    partitions = "spark.sql.shuffle.partitions"
+    tasks = max(int(spark.conf.get(partitions)), keys // KEYS_PER_TASK + 1)
+    return overridden(spark, SMALL_TASKS | {partitions: str(tasks)})

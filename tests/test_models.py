@@ -10,7 +10,7 @@ from shipmatch.models.failure_risk import DEFAULT_CUTOFF, confirmation_failure_r
 from shipmatch.models.linker import parcel_order_linker
 from shipmatch.models.volume_forecast import forecast_week, shop_volume_forecast
 from tests.messy import messy_tables
-from tests.support import at, header, line, parcel, rows, run_sql, write_tables
+from tests.support import at, header, line, parcel, rows, run_sql, shuffled_rows, write_tables
 
 
 def test_the_linker_finds_most_held_out_orders(spark, sample_dir):
@@ -47,6 +47,25 @@ def test_the_linker_considers_the_earlier_of_two_orders_of_a_day_and_one_long_ag
     assert rows(parcel_order_linker(spark, data), "source_row", "predicted_order_number") == [(1, 1), (2, 3)]
 
 
+def test_the_linker_shuffles_each_clue_of_an_order_or_parcel_once(spark, tmp_path):
+    orders, found = [str(number) for number in range(1, 501)], []
+    data = write_tables(
+        tmp_path,
+        order_headers=list(map(header, orders)),
+        order_lines=[line(order, order, order, "Ann", f"S{order}") for order in orders],
+        parcels=[parcel(order, order, order, f"Ann S{order}") for order in orders],
+    )
+    columns = "source_row", "predicted_order_number"
+    assert shuffled_rows(spark, lambda: found.extend(rows(parcel_order_linker(spark, data), *columns))) < 40 * 500
+    assert found == [(number, number) for number in range(5, 501, 5)]
+
+
+def test_the_linker_finds_the_same_in_clues_that_are_spread_over_tasks(spark, messy_dir, monkeypatch):
+    linked = rows(parcel_order_linker(spark, messy_dir))
+    monkeypatch.setattr("shipmatch.models.linker.MOST_ROWS_PER_CLUE", 5)
+    assert rows(parcel_order_linker(spark, messy_dir)) == linked
+
+
 def test_failure_risk_ranks_and_is_calibrated(spark, sample_dir):
     scored = confirmation_failure_risk(spark, sample_dir).dropna(subset="failed").toArrow().to_pandas()
     failures, successes = scored.risk[scored.failed].to_numpy(), scored.risk[~scored.failed].to_numpy()
