@@ -9,6 +9,8 @@ from shipmatch.operators.joins import flagged, having, stacked
 from shipmatch.operators.matching import ITEM_ID
 from shipmatch.operators.orders import HEADER_COLUMNS
 from shipmatch.plans.inputs import Inputs
+from shipmatch.scratch import checkpointed
+from shipmatch.session import small_tasks
 
 
 def order_id_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -43,7 +45,8 @@ def order_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(ITEM_ID).alias("shared_items"),
     )
     issues = orders.select("orderid", F.explode(_issues()).alias("issue"), "header_rows", "line_rows")
-    return issues.dropna(subset="issue")
+    with small_tasks(spark, inputs.table("order_headers").count() + inputs.lines.count()):
+        return checkpointed(issues.dropna(subset="issue"))
 
 
 def _issues() -> Column:
