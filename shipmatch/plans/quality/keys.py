@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmatch.operators.joins import stacked
+from shipmatch.scratch import checkpointed
+from shipmatch.session import small_tasks
 from shipmatch.sources.tables import read_table
 
 PROFILED_COLUMNS = {
@@ -44,7 +46,7 @@ def match_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.when(condition, rows).otherwise(0)
 
-    return stacked(counts, zeros).groupBy(*column).agg(
+    profile = stacked(counts, zeros).groupBy(*column).agg(
         F.sum(rows).alias("row_count"),
         F.sum(rows_where(value.isNull())).alias("null_count"),
         F.sum(rows_where(trimmed == "")).alias("blank_count"),
@@ -54,6 +56,9 @@ def match_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by(value, F.when(value.isNotNull(), F.struct(-rows, value))).alias("top_value"),
         F.max(rows_where(value.isNotNull())).alias("top_count"),
     )
+    values = sum(read_table(spark, data_dir, table).count() * len(names) for table, names in PROFILED_COLUMNS.items())
+    with small_tasks(spark, values):
+        return checkpointed(profile)
 
 
 def heavy_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that group by nearly unique keys make more tasks for more rows, whatever the session asks for."""
 
+from shipmatch.plans.quality.keys import match_key_profile
 from shipmatch.plans.quality.orders import order_integrity
 from shipmatch.session import overridden
 from tests.support import header, line, rows, task_metrics, write_tables
@@ -22,3 +23,9 @@ def test_the_integrity_check_divides_many_items(spark, tmp_path):
     data = write_tables(tmp_path, order_headers=[header("1")], order_lines=lines)
     expected = [("1", "shared_item", 1, MANY), ("2", "no_header", 0, 1), ("2", "shared_item", 0, 1)]
     assert in_bounded_tasks(spark, order_integrity, data) == expected
+
+
+def test_the_key_profile_divides_many_values(spark, tmp_path):
+    data = write_tables(tmp_path, order_lines=[line("1", f"i{n}") for n in range(MANY)])
+    found = in_bounded_tasks(spark, match_key_profile, data, "column_name", "distinct_count", "top_value")
+    assert len(found) == 8 and ("order_orderitemid", MANY, "i0") in found
