@@ -9,6 +9,7 @@ from shipmatch.operators.joins import lookup, stacked
 from shipmatch.operators.matching import ITEM_ID
 from shipmatch.plans.inputs import Inputs
 from shipmatch.scratch import checkpointed, scratch_folder
+from shipmatch.session import small_tasks
 from shipmatch.sources.store import RunTable
 from shipmatch.sources.tables import read_table
 
@@ -52,7 +53,10 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(["shop", "run", "total"])[F.grouping("run_id") + F.grouping("shop_key")].alias("grain"),
     )
     real = F.col("run_id").isNotNull() | (F.col("grain") == "total")
-    return summary.where(real).select("grain", *summary.columns[:-1])
+    # A request's item is a key at each of the three grains.
+    keys = 3 * inputs.table("submit_responses").count() + inputs.table("status_responses").count()
+    with small_tasks(spark, keys):
+        return checkpointed(summary.where(real).select("grain", *summary.columns[:-1]))
 
 
 def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Jobs that group by nearly unique keys make more tasks for more rows, whatever the session asks for."""
 
+from shipmatch.plans.monitoring.traffic import run_summary
 from shipmatch.plans.quality.keys import match_key_profile
 from shipmatch.plans.quality.orders import order_integrity
 from shipmatch.session import overridden
-from tests.support import header, line, rows, task_metrics, write_tables
+from tests.support import header, line, request, rows, task_metrics, write_tables
 
 MANY = 210_000
 
@@ -29,3 +30,9 @@ def test_the_key_profile_divides_many_values(spark, tmp_path):
     data = write_tables(tmp_path, order_lines=[line("1", f"i{n}") for n in range(MANY)])
     found = in_bounded_tasks(spark, match_key_profile, data, "column_name", "distinct_count", "top_value")
     assert len(found) == 8 and ("order_orderitemid", MANY, "i0") in found
+
+
+def test_the_run_summary_divides_many_requests(spark, tmp_path):
+    data = write_tables(tmp_path, submit_responses=[request(n, f"i{n}") for n in range(MANY)])
+    found = in_bounded_tasks(spark, run_summary, data, "grain", "requests", "distinct_items")
+    assert found == [(grain, MANY, MANY) for grain in ("run", "shop", "total")]
