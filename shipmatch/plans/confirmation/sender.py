@@ -33,6 +33,8 @@ STATUS = CallKind("status_responses", "lookup_id", "process_status_id", "asked_a
 SECONDS_BEFORE_ASKING = 30
 CONNECTIONS_PER_SHOP = 6
 REQUESTS_PER_LANE = 5_000
+# Up to this many lanes are sent to where their calls are read. Only more make it worth shuffling the calls to them.
+BROADCAST_LANES = 100_000
 # What the journal says beyond the columns of the logs: why a call was not made, and whether it was made again.
 JOURNAL_COLUMNS = ("not_sent string", "retried boolean")
 
@@ -102,7 +104,7 @@ class Sender:
         lanes = unsent.groupBy("shop_key").agg(F.ceil(F.count("*") / self.requests_per_lane).alias("lanes"))
         lane = F.pmod(F.xxhash64("order_number"), "lanes")
         call = {"subject": F.col(ITEM_ID), "not_before": F.lit(0.0), "lane": lane}
-        calls = lookup(unsent, lanes, ["shop_key"]).withColumns(call)
+        calls = lookup(unsent, F.broadcast(lanes), ["shop_key"]).withColumns(call)
         answers = self._call(SUBMIT, calls, [F.desc_nulls_last(PLACED), "order_number", ITEM_ID], run_id)
         # A finished run keeps its accepted items as Parquet, so that later runs never parse its journal.
         if not self._accepted.has(run_id):
@@ -141,11 +143,14 @@ class Sender:
             call_id = last_id + IDS_PER_CALL * (F.monotonically_increasing_id() + 1)
             plans.write(calls.repartition(*lane).sortWithinPartitions(*order).withColumn("call_id", call_id), run_id)
 
-        # The work is waiting, not bytes, so every lane gets a task however small it is.
+        # The work is waiting, not bytes, so every lane gets a task however small it is. The longest start first.
         planned = plans.read([run_id])
-        lanes = checkpointed(numbered(planned.select("run_id", *lane).distinct(), ["run_id"], lane, "task"))
-        work = lookup(planned, lookup(lanes, self._credentials, ["shop_key"]), ["run_id", *lane])
-        tasks = work.repartitionById(lanes.count() or 1, F.col("task").cast("int")).sortWithinPartitions("call_id")
+        sizes = planned.groupBy("run_id", *lane).count()
+        lanes = checkpointed(numbered(sizes, ["run_id"], [F.desc("count"), *lane], "task").drop("count"))
+        count = lanes.count()
+        lanes = lookup(lanes, self._credentials, ["shop_key"])
+        work = lookup(planned, F.broadcast(lanes) if count <= BROADCAST_LANES else lanes, ["run_id", *lane])
+        tasks = work.repartitionById(count or 1, (F.col("task") - 1).cast("int")).sortWithinPartitions("call_id")
         make_calls = partial(work_off_lane, self.marketplace, kind, self._journal(kind, run_id).uri)
         tasks.mapInArrow(make_calls, "lane bigint").count()
         return self._calls_of(kind, run_id)

@@ -13,6 +13,7 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 
+from shipmatch.sources.arrow_rows import row_tuples
 from shipmatch.sources.files import Files
 from shipmatch.workers import ship_with_tasks
 
@@ -56,6 +57,17 @@ class CallKind:
     connect_seconds: float
 
 
+class Call(NamedTuple):
+    """What differs between the planned calls of a lane."""
+
+    call_id: int
+    subject: str
+    method: str
+    path: str | None
+    body: str | None
+    not_before: float
+
+
 class Answer(NamedTuple):
     """What came of a call. Without a connection all is None; ``not_sent`` says why a call was not even tried."""
 
@@ -132,25 +144,27 @@ def work_off_lane(
     marketplace: Marketplace, kind: CallKind, journal_uri: str, plan: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Make the planned calls of a task's lane one after another, over one connection. Yields the lane."""
-    calls = (call for batch in plan for call in batch.to_pylist())
-    if first := next(calls, None):
-        journal, credentials = Files(journal_uri), (first["client_id"], first["client_secret"])
-        with closing(ShopConnection(marketplace, first["shop_key"], credentials, kind.connect_seconds)) as connection:
-            for chunk in batched(chain([first], calls), CALLS_PER_JOURNAL_FILE):
-                _complete(journal, chunk, connection, kind)
-        yield pa.record_batch({"lane": [first["lane"]]})
-
-
-def _complete(journal: Files, chunk: tuple[dict, ...], connection: ShopConnection, kind: CallKind) -> None:
+    batches = filter(len, plan)
+    if first := next(batches, None):
+        lane = first.slice(0, 1).to_pylist()[0]
+        rows = chain.from_iterable(row_tuples(batch.select(Call._fields)) for batch in chain([first], batches))
+        journal, credentials = Files(journal_uri), (lane["client_id"], lane["client_secret"])
+        with closing(ShopConnection(marketplace, lane["shop_key"], credentials, kind.connect_seconds)) as connection:
+            for chunk in batched(map(Call._make, rows), CALLS_PER_JOURNAL_FILE):
+                _complete(journal, lane, chunk, connection, kind)
+        yield pa.record_batch({"lane": [lane["lane"]]})
+
+
+def _complete(journal: Files, lane: dict, chunk: tuple[Call, ...], connection: ShopConnection, kind: CallKind) -> None:
     """Make the calls that the chunk's journal file does not hold yet, and save it even if they are interrupted."""
-    name = f"{chunk[0]['call_id']}.json"
+    name = f"{chunk[0].call_id}.json"
     lines = journal.read(name).splitlines() if journal.find(name) else []
     entries = {entry[kind.id_column]: entry for entry in map(json.loads, lines)}
     try:
         for call in chunk:
-            for call_id in range(call["call_id"], call["call_id"] + IDS_PER_CALL):
+            for call_id in range(call.call_id, call.call_id + IDS_PER_CALL):
                 if call_id not in entries:
-                    entries[call_id] = _log_entry(connection, kind, call, call_id)
+                    entries[call_id] = _log_entry(connection, kind, lane, call, call_id)
                 if not entries[call_id]["retried"]:
                     break
     finally:
@@ -158,17 +172,19 @@ def _complete(journal: Files, chunk: tuple[dict, ...], connection: ShopConnectio
             journal.write(name, "\n".join(map(json.dumps, entries.values())).encode())
 
 
-def _log_entry(connection: ShopConnection, kind: CallKind, call: dict, call_id: int) -> dict:
-    connection.wait(call["not_before"])
+def _log_entry(connection: ShopConnection, kind: CallKind, lane: dict, call: Call, call_id: int) -> dict:
+    connection.wait(call.not_before)
     started = connection.marketplace.clock()
-    answer = connection.call(call["method"], call["path"], call["body"])
+    http_status, body, not_sent = connection.call(call.method, call.path, call.body)
     return {
         kind.id_column: call_id,
-        "run_id": call["run_id"],
-        "shop_key": call["shop_key"],
-        kind.subject_column: call["subject"],
-        kind.time_column: datetime.fromtimestamp(started, UTC).replace(tzinfo=None).isoformat(timespec="microseconds"),
+        "run_id": lane["run_id"],
+        "shop_key": lane["shop_key"],
+        kind.subject_column: call.subject,
+        kind.time_column: datetime.fromtimestamp(started, UTC).isoformat("T", "microseconds").removesuffix("+00:00"),
         "elapsed_ms": int(1000 * (connection.marketplace.clock() - started)),
-        **answer._asdict(),
-        "retried": answer.http_status == HTTPStatus.UNAUTHORIZED and call_id == call["call_id"],
+        "http_status": http_status,
+        "body": body,
+        "not_sent": not_sent,
+        "retried": http_status == HTTPStatus.UNAUTHORIZED and call_id == call.call_id,
     }

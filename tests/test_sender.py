@@ -19,7 +19,20 @@ from shipmatch.session import overridden
 from shipmatch.sources.marketplace import MEDIA_TYPE, Marketplace, ShopConnection
 from shipmatch.streaming.confirmations import confirm_arrivals
 from shipmatch.workers import ship_with_tasks
-from tests.support import NOON, Site, at, export_text, header, line, parcel, read_reports, request, rows, task_metrics
+from tests.support import (
+    NOON,
+    Site,
+    at,
+    export_text,
+    header,
+    line,
+    parcel,
+    read_reports,
+    request,
+    rows,
+    shuffled_rows,
+    task_metrics,
+)
 
 requests = pytest.importorskip("requests")
 ship_with_tasks(__name__)
@@ -196,3 +209,20 @@ def test_a_long_journal_is_read_by_far_fewer_tasks_than_it_has_files(spark, tmp_
         tasks = task_metrics(spark, lambda: found.extend(rows(sender.log(SUBMIT), "request_id", "retried")))
     assert found == [(number, False) for number in range(2000)]
     assert len(tasks) < 400
+
+
+def test_requests_are_shuffled_once_to_be_planned_and_once_to_be_sent(spark, tmp_path):
+    queued = spark.range(3000).selectExpr(
+        "'other' AS shop_key",
+        "string(id) AS order_orderitemid",
+        "id AS order_number",
+        "CAST(NULL AS timestamp_ntz) AS datetimeorderplaced",
+        "'PUT' AS method",
+        "'/shipment' AS path",
+        "'{}' AS body",
+    )
+    sender = Sender(Site(spark, tmp_path, **TWO_SHOPS).inputs(), marketplace(tmp_path), f"{tmp_path}/sender", 1000)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "70"}
+    with overridden(spark, settings):
+        assert shuffled_rows(spark, lambda: sender.deliver(queued, 1)) < 2 * 3000 + 500
+    assert rows(sender.log(SUBMIT), "order_orderitemid") == sorted((str(number),) for number in range(3000))
